@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.clustering import cluster
 from starmart.plans import assignments as A
 from starmart.sources.scratch import materialize
 
@@ -15,13 +15,11 @@ def assign_segments(profiles: DataFrame, measures: Sequence[str], segments: int)
     """Add ``segment`` by k-means on the standardised ln(1 + x) of the measures; a constant measure counts as 0."""
     logs = [F.log1p(measure) for measure in measures]
     moments = profiles.select([F.array(F.avg(value), F.stddev_pop(value)) for value in logs]).first()
-    if moments[0][0] is None:
-        return profiles.withColumn("segment", F.lit(0))
-
-    scaled = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)]
+    scaled = [
+        (value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, moments, strict=True)
+    ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=1, maxIter=30, tol=0.02, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    return cluster(points, "segment", segments).drop("features")
 
 
 def contractor_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:

@@ -1,13 +1,13 @@
 """Discover recurring themes in the free-text subjects, finer than the few classification codes."""
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import literal_array
 from starmart.functions.text import words
-from starmart.operators.rows import literal_rows
+from starmart.operators.clustering import cluster
+from starmart.operators.rows import top_per_group
 from starmart.plans import assignments as A
 from starmart.plans.learning.examples import rows_with_subject
 from starmart.sources.scratch import materialize
@@ -40,31 +40,40 @@ def theme_vocabulary(subjects: DataFrame, min_share: float = MIN_WORD_SHARE) ->
     return [word for word in frequent if word not in ignored][:VOCABULARY_SIZE]
 
 
-def assign_themes(subjects: DataFrame, themes: int, min_share: float = MIN_WORD_SHARE) -> DataFrame:
-    """Add ``theme`` and its ``keywords`` by k-means on the unit-length word vectors of the subjects.
+def assign_themes(subjects: DataFrame, vocabulary: list[str], themes: int) -> DataFrame:
+    """Group subjects by code and by the vocabulary words ``present`` in them, and give each group its ``theme``.
 
-    Subjects that have the same vocabulary words are merged first, so the iterations run on far fewer points than
-    there are assignments. A subject without any such word gets ``NO_THEME``.
+    Two subjects of one theme often share no word. So they are compared by their principal components, in which words
+    that keep the same company lie close together. A subject without any vocabulary word gets ``NO_THEME``.
     """
-    vocabulary = theme_vocabulary(subjects, min_share)
-    unthemed = {"theme": F.lit(NO_THEME), "keywords": F.lit("")}
-    if not vocabulary:
-        return subjects.withColumns(unthemed)
-
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="present", binary=True)
-    merged = counter.transform(subjects).groupBy("present", A.CODE).agg(*A.summed_spend())
-    points = materialize(Normalizer(inputCol="present", outputCol="features").transform(merged), "subjects")
-    has_words = F.size(F.unwrap_udt("present")["values"]) > 0
+    groups = materialize(counter.transform(subjects).groupBy("present", A.CODE).agg(*A.summed_spend()), "subjects")
+    has_words = F.size(_word_indices()) > 0
+
+    points = groups.where(has_words)
+    components = max(themes // 2, 2)
+    if min(len(vocabulary), points.count()) > components:
+        points = PCA(k=components, inputCol="present", outputCol="reduced").fit(points).transform(points)
+    else:
+        points = points.withColumn("reduced", F.col("present"))
+    points = Normalizer(inputCol="reduced", outputCol="features").transform(points)
+
+    themed = cluster(points, "theme", themes, weight="assignments").select(*groups.columns, "theme")
+    return themed.union(groups.where(~has_words).withColumn("theme", F.lit(NO_THEME)))
+
 
-    clustering = KMeans(k=themes, seed=1, maxIter=15, tol=0.02, weightCol="assignments", predictionCol="theme")
-    model = clustering.fit(points.where(has_words))
-    keywords = [
-        (theme, ", ".join(vocabulary[word] for word in np.argsort(-centre, kind="stable")[:KEYWORDS] if centre[word]))
-        for theme, centre in enumerate(model.clusterCenters())
-    ]
-    names = literal_rows(subjects.sparkSession, keywords, "theme int, keywords string")
-    themed = model.transform(points.where(has_words)).join(names, "theme")
-    return themed.unionByName(points.where(~has_words).withColumns(unthemed))
+def theme_keywords(themed: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Name each theme by its most frequent words."""
+    uses = themed.select("theme", "assignments", F.explode(_word_indices()).alias("index"))
+    counts = uses.groupBy("theme", "index").agg(F.sum("assignments").alias("uses"))
+    leading = top_per_group(counts, ["theme"], [F.desc("uses"), "index"], KEYWORDS)
+    word = F.get(literal_array(vocabulary, "string"), F.col("index")).alias("word")
+    in_order = F.sort_array(F.collect_list(F.struct("place", word)))["word"]
+    return leading.groupBy("theme").agg(F.array_join(in_order, ", ").alias("keywords"))
+
+
+def _word_indices() -> Column:
+    return F.unwrap_udt("present")["indices"]
 
 
 def subject_themes(spark: SparkSession, data_dir: str, themes: int = 30) -> DataFrame:
@@ -73,9 +82,14 @@ def subject_themes(spark: SparkSession, data_dir: str, themes: int = 30) -> Data
     subjects = rows.groupBy("subject", A.CODE).agg(*A.spend())
     tokenized = materialize(subjects.withColumn("tokens", F.array_distinct(words("subject"))).drop("subject"), "words")
 
-    per_code = assign_themes(tokenized, themes).groupBy("theme", "keywords", A.CODE).agg(*A.summed_spend())
-    return per_code.groupBy("theme", "keywords").agg(
+    # The vectoriser needs at least one word, and the empty word occurs nowhere.
+    vocabulary = theme_vocabulary(tokenized) or [""]
+    themed = materialize(assign_themes(tokenized, vocabulary, themes), "themes")
+
+    per_code = themed.groupBy("theme", A.CODE).agg(*A.summed_spend())
+    spend = per_code.groupBy("theme").agg(
         *A.summed_spend(),
         F.max(F.struct("assignments", A.CODE))[A.CODE].alias("main_code"),
         (F.max("assignments") / F.sum("assignments")).alias("main_code_share"),
     )
+    return theme_keywords(themed, vocabulary).join(spend, "theme", "right")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import words
+from starmart.operators.graphs import follow_chains
 from starmart.operators.joins import lookup_join
 from starmart.operators.rows import union_all
 from starmart.plans import assignments as A
@@ -65,16 +66,25 @@ def with_features(pairs: DataFrame) -> DataFrame:
     return gaps.select(*pairs.columns, array_to_vector(features).alias("features"))
 
 
-def training_pairs(candidates: DataFrame, rules: DataFrame) -> DataFrame:
-    """Label the listed corrections 1, and candidate pairs that the list assigns to two different people 0."""
-    mentions = rules.selectExpr("stack(2, start, 0, target, 1) AS (name, is_target)", "target")
-    people = mentions.groupBy("name").agg(F.min_by("target", "is_target").alias("person"))
-    different = (
-        lookup_join(candidates.join(people, "name"), people.toDF("candidate", "other_person"), ["candidate"], "inner")
-        .where("person NOT IN (candidate, other_person) AND other_person != name")
+def training_pairs(names: DataFrame, candidates: DataFrame, rules: DataFrame) -> DataFrame:
+    """Label the listed corrections 1, and those candidates of listed names 0 that must be somebody else.
+
+    The list has settled who a listed name is: the person at the end of its chain of corrections. A candidate is
+    somebody else if the list leads it to another end, or if it is unlisted yet used more than all of that person's
+    listed names together.
+    """
+    chains = follow_chains(rules).where("NOT in_cycle")
+    people = chains.selectExpr("explode(array(start, end)) AS name", "end AS person").distinct()
+    people = materialize(people.join(names, "name"), "people")
+    usage = people.groupBy("person").agg(F.sum("name_rows").alias("person_rows"))
+    others = (
+        candidates.join(people.drop("name_rows").join(usage, "person"), "name")
+        .transform(lookup_join, people.selectExpr("name AS candidate", "person AS other_person"), ["candidate"])
+        .where("coalesce(person != other_person, candidate_rows > person_rows)")
         .selectExpr("name", "candidate", "0D AS label")
     )
-    return rules.where("start != target").selectExpr("start AS name", "target AS candidate", "1D AS label").union(different)
+    corrections = rules.where("start != target").selectExpr("start AS name", "target AS candidate", "1D AS label")
+    return corrections.union(others)
 
 
 def fit_matcher(examples: DataFrame) -> LogisticRegressionModel | None:
@@ -93,18 +103,19 @@ def score_pairs(pairs: DataFrame, matcher: LogisticRegressionModel | None) -> Da
     return scored.select(*pairs.columns, vector_to_array(F.col("probability"))[1].alias("match_probability"))
 
 
-def matching_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Return the candidate pairs among all lower-cased names, cleansed or listed, and the effective corrections."""
+def matching_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return all lower-cased names, cleansed or listed, the candidate pairs among them, and the corrections."""
     rules = effective_rules(MANAGER_ALIASES.read(spark, data_dir))
     in_use = cleansed_spellings(spark, data_dir).select(F.lower(A.MANAGER).alias("name"), "fact_rows")
     listed = rules.selectExpr("explode(array(start, target)) AS name", "0 AS fact_rows")
     names = union_all([in_use, listed]).where("name != ''").groupBy("name").agg(F.sum("fact_rows").alias("name_rows"))
-    return materialize(candidate_pairs(materialize(names, "names")), "candidates"), rules
+    names = materialize(names, "names")
+    return names, materialize(candidate_pairs(names), "candidates"), rules
 
 
 def manager_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely each unlisted manager name is another spelling of a more frequent one."""
-    candidates, rules = matching_inputs(spark, data_dir)
+    names, candidates, rules = matching_inputs(spark, data_dir)
     unlisted = candidates.where("name_rows > 0").join(rules.selectExpr("start AS name"), "name", "left_anti")
-    scored = score_pairs(unlisted, fit_matcher(training_pairs(candidates, rules)))
+    scored = score_pairs(unlisted, fit_matcher(training_pairs(names, candidates, rules)))
     return scored.withColumn("same_person", F.col("match_probability") >= 0.5)

@@ -12,6 +12,17 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For runs on one machine, where the fixed cost of a task outweighs its work.
+LOCAL_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "8g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 RUNTIME_DEFAULTS = {
     # The JVM's case mappings title-case one character into one character, and do so much faster than ICU's.
     "spark.sql.icu.caseMappings.enabled": "false",

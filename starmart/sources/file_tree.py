@@ -4,6 +4,7 @@ Spark's ``binaryFile`` source leaves out empty files and names that start with `
 ``__init__.py``, and cannot report a file that it fails to read.
 """
 
+import os
 import posixpath
 import sys
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ _BATCH_BYTES = 16 << 20
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Return the ``path`` of every file below ``root``, relative to it. Each level of folders is one Spark job.
 
-    Links to folders are not followed, and a folder that cannot be listed is passed over.
+    Links to folders are not followed, and a folder that may not be listed is passed over.
     """
     folders, levels = literal_rows(spark, [("",)], "path string"), []
     while not folders.isEmpty():
@@ -47,22 +48,24 @@ def read_files(paths: DataFrame, root: str) -> DataFrame:
 
 def _list(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = fs.FileSystem.from_uri(root)
-    is_local = isinstance(file_system, fs.LocalFileSystem)
     for folder in (path for batch in batches for path in batch["path"].to_pylist()):
         try:
-            children = file_system.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
-        except OSError:
-            if not folder:
-                raise
+            children = _children(file_system, posixpath.join(base, folder))
+        except PermissionError:
             continue
-        entries = [
-            {"path": posixpath.join(folder, child.base_name), "is_folder": child.type == fs.FileType.Directory}
-            for child in children
-            if not (is_local and child.type == fs.FileType.Directory and posixpath.islink(child.path))
-        ]
+        entries = [{"path": posixpath.join(folder, name), "is_folder": is_folder} for name, is_folder in children]
         yield pa.RecordBatch.from_pylist(entries, _ENTRY_SCHEMA)
 
 
+def _children(file_system: fs.FileSystem, folder: str) -> list[tuple[str, bool]]:
+    if isinstance(file_system, fs.LocalFileSystem):
+        # Arrow would follow links to folders, and leave out broken links instead of reporting them as unreadable.
+        with os.scandir(folder) as entries:
+            return [(entry.name, entry.is_dir(follow_symlinks=False)) for entry in entries]
+    children = file_system.get_file_info(fs.FileSelector(folder))
+    return [(child.base_name, child.type == fs.FileType.Directory) for child in children]
+
+
 def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = fs.FileSystem.from_uri(root)
     files, size = [], 0

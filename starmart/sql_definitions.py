@@ -8,7 +8,7 @@ A job's statement is the file ``sql/<job>.sql`` of its package. Two kinds of hea
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
@@ -23,24 +23,30 @@ def _file_of(job: Callable) -> Path:
     return Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
 
 
+def _text(path: Path) -> str:
+    return path.read_text(encoding="utf-8")
+
+
 def _header(path: Path, kind: str) -> list[str]:
-    lines = re.findall(rf"^-- {kind}: (.+)$", path.read_text(encoding="utf-8"), re.MULTILINE)
+    lines = re.findall(rf"^-- {kind}: (.+)$", _text(path), re.MULTILINE)
     return [name for line in lines for name in line.split(", ")]
 
 
-def job_sql(job: Callable) -> str | None:
-    """Return a job's statement, made self-contained, or None if SQL cannot state its result."""
-    path = _file_of(job)
-    if not path.exists():
-        return None
-    files, uses, pending = _library_files(), {}, _header(path, "uses")
+def self_contained(statement: str, uses: Sequence[str]) -> str:
+    """Put the named definitions, and those that they use in turn, before a statement as common table expressions."""
+    files, needs, pending = _library_files(), {}, list(uses)
     while pending:
         name = pending.pop()
-        uses[name] = _header(files[name], "uses")
-        pending += [used for used in uses[name] if used not in uses]
-    steps = [f"{name} AS (\n{files[name].read_text(encoding='utf-8')})" for name in TopologicalSorter(uses).static_order()]
-    body = path.read_text(encoding="utf-8")
-    return f"WITH {', '.join(steps)}\nSELECT * FROM (\n{body})" if steps else body
+        needs[name] = _header(files[name], "uses")
+        pending += [used for used in needs[name] if used not in needs]
+    steps = [f"{name} AS (\n{_text(files[name])})" for name in TopologicalSorter(needs).static_order()]
+    return f"WITH {', '.join(steps)}\nSELECT * FROM (\n{statement})" if steps else statement
+
+
+def job_sql(job: Callable) -> str | None:
+    """Return a job's statement, made self-contained, or None if it has none."""
+    path = _file_of(job)
+    return self_contained(_text(path), _header(path, "uses")) if path.exists() else None
 
 
 def omitted_columns(job: Callable) -> list[str]:

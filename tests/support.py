@@ -2,18 +2,20 @@
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starmart.sources import tables
-from starmart.sql_definitions import job_sql, omitted_columns
+from starmart.sql_definitions import job_sql, omitted_columns, self_contained
 
 TABLES = {
     "collaborazione": tables.COLLABORAZIONE_LANDING,
@@ -26,6 +28,30 @@ TABLES = {
 }
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Make a DataFrame from tuples."""
+    row_type = StructType.fromDDL(schema)
+    records = [dict(zip(row_type.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(row_type)), row_type)
+
+
+def evaluate(spark: SparkSession, expression: Column, values: Iterable, data_type: str = "string") -> list:
+    """Return the results of an expression over the column ``value``, in the order of the values."""
+    rows = frame(spark, [(value,) for value in values], f"value {data_type}")
+    return [row[0] for row in rows.coalesce(1).select(expression).collect()]
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write rows to one Parquet file with an input table's schema; columns that a row lacks are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -54,6 +80,11 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, statement: str, uses: str = "fact_rows") -> list[tuple]:
+    """Run a statement in DuckDB that reads one of the library's SQL definitions."""
+    return database(data_dir).execute(self_contained(statement, [uses])).fetchall()
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, datetime):
         return value.astimezone(UTC)
