@@ -1,21 +1,18 @@
 """Submit independent Spark actions together, so that a small table does not leave the cluster idle."""
 
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Name = TypeVar("Name", bound=Hashable)
-Result = TypeVar("Result")
 
-
-def run_together(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
-    """Run every action in a thread of its own and return the results under the same names.
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run every action in a thread of its own and return their results in order.
 
     The threads inherit the caller's job group and scheduler pool. A failure is raised once all actions have ended.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
-    return {name: future.result() for name, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]

@@ -24,7 +24,7 @@ _NOTATIONS = {
 def split_fields(line: ColumnOrName, delimiter: str) -> Column:
     """Split a line into fields that keep their quotes. Splitting stops at a misplaced or unclosed quote."""
     mark = re.escape(delimiter)
-    field = rf'\G("(?:[^"]++|"")*+"|[^"{mark}]*+){mark}'
+    field = rf'\G((?>[^"{mark}]*)|(?:"(?>[^"]*)")++){mark}'
     return F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(field), 1)
 
 

@@ -6,7 +6,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import ColumnOrName, evaluate_once
+from starmart.functions.columns import ColumnOrName, as_column, evaluate_once
 
 
 def parse_strict(text: ColumnOrName) -> Column:
@@ -22,6 +22,11 @@ def parse_strict(text: ColumnOrName) -> Column:
     )
 
 
+def parse_object(text: ColumnOrName) -> Column:
+    """Like ``parse_strict``, but null for anything but an object. Prose is turned away before the costly parser."""
+    return F.when(as_column(text).rlike(r"\A\s*\{"), parse_strict(text))
+
+
 def outermost_braces(text: ColumnOrName) -> Column:
     """Return the span from the first ``{`` to the last ``}``, or ``''``."""
     return F.regexp_extract(text, r"(?s)\A[^{]*+(\{.*\})", 1)

@@ -4,6 +4,7 @@
 """
 
 import re
+import string
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -18,15 +19,21 @@ WHITE_SPACE = (
 )
 REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
+# Text in which words begin only after spaces. Spelling out the class lets the JVM match it with a lookup table.
+_PLAIN_RUN = f"(?>[{string.ascii_letters}{string.digits} ]*)"
+_SPACED_WORDS = rf"\A{_PLAIN_RUN}(?:. {_PLAIN_RUN})*+.?\z"
+
 
 def title_case(text: ColumnOrName) -> Column:
     """Start every run of letters and digits upper-case and continue it lower-case: ``D'Amico-Neri 2b``.
 
-    Spark's ``initcap`` starts a word only after a space. So a marker that ends in a space is put after every other
-    separator, and taken out again afterwards. Unlike splitting into words, this stays inside generated code.
+    Spark's ``initcap`` starts a word only after a space, which is enough for most names. In the others, a marker
+    that ends in a space is put after every other separator, and taken out again afterwards. Unlike splitting into
+    words, this stays inside generated code.
     """
     marked = F.regexp_replace(text, r"[^\p{L}\p{Nd} ]", "$0_ ")
-    return F.replace(F.initcap(marked), F.lit("_ "))
+    unmarked = F.replace(F.initcap(marked), F.lit("_ "))
+    return F.when(as_column(text).rlike(_SPACED_WORDS), F.initcap(text)).otherwise(unmarked)
 
 
 def is_missing(text: ColumnOrName) -> Column:

@@ -5,18 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.sizing import fits_broadcast
 from starmart.session import shuffle_partitions
 
 _SLICES = "_slices"
 _SALT = "_salt"
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Tell whether Spark puts the size of ``df`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def join_on(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, match_nulls: bool = False
 ) -> DataFrame:

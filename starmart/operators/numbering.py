@@ -1,43 +1,41 @@
 """Gap-free row numbers without a single-partition window."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName, literal_array
+from starmart.operators.sizing import fits_broadcast
 from starmart.sources.scratch import materialize
 
-POSITION = "_position"
+_POSITION = "_position"
 
 # ``monotonically_increasing_id`` holds a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
 
-def number_rows(
-    df: DataFrame,
-    name: str,
-    *,
-    order_by: Sequence[ColumnOrName] = (),
-    start: int = 1,
-    store: Callable[[DataFrame], DataFrame] = materialize,
-) -> DataFrame:
+def number_rows(df: DataFrame, name: str, *, order_by: Sequence[ColumnOrName] = (), start: int = 1) -> DataFrame:
     """Put a column ``name`` first that numbers the rows consecutively from ``start``, copies included.
 
-    The rows are first stored, by ``store``, together with their partition and their place in it. The numbers follow
-    from what is stored, so every later scan sees the same ones even if executors are lost. Only one count per
-    partition is collected, and no row is shuffled unless ``order_by`` asks for an order.
+    The rows are first stored together with their partition and their place in it. The numbers follow from what is
+    stored, so every later scan sees the same ones even if executors are lost. Only one count per partition is
+    collected, and no row is shuffled unless ``order_by`` asks for an order.
     """
     ordered = df.orderBy(*order_by) if order_by else df
-    placed = store(ordered.withColumn(POSITION, F.monotonically_increasing_id()))
+    placed = materialize(ordered.withColumn(_POSITION, F.monotonically_increasing_id()), "numbered")
+    place = F.pmod(_POSITION, F.lit(1 << _PLACE_BITS))
+    return placed.select((start + _rows_in_earlier_partitions(placed) + place).alias(name), "*").drop(_POSITION)
 
-    partition = F.shiftright(POSITION, _PLACE_BITS).cast("int")
+
+def _rows_in_earlier_partitions(placed: DataFrame) -> Column:
+    if fits_broadcast(placed) and len(placed.inputFiles()) == 1:
+        return F.lit(0)
+    partition = F.shiftright(_POSITION, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
-    first_numbers = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first_number = F.get(literal_array(first_numbers, "bigint"), partition)
-    place = F.pmod(POSITION, F.lit(1 << _PLACE_BITS))
-    return placed.select((first_number + place).alias(name), "*").drop(POSITION)
+    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    return F.get(literal_array(offsets, "bigint"), partition)
 
 
 def next_number(df: DataFrame, name: str) -> int:

@@ -1,6 +1,6 @@
 """Find each text's best-ranked look-alike exactly, at a cost per text that does not grow with the number of texts.
 
-All functions take a stored table of ``rank`` (unique; lower is better) and ``text``, and return ``rank`` with the
+The matchers take a stored table of ``rank`` (unique; lower is better) and ``text``, and return ``rank`` with the
 ``partner`` rank of a better-ranked look-alike. A rank may be returned several times; its lowest partner is the best.
 """
 
@@ -21,11 +21,15 @@ def within_two_edits(first: Column, second: Column) -> Column:
     return F.levenshtein(first, second, 2) >= 0
 
 
+def block_partners(blocks: DataFrame) -> DataFrame:
+    """Match each ``rank`` with the best one that has the same ``block``, without pairing up the others."""
+    leaders = blocks.groupBy("block").agg(F.min("rank").alias("partner"), F.count("*").alias("size")).where("size > 1")
+    return lookup_join(blocks, leaders, ["block"], "inner").where("partner < rank").select("rank", "partner")
+
+
 def reordering_partners(texts: DataFrame) -> DataFrame:
     """Match texts that consist of the same space-separated words, equally often, in any order."""
-    bags = texts.select("rank", F.sort_array(F.array_remove(F.split("text", " "), "")).alias("words"))
-    leaders = bags.groupBy("words").agg(F.min("rank").alias("partner"), F.count("*").alias("texts")).where("texts > 1")
-    return lookup_join(bags, leaders, ["words"], "inner").where("partner < rank").select("rank", "partner")
+    return block_partners(texts.select("rank", F.sort_array(F.array_remove(F.split("text", " "), "")).alias("block")))
 
 
 def typo_partners(texts: DataFrame) -> DataFrame:

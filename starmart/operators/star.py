@@ -1,20 +1,34 @@
 """Joins between a fact and its dimensions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.operators.dimensions import UNKNOWN_KEY, Dimension
 from starmart.operators.joins import lookup_join
+from starmart.operators.rows import union_all
 
 
-def lookup_keys(rows: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Add each dimension's surrogate key by natural key. A null or unmatched value gives the unknown member's."""
-    resolved = rows
-    for dimension, members in dimensions.items():
-        keys = members.select(dimension.natural_key, dimension.key)
-        resolved = lookup_join(resolved, keys, [dimension.natural_key], count_keys_in=rows)
+def lookup_keys(sources: Sequence[DataFrame], dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Stack the rows of several sources and add each dimension's surrogate key, found by its natural key.
+
+    A null or unmatched value gives the unknown member's key. So does a source that lacks the natural key altogether,
+    whose rows stay out of that join.
+    """
+
+    def add_keys(rows: DataFrame, wanted: Sequence[Dimension], unjoined: DataFrame) -> DataFrame:
+        for dimension in wanted:
+            keys = dimensions[dimension].select(dimension.natural_key, dimension.key)
+            rows = lookup_join(rows, keys, [dimension.natural_key], count_keys_in=unjoined)
+        return rows
+
+    supplied = [[dimension for dimension in dimensions if dimension.natural_key in rows.columns] for rows in sources]
+    shared = [dimension for dimension in dimensions if all(dimension in own for own in supplied)]
+    stacked = union_all(
+        add_keys(rows, [dimension for dimension in own if dimension not in shared], rows)
+        for rows, own in zip(sources, supplied, strict=True)
+    )
+    resolved = add_keys(stacked, shared, union_all(sources))
     return resolved.fillna(UNKNOWN_KEY, [dimension.key for dimension in dimensions])
 
 

@@ -143,6 +143,10 @@ class Landing:
         tables = {source: source.table.read(spark, data_dir) for source in SOURCES}
         return cls(tables, MANAGER_ALIASES.read(spark, data_dir))
 
+    def fact_rows(self) -> DataFrame:
+        """Return the conformed rows that become facts, with names as landed."""
+        return union_all(source.loadable(landed) for source, landed in self.tables.items())
+
 
 def fact_rows(spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
     """Return the conformed rows that become facts, repeats included.

@@ -13,11 +13,13 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.numbering import number_rows
+from starmart.operators.numbering import next_number, number_rows
 from starmart.plans.code_study.corpus import corpus_scan
+from starmart.plans.code_study.progress import pending_files
 from starmart.plans.code_study.prompts import Prompt, build_requests
 from starmart.session import shuffle_partitions
-from starmart.sources.layers import replace_table
+from starmart.sources import folders
+from starmart.sources.scratch import scratch_path
 from starmart.sources.tables import MODEL_RESPONSES
 
 # The task functions below travel with their tasks, so executors need not have this package installed.
@@ -86,12 +88,20 @@ def model_call_batch(
     tree_dir: str | None = None,
     endpoint: str | None = None,
     model: str = Prompt.model,
-    first_id: int = 1,
 ) -> DataFrame:
-    """Ask the model at ``endpoint`` about every readable code file, and store each body or error.
+    """Ask the model at ``endpoint`` about every readable code file, and return each call's body or error.
 
-    Without an endpoint nothing leaves the cluster, and every call is stored as failed for that reason.
+    The calls are appended to the response table in ``out_dir``. Files that already have an answer there are left
+    out, so a second run repeats only what failed. Without an endpoint nothing leaves the cluster, and every call is
+    stored as failed for that reason.
     """
-    requests = build_requests(corpus_scan(spark, data_dir, tree_dir), Prompt(model=model))
+    out_dir = out_dir or scratch_path(spark, "calls")
+    code, first_id = corpus_scan(spark, data_dir, tree_dir), 1
+    if folders.exists(spark, MODEL_RESPONSES.path_in(out_dir)):
+        earlier = MODEL_RESPONSES.read(spark, out_dir)
+        code = code.join(pending_files(code, earlier), "file_id", "left_semi")
+        first_id = next_number(earlier, "response_id")
+    requests = build_requests(code, Prompt(model=model))
     responses = send_requests(requests, HttpModel(endpoint), tasks=shuffle_partitions(spark), first_id=first_id)
-    return replace_table(responses, out_dir, MODEL_RESPONSES.name)
+    responses.write.mode("append").parquet(MODEL_RESPONSES.path_in(out_dir))
+    return responses

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import strip_white_space
 from starmart.operators.rows import top_per_group
+from starmart.operators.sizing import spread
 from starmart.plans.code_study import responses as R
 from starmart.plans.code_study.corpus import DEFAULT_SELECTION, corpus_scan, readable
-from starmart.plans.code_study.prompts import READING, REQUESTS_TABLE, build_requests
+from starmart.plans.code_study.prompts import READING, build_requests, write_requests
 from starmart.sources.layers import output_layer
 from starmart.sources.tables import MODEL_RESPONSES, SOURCE_FILES
 
@@ -17,7 +18,7 @@ PENDING_TABLE = "pending_files"
 
 def pending_files(code: DataFrame, responses: DataFrame) -> DataFrame:
     """Return the readable code files that have no response, or whose latest one failed, with the ``reason``."""
-    calls = R.open_bodies(responses).select("file_id", *R.RESPONSE_ORDER, "status", "error").distinct()
+    calls = R.open_bodies(spread(responses)).select("file_id", *R.RESPONSE_ORDER, "status", "error").distinct()
     history = calls.groupBy("file_id").agg(
         F.count("*").alias("attempts"), F.max(F.struct(*R.RESPONSE_ORDER, "status", "error")).alias("latest")
     )
@@ -44,13 +45,13 @@ def code_report_resume(
     code = corpus_scan(spark, data_dir, tree_dir)
     with output_layer(spark, out_dir, PENDING_LAYER).replace() as snapshot:
         pending = snapshot.write(PENDING_TABLE, pending_files(code, MODEL_RESPONSES.read(spark, data_dir)))
-        snapshot.write(REQUESTS_TABLE, build_requests(code.join(pending, "file_id", "left_semi")))
+        write_requests(build_requests(code.join(pending, "file_id", "left_semi")), snapshot)
     return pending
 
 
 def repository_analysis_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per repository how many code files got a usable answer, and how many calls and tokens that took."""
-    calls = R.analyse(MODEL_RESPONSES.read(spark, data_dir)).drop(*R.ANSWER_FIELDS).distinct()
+    calls = R.analyse(spread(MODEL_RESPONSES.read(spark, data_dir))).drop(*R.ANSWER_FIELDS).distinct()
     per_file = calls.groupBy("file_id").agg(
         F.count("*").alias("calls"),
         F.sum("tokens").alias("tokens"),

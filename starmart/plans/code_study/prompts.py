@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans.code_study.corpus import corpus_scan, readable
-from starmart.sources.layers import replace_table
+from starmart.sources.layers import Snapshot, output_layer
 
-REQUESTS_TABLE = "requests"
+REQUESTS_FOLDER = "requests"
 
 EXPLANATION = "code_explanation"
 EXERCISES = "suggested_exercises"
@@ -73,7 +73,14 @@ def build_requests(code: DataFrame, prompt: Prompt = DEFAULT_PROMPT) -> DataFram
         F.lit(prompt.max_tokens).alias("max_tokens"),
         F.lit(False).alias("stream"),
     )
-    return readable(code).select("file_id", user_message.alias("user_message")).withColumn("request", F.to_json(request))
+    worded = readable(code).select("file_id", user_message.alias("user_message"))
+    return worded.withColumn("request", F.to_json(request))
+
+
+def write_requests(requests: DataFrame, snapshot: Snapshot) -> None:
+    """Write requests as JSON Lines, one record ``{"file_id": ..., "request": {...}}`` per file."""
+    record = F.concat(F.lit('{"file_id":'), "file_id", F.lit(',"request":'), "request", F.lit("}"))
+    requests.select(record).write.text(snapshot.path_of(REQUESTS_FOLDER))
 
 
 def analysis_requests(
@@ -84,6 +91,8 @@ def analysis_requests(
     model: str = Prompt.model,
     instruction: str = Prompt.instruction,
 ) -> DataFrame:
-    """Store one model request per readable code file."""
+    """Write one model request per readable code file, replacing earlier requests, and return them."""
     requests = build_requests(corpus_scan(spark, data_dir, tree_dir), Prompt(model=model, instruction=instruction))
-    return replace_table(requests, out_dir, REQUESTS_TABLE)
+    with output_layer(spark, out_dir, REQUESTS_FOLDER).replace() as snapshot:
+        write_requests(requests, snapshot)
+    return requests

@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.concurrency import run_together
 from starmart.functions.text import strip_white_space
+from starmart.operators.joins import lookup_join
 from starmart.operators.rows import union_all
 from starmart.plans.code_study.corpus import code_files, source_files
-from starmart.plans.code_study.prompts import EXERCISES, EXPLANATION, READING, REQUESTS_TABLE, build_requests
+from starmart.plans.code_study.prompts import EXERCISES, EXPLANATION, READING, build_requests, write_requests
 from starmart.plans.code_study.responses import analyse, latest_responses
 from starmart.session import shuffle_partitions
 from starmart.sources.layers import output_layer
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import MODEL_RESPONSES
 
 REPORT_LAYER = "code_report"
@@ -18,6 +21,9 @@ REPORTS_FOLDER = "reports"
 
 EMPTY_REPORT = "No .py or .sql files found to analyze."
 
+# A report larger than this is written by several tasks, and so as several files.
+SINGLE_FILE_BYTES = 64 << 20
+
 
 def render_sections(code: DataFrame, analyses: DataFrame) -> DataFrame:
     """Return each code file's Markdown ``section``, given at most one analysis per file. It ends in a line break."""
@@ -40,22 +46,32 @@ def _numbered(items: str) -> Column:
     return F.array_join(F.transform(items, lambda item, index: F.concat_ws(". ", index + 1, item)), "\n")
 
 
-def write_reports(sections: DataFrame, repositories: DataFrame, path: str) -> None:
+def write_reports(
+    sections: DataFrame, repositories: DataFrame, path: str, single_file_bytes: int = SINGLE_FILE_BYTES
+) -> None:
     """Write each repository's sections, in path order and with a blank line between, to ``repo_name=<name>/``.
 
-    The rows are partitioned by range, so a large repository is written by several tasks. Its report is then its
-    part files taken in order; a small repository's is a single file.
+    A report of up to ``single_file_bytes`` is one file. A larger one is cut into ranges of paths, and is then its
+    part files taken in order.
     """
-    order = ["repo_name", "path", "file_id"]
-    openers = sections.groupBy("repo_name").agg(F.min_by("file_id", F.struct("path", "file_id")).alias("opener"))
+    place = F.struct("path", "file_id")
+    outlines = sections.groupBy("repo_name").agg(
+        F.min(place).alias("first_place"), (F.sum(F.octet_length("section")) > single_file_bytes).alias("is_large")
+    )
+    outlines = materialize(outlines, "reports")
     # The text writer ends every row with a line break, which takes the place of the section's own.
-    text = F.concat(F.when(F.isnull("opener"), "\n").otherwise(""), F.left("section", F.length("section") - 1))
-    filled = sections.join(openers.select("opener"), F.col("file_id") == F.col("opener"), "left")
-    empty = repositories.select("repo_name").distinct().join(openers, "repo_name", "left_anti")
+    gap = F.when(place == F.col("first_place"), "").otherwise("\n")
+    filled = lookup_join(sections, outlines, ["repo_name"], "inner").select(
+        "repo_name",
+        F.when(F.col("is_large"), place).alias("range"),
+        place.alias("place"),
+        F.concat(gap, F.left("section", F.length("section") - 1)).alias("text"),
+    )
+    empty = repositories.select("repo_name").distinct().join(outlines, "repo_name", "left_anti")
     (
-        union_all([filled.select(*order, text.alias("text")), empty.withColumn("text", F.lit(EMPTY_REPORT))])
-        .repartitionByRange(shuffle_partitions(sections.sparkSession), *order)
-        .sortWithinPartitions(order)
+        union_all([filled, empty.withColumn("text", F.lit(EMPTY_REPORT))])
+        .repartitionByRange(shuffle_partitions(sections.sparkSession), "repo_name", "range")
+        .sortWithinPartitions("repo_name", "place")
         .select("repo_name", "text")
         .write.partitionBy("repo_name")
         .text(path)
@@ -70,6 +86,9 @@ def code_report_build(
     code = code_files(files)
     sections = render_sections(code, analyse(latest_responses(MODEL_RESPONSES.read(spark, data_dir))))
     with output_layer(spark, out_dir, REPORT_LAYER).replace() as snapshot:
-        stored = snapshot.write_all({REQUESTS_TABLE: build_requests(code), SECTIONS_TABLE: sections})
-        write_reports(stored[SECTIONS_TABLE], files, snapshot.path_of(REPORTS_FOLDER))
-    return stored[SECTIONS_TABLE]
+        run_together(
+            spark,
+            lambda: write_requests(build_requests(code), snapshot),
+            lambda: write_reports(snapshot.write(SECTIONS_TABLE, sections), files, snapshot.path_of(REPORTS_FOLDER)),
+        )
+    return snapshot.read(SECTIONS_TABLE)

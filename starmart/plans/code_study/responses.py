@@ -60,26 +60,24 @@ def open_bodies(responses: DataFrame) -> DataFrame:
 
 def find_answers(responses: DataFrame) -> DataFrame:
     """Add the choice's ``content`` and, where it holds a structured answer, that ``answer`` and its ``status``."""
-    paths = {
-        "message_call": "$.message.function_call",
-        "choice_call": "$.function_call",
-        "message_content": "$.message.content",
-        "choice_text": "$.text",
-    }
-    has_message_call = ~F.to_json("message_call").isin("null", "{}", "[]", '""')
-    call = F.when(has_message_call, F.col("message_call")).otherwise(F.col("choice_call"))
-    texts = [F.nullif(J.as_string(text), F.lit("")) for text in ("message_content", "choice_text")]
-    called = F.coalesce(J.parse_strict("arguments"), J.parse_strict(J.outermost_braces("arguments")))
+    has_message_call = ~F.to_json(J.value_at("choice", "$.message.function_call")).isin("null", "{}", "[]", '""')
+    arguments = F.coalesce(
+        J.value_at("choice", "$.message.function_call.arguments"),
+        F.when(has_message_call, None).otherwise(J.value_at("choice", "$.function_call.arguments")),
+    )
+    texts = {"message_content": J.value_at("choice", "$.message.content"), "text": J.value_at("choice", "$.text")}
+    content = F.coalesce(*[F.nullif(text, F.lit("")) for text in texts])
+    called = F.coalesce(J.parse_strict("arguments"), J.parse_object(J.outermost_braces("arguments")))
     status = F.when(F.size("called") > 0, "function_call").when(F.map_contains_key("said", EXPLANATION), "content_json")
     answer = F.when(F.col("status") == "function_call", F.col("called")).when(
         F.col("status") == "content_json", F.col("said")
     )
     return (
         open_bodies(responses)
-        .withColumns({name: J.value_at("choice", path) for name, path in paths.items()})
-        .withColumns({"arguments": J.value_at(call, "$.arguments"), "content": F.coalesce(*texts)})
-        .withColumn("arguments", J.as_string("arguments"))
-        .withColumns({"called": J.as_object(called), "said": J.as_object(J.parse_strict("content"))})
+        .withColumns({"arguments": arguments, **texts})
+        .withColumns({name: J.as_string(name) for name in ("arguments", *texts)})
+        .withColumn("content", content)
+        .withColumns({"called": J.as_object(called), "said": J.as_object(J.parse_object("content"))})
         .withColumn("status", F.coalesce("status", status))
         .withColumn("answer", answer)
     )
@@ -156,7 +154,8 @@ def _check_field(field: str) -> Column:
     problem = F.when(F.isnull(value), "missing").when(F.is_variant_null(value), "null")
     if field in LIST_LENGTHS:
         items, (fewest, most) = F.col(f"{field}_length"), LIST_LENGTHS[field]
-        problem = problem.when(F.isnull(items), "wrong_type").when(items < fewest, "too_few").when(items > most, "too_many")
+        problem = problem.when(F.isnull(items), "wrong_type")
+        problem = problem.when(items < fewest, "too_few").when(items > most, "too_many")
     else:
         items = F.lit(None).cast("int")
         problem = problem.when(F.isnull(J.as_string(value)), "wrong_type")

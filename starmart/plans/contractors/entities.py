@@ -15,11 +15,11 @@ ENTITY = "entity_name"
 
 
 def contractor_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the spend per spelling of a non-blank name and its identifiers, with both brought to normal form."""
+    """Return the spend per spelling of a non-blank name and its identifiers, with both brought to normal form."""
     rows = A.fact_rows(spark, data_dir, [A.COLLABORAZIONE]).where(has_text(A.CONTRACTOR))
     landed = rows.groupBy(A.CONTRACTOR, *A.TAX_IDENTIFIERS).agg(*A.spend())
     usable = {column: usable_identifier(column) for column in A.TAX_IDENTIFIERS}
-    return materialize(A.title_cased(landed).withColumns(usable), "contractors")
+    return A.title_cased(landed).withColumns(usable)
 
 
 def linked_names(records: DataFrame) -> DataFrame:
@@ -41,14 +41,14 @@ def linked_names(records: DataFrame) -> DataFrame:
 
 def contractor_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every legal name to its entity. A name that shares no identifier is an entity of its own."""
-    records = contractor_records(spark, data_dir)
+    records = materialize(contractor_records(spark, data_dir), "contractors")
     names = records.select(A.CONTRACTOR).distinct().join(linked_names(records), A.CONTRACTOR, "left")
     return names.withColumn(ENTITY, F.coalesce(ENTITY, A.CONTRACTOR)).fillna(1, ["entity_size"])
 
 
 def contractor_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each entity its most used name and identifiers, and its spend across all its names."""
-    records = contractor_records(spark, data_dir)
+    records = materialize(contractor_records(spark, data_dir), "contractors")
     linked = materialize(linked_names(records).drop("entity_size"), "entities")
     voted = (A.CONTRACTOR, *A.TAX_IDENTIFIERS)
     votes = (

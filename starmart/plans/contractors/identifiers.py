@@ -62,16 +62,43 @@ def contractor_conflict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select(A.CONTRACTOR, *[f"{side}_{column}" for side in "ab" for column in A.TAX_IDENTIFIERS], *_KEPT)
 
 
-def tax_identifier_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every distinct VAT number and tax code by its form and its check character."""
-    landed = value_counts(A.COLLABORAZIONE.table.read(spark, data_dir), A.TAX_IDENTIFIERS).where(F.isnotnull("value"))
+def with_status(identifiers: DataFrame) -> DataFrame:
+    """Add the ``status`` of each ``value`` of a ``column_name``: ``valid``, ``bad_check`` or ``bad_format``.
+
+    The numeric form may stand in either column, the personal form only among the tax codes.
+    """
     length = F.length("usable")
     is_personal = (length == tax_ids.PERSONAL_LENGTH) & (F.col("column_name") == A.TAX_CODE)
     passes = F.when(length == tax_ids.NUMERIC_LENGTH, tax_ids.has_valid_check_digit("usable")).when(
         is_personal, tax_ids.has_valid_check_letter("usable")
     )
-    checked = landed.withColumn("usable", tax_ids.usable_identifier("value")).withColumn("passes", passes)
+    checked = identifiers.withColumn("usable", tax_ids.usable_identifier("value")).withColumn("passes", passes)
     status = F.when(F.col("passes"), "valid").when(F.isnull("passes"), "bad_format").otherwise("bad_check")
-    return checked.select(
-        "column_name", F.col("value").alias("tax_id"), F.col("row_count").alias("assignments"), status.alias("status")
+    return checked.select(*identifiers.columns, status.alias("status"))
+
+
+def tax_identifier_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every distinct VAT number and tax code by its form and its check character."""
+    landed = value_counts(A.COLLABORAZIONE.table.read(spark, data_dir), A.TAX_IDENTIFIERS).where(F.isnotnull("value"))
+    return with_status(landed).withColumnsRenamed({"value": "tax_id", "row_count": "assignments"})
+
+
+def tax_identifier_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the dimension keeps an invalid identifier, propose the contractor's most frequent valid one instead."""
+    rows = A.title_cased(A.require(A.fact_rows(spark, data_dir, [A.COLLABORAZIONE]), A.CONTRACTOR))
+    stacked = rows.unpivot(A.CONTRACTOR, list(A.TAX_IDENTIFIERS), "column_name", "value")
+    published = with_status(A.require(stacked, "value").groupBy(stacked.columns).count())
+
+    most_used_first = F.struct(F.negative("count"), "value", "count")
+    choices = published.groupBy(A.CONTRACTOR, "column_name").agg(
+        F.max(F.struct("value", "status")).alias("kept"),
+        F.min(F.when(F.col("status") == "valid", most_used_first)).alias("proposed"),
+    )
+    return choices.where("kept.status != 'valid' AND proposed IS NOT NULL").selectExpr(
+        A.CONTRACTOR,
+        "column_name",
+        "kept.value AS kept_id",
+        "kept.status AS kept_status",
+        "proposed.value AS proposed_id",
+        "proposed.count AS proposed_rows",
     )

@@ -25,7 +25,6 @@ VERSIONED_COLUMNS = (
     "durata_al",
 )
 
-MERGED_LAYER = "landing_merged"
 UNAPPLIED_TABLE = "updates_without_id"
 HISTORY_TABLE = "assignment_history"
 
@@ -56,7 +55,7 @@ def landing_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     updates = COLLABORAZIONE_UPDATES.read(spark, data_dir)
     merged = apply_changes(COLLABORAZIONE_LANDING.read(spark, data_dir), final_changes(updates))
     tables = {COLLABORAZIONE_LANDING.name: merged, UNAPPLIED_TABLE: updates.where(F.isnull("id")).distinct()}
-    with output_layer(spark, out_dir, MERGED_LAYER).replace() as snapshot:
+    with output_layer(spark, out_dir, COLLABORAZIONE_LANDING.name).replace() as snapshot:
         stored = snapshot.write_all(tables)
     return stored[COLLABORAZIONE_LANDING.name]
 

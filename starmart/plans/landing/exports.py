@@ -1,13 +1,15 @@
 """Land the publishers' semicolon-separated export files as typed tables, setting malformed records aside."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import any_of
 from starmart.operators.records import read_records
 from starmart.operators.rows import keep_computed, union_all
+from starmart.operators.sizing import spread
 from starmart.plans import assignments as A
-from starmart.sources.layers import Layer, output_layer, replace_table
+from starmart.sources.layers import Snapshot, output_layer, replace_table
+from starmart.sources.scratch import cached
 from starmart.sources.tables import EXPORT_LINES
 from starmart.sources.text_lines import read_numbered_lines
 
@@ -18,79 +20,81 @@ class MalformedAmountError(ValueError):
     """A strict load met an amount that it could not read."""
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of export files into the shape of the line table. A file's name must start with its feed."""
+def export_lines(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Return the line table of ``data_dir``, or the lines of the files in ``export_dir`` if that is given.
+
+    An export file's name must start with its feed, as in ``conferiti_2024.csv``.
+    """
+    if not export_dir:
+        return EXPORT_LINES.read(spark, data_dir)
     feed = F.regexp_extract("file_name", r"\A" + any_of(source.feed for source in A.SOURCES), 0)
-    return read_numbered_lines(spark, folder).withColumn("feed", feed).select(EXPORT_LINES.schema.names)
+    return read_numbered_lines(spark, export_dir).withColumn("feed", feed).select(EXPORT_LINES.schema.names)
+
+
+def record_lines(lines: DataFrame, source: A.Source) -> DataFrame:
+    """Keep the lines of a feed that stand below their file's header."""
+    return lines.where((F.col("feed") == source.feed) & (F.col("line_no") > 1))
+
+
+def judge_records(lines: DataFrame, source: A.Source) -> DataFrame:
+    """Read a feed's lines into typed columns. A malformed record has a ``reason``, and only it keeps its text."""
+    records = read_records(spread(record_lines(lines, source)), "line_text", source.table.schema)
+    reason = F.when(~F.col("well_shaped"), "shape").when(F.size("bad_fields") > 0, "value")
+    judged = records.withColumn("reason", reason).drop("well_shaped")
+    return judged.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
 
 
-def split_records(lines: DataFrame, source: A.Source) -> tuple[DataFrame, DataFrame]:
-    """Return a feed's accepted records, typed, and its rejected lines with the first fault of each."""
-    records = _records(lines, source)
-    accepted = keep_computed(records, _is_valid()).select("file_name", *source.table.schema.names)
+def rejected_lines(records: DataFrame) -> DataFrame:
+    """Return the lines of the malformed ones among ``judge_records``, with the first fault of each."""
     first_fault = F.get("bad_fields", 0)
-    rejected = keep_computed(records, ~_is_valid()).select(
+    return keep_computed(records, F.isnotnull("reason")).select(
         *EXPORT_LINES.schema.names,
-        F.when(F.col("well_shaped"), "value").otherwise("shape").alias("reason"),
+        "reason",
         first_fault["column"].alias("bad_column"),
         first_fault["value"].alias("bad_value"),
     )
-    return accepted, rejected
 
 
-def land_feed(lines: DataFrame, source: A.Source, layer: Layer, strict: bool = False) -> DataFrame:
-    """Replace ``layer`` with a feed's landing table and its quarantine, and return the landing table.
+def land_feed(lines: DataFrame, source: A.Source, out_dir: str | None = None, strict: bool = False) -> Snapshot:
+    """Replace a feed's landing table and its quarantine, parsing each line once for both.
 
     If ``strict``, a malformed amount raises ``MalformedAmountError`` and the earlier load stays current.
     """
-    accepted, rejected = split_records(lines, source)
-    with layer.replace() as snapshot:
-        stored = snapshot.write_all({source.table.name: accepted, QUARANTINE_TABLE: rejected})
+    with cached(judge_records(lines, source)) as records:
         if strict:
-            _require_readable_amounts(stored[QUARANTINE_TABLE], source)
-    return stored[source.table.name]
+            _require_readable_amounts(records, source)
+        accepted = records.where(F.isnull("reason")).select("file_name", *source.table.schema.names)
+        with output_layer(lines.sparkSession, out_dir, source.table.name).replace() as snapshot:
+            snapshot.write_all({source.table.name: accepted, QUARANTINE_TABLE: rejected_lines(records)})
+    return snapshot
+
+
+def _require_readable_amounts(records: DataFrame, source: A.Source) -> None:
+    has_bad_amount = F.array_contains("bad_fields.column", source.columns[A.AMOUNT])
+    if fault := records.where(has_bad_amount).select("file_name", "line_no").first():
+        raise MalformedAmountError(f"malformed amount in {fault.file_name}, line {fault.line_no}")
 
 
 def landing_load_collaborazione(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, export_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Land the *collaborazione* feed from the line table, or from the files in ``export_dir``."""
-    return _land(A.COLLABORAZIONE, _lines(spark, data_dir, export_dir), out_dir, strict)
+    lines = export_lines(spark, data_dir, export_dir)
+    return land_feed(lines, A.COLLABORAZIONE, out_dir, strict).read(A.COLLABORAZIONE.table.name)
 
 
 def landing_load_conferiti(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, export_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Land the *conferiti* feed from the line table, or from the files in ``export_dir``."""
-    return _land(A.CONFERITI, _lines(spark, data_dir, export_dir), out_dir, strict)
+    lines = export_lines(spark, data_dir, export_dir)
+    return land_feed(lines, A.CONFERITI, out_dir, strict).read(A.CONFERITI.table.name)
 
 
 def landing_load_rejects(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, export_dir: str | None = None
 ) -> DataFrame:
     """Store every line of either feed that cannot be landed, with the reason, so the publisher can repair it."""
-    lines = _lines(spark, data_dir, export_dir)
-    return replace_table(union_all(split_records(lines, source)[1] for source in A.SOURCES), out_dir, QUARANTINE_TABLE)
-
-
-def _lines(spark: SparkSession, data_dir: str, export_dir: str | None) -> DataFrame:
-    return read_export_folder(spark, export_dir) if export_dir else EXPORT_LINES.read(spark, data_dir)
-
-
-def _land(source: A.Source, lines: DataFrame, out_dir: str | None, strict: bool) -> DataFrame:
-    return land_feed(lines, source, output_layer(lines.sparkSession, out_dir, source.table.name), strict)
-
-
-def _records(lines: DataFrame, source: A.Source) -> DataFrame:
-    below_header = lines.where((F.col("feed") == source.feed) & (F.col("line_no") > 1))
-    return read_records(below_header, "line_text", source.table.schema)
-
-
-def _is_valid() -> Column:
-    return F.col("well_shaped") & (F.size("bad_fields") == 0)
-
-
-def _require_readable_amounts(rejected: DataFrame, source: A.Source) -> None:
-    has_bad_amount = F.array_contains("bad_fields.column", source.columns[A.AMOUNT])
-    if fault := keep_computed(_records(rejected, source), has_bad_amount).select("file_name", "line_no").first():
-        raise MalformedAmountError(f"malformed amount in {fault.file_name}, line {fault.line_no}")
+    lines = export_lines(spark, data_dir, export_dir)
+    rejected = union_all(rejected_lines(judge_records(lines, source)) for source in A.SOURCES)
+    return replace_table(rejected, out_dir, QUARANTINE_TABLE)

@@ -1,7 +1,7 @@
 """Cleanse manager names of titles, interim endings and known misspellings."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +50,10 @@ class NameRules:
             they are cleansed, so without this, rules written in lower case match nothing.
     """
 
-    title_rule: Literal["regex", "prefix"] = "regex"
+    title_rule: str = "regex"
     ignore_case: bool = True
-    titles: tuple[str, ...] = TITLES
-    interim_endings: tuple[str, ...] = INTERIM_ENDINGS
+    titles: Sequence[str] = TITLES
+    interim_endings: Sequence[str] = INTERIM_ENDINGS
 
     def __post_init__(self) -> None:
         if self.title_rule not in TITLE_RULES:
@@ -82,9 +82,9 @@ def manager_spellings(rows: DataFrame) -> DataFrame:
     return named.groupBy(ORIGINAL, SOURCE).agg(F.count("*").alias("fact_rows"))
 
 
-def landed_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the landing tables' title-cased ``manager_spellings``, each once for every way in which it was cased."""
-    return manager_spellings(A.fact_rows(spark, data_dir)).withColumn(ORIGINAL, title_case(ORIGINAL))
+def title_cased_spellings(rows: DataFrame) -> DataFrame:
+    """Return the ``manager_spellings`` of landed names, title-cased; each appears once for every way it was cased."""
+    return manager_spellings(rows).withColumn(ORIGINAL, title_case(ORIGINAL))
 
 
 def cleanse_names(spellings: DataFrame, aliases: DataFrame, rules: NameRules = DEFAULT_RULES) -> DataFrame:
@@ -113,7 +113,8 @@ def name_mapping(cleansed: DataFrame) -> DataFrame:
 
 def cleansed_spellings(spark: SparkSession, data_dir: str, rules: NameRules = DEFAULT_RULES) -> DataFrame:
     """Return ``cleanse_names`` for the spellings in the landing tables."""
-    return cleanse_names(landed_spellings(spark, data_dir), MANAGER_ALIASES.read(spark, data_dir), rules)
+    spellings = title_cased_spellings(A.fact_rows(spark, data_dir))
+    return cleanse_names(spellings, MANAGER_ALIASES.read(spark, data_dir), rules)
 
 
 def manager_name_mapping(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -123,7 +124,7 @@ def manager_name_mapping(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def manager_rule_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse every manager name under both title rules, with and without regard to case, to help choose a mode."""
-    originals = materialize(landed_spellings(spark, data_dir).select(ORIGINAL).distinct(), "names")
+    originals = materialize(title_cased_spellings(A.fact_rows(spark, data_dir)).select(ORIGINAL).distinct(), "names")
     aliases = MANAGER_ALIASES.read(spark, data_dir)
     modes = [NameRules(title_rule, ignore_case) for title_rule in TITLE_RULES for ignore_case in (True, False)]
     return union_all(

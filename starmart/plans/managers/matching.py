@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from starmart.functions.text import words
 from starmart.operators.graphs import follow_chains
 from starmart.operators.joins import lookup_join
+from starmart.operators.numbering import number_rows
 from starmart.operators.rows import union_all
+from starmart.operators.similarity import block_partners, typo_partners
 from starmart.plans import assignments as A
 from starmart.plans.managers.aliases import effective_rules
 from starmart.plans.managers.cleansing import cleansed_spellings
@@ -21,21 +23,22 @@ from starmart.sources.tables import MANAGER_ALIASES
 
 
 def candidate_pairs(names: DataFrame) -> DataFrame:
-    """Pair every ``name`` with the most frequent name that shares one of its words, or all of them.
+    """Pair every ``name`` with the better-ranked names of which it could be a variant.
 
-    A correction always points at an established spelling, so that is the only partner worth scoring for a word.
-    The number of pairs therefore grows with the words of the names, however common a first name is.
+    These are the names within two edits of it, and the leaders of its blocks: of the names that share one of its
+    words, all of them, or all but one. A correction always points at the established spelling, so a block's most
+    frequent name stands for it, and the pairs grow with the words of the names however common a first name is.
     """
-    bag = F.array_sort(F.array_distinct(words("name")))
-    blocks = names.withColumn("block", F.explode(F.array_union(bag, F.array(F.array_join(bag, " ")))))
-    leader = F.min(F.struct(-F.col("name_rows"), "name", "name_rows")).alias("leader")
-    leaders = blocks.groupBy("block").agg(leader, F.count("*").alias("names")).where("names > 1")
-    return (
-        lookup_join(blocks, leaders, ["block"], "inner")
-        .selectExpr("name", "leader.name AS candidate", "name_rows", "leader.name_rows AS candidate_rows")
-        .where("name != candidate")
-        .distinct()
-    )
+    bag = F.col("bag")
+    all_but_one = F.transform(bag, lambda word: F.array_join(F.array_remove(bag, word), " "))
+    keys = F.array_remove(F.array_distinct(F.concat(bag, all_but_one, F.array(F.array_join(bag, " ")))), "")
+    bags = names.select("rank", F.array_sort(F.array_distinct(words("name"))).alias("bag"))
+    by_words = block_partners(bags.select("rank", F.explode(keys).alias("block")))
+    pairs = by_words.union(typo_partners(names.withColumnRenamed("name", "text"))).distinct()
+
+    partners = names.toDF("partner", "candidate", "candidate_rows")
+    named = lookup_join(materialize(pairs, "pairs"), partners, ["partner"], "inner").join(names, "rank")
+    return named.select("name", "candidate", "name_rows", "candidate_rows")
 
 
 def with_features(pairs: DataFrame) -> DataFrame:
@@ -71,16 +74,19 @@ def training_pairs(names: DataFrame, candidates: DataFrame, rules: DataFrame) ->
 
     The list has settled who a listed name is: the person at the end of its chain of corrections. A candidate is
     somebody else if the list leads it to another end, or if it is unlisted yet used more than all of that person's
-    listed names together.
+    listed names together. An unlisted candidate that has every word of the person's name settles nothing, however
+    often it is used: it may be that name reordered or with an unknown title.
     """
     chains = follow_chains(rules).where("NOT in_cycle")
     people = chains.selectExpr("explode(array(start, end)) AS name", "end AS person").distinct()
     people = materialize(people.join(names, "name"), "people")
     usage = people.groupBy("person").agg(F.sum("name_rows").alias("person_rows"))
+    lacks_a_word = F.size(F.array_except(words("person"), words("candidate"))) > 0
+    outweighs_person = (F.col("candidate_rows") > F.col("person_rows")) & lacks_a_word
     others = (
         candidates.join(people.drop("name_rows").join(usage, "person"), "name")
         .transform(lookup_join, people.selectExpr("name AS candidate", "person AS other_person"), ["candidate"])
-        .where("coalesce(person != other_person, candidate_rows > person_rows)")
+        .where(F.coalesce(F.col("person") != F.col("other_person"), outweighs_person))
         .selectExpr("name", "candidate", "0D AS label")
     )
     corrections = rules.where("start != target").selectExpr("start AS name", "target AS candidate", "1D AS label")
@@ -109,8 +115,8 @@ def matching_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     in_use = cleansed_spellings(spark, data_dir).select(F.lower(A.MANAGER).alias("name"), "fact_rows")
     listed = rules.selectExpr("explode(array(start, target)) AS name", "0 AS fact_rows")
     names = union_all([in_use, listed]).where("name != ''").groupBy("name").agg(F.sum("fact_rows").alias("name_rows"))
-    names = materialize(names, "names")
-    return names, materialize(candidate_pairs(names), "candidates"), rules
+    ranked = number_rows(names, "rank", order_by=[F.desc("name_rows"), "name"])
+    return ranked.drop("rank"), candidate_pairs(ranked), rules
 
 
 def manager_match_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from starmart.plans.quality.members import (
     source_overlap,
     unknown_member_rates,
 )
+from starmart.plans.quality.survivorship import survivorship_losses
 
 __all__ = [
     "act_year_collisions",
@@ -27,5 +28,6 @@ __all__ = [
     "natural_key_profile",
     "orphan_classification_codes",
     "source_overlap",
+    "survivorship_losses",
     "unknown_member_rates",
 ]

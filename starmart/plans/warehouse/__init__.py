@@ -11,7 +11,8 @@ from starmart.plans.warehouse.dimensions import (
     dim_unit,
 )
 from starmart.plans.warehouse.errors import audit_collaborazione, audit_conferiti
-from starmart.plans.warehouse.export import star_flat_export
+from starmart.plans.warehouse.export import mart_query, star_flat_export
+from starmart.plans.warehouse.from_exports import warehouse_from_exports
 from starmart.plans.warehouse.incremental import dim_contractor_upsert, mart_incremental_merge
 from starmart.plans.warehouse.integration import integration_layer_load
 from starmart.plans.warehouse.refresh import (
@@ -38,9 +39,11 @@ __all__ = [
     "mart_constraint_check",
     "mart_incremental_merge",
     "mart_publish",
+    "mart_query",
     "stage_collaborazione",
     "stage_conferiti",
     "star_flat_export",
+    "warehouse_from_exports",
     "warehouse_full_refresh",
     "warehouse_resume",
 ]

@@ -7,7 +7,7 @@ from starmart.operators.audit import check_foreign_key, check_primary_key
 from starmart.operators.rows import literal_rows, union_all
 from starmart.plans import star_schema as S
 from starmart.plans.warehouse.mart import MART_FACT, stacked_keys, stacked_members
-from starmart.plans.warehouse.refresh import fresh_mart
+from starmart.plans.warehouse.refresh import Warehouse
 from starmart.sources.layers import Snapshot, replace_table
 from starmart.sources.scratch import materialize
 
@@ -37,6 +37,8 @@ def check_constraints(mart: Snapshot, out_dir: str | None = None) -> DataFrame:
     )
 
 
-def mart_constraint_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the mart and check its seven primary and seven foreign keys."""
-    return check_constraints(fresh_mart(spark, data_dir, out_dir), out_dir)
+def mart_constraint_check(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mart_dir: str | None = None
+) -> DataFrame:
+    """Check the seven primary and seven foreign keys of the stored mart, which is loaded first if there is none."""
+    return check_constraints(Warehouse.at(spark, out_dir, mart_dir=mart_dir).ensure_mart(data_dir), out_dir)

@@ -31,25 +31,38 @@ def build_calendar(rows: DataFrame, calendar: Dimension) -> DataFrame:
     return with_unknown_member(described, calendar)
 
 
+def member_rows(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Cut conformed rows down to what describes a dimension's members, with title-cased names.
+
+    Units and classifications have so many rows per member that it pays to drop the repeats first.
+    """
+    described = rows.select(dimension.natural_key, *dimension.attributes, SOURCE)
+    return A.title_cased(described.distinct() if dimension in (S.UNITS, S.CLASSIFICATIONS) else described)
+
+
+def _from_landing(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    sources = [source for source in A.SOURCES if source.label in dimension.sources]
+    return build_dimension(member_rows(A.fact_rows(spark, data_dir, sources), dimension), dimension)
+
+
 def dim_act(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dimension of authorising acts: one member per act number, whatever its years."""
-    return build_dimension(A.fact_rows(spark, data_dir), S.ACTS)
+    return _from_landing(spark, data_dir, S.ACTS)
 
 
 def dim_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dimension of classifications from the *collaborazione* codes exactly as they landed."""
-    return build_dimension(A.fact_rows(spark, data_dir, [A.COLLABORAZIONE]), S.CLASSIFICATIONS)
+    return _from_landing(spark, data_dir, S.CLASSIFICATIONS)
 
 
 def dim_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dimension of organisational units: one member per title-cased name in either source."""
-    spellings = A.fact_rows(spark, data_dir).select(A.UNIT, SOURCE).distinct()
-    return build_dimension(A.title_cased(spellings), S.UNITS)
+    return _from_landing(spark, data_dir, S.UNITS)
 
 
 def dim_contractor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dimension of contractors: one member per title-cased legal name, with its greatest identifiers."""
-    return build_dimension(A.title_cased(A.fact_rows(spark, data_dir, [A.COLLABORAZIONE])), S.CONTRACTORS)
+    return _from_landing(spark, data_dir, S.CONTRACTORS)
 
 
 def dim_manager(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,11 @@ def error_table(source: A.Source) -> str:
     return f"et_incarichi_{source.feed}"
 
 
+def error_rows(source: A.Source, landed: DataFrame) -> DataFrame:
+    """Return landed rows once per audit rule that they break, with its ``error_code``."""
+    return audit(landed, source.audit_rules())
+
+
 def audit_collaborazione(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every *collaborazione* row with inverted dates, no manager or no amount, once per rule it breaks."""
     return _store_errors(A.COLLABORAZIONE, spark, data_dir, out_dir)
@@ -23,4 +28,4 @@ def audit_conferiti(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _store_errors(source: A.Source, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    return replace_table(audit(source.table.read(spark, data_dir), source.audit_rules()), out_dir, error_table(source))
+    return replace_table(error_rows(source, source.table.read(spark, data_dir)), out_dir, error_table(source))

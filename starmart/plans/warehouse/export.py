@@ -1,4 +1,4 @@
-"""The star as one wide table, for analysts whose tools do not join."""
+"""The star for analysts: through SQL, or as one wide table for tools that do not join."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,8 +7,9 @@ from starmart.operators.star import star_join
 from starmart.plans import assignments as A
 from starmart.plans import star_schema as S
 from starmart.plans.warehouse.mart import MART_FACT, mart_table
-from starmart.plans.warehouse.refresh import fresh_mart
+from starmart.plans.warehouse.refresh import Warehouse
 from starmart.sources.layers import Snapshot, replace_table
+from starmart.sources.sql_catalog import register_views
 
 EXPORT_TABLE = "incarichi_flat"
 
@@ -25,6 +26,14 @@ EXPORTED_COLUMNS = {
 # Of the dimensions that grow with the fact, acts come last, so that their long subjects pass through no more shuffles.
 _JOIN_ORDER = (S.MANAGERS, S.UNITS, S.CONTRACTORS, S.ACTS, S.CLASSIFICATIONS, S.START_DAYS, S.END_DAYS)
 
+SPEND_BY_YEAR_AND_CLASSIFICATION = """
+    SELECT anno, descrizione_classificazione_incarico, count(*) AS assignments, sum(importo) AS importo
+    FROM fact_incarichi
+    JOIN dim_tempo_inizio USING (ids_giorno)
+    JOIN dim_classificazione_incarico USING (ids_classificazione_incarico)
+    GROUP BY anno, descrizione_classificazione_incarico
+"""
+
 
 def flatten_star(mart: Snapshot) -> DataFrame:
     """Return one row per fact row with the attributes of the members that it refers to."""
@@ -36,7 +45,21 @@ def flatten_star(mart: Snapshot) -> DataFrame:
     return star_join(mart.read(MART_FACT), dimensions).select(A.ID, SOURCE, A.AMOUNT, S.DURATION, *attributes)
 
 
-def star_flat_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the mart and export it as one wide table with a folder per start year."""
-    flat = flatten_star(fresh_mart(spark, data_dir, out_dir))
+def star_flat_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mart_dir: str | None = None
+) -> DataFrame:
+    """Export the stored mart, loaded first if there is none, as one wide table with a folder per start year."""
+    flat = flatten_star(Warehouse.at(spark, out_dir, mart_dir=mart_dir).ensure_mart(data_dir))
     return replace_table(flat, out_dir, EXPORT_TABLE, partition_by=["anno"])
+
+
+def mart_query(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    mart_dir: str | None = None,
+    sql: str = SPEND_BY_YEAR_AND_CLASSIFICATION,
+) -> DataFrame:
+    """Run SQL over the tables of the stored mart, loaded first if there is none; by default a report of spend."""
+    register_views(Warehouse.at(spark, out_dir, mart_dir=mart_dir).ensure_mart(data_dir))
+    return spark.sql(sql)

@@ -1,5 +1,6 @@
 """Bring a stored warehouse up to date from the change log, keeping the keys that facts and reports already use."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -7,87 +8,115 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_together
-from starmart.operators import dimensions
-from starmart.operators.dimensions import SOURCE, Dimension
+from starmart.operators.dimensions import SOURCE, Dimension, extend_dimension, revise_dimension
 from starmart.operators.joins import lookup_join
-from starmart.operators.numbering import POSITION, next_number
+from starmart.operators.numbering import next_number
 from starmart.operators.rows import union_all
+from starmart.operators.sizing import fits_broadcast
 from starmart.operators.star import lookup_keys
 from starmart.plans import assignments as A
 from starmart.plans import star_schema as S
 from starmart.plans.landing.changes import apply_changes, final_changes, upserts
-from starmart.plans.managers.cleansing import cleanse_names, manager_spellings
-from starmart.plans.warehouse import integration
+from starmart.plans.managers.cleansing import NameRules, cleanse_names, manager_spellings
 from starmart.plans.warehouse.dimensions import dim_contractor
+from starmart.plans.warehouse.errors import error_rows, error_table
+from starmart.plans.warehouse.integration import LOOKED_UP, WIDE_FACT, integration_table, resolve_keys, write_dimensions
 from starmart.plans.warehouse.mart import member_usage, publish_mart
 from starmart.plans.warehouse.refresh import Warehouse
-from starmart.plans.warehouse.staging import stage, staging_table
+from starmart.plans.warehouse.staging import stage_for_fact
 from starmart.sources.layers import Snapshot, output_layer
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import COLLABORAZIONE_UPDATES
 
+# The source to which the change log belongs.
 LOGGED = A.COLLABORAZIONE
 
 
 def merge_log(warehouse: Warehouse, landing: A.Landing, updates: DataFrame) -> Snapshot:
-    """Apply the change log to a warehouse that was loaded from ``landing``, and return the new mart.
+    """Apply the log of all changes since ``landing`` to a warehouse loaded from it, and return the new mart.
 
     Apart from key values, row numbers and load times, the result equals a full refresh from the merged landing
-    table. But only the changed rows are staged and looked up, and only the members they mention are aggregated
-    again. Applying the same log twice changes nothing further.
+    table. But only the changed rows are audited, staged and looked up, and only the members they mention are
+    aggregated again. Applying the same log twice changes nothing further.
     """
     before = warehouse.integration.current()
     changes = materialize(final_changes(updates), "changes")
     changed_ids = changes.select(F.col("id").alias(A.ID))
-    merged = replace(landing, tables={**landing.tables, LOGGED: apply_changes(landing.tables[LOGGED], changes)})
-
-    old_fact = before.read(integration.WIDE_FACT)
-    is_logged = F.col(SOURCE) == LOGGED.label
-    incoming = stage(LOGGED, upserts(changes), first_row=next_number(old_fact.where(is_logged), A.ROW_NUMBER))
-    staged = {source: before.read(staging_table(source)).drop(POSITION) for source in landing.tables}
-    outgoing = lookup_join(staged[LOGGED], changed_ids, [A.ID], "left_semi")
-    natural_keys = [dimension.natural_key for dimension in integration.LOOKED_UP]
-    changed_rows = materialize(union_all([outgoing, incoming]).select(*natural_keys, SOURCE), "changed-rows")
-    unchanged = lookup_join(staged[LOGGED], changed_ids, [A.ID], "left_anti")
-    staged[LOGGED] = unchanged.unionByName(incoming.drop(A.ROW_NUMBER))
+    merged = _merged_landing(landing, changes)
+
+    old_fact, is_logged = before.read(WIDE_FACT), F.col(SOURCE) == LOGGED.label
+    logged = old_fact.where(is_logged)
+    incoming = stage_for_fact(LOGGED, upserts(changes), first_row=next_number(logged, A.ROW_NUMBER))
+    outgoing = lookup_join(logged, changed_ids, [A.ID], "left_semi").withColumn(A.CODE, F.col(S.LANDED_CODE))
+    kept = old_fact.where(~is_logged).union(lookup_join(logged, changed_ids, [A.ID], "left_anti"))
+
+    with warehouse.integration.replace(settings=before.settings) as after:
+        keys, _ = run_together(
+            after.spark,
+            partial(_revise_dimensions, before, after, merged, union_all([outgoing, incoming])),
+            partial(after.write_all, _revised_errors(before, changes)),
+        )
+        after.write(WIDE_FACT, _merged_fact(kept, incoming, keys))
+    return publish_mart(after, warehouse.mart, reconcile_with=merged)
+
+
+def _merged_landing(landing: A.Landing, changes: DataFrame) -> A.Landing:
+    """Apply the changes to the landing layer. Every dimension reads the result, so it is stored if it takes a shuffle."""
+    merged = apply_changes(landing.tables[LOGGED], changes).select(*LOGGED.columns.values())
+    if not fits_broadcast(changes.select("id")):
+        merged = materialize(merged, "merged")
+    return replace(landing, tables={**landing.tables, LOGGED: merged})
+
+
+def _revised_errors(before: Snapshot, changes: DataFrame) -> dict[str, DataFrame]:
+    """Return the error tables with the errors of changed ids replaced by those of their new rows."""
+    tables = {source: before.read(error_table(source)) for source in A.SOURCES}
+    standing = lookup_join(tables[LOGGED], changes.select("id"), ["id"], "left_anti")
+    tables[LOGGED] = standing.union(error_rows(LOGGED, upserts(changes)).select(standing.columns))
+    return {error_table(source): errors for source, errors in tables.items()}
+
+
+def _revise_dimensions(
+    before: Snapshot, after: Snapshot, merged: A.Landing, changed_rows: DataFrame
+) -> dict[Dimension, DataFrame]:
+    """Store the dimensions with the members of the staged ``changed_rows`` revised, and return their key tables."""
+    rules = NameRules(**before.settings)
+    mentions = materialize(changed_rows.select(SOURCE, *[dimension.natural_key for dimension in LOOKED_UP]), "mentions")
 
     def revise(rows: DataFrame, dimension: Dimension) -> DataFrame:
-        changed = changed_rows
+        touched = mentions
         if dimension is S.MANAGERS:
-            changed = cleanse_names(manager_spellings(changed_rows), landing.aliases, warehouse.rules)
-        stored = before.read(integration.integration_table(dimension))
-        return dimensions.revise_dimension(stored, rows, changed, dimension)
-
-    with warehouse.integration.replace() as after:
-        writes = {source: partial(after.write, staging_table(source), rows) for source, rows in staged.items()}
-        stored = run_together(after.spark, {**writes, "errors": partial(integration.write_error_tables, after, merged)})
-        all_staged = union_all(stored[source] for source in staged)
-        integration.write_dimensions(after, all_staged, landing.aliases, warehouse.rules, build=revise)
-        kept = old_fact.where(~is_logged).union(lookup_join(old_fact.where(is_logged), changed_ids, [A.ID], "left_anti"))
-        after.write(integration.WIDE_FACT, _merged_fact(kept, incoming, after))
-    return publish_mart(after, warehouse.mart, reconcile_with=merged)
+            touched = cleanse_names(manager_spellings(mentions), merged.aliases, rules)
+        return revise_dimension(before.read(integration_table(dimension)), rows, touched, dimension)
+
+    return write_dimensions(after, merged, rules, build=revise)
 
 
-def _merged_fact(kept: DataFrame, incoming: DataFrame, after: Snapshot) -> DataFrame:
+def _merged_fact(kept: DataFrame, incoming: DataFrame, keys: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Resolve the incoming rows and add them to the kept fact rows.
 
     A kept row keeps its own members alive, so its keys stand. The classification is the exception: other rows
     decide whether its code is known.
     """
-    keys = integration.key_tables(after)
-    reclassified = lookup_keys(kept.drop(S.CLASSIFICATIONS.key), {S.CLASSIFICATIONS: keys[S.CLASSIFICATIONS]})
-    return union_all([reclassified, integration.resolve_keys(incoming, keys)]).select(*S.WIDE_FACT_COLUMNS)
+    reclassified = lookup_keys([kept.drop(S.CLASSIFICATIONS.key)], {S.CLASSIFICATIONS: keys[S.CLASSIFICATIONS]})
+    return union_all([reclassified, resolve_keys([incoming], keys)]).select(*S.WIDE_FACT_COLUMNS)
 
 
-def mart_incremental_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def mart_incremental_merge(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    integration_dir: str | None = None,
+    mart_dir: str | None = None,
+) -> DataFrame:
     """Apply the change log to the stored warehouse and list the mart's members with the facts that use them.
 
-    The warehouse is loaded first only if ``out_dir`` does not hold one.
+    The warehouse is loaded first only if none is stored.
     """
-    warehouse, landing = Warehouse.at(spark, out_dir), A.Landing.read(spark, data_dir)
-    if not warehouse.integration.is_loaded():
-        warehouse.refresh(landing, reconcile=False)
-    return member_usage(merge_log(warehouse, landing, COLLABORAZIONE_UPDATES.read(spark, data_dir)))
+    warehouse = Warehouse.at(spark, out_dir, integration_dir, mart_dir)
+    warehouse.ensure_mart(data_dir)
+    updates = COLLABORAZIONE_UPDATES.read(spark, data_dir)
+    return member_usage(merge_log(warehouse, A.Landing.read(spark, data_dir), updates))
 
 
 def dim_contractor_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,7 +124,7 @@ def dim_contractor_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     No member is removed and no key changes. The dimension is built first only if ``out_dir`` does not hold it.
     """
-    key, table = S.CONTRACTORS.key, integration.integration_table(S.CONTRACTORS)
+    key, table = S.CONTRACTORS.key, integration_table(S.CONTRACTORS)
     layer = output_layer(spark, out_dir, table)
     if not layer.is_loaded():
         with layer.replace() as initial:
@@ -103,7 +132,7 @@ def dim_contractor_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     before = layer.current().read(table)
     incoming = A.title_cased(LOGGED.loadable(upserts(COLLABORAZIONE_UPDATES.read(spark, data_dir))))
     with layer.replace() as snapshot:
-        after = snapshot.write(table, dimensions.extend_dimension(before, incoming, S.CONTRACTORS))
+        after = snapshot.write(table, extend_dimension(before, incoming, S.CONTRACTORS))
 
     identifiers = F.struct(*A.TAX_IDENTIFIERS)
     previous = before.select(key, F.col(key).alias("previous_key"), identifiers.alias("previous_identifiers"))

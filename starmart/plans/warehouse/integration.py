@@ -1,6 +1,7 @@
-"""The integration layer: error tables, staged rows, the name mapping, complete dimensions and the wide fact."""
+"""The integration layer: error tables, the name mapping, complete dimensions and the wide fact."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
 from datetime import UTC, datetime
 from functools import partial
 
@@ -9,17 +10,15 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import run_together
 from starmart.functions.dates import date_key, duration_days
-from starmart.operators.audit import audit
 from starmart.operators.dimensions import UNKNOWN_KEY, Dimension, build_dimension
 from starmart.operators.joins import lookup_join
-from starmart.operators.rows import union_all
 from starmart.operators.star import lookup_keys
 from starmart.plans import assignments as A
 from starmart.plans import star_schema as S
 from starmart.plans.managers import cleansing
-from starmart.plans.warehouse.dimensions import build_calendar
-from starmart.plans.warehouse.errors import error_table
-from starmart.plans.warehouse.staging import stage, staging_table
+from starmart.plans.warehouse.dimensions import build_calendar, member_rows
+from starmart.plans.warehouse.errors import error_rows, error_table
+from starmart.plans.warehouse.staging import stage_for_fact
 from starmart.sources.layers import Layer, Snapshot, output_layer
 from starmart.sources.scratch import materialize
 
@@ -43,53 +42,54 @@ def load_integration(
 ) -> Snapshot:
     """Replace the integration layer with one built from ``landing``.
 
-    Each source is staged once; the dimensions and the fact then read only their own columns of the staged tables.
+    Auditing, staging and the dimensions each read only their own landing columns and run at the same time. The fact
+    waits for them. The layer remembers ``rules``, so that later merges cleanse names in the same way.
     """
     loaded_at = loaded_at or datetime.now(UTC)
-    with layer.replace() as snapshot:
-        staging = {
-            source: partial(stage, source, landed, loaded_at, store=partial(snapshot.write, staging_table(source)))
-            for source, landed in landing.tables.items()
-        }
-        stored = run_together(layer.spark, {**staging, "errors": partial(write_error_tables, snapshot, landing)})
-        staged = union_all(stored[source] for source in staging)
-        write_dimensions(snapshot, staged, landing.aliases, rules)
-        snapshot.write(WIDE_FACT, resolve_keys(staged, key_tables(snapshot)).select(*S.WIDE_FACT_COLUMNS))
+    errors = {error_table(source): error_rows(source, landed) for source, landed in landing.tables.items()}
+    with layer.replace(settings=asdict(rules)) as snapshot:
+        keys, _, *staged = run_together(
+            layer.spark,
+            partial(write_dimensions, snapshot, landing, rules),
+            partial(snapshot.write_all, errors),
+            *[partial(stage_for_fact, source, landed, loaded_at) for source, landed in landing.tables.items()],
+        )
+        snapshot.write(WIDE_FACT, resolve_keys(staged, keys).select(*S.WIDE_FACT_COLUMNS))
     return snapshot
 
 
-def write_error_tables(snapshot: Snapshot, landing: A.Landing) -> None:
-    """Audit every landing table into its error table."""
-    audited = {error_table(source): audit(landed, source.audit_rules()) for source, landed in landing.tables.items()}
-    snapshot.write_all(audited)
-
-
 def write_dimensions(
     snapshot: Snapshot,
-    staged: DataFrame,
-    aliases: DataFrame,
+    landing: A.Landing,
     rules: cleansing.NameRules = cleansing.DEFAULT_RULES,
     *,
     build: Callable[[DataFrame, Dimension], DataFrame] = build_dimension,
-) -> None:
-    """Store the name mapping and the dimensions, all at the same time.
+) -> dict[Dimension, DataFrame]:
+    """Store the name mapping and the dimensions, all at the same time, and return their ``key_tables``.
 
     ``build`` turns the rows that describe a looked-up dimension into its table.
     """
+    rows = landing.fact_rows()
+
+    def write_managers() -> None:
+        cleansed = cleansing.cleanse_names(cleansing.title_cased_spellings(rows), landing.aliases, rules)
+        cleansed = materialize(cleansed, "managers")
+        run_together(
+            snapshot.spark,
+            lambda: snapshot.write(integration_table(S.MANAGERS), build(cleansed, S.MANAGERS)),
+            lambda: snapshot.write(cleansing.MAPPING_TABLE, cleansing.name_mapping(cleansed)),
+        )
 
     def write(dimension: Dimension) -> None:
-        table = integration_table(dimension)
         if dimension in S.CALENDARS:
-            snapshot.write(table, build_calendar(staged, dimension))
-        elif dimension is S.MANAGERS:
-            cleansed = cleansing.cleanse_names(cleansing.manager_spellings(staged), aliases, rules)
-            cleansed = materialize(cleansed, "managers")
-            mapping = cleansing.name_mapping(cleansed)
-            snapshot.write_all({table: build(cleansed, dimension), cleansing.MAPPING_TABLE: mapping})
+            members = build_calendar(rows, dimension)
         else:
-            snapshot.write(table, build(staged, dimension))
+            members = build(member_rows(rows, dimension), dimension)
+        snapshot.write(integration_table(dimension), members)
 
-    run_together(snapshot.spark, {dimension: partial(write, dimension) for dimension in S.DIMENSIONS})
+    others = [partial(write, dimension) for dimension in S.DIMENSIONS if dimension is not S.MANAGERS]
+    run_together(snapshot.spark, write_managers, *others)
+    return key_tables(snapshot)
 
 
 def key_tables(integration: Snapshot) -> dict[Dimension, DataFrame]:
@@ -104,12 +104,12 @@ def key_tables(integration: Snapshot) -> dict[Dimension, DataFrame]:
     return tables | {S.MANAGERS: materialize(by_spelling, "manager-keys")}
 
 
-def resolve_keys(staged: DataFrame, keys: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Add the seven dimension keys and the duration to staged rows. No row is lost or repeated.
+def resolve_keys(staged: Sequence[DataFrame], keys: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Stack staged sources and add the seven dimension keys and the duration. No row is lost or repeated.
 
     A retired code is replaced before it is looked up, and kept as landed in a column of its own.
     """
-    recoded = staged.withColumns({S.LANDED_CODE: F.col(A.CODE), A.CODE: A.current_code()})
+    recoded = [rows.withColumns({S.LANDED_CODE: F.col(A.CODE), A.CODE: A.current_code()}) for rows in staged]
     day_keys = {calendar.key: F.coalesce(date_key(day), F.lit(UNKNOWN_KEY)) for calendar, day in S.CALENDARS.items()}
     return lookup_keys(recoded, keys).withColumns({**day_keys, S.DURATION: duration_days(A.START, A.END)})
 

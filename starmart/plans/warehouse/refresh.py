@@ -1,4 +1,8 @@
-"""Whole loads of the warehouse: from landing through the integration layer to the mart."""
+"""Whole loads of the warehouse: from landing through the integration layer to the mart.
+
+The landing layer is a job's ``data_dir`` and is only ever read. The other two layers are the folders ``integration``
+and ``dwh`` of ``out_dir``, unless ``integration_dir`` or ``mart_dir`` puts one of them elsewhere.
+"""
 
 from dataclasses import dataclass
 
@@ -6,45 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import total
-from starmart.operators.rows import union_all
+from starmart.operators.rows import literal_rows, union_all
 from starmart.plans import assignments as A
 from starmart.plans.managers.cleansing import DEFAULT_RULES, NameRules
 from starmart.plans.warehouse.integration import INTEGRATION, WIDE_FACT, load_integration
 from starmart.plans.warehouse.mart import AMOUNT_CHECK, MART, MART_FACT, member_usage, publish_mart
-from starmart.plans.warehouse.staging import staging_table
-from starmart.sources.layers import Layer, Snapshot, output_layer
+from starmart.sources.layers import Layer, Snapshot, output_path
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The places of the two layers that a load writes, and the rules by which it cleanses names.
-
-    The landing layer is only ever read.
-    """
+    """The places of the two layers that a load writes."""
 
     integration: Layer
     mart: Layer
-    rules: NameRules = DEFAULT_RULES
 
     def __post_init__(self) -> None:
         if self.integration.path.rstrip("/") == self.mart.path.rstrip("/"):
             raise ValueError("the integration layer and the mart need separate folders")
 
     @classmethod
-    def at(cls, spark: SparkSession, out_dir: str | None, rules: NameRules = DEFAULT_RULES) -> "Warehouse":
-        """Return the warehouse whose layers are the folders ``integration`` and ``dwh`` of ``out_dir``."""
-        return cls(output_layer(spark, out_dir, INTEGRATION), output_layer(spark, out_dir, MART), rules)
+    def at(
+        cls, spark: SparkSession, out_dir: str | None, integration_dir: str | None = None, mart_dir: str | None = None
+    ) -> "Warehouse":
+        """Return the warehouse in the given folders. A layer for which none is given goes to scratch space."""
+        return cls(
+            Layer(spark, integration_dir or output_path(spark, out_dir, INTEGRATION)),
+            Layer(spark, mart_dir or output_path(spark, out_dir, MART)),
+        )
 
-    def refresh(self, landing: A.Landing, *, reconcile: bool = True) -> Snapshot:
-        """Rebuild both layers from empty and return the mart."""
-        integration = load_integration(landing, self.integration, self.rules)
-        return publish_mart(integration, self.mart, reconcile_with=landing if reconcile else None)
+    def refresh(self, landing: A.Landing, rules: NameRules = DEFAULT_RULES) -> Snapshot:
+        """Rebuild both layers from empty, check the amounts and return the mart."""
+        return publish_mart(load_integration(landing, self.integration, rules), self.mart, reconcile_with=landing)
 
     def publish(self) -> Snapshot:
         """Rebuild the mart from the stored integration layer alone."""
         return publish_mart(self.integration.current(), self.mart)
 
-    def resume(self, landing: A.Landing) -> list[str]:
+    def resume(self, landing: A.Landing, rules: NameRules = DEFAULT_RULES) -> list[str]:
         """Finish the load that was started last, and return the names of the layers that had to be written.
 
         A complete integration layer is kept, with its keys and load time. The mart is kept only if it is complete,
@@ -53,7 +56,7 @@ class Warehouse:
         rewritten = []
         integration = self.integration.last_attempt()
         if integration is None:
-            integration = load_integration(landing, self.integration, self.rules)
+            integration = load_integration(landing, self.integration, rules)
             rewritten.append(INTEGRATION)
         mart = self.mart.last_attempt()
         if mart is None or mart.built_from != integration.name or AMOUNT_CHECK not in mart.schemas:
@@ -61,51 +64,86 @@ class Warehouse:
             rewritten.append(MART)
         return rewritten
 
-    def inventory(self) -> DataFrame:
-        """Count the rows of every stored table, work tables aside, and total the amounts of the two facts."""
-        work_tables = {staging_table(source) for source in A.SOURCES}
-        row_count, amount = F.count("*").alias("row_count"), total(A.AMOUNT).alias(A.AMOUNT)
-        counted = union_all(
-            snapshot.read(table)
-            .select([row_count, amount] if table in (WIDE_FACT, MART_FACT) else [row_count])
-            .withColumns({"layer": F.lit(layer), "table_name": F.lit(table)})
-            for layer, snapshot in ((INTEGRATION, self.integration.current()), (MART, self.mart.current()))
-            for table in snapshot.schemas
-            if table not in work_tables
-        )
-        return counted.select("layer", "table_name", "row_count", A.AMOUNT)
-
+    def ensure_integration(self, data_dir: str) -> Snapshot:
+        """Return the stored integration layer, loading it from ``data_dir`` only if there is none."""
+        if self.integration.is_loaded():
+            return self.integration.current()
+        return load_integration(A.Landing.read(self.integration.spark, data_dir), self.integration)
 
-def fresh_mart(spark: SparkSession, data_dir: str, out_dir: str | None) -> Snapshot:
-    """Load both layers from the landing tables, without the amount check, and return the mart."""
-    return Warehouse.at(spark, out_dir).refresh(A.Landing.read(spark, data_dir), reconcile=False)
+    def ensure_mart(self, data_dir: str) -> Snapshot:
+        """Return the stored mart, building whichever layers are missing."""
+        if self.mart.is_loaded():
+            return self.mart.current()
+        return publish_mart(self.ensure_integration(data_dir), self.mart)
 
-
-def warehouse_full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the whole warehouse from the landing tables and list what is stored."""
-    warehouse = Warehouse.at(spark, out_dir)
-    warehouse.refresh(A.Landing.read(spark, data_dir))
+    def inventory(self) -> DataFrame:
+        """Count the rows of every stored table and total the amounts of the two facts, in one aggregation."""
+        layers = {INTEGRATION: self.integration.current(), MART: self.mart.current()}
+        tables = [(layer, table) for layer, snapshot in layers.items() for table in snapshot.schemas]
+        rows = union_all(
+            layers[layer]
+            .read(table)
+            .selectExpr(f"{number} AS number", *([A.AMOUNT] if table in (WIDE_FACT, MART_FACT) else []))
+            for number, (layer, table) in enumerate(tables)
+        )
+        counted = rows.groupBy("number").agg(F.count("*").alias("row_count"), total(A.AMOUNT).alias(A.AMOUNT))
+        numbered = [(number, *table) for number, table in enumerate(tables)]
+        names = literal_rows(rows.sparkSession, numbered, "number int, layer string, table_name string")
+        return names.join(counted, "number", "left").fillna(0, ["row_count"]).drop("number")
+
+
+def warehouse_full_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    integration_dir: str | None = None,
+    mart_dir: str | None = None,
+    title_rule: str = DEFAULT_RULES.title_rule,
+    match_case: bool = False,
+) -> DataFrame:
+    """Rebuild the whole warehouse from the landing tables and list what is stored.
+
+    ``title_rule`` and ``match_case`` say how manager names are cleansed; ``manager_rule_modes`` shows their effect.
+    """
+    warehouse = Warehouse.at(spark, out_dir, integration_dir, mart_dir)
+    warehouse.refresh(A.Landing.read(spark, data_dir), NameRules(title_rule, ignore_case=not match_case))
     return warehouse.inventory()
 
 
-def warehouse_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Finish a stopped load and list what is stored; ``rewritten`` marks the tables that this run wrote."""
-    warehouse = Warehouse.at(spark, out_dir)
-    rewritten = warehouse.resume(A.Landing.read(spark, data_dir))
+def warehouse_resume(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    integration_dir: str | None = None,
+    mart_dir: str | None = None,
+    title_rule: str = DEFAULT_RULES.title_rule,
+    match_case: bool = False,
+) -> DataFrame:
+    """Finish a stopped full refresh, given the same arguments, and list what is stored.
+
+    ``rewritten`` marks the tables that this run wrote.
+    """
+    warehouse = Warehouse.at(spark, out_dir, integration_dir, mart_dir)
+    rewritten = warehouse.resume(A.Landing.read(spark, data_dir), NameRules(title_rule, ignore_case=not match_case))
     return warehouse.inventory().withColumn("rewritten", F.col("layer").isin(rewritten))
 
 
-def mart_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def mart_publish(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    integration_dir: str | None = None,
+    mart_dir: str | None = None,
+) -> DataFrame:
     """Publish the star from the stored integration layer and list its members with the facts that use them.
 
-    The integration layer is loaded first only if ``out_dir`` does not hold a complete one.
+    The landing tables are read only if no complete integration layer is stored.
     """
-    warehouse = Warehouse.at(spark, out_dir)
-    if not warehouse.integration.is_loaded():
-        load_integration(A.Landing.read(spark, data_dir), warehouse.integration)
+    warehouse = Warehouse.at(spark, out_dir, integration_dir, mart_dir)
+    warehouse.ensure_integration(data_dir)
     return member_usage(warehouse.publish())
 
 
 def amount_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the warehouse and show each source's total in each layer; equal totals mean no money was lost or doubled."""
+    """Load the warehouse and show each source's total in each layer; if they agree, no money was lost or doubled."""
     return Warehouse.at(spark, out_dir).refresh(A.Landing.read(spark, data_dir)).read(AMOUNT_CHECK)

@@ -1,6 +1,5 @@
 """Staging: the loadable rows of a source, conformed, title-cased, numbered and stamped with the time of the run."""
 
-from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,32 +7,28 @@ from pyspark.sql import functions as F
 
 from starmart.operators.numbering import number_rows
 from starmart.plans import assignments as A
-from starmart.sources.scratch import materialize
+from starmart.plans.star_schema import WIDE_FACT_COLUMNS
 
 
-def staging_table(source: A.Source) -> str:
-    """Return the name of the work table that holds a source's staged rows."""
-    return f"tt_incarichi_{source.feed}"
+def stage(rows: DataFrame, loaded_at: datetime | None = None, first_row: int = 1) -> DataFrame:
+    """Stage the conformed rows of one source, without a shuffle."""
+    numbered = number_rows(A.title_cased(rows), A.ROW_NUMBER, start=first_row)
+    return numbered.withColumn(A.LOADED_AT, F.lit(loaded_at or datetime.now(UTC)))
 
 
-def stage(
-    source: A.Source,
-    landed: DataFrame,
-    loaded_at: datetime | None = None,
-    *,
-    first_row: int = 1,
-    store: Callable[[DataFrame], DataFrame] = materialize,
+def stage_for_fact(
+    source: A.Source, landed: DataFrame, loaded_at: datetime | None = None, first_row: int = 1
 ) -> DataFrame:
-    """Stage landed rows without a shuffle. ``store`` keeps them, so that their numbers are fixed from then on."""
-    rows = A.title_cased(source.loadable(landed)).withColumn(A.LOADED_AT, F.lit(loaded_at or datetime.now(UTC)))
-    return number_rows(rows, A.ROW_NUMBER, start=first_row, store=store)
+    """Stage only the columns that the fact keeps. The long texts go straight from landing into the dimensions."""
+    rows = source.loadable(landed)
+    return stage(rows.select([column for column in rows.columns if column in WIDE_FACT_COLUMNS]), loaded_at, first_row)
 
 
 def stage_collaborazione(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the *collaborazione* rows that have an amount, with title-cased names, row numbers and lineage."""
-    return stage(A.COLLABORAZIONE, A.COLLABORAZIONE.table.read(spark, data_dir))
+    return stage(A.fact_rows(spark, data_dir, [A.COLLABORAZIONE]))
 
 
 def stage_conferiti(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the *conferiti* rows that have an amount, with title-cased names, row numbers and lineage."""
-    return stage(A.CONFERITI, A.CONFERITI.table.read(spark, data_dir))
+    return stage(A.fact_rows(spark, data_dir, [A.CONFERITI]))

@@ -16,6 +16,7 @@ STARTUP_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "8g",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
     "spark.sql.shuffle.partitions": "8",
     "spark.buffer.pageSize": "2m",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -15,6 +15,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,18 +30,27 @@ MANIFEST = "_manifest.json"
 
 @dataclass
 class Snapshot:
-    """The tables of one load. ``built_from`` names the snapshot of another layer that they were derived from."""
+    """The tables of one load.
+
+    Attributes:
+        built_from: The name of the snapshot, in another layer, from which they were derived.
+        settings: What a later job needs to know about how they were built.
+        schemas: The schema of each stored table.
+    """
 
     spark: SparkSession
     path: str
     built_from: str | None = None
+    settings: Mapping[str, Any] = field(default_factory=dict)
     schemas: dict[str, StructType] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
+        """The name of the snapshot's folder. Later loads of a layer have greater names."""
         return self.path.rsplit("/", 1)[-1]
 
     def path_of(self, table: str) -> str:
+        """Return the folder of a table."""
         return f"{self.path}/{table}"
 
     def read(self, table: str) -> DataFrame:
@@ -55,7 +65,8 @@ class Snapshot:
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several independent tables at the same time."""
-        return run_together(self.spark, {table: partial(self.write, table, df) for table, df in tables.items()})
+        stored = run_together(self.spark, *[partial(self.write, table, df) for table, df in tables.items()])
+        return dict(zip(tables, stored, strict=True))
 
 
 @dataclass(frozen=True)
@@ -66,15 +77,17 @@ class Layer:
     path: str
 
     @contextmanager
-    def replace(self, built_from: Snapshot | None = None) -> Iterator[Snapshot]:
+    def replace(
+        self, built_from: Snapshot | None = None, settings: Mapping[str, Any] | None = None
+    ) -> Iterator[Snapshot]:
         """Start the layer again from empty. The new snapshot becomes current if the block ends without an error."""
         names = self._snapshot_names()
         number = int(names[-1].split("-")[1]) + 1 if names else 1
         path = f"{self.path}/{SNAPSHOT_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}"
-        snapshot = Snapshot(self.spark, path, built_from.name if built_from else None)
+        snapshot = Snapshot(self.spark, path, built_from.name if built_from else None, settings or {})
         yield snapshot
         tables = {table: schema.jsonValue() for table, schema in sorted(snapshot.schemas.items())}
-        manifest = json.dumps({"built_from": snapshot.built_from, "tables": tables})
+        manifest = json.dumps({"built_from": snapshot.built_from, "settings": snapshot.settings, "tables": tables})
         folders.create_text(self.spark, snapshot.path_of(MANIFEST), manifest)
 
     def is_loaded(self) -> bool:
@@ -107,7 +120,7 @@ class Layer:
             return None
         manifest = json.loads(folders.read_text(self.spark, f"{path}/{MANIFEST}"))
         schemas = {table: StructType.fromJson(schema) for table, schema in manifest["tables"].items()}
-        return Snapshot(self.spark, path, manifest["built_from"], schemas)
+        return Snapshot(self.spark, path, manifest["built_from"], manifest["settings"], schemas)
 
 
 def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:

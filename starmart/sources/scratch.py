@@ -6,6 +6,8 @@ Spark can choose a join strategy.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ from starmart.sources.folders import create_temporary_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path that every executor can reach. It is cleared when the application ends."""
@@ -26,7 +30,18 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-_application_folders: dict[tuple[str, str], str] = {}
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``df`` once and hold it on the executors for the length of a block, leaving nothing behind.
+
+    What a lost executor held is computed again, so unlike a scratch table this needs a repeatable ``df``.
+    """
+    df.persist()
+    try:
+        df.select().write.format("noop").mode("append").save()
+        yield df
+    finally:
+        df.unpersist()
 
 
 def _application_folder(spark: SparkSession) -> str:

@@ -1,6 +1,8 @@
 """The input tables and their declared schemas.
 
-A data folder holds each table as ``<name>.parquet``, which may be one file or a folder of files.
+A data folder holds each table as ``<name>.parquet``, which may be one file or a folder of files. Where a job of this
+library has stored the table there, as the layer ``<name>``, that layer's current load is read instead. So the
+``out_dir`` of one job can be the ``data_dir`` of the next.
 """
 
 from dataclasses import dataclass
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starmart.session import apply_defaults
+from starmart.sources.layers import Layer
 
 BIGINT = T.LongType()
 INT = T.IntegerType()
@@ -25,9 +28,15 @@ class Table:
     name: str
     schema: T.StructType
 
+    def path_in(self, data_dir: str) -> str:
+        """Return the place in a data folder to which the table's files are delivered."""
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Scan the table."""
-        return apply_defaults(spark).read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        layer = Layer(spark, f"{data_dir}/{self.name}")
+        path = layer.current().path_of(self.name) if layer.is_loaded() else self.path_in(data_dir)
+        return apply_defaults(spark).read.schema(self.schema).parquet(path)
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the table as a stream in which every new file is a delivery."""

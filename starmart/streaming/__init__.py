@@ -1,4 +1,8 @@
-"""Streaming jobs. Each processes what has arrived and stops; given the same ``out_dir`` it resumes from there."""
+"""Streaming jobs. Every new file of an input table is a delivery.
+
+A job processes what has arrived, at most ``files_per_batch`` files at a time, and stops. With ``poll_seconds`` it
+keeps running instead. Given the same ``out_dir`` again, it resumes where it left off.
+"""
 
 from starmart.streaming.analyses import stream_latest_analysis
 from starmart.streaming.facts import stream_fact_load

@@ -1,16 +1,26 @@
 """Parse model responses as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from starmart.plans.code_study.responses import ANSWER_FIELDS, RESPONSE_ORDER, analyse, latest_responses
+from starmart.plans.code_study.responses import RESPONSE_ORDER, analyse, latest_responses
 from starmart.sources.layers import output_path
 from starmart.sources.tables import MODEL_RESPONSES
-from starmart.streaming.runner import run_available
+from starmart.streaming.runner import run_stream
 from starmart.streaming.sinks import UpsertTable
 
+ANALYSIS_COLUMNS = """
+    file_id bigint, response_id bigint, received_at timestamp, status string, code_explanation string,
+    suggested_exercises array<string>, recommended_documentation array<string>
+"""
+
 
 def stream_latest_analysis(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each file's latest analysis in a table, and return that table.
 
@@ -18,13 +28,11 @@ def stream_latest_analysis(
     no state.
     """
     place = output_path(spark, out_dir, "stream_latest_analysis")
-    analyses = analyse(MODEL_RESPONSES.read_stream(spark, data_dir, files_per_batch)).select(
-        "file_id", "response_id", "received_at", "status", *ANSWER_FIELDS
-    )
-    table = UpsertTable(spark, f"{place}/analyses", analyses.schema, keys=["file_id"], order=RESPONSE_ORDER)
+    responses = MODEL_RESPONSES.read_stream(spark, data_dir, files_per_batch)
+    table = UpsertTable(spark, f"{place}/analyses", StructType.fromDDL(ANALYSIS_COLUMNS), ["file_id"], RESPONSE_ORDER)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write(latest_responses(batch), batch_id)
+        table.write(analyse(latest_responses(batch)), batch_id)
 
-    run_available(analyses.writeStream.foreachBatch(upsert), place)
+    run_stream(responses.writeStream.foreachBatch(upsert), place, poll_seconds)
     return table.read()

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.dimensions import UNKNOWN_KEY, Dimension
-from starmart.operators.joins import fits_broadcast
+from starmart.operators.sizing import fits_broadcast
 from starmart.plans import assignments as A
 from starmart.plans import star_schema as S
 from starmart.plans.landing.changes import upserts
 from starmart.plans.warehouse import integration
 from starmart.sources.layers import Layer, output_path
-from starmart.sources.scratch import materialize
-from starmart.sources.tables import COLLABORAZIONE_UPDATES, MANAGER_ALIASES
-from starmart.streaming.runner import run_available
+from starmart.sources.scratch import cached
+from starmart.sources.tables import COLLABORAZIONE_UPDATES
+from starmart.streaming.runner import run_stream
 from starmart.streaming.sinks import AppendTable
 
 FACT_COLUMNS = """
@@ -32,7 +32,8 @@ def resolve_updates(rows: DataFrame, keys: Mapping[Dimension, DataFrame]) -> Dat
         for dimension in sorted(keys, key=lambda dimension: dimension.name)
     ]
     unmatched = F.array_compact(F.array(*misses)).alias("unmatched")
-    return integration.resolve_keys(rows, keys).select("update_id", A.ID, *S.FACT_KEYS, A.AMOUNT, S.DURATION, unmatched)
+    resolved = integration.resolve_keys([rows], keys)
+    return resolved.select("update_id", A.ID, *S.FACT_KEYS, A.AMOUNT, S.DURATION, unmatched)
 
 
 def _members_for(rows: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
@@ -44,7 +45,11 @@ def _members_for(rows: DataFrame, dimension: Dimension, members: DataFrame) -> D
 
 
 def stream_fact_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append a fact row for every update that carries an amount, and return the fact table.
 
@@ -52,11 +57,11 @@ def stream_fact_load(
     """
     place = output_path(spark, out_dir, "stream_fact_load")
     dimensions = Layer(spark, f"{place}/dimensions")
-    if not dimensions.is_loaded():
+    if dimensions.is_loaded():
+        keys = integration.key_tables(dimensions.current())
+    else:
         with dimensions.replace() as snapshot:
-            staged = A.title_cased(A.fact_rows(spark, data_dir))
-            integration.write_dimensions(snapshot, staged, MANAGER_ALIASES.read(spark, data_dir))
-    keys = integration.key_tables(dimensions.current())
+            keys = integration.write_dimensions(snapshot, A.Landing.read(spark, data_dir))
 
     updates = upserts(COLLABORAZIONE_UPDATES.read_stream(spark, data_dir, files_per_batch))
     needed = ["update_id", A.ID, A.AMOUNT, A.START, A.END, *(dimension.natural_key for dimension in keys)]
@@ -64,9 +69,9 @@ def stream_fact_load(
     fact = AppendTable(spark, f"{place}/fact", StructType.fromDDL(FACT_COLUMNS))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch, "batch")
-        members = {dimension: _members_for(batch, dimension, table) for dimension, table in keys.items()}
-        fact.write(resolve_updates(batch, members), batch_id)
+        with cached(batch):
+            members = {dimension: _members_for(batch, dimension, table) for dimension, table in keys.items()}
+            fact.write(resolve_updates(batch, members), batch_id)
 
-    run_available(rows.writeStream.foreachBatch(append), place)
+    run_stream(rows.writeStream.foreachBatch(append), place, poll_seconds)
     return fact.read()

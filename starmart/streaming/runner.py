@@ -1,11 +1,13 @@
-"""Run a stream over everything that has arrived."""
+"""Start a stream from its checkpoint."""
 
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def run_available(writer: DataStreamWriter, place: str) -> None:
+def run_stream(writer: DataStreamWriter, place: str, poll_seconds: int | None = None) -> None:
     """Process all input that the checkpoint under ``place`` has not seen yet, then stop.
 
-    Calling this again, after a clean end or after a crash, continues where the last run left off.
+    With ``poll_seconds`` the stream keeps looking for new input at that interval until it is stopped. Starting it
+    again, after a clean end or after a crash, continues where the last run left off.
     """
-    writer.option("checkpointLocation", f"{place}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+    writer.option("checkpointLocation", f"{place}/checkpoint").trigger(**trigger).start().awaitTermination()

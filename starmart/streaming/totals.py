@@ -13,9 +13,9 @@ from starmart.plans.landing.changes import LOG_ORDER, is_delete
 from starmart.plans.reports.spend import spend_per_unit
 from starmart.plans.star_schema import with_unit_member
 from starmart.sources.layers import output_path
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import cached
 from starmart.sources.tables import COLLABORAZIONE_UPDATES
-from starmart.streaming.runner import run_available
+from starmart.streaming.runner import run_stream
 from starmart.streaming.sinks import UpsertTable
 
 # The landed totals are written as if by a batch before the stream's first.
@@ -38,18 +38,26 @@ class UnitLedger:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Book a batch of ``contributions``. It reads only what earlier batches wrote, so a replay writes the same."""
-        arrived = materialize(latest_per_key(batch, [A.ID], LOG_ORDER), "batch")
+        with (
+            cached(latest_per_key(batch, [A.ID], LOG_ORDER)) as arrived,
+            cached(self._winners(arrived, batch_id)) as winners,
+            cached(self._net_changes(winners)) as changes,
+        ):
+            before = self.totals.read(before=batch_id, matching=changes)
+            self.totals.write(changes.unionByName(before).groupBy(A.UNIT).agg(*A.summed_spend()), batch_id)
+            self.applied.write(winners, batch_id)
+
+    def _winners(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Keep the updates that are later than the one applied to their id so far, which they carry as ``old``."""
         earlier = self.applied.read(before=batch_id, matching=arrived).select(A.ID, F.struct("*").alias("old"))
         is_newer = F.struct(*LOG_ORDER) > F.struct(*[f"old.{column}" for column in LOG_ORDER])
-        winners = materialize(arrived.join(earlier, A.ID, "left").where(F.isnull("old") | is_newer), "batch")
+        return arrived.join(earlier, A.ID, "left").where(F.isnull("old") | is_newer)
 
+    def _net_changes(self, winners: DataFrame) -> DataFrame:
+        """Sum per unit what the winners add, less what they replace: an earlier update, or else the landed rows."""
         replaced_landed = lookup_join(self.landed, winners.where(F.isnull("old")).select(A.ID), [A.ID], "left_semi")
         movements = union_all([_signed(winners, 1), _signed(winners.select("old.*"), -1), _signed(replaced_landed, -1)])
-        changes = materialize(with_unit_member(movements).groupBy(A.UNIT).agg(*A.summed_spend()), "batch")
-
-        before = self.totals.read(before=batch_id, matching=changes)
-        self.totals.write(changes.unionByName(before).groupBy(A.UNIT).agg(*A.summed_spend()), batch_id)
-        self.applied.write(winners, batch_id)
+        return with_unit_member(movements).groupBy(A.UNIT).agg(*A.summed_spend())
 
     def current(self) -> DataFrame:
         """Return the totals of the units that have rows."""
@@ -68,7 +76,11 @@ def contributions(updates: DataFrame) -> DataFrame:
 
 
 def stream_unit_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Start from the *collaborazione* landing table, apply the log as it arrives, and return each unit's spend."""
     place = output_path(spark, out_dir, "stream_unit_totals")
@@ -82,5 +94,5 @@ def stream_unit_totals(
     )
     if not ledger.totals.exists():
         ledger.totals.write(opening, OPENING_BATCH)
-    run_available(stream.writeStream.foreachBatch(ledger.apply), place)
+    run_stream(stream.writeStream.foreachBatch(ledger.apply), place, poll_seconds)
     return ledger.current()

@@ -13,14 +13,18 @@ from starmart.plans import assignments as A
 from starmart.plans.landing.changes import is_delete, upserts
 from starmart.sources.layers import output_path
 from starmart.sources.tables import COLLABORAZIONE_UPDATES
-from starmart.streaming.runner import run_available
+from starmart.streaming.runner import run_stream
 from starmart.streaming.sinks import UpsertTable
 
 LATE_AFTER_SECONDS = 3600
 
 
 def stream_audit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Audit arriving updates, append each broken rule to an error table, and return that table."""
     place = output_path(spark, out_dir, "stream_audit")
@@ -30,7 +34,7 @@ def stream_audit(
         .select("update_id", "id", "changed_at", "error_code")
         .dropDuplicates(["update_id", "error_code"])
     )
-    run_available(errors.writeStream.format("parquet").option("path", f"{place}/errors"), place)
+    run_stream(errors.writeStream.format("parquet").option("path", f"{place}/errors"), place, poll_seconds)
     return spark.read.schema(errors.schema).parquet(f"{place}/errors")
 
 
@@ -54,11 +58,15 @@ def hourly_activity(updates: DataFrame) -> DataFrame:
 
 
 def stream_update_activity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep a table of the log's activity per hour, revising an hour whenever a late update for it arrives."""
     place = output_path(spark, out_dir, "stream_update_activity")
     hours = hourly_activity(COLLABORAZIONE_UPDATES.read_stream(spark, data_dir, files_per_batch))
     table = UpsertTable(spark, f"{place}/hours", hours.schema, keys=["hour_start"])
-    run_available(hours.writeStream.outputMode("update").foreachBatch(table.write), place)
+    run_stream(hours.writeStream.outputMode("update").foreachBatch(table.write), place, poll_seconds)
     return table.read()

@@ -6,12 +6,21 @@ from pyspark.sql import SparkSession
 
 from starmart.session import LOCAL_SETTINGS, get_session
 from tests import awkward_rows
-from tests.support import setting, write_tables
+from tests.support import NO_BROADCAST, setting, write_tables
+
+TEST_SETTINGS = {
+    **LOCAL_SETTINGS,
+    # A failed task gets a second attempt, as it would on a cluster.
+    "spark.master": "local[*,2]",
+    # No test runs long enough to repay the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = get_session("starmart-tests", LOCAL_SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    catalog_dir = tmp_path_factory.mktemp("catalog")
+    session = get_session("starmart-tests", {**TEST_SETTINGS, "spark.sql.warehouse.dir": str(catalog_dir)})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -43,5 +52,5 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make every table count as too large to broadcast, so that joins take the path they would on a cluster."""
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with setting(spark, *NO_BROADCAST):
         yield

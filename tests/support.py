@@ -27,6 +27,9 @@ TABLES = {
     "responses": tables.MODEL_RESPONSES,
 }
 
+# The setting under which every table counts as too large to broadcast.
+NO_BROADCAST = ("spark.sql.autoBroadcastJoinThreshold", "-1")
+
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
@@ -52,6 +55,11 @@ def evaluate(spark: SparkSession, expression: Column, values: Iterable, data_typ
     return [row[0] for row in rows.coalesce(1).select(expression).collect()]
 
 
+def physical_plan(df: DataFrame) -> str:
+    """Return what ``df.explain()`` would print."""
+    return df._jdf.queryExecution().simpleString()
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write rows to one Parquet file with an input table's schema; columns that a row lacks are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -67,6 +75,7 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
 
 
 def read_rows(data_dir: str, table: str) -> list[dict]:
+    """Return all rows of an input table."""
     return pq.read_table(f"{data_dir}/{TABLES[table].name}.parquet").to_pylist()
 
 
@@ -95,9 +104,8 @@ def _comparable(value: object) -> object:
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Compare two bags of rows: floats to nine digits, everything else exactly."""
-    ours, theirs = (
-        Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows)) for rows in (actual, expected)
-    )
+    collected = (rows.collect() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    ours, theirs = (Counter(map(_comparable, rows)) for rows in collected)
 
     def exact_part(row: tuple) -> str:
         return repr([value for value in row if not isinstance(value, float)])

@@ -4,17 +4,30 @@ import io
 import json
 import urllib.request
 from collections import Counter, defaultdict
+from pathlib import Path
 from urllib.parse import unquote
 
 import pytest
 
 from starmart.plans import code_study as jobs
 from starmart.plans.code_study import calls, progress, report
-from starmart.plans.code_study.prompts import REQUESTS_TABLE
+from starmart.plans.code_study.prompts import REQUESTS_FOLDER
 from starmart.sources.layers import Layer
 from tests import brute_force
 from tests.awkward_rows import NEW_YEAR
-from tests.support import assert_same_rows, frame, read_rows, write_tables
+from tests.support import assert_same_rows, frame, read_rows, write_rows, write_tables
+
+
+def written_requests(spark, layer):
+    parts = Path(Layer(spark, str(layer)).current().path_of(REQUESTS_FOLDER)).glob("part-*")
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+
+
+def written_reports(folder):
+    reports = defaultdict(list)
+    for part in sorted(folder.rglob("repo_name=*/part-*")):
+        reports[unquote(part.parent.name.removeprefix("repo_name="))].append(part.read_bytes().decode())
+    return reports
 
 
 @pytest.fixture
@@ -43,7 +56,8 @@ def test_corpus(spark, data_dir, code):
 
 
 def test_a_folder_tree_keeps_hidden_empty_and_unreadable_files(spark, tmp_path):
-    contents = {"one/__init__.py": b"", "one/.q/b.sql": b"a\xff\r\n", "one/venv/e.py": b"", "two/c.txt": b"", "top.py": b"1"}
+    contents = {"one/__init__.py": b"", "one/.q/b.sql": b"a\xff\r\n", "top.py": b"1"}
+    contents |= {"one/venv/e.py": b"", "two/c.txt": b""}
     for path, content in contents.items():
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(content)
@@ -62,9 +76,11 @@ def test_a_folder_tree_keeps_hidden_empty_and_unreadable_files(spark, tmp_path):
     )
 
 
-def test_requests_carry_the_whole_text(spark, data_dir, readable):
+def test_requests_carry_the_whole_text(spark, data_dir, readable, tmp_path):
     template = "Please analyze the file named {name}. Answer by calling return_analysis.\n\n---\n\n{text}\n\n---"
-    requests = jobs.analysis_requests(spark, data_dir, model="tutor").collect()
+    requests = jobs.analysis_requests(spark, data_dir, str(tmp_path), model="tutor").collect()
+    written = sorted(written_requests(spark, tmp_path / REQUESTS_FOLDER), key=lambda record: record["file_id"])
+    assert written == [{"file_id": row.file_id, "request": json.loads(row.request)} for row in sorted(requests)]
     assert_same_rows([row[:2] for row in requests], [(file["file_id"], template.format(**file)) for file in readable])
     for row in requests:
         request = json.loads(row.request)
@@ -105,7 +121,29 @@ def test_the_http_model_posts_with_the_key_and_a_time_limit(monkeypatch):
 
 def test_without_an_endpoint_every_call_is_stored_as_failed(spark, data_dir, readable):
     stored = jobs.model_call_batch(spark, data_dir).select("file_id", "response", "error")
-    assert_same_rows(stored, [(file["file_id"], None, "RuntimeError: no model endpoint is configured") for file in readable])
+    error = "RuntimeError: no model endpoint is configured"
+    assert_same_rows(stored, [(file["file_id"], None, error) for file in readable])
+
+
+def test_a_second_batch_of_calls_repeats_only_the_failed_ones_and_feeds_the_report(spark, tmp_path, monkeypatch):
+    def model_that_refuses(word):
+        def model(request):
+            if word in request:
+                raise TimeoutError("timed out")
+            return json.dumps({"choices": [{"text": "It prints."}]})
+
+        return lambda endpoint: model
+
+    files = [{"file_id": n, "repo_name": "one", "path": path} for n, path in enumerate(["easy.py", "hard.py"])]
+    folder = write_tables(tmp_path / "data", files=files)
+    out_dir = str(tmp_path / "out")
+    for refused, called in (("hard.py", [0, 1]), ("easy.py", [1]), ("easy.py", [])):
+        monkeypatch.setattr(calls, "HttpModel", model_that_refuses(refused))
+        assert sorted(row.file_id for row in jobs.model_call_batch(spark, folder, out_dir).collect()) == called
+
+    assert sorted(row["response_id"] for row in read_rows(out_dir, "responses")) == [1, 2, 3]
+    write_rows(tmp_path / "out" / "source_files.parquet", "files", files)
+    assert ["It prints." in row.section for row in jobs.code_report_build(spark, out_dir).collect()] == [True, True]
 
 
 def test_hand_worked_steps_of_the_cascade(spark, tmp_path):
@@ -177,18 +215,25 @@ def test_reports_hold_their_sections_in_path_order(spark, data_dir, code, readab
     sections = jobs.code_report_build(spark, data_dir, str(tmp_path))
     assert_same_rows(sections, [(file["file_id"], file["repo_name"], file["path"], section(file)) for file in code])
 
-    stored = Layer(spark, f"{tmp_path}/{report.REPORT_LAYER}").current()
-    assert stored.read(REQUESTS_TABLE).count() == len(readable)
-    written = defaultdict(str)
-    for part in sorted(tmp_path.rglob("repo_name=*/part-*")):
-        written[unquote(part.parent.name.removeprefix("repo_name="))] += part.read_bytes().decode()
+    assert len(written_requests(spark, tmp_path / report.REPORT_LAYER)) == len(readable)
     in_order = sorted(code, key=lambda file: (file["path"], file["file_id"]))
-    assert written == {
-        name: "\n".join(section(file) for file in in_order if file["repo_name"] == name) or f"{report.EMPTY_REPORT}\n"
+    assert written_reports(tmp_path) == {
+        name: ["\n".join(section(file) for file in in_order if file["repo_name"] == name) or f"{report.EMPTY_REPORT}\n"]
         for name in {file["repo_name"] for file in read_rows(data_dir, "files")}
     }
 
 
+def test_only_a_large_report_is_split_between_tasks(spark, no_broadcast, tmp_path):
+    rows = [(n, "large" if n % 10 else "small", f"{n % 7}.py", f"section {n}\n") for n in range(200)]
+    sections = frame(spark, rows, "file_id bigint, repo_name string, path string, section string")
+    report.write_reports(sections, sections, str(tmp_path / "reports"), single_file_bytes=500)
+
+    written, in_order = written_reports(tmp_path), sorted(rows, key=lambda row: (row[2], row[0]))
+    assert len(written["small"]) == 1 < len(written["large"])
+    for name, parts in written.items():
+        assert "".join(parts) == "\n".join(row[3] for row in in_order if row[1] == name)
+
+
 def test_a_second_start_prepares_only_the_pending_requests(spark, data_dir, readable, analyses, latest, tmp_path):
     attempts = Counter(row["file_id"] for row in analyses)
     expected = []
@@ -200,8 +245,8 @@ def test_a_second_start_prepares_only_the_pending_requests(spark, data_dir, read
 
     for _ in range(2):
         assert_same_rows(jobs.code_report_resume(spark, data_dir, str(tmp_path)), expected)
-    requests = Layer(spark, f"{tmp_path}/{progress.PENDING_LAYER}").current().read(REQUESTS_TABLE)
-    assert_same_rows(requests.select("file_id"), [row[:1] for row in expected])
+    requests = written_requests(spark, tmp_path / progress.PENDING_LAYER)
+    assert sorted(record["file_id"] for record in requests) == sorted(row[0] for row in expected)
 
 
 def test_coverage(spark, data_dir, code, analyses, latest):

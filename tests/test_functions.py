@@ -3,6 +3,7 @@
 import random
 from datetime import date
 from decimal import Decimal
+from itertools import groupby
 
 import pytest
 from pyspark.errors import NumberFormatException
@@ -32,6 +33,14 @@ def test_title_case_starts_a_word_after_any_separator(spark):
     check(spark, text.title_case("value"), cases)
 
 
+def test_title_case_equals_capitalising_every_run_of_letters_and_digits(spark):
+    rng = random.Random(5)
+    characters = "aBz09    èÀñ.'-_$\\\t\n\N{EN DASH}\N{NO-BREAK SPACE}\N{COMBINING GRAVE ACCENT}\N{GRINNING FACE}"
+    names = ["".join(rng.choices(characters, k=rng.randrange(9))) for _ in range(20_000)] + ["a- " * 50_000 + "b'c"]
+    expected = ["".join("".join(run).capitalize() for _, run in groupby(name, str.isalnum)) for name in names]
+    assert evaluate(spark, text.title_case("value"), names) == expected
+
+
 def test_missing_and_blank_are_different_things(spark):
     check(spark, text.is_missing("value"), {None: True, "": True, "  ": False, "x": False})
     check(spark, text.has_text("value"), {None: None, "": False, "  ": False, "\t": True})
@@ -43,7 +52,8 @@ def test_tokens_are_removed_longest_first_in_one_pass(spark):
 
 
 def test_prefix_and_suffix_are_removed_once(spark):
-    check(spark, text.strip_prefix("value", ["dr.", "dr.ssa"]), {"Dr. Dr. A": "Dr. A", "dr.ssa A": "ssa A", " dr.": "dr."})
+    prefixed = {"Dr. Dr. A": "Dr. A", "dr.ssa A": "ssa A", " dr.": "dr."}
+    check(spark, text.strip_prefix("value", ["dr.", "dr.ssa"]), prefixed)
     check(spark, text.strip_suffix("value", ["a.i", "a.i."]), {"B A.I.": "B", "B a.i a.i": "B a.i", "a.i\n": "a.i\n"})
     check(spark, text.strip_suffix("value", ["a.i"], ignore_case=False), {"B A.I": "B A.I", "B a.i": "B"})
 

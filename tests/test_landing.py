@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from starmart.plans import assignments as A
-from starmart.plans import landing
+from starmart.plans import landing, reports, warehouse
 from starmart.plans.landing import changes, exports
 from starmart.sources.layers import Layer
 from starmart.sources.tables import COLLABORAZIONE_UPDATES
@@ -71,7 +71,28 @@ def test_merging_the_log_again_changes_nothing_and_null_ids_are_set_aside(spark,
     updates = COLLABORAZIONE_UPDATES.read(spark, awkward_dir)
     assert_same_rows(changes.apply_changes(merged, changes.final_changes(updates)), merged)
 
-    unapplied = Layer(spark, f"{tmp_path}/{changes.MERGED_LAYER}").current().read(changes.UNAPPLIED_TABLE)
+    unapplied = Layer(spark, f"{tmp_path}/{A.COLLABORAZIONE.table.name}").current().read(changes.UNAPPLIED_TABLE)
     without_id = {(row["update_id"],) for row in read_rows(awkward_dir, "updates") if row["id"] is None}
     assert without_id
     assert_same_rows(unapplied.select("update_id"), without_id)
+
+
+def test_landed_feeds_are_the_input_of_later_jobs(spark, tmp_path):
+    folder, landed = tmp_path / "exports", str(tmp_path / "landing")
+    folder.mkdir()
+    landing.landing_load_collaborazione(spark, "unused", landed, str(folder))
+    for amount in (5, 7):
+        (folder / "conferiti.csv").write_text(f"{HEADER}\n1;;;;;;;;{amount};sport;")
+        landing.landing_load_conferiti(spark, "unused", landed, str(folder))
+        assert_same_rows(reports.spend_by_unit_and_source(spark, landed), [("Sport", A.CONFERITI.label, 1, amount)])
+
+
+def test_a_load_from_exports_accounts_for_every_record(spark, data_dir):
+    expected = []
+    for source in A.SOURCES:
+        judged, position = verdicts(data_dir, source), source.table.schema.names.index(source.columns[A.AMOUNT])
+        landed = [values[position] for _, values, _ in judged if values]
+        amounts = [amount for amount in landed if amount is not None]
+        fates = (len(judged) - len(landed), len(landed) - len(amounts), len(amounts))
+        expected.append((source.label, len(judged), *fates, sum(amounts), 0))
+    assert_same_rows(warehouse.warehouse_from_exports(spark, data_dir), expected)

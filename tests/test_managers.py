@@ -49,6 +49,14 @@ def test_the_matcher_is_accurate_on_held_out_corrections(spark, sample_dir):
         assert sum(right) / len(right) >= 0.95
 
 
+def test_the_candidates_include_the_listed_corrections(spark, sample_dir):
+    names, candidates, rules = matching.matching_inputs(spark, sample_dir)
+    in_use = {row.name for row in names.where("name_rows > 0").collect()}
+    listed = {(rule.start, rule.target) for rule in rules.collect() if rule.target in in_use and rule.start not in in_use}
+    assert len(listed) >= 100
+    assert len(listed & {(pair.name, pair.candidate) for pair in candidates.collect()}) >= 0.9 * len(listed)
+
+
 def test_only_unlisted_names_are_scored(spark, data_dir):
     listed = {rule["variant_name"].lower() for rule in read_rows(data_dir, "aliases")}
     for pair in matching.manager_match_model(spark, data_dir).collect():

@@ -5,15 +5,18 @@ from collections import Counter
 from itertools import permutations, product
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from starmart.operators import graphs, joins, similarity
+from starmart.operators import graphs, joins, similarity, sizing
+from starmart.operators.dimensions import Dimension
 from starmart.operators.numbering import next_number, number_rows
 from starmart.operators.pairs import differing_pairs
 from starmart.operators.quantiles import weighted_median
+from starmart.operators.star import lookup_keys
 from starmart.sources.scratch import materialize
 from tests import brute_force
-from tests.support import assert_same_rows, frame, setting
+from tests.support import assert_same_rows, frame, physical_plan, setting
 
 
 @pytest.fixture
@@ -43,10 +46,22 @@ def test_numbers_do_not_change_between_scans_of_an_unrepeatable_input(spark):
     assert_same_rows(numbered, numbered.repartition(3))
 
 
+def test_numbers_have_no_gaps_when_tasks_fail_half_way(spark):
+    def lose_first_attempt(batches):
+        yield next(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this task is lost on purpose")
+        yield from batches
+
+    rows = spark.range(60_000, numPartitions=3).mapInArrow(lose_first_attempt, "id bigint")
+    assert_same_rows(number_rows(rows, "number"), enumerate(range(60_000), 1))
+
+
 @pytest.mark.parametrize("match_nulls", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, no_broadcast, skewed, how, match_nulls):
-    members = frame(spark, [(0, "hot"), (0, "twice"), (None, "null"), (8, "cold"), (-1, "unused")], "key int, name string")
+    named = [(0, "hot"), (0, "twice"), (None, "null"), (8, "cold"), (-1, "unused")]
+    members = frame(spark, named, "key int, name string")
     salted = joins.lookup_join(skewed, members, ["key"], how, match_nulls=match_nulls)
     assert_same_rows(salted, joins.join_on(skewed, members, ["key"], how, match_nulls=match_nulls))
 
@@ -60,8 +75,24 @@ def test_salted_lookup_spreads_hot_keys_over_tasks(spark, no_broadcast, skewed):
 
 
 def test_only_a_small_table_fits_a_broadcast(spark):
-    assert joins.fits_broadcast(materialize(spark.range(10)))
-    assert not joins.fits_broadcast(spark.range(10**12))
+    assert sizing.fits_broadcast(materialize(spark.range(10)))
+    assert not sizing.fits_broadcast(spark.range(10**12))
+
+
+@pytest.mark.parametrize(("rows", "is_shuffled"), [(10, False), (10**6, True), (10**12, False)])
+def test_only_an_input_of_middling_size_is_spread(spark, rows, is_shuffled):
+    assert ("Exchange" in physical_plan(sizing.spread(spark.range(rows, numPartitions=1)))) == is_shuffled
+
+
+def test_a_source_without_a_natural_key_gets_the_unknown_member(spark, no_broadcast):
+    colours, shapes = (Dimension(name, f"{name}_key", name, unknown={}) for name in ("colour", "shape"))
+    members = {
+        colours: frame(spark, [("red", 1), (None, 2)], "colour string, colour_key bigint"),
+        shapes: frame(spark, [("round", 5)], "shape string, shape_key bigint"),
+    }
+    both = frame(spark, [("red", "round"), (None, "flat")], "colour string, shape string")
+    resolved = lookup_keys([both, frame(spark, [("red",)] * 2, "colour string")], members)
+    assert_same_rows(resolved.select("colour_key", "shape_key"), [(1, 5), (-1, -1), (1, -1), (1, -1)])
 
 
 def test_weighted_median_is_exact(spark):

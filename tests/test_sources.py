@@ -7,7 +7,8 @@ import pytest
 from starmart.concurrency import run_together
 from starmart.session import RUNTIME_DEFAULTS, apply_defaults
 from starmart.sources.layers import Layer
-from starmart.sources.scratch import CHECKPOINT_DIR, materialize
+from starmart.sources.scratch import CHECKPOINT_DIR, cached, materialize
+from starmart.sources.sql_catalog import register_schema
 from starmart.sources.text_lines import read_numbered_lines
 from tests.support import assert_same_rows, setting
 
@@ -51,6 +52,21 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark, tmp_path):
     assert all(str(tmp_path) in file for file in materialize(other.range(3)).inputFiles())
 
 
+def test_a_cached_table_is_released_even_if_its_block_fails(spark):
+    with pytest.raises(InterruptedError), cached(spark.range(7)) as held:
+        assert held.storageLevel.useDisk
+        raise InterruptedError
+    assert not held.storageLevel.useDisk
+
+
+def test_a_registered_schema_shows_the_snapshot_registered_last(spark, tmp_path):
+    for rows in (2, 3):
+        with Layer(spark, str(tmp_path / "a layer")).replace() as snapshot:
+            snapshot.write("numbers", spark.range(rows))
+        register_schema(snapshot, "published")
+        assert spark.sql("SELECT count(*) FROM published.numbers").first()[0] == rows
+
+
 def test_defaults_do_not_override_the_owners_settings(spark):
     other = spark.newSession()
     chosen, *unset = RUNTIME_DEFAULTS
@@ -62,7 +78,7 @@ def test_defaults_do_not_override_the_owners_settings(spark):
 
 def test_a_failure_among_concurrent_actions_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
-        run_together(spark, {"fine": spark.range(1).count, "broken": lambda: 1 / 0})
+        run_together(spark, spark.range(1).count, lambda: 1 / 0)
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split_between_tasks(spark, tmp_path: Path):

@@ -1,34 +1,78 @@
-"""Every job that has an SQL definition returns the same rows as DuckDB does for it."""
+"""Every job that has an SQL definition returns the same rows as DuckDB does for it, by plans that scale.
+
+On small tables a job spends most of its time being planned, so several jobs run at once, each in its own session.
+"""
+
+import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart.catalog import JOBS
 from starmart.sql_definitions import job_sql
-from tests.support import assert_matches_sql, database
+from tests.support import NO_BROADCAST, assert_matches_sql, database, physical_plan
 
 DEFINED = [name for name, job in JOBS.items() if job_sql(job)]
 
+# The jobs that are also run with nothing small enough to broadcast, so that joins take the path they would at scale.
+JOINING = [
+    "star_flat_export",
+    "landing_upsert",
+    "landing_refresh_diff",
+    "manager_portfolio",
+    "manager_alias_suggestions",
+    "alias_chain_closure",
+    "contractor_variants",
+    "contractor_golden_records",
+    "amount_outliers",
+    "stream_fact_load",
+    "stream_unit_totals",
+]
+
+CASES = [(name, tables, "any_join") for name in DEFINED for tables in ("sample", "awkward", "empty")]
+CASES += [(name, "awkward", "no_broadcast") for name in JOINING]
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], database(data_dir))
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "star_flat_export",
-        "landing_upsert",
-        "landing_refresh_diff",
-        "manager_portfolio",
-        "manager_alias_suggestions",
-        "alias_chain_closure",
-        "contractor_variants",
-        "contractor_golden_records",
-        "amount_outliers",
-        "stream_fact_load",
-        "stream_unit_totals",
-    ],
+UNSCALABLE_STEP = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
 )
-def test_job_matches_its_definition_when_nothing_can_be_broadcast(spark, awkward_dir, no_broadcast, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), JOBS[name], database(awkward_dir))
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Start all selected cases. A run fails on a wrong result, and returns the plans of all that the job computed."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    stored, write = defaultdict(list), DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        stored[writer._df.sparkSession].append(writer._df)
+        write(writer, *arguments, **options)
+
+    def run(name, tables, joins):
+        session = spark.newSession()
+        if joins == "no_broadcast":
+            session.conf.set(*NO_BROADCAST)
+        result = JOBS[name](session, folders[tables])
+        plans = [physical_plan(df) for df in (*stored.pop(session, []), result)]
+        assert_matches_sql(result, JOBS[name], database(folders[tables]))
+        return plans
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield {case: pool.submit(run, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_matches_its_definition(runs, case):
+    for plan in runs[case].result():
+        assert not UNSCALABLE_STEP.search(plan), plan
+
+
+def test_unscalable_steps_are_recognised(spark):
+    rows = spark.range(100, numPartitions=2)
+    assert UNSCALABLE_STEP.search(physical_plan(rows.selectExpr("row_number() OVER (ORDER BY -id)")))
+    assert UNSCALABLE_STEP.search(physical_plan(rows.join(rows.toDF("other")).where("id < other")))
+    assert not UNSCALABLE_STEP.search(physical_plan(rows.selectExpr("rank() OVER (PARTITION BY id % 9 ORDER BY id)")))

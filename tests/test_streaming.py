@@ -1,5 +1,7 @@
 """The streams give the same result however their input is cut into batches, and whenever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -33,12 +35,35 @@ def run_with_a_stop(spark, job, table: str, folder: Path):
 
 @pytest.mark.parametrize(
     "job",
-    [streaming.stream_audit, streaming.stream_fact_load, streaming.stream_unit_totals, streaming.stream_update_activity],
+    [
+        streaming.stream_audit,
+        streaming.stream_fact_load,
+        streaming.stream_unit_totals,
+        streaming.stream_update_activity,
+    ],
 )
 def test_a_replayed_batch_of_updates_is_neither_lost_nor_repeated(spark, awkward_dir, tmp_path, job):
     assert_matches_sql(run_with_a_stop(spark, job, "updates", tmp_path), job, database(awkward_dir))
 
 
+def test_a_polling_stream_picks_up_later_deliveries(spark, awkward_dir, tmp_path):
+    updates, folder = awkward_rows.tables()["updates"], tmp_path / f"{TABLES['updates'].name}.parquet"
+    folder.mkdir()
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(streaming.stream_audit, spark, str(tmp_path), str(tmp_path / "out"), poll_seconds=1)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for stream in spark.streams.active:
+            try:
+                for part in range(2):
+                    write_rows(tmp_path / "incoming", "updates", updates[part::2])
+                    (tmp_path / "incoming").rename(folder / f"{part}.parquet")
+                    stream.processAllAvailable()
+            finally:
+                stream.stop()
+    assert_matches_sql(running.result(), streaming.stream_audit, database(awkward_dir))
+
+
 def expected_analyses(data_dir):
     latest = brute_force.latest_analyses(read_rows(data_dir, "responses")).values()
     return [(row["file_id"], row["response_id"], row["received_at"], row["status"], *row["fields"]) for row in latest]

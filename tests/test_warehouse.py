@@ -14,7 +14,8 @@ from starmart.plans import landing as landing_jobs
 from starmart.plans import star_schema as S
 from starmart.plans import warehouse as jobs
 from starmart.plans.warehouse import mart as M
-from starmart.plans.warehouse.constraints import VIOLATIONS_TABLE, check_constraints
+from starmart.plans.warehouse.constraints import VIOLATIONS_TABLE
+from starmart.plans.warehouse.errors import error_table
 from starmart.plans.warehouse.export import flatten_star
 from starmart.plans.warehouse.incremental import merge_log
 from starmart.plans.warehouse.integration import LOOKED_UP, WIDE_FACT, integration_table, load_integration
@@ -139,11 +140,12 @@ def test_checks_notice_a_repeated_and_a_missing_member(spark, warehouse, landing
     with warehouse.mart.replace() as damaged:
         damaged.write_all(tables)
 
-    totals = {(row.layer, row.source_system): row.importo for row in M.reconcile(landing, integration, damaged).collect()}
+    reconciled = M.reconcile(landing, integration, damaged).collect()
+    totals = {(row.layer, row.source_system): row.importo for row in reconciled}
     assert totals["landing", FIRST] == totals["integration", FIRST] == Decimal("1250.75")
     assert (totals["dwh", FIRST], totals["dwh", SECOND]) == (Decimal("2251.25"), Decimal(300))
 
-    broken = check_constraints(damaged, str(tmp_path)).where("violations > 0")
+    broken = jobs.mart_constraint_check(spark, "no landing here", str(tmp_path)).where("violations > 0")
     assert_same_rows(broken, [("tempo_fine", "primary_key", 6, 5, 2), ("responsabile", "foreign_key", 6, 4, 1)])
     offenders = Layer(spark, f"{tmp_path}/{VIOLATIONS_TABLE}").current().read(VIOLATIONS_TABLE)
     assert_same_rows(offenders, [("tempo_fine", "primary_key", 20240301, 2), ("responsabile", "foreign_key", 3, 1)])
@@ -168,7 +170,8 @@ def test_resuming_rebuilds_only_a_partial_mart(spark, warehouse, worked_dir, tmp
 
     resumed = jobs.warehouse_resume(spark, worked_dir, str(tmp_path))
     assert_same_rows(resumed, [(*row, row.layer == "dwh") for row in before])
-    assert_same_rows(warehouse.mart.current().read(M.MART_FACT), integration.read(WIDE_FACT).select(*S.MART_FACT_COLUMNS))
+    first_fact = integration.read(WIDE_FACT).select(*S.MART_FACT_COLUMNS)
+    assert_same_rows(warehouse.mart.current().read(M.MART_FACT), first_fact)
     assert jobs.warehouse_resume(spark, worked_dir, str(tmp_path)).where("rewritten").isEmpty()
 
 
@@ -184,6 +187,18 @@ def test_resuming_reloads_a_partial_integration_layer(spark, warehouse, landing)
     assert warehouse.resume(landing) == ["integration", "dwh"]
 
 
+def test_the_layers_go_where_they_are_told_and_a_merge_keeps_their_name_rules(spark, worked_dir, tmp_path):
+    places = {"integration_dir": str(tmp_path / "inner"), "mart_dir": str(tmp_path / "outer")}
+    jobs.warehouse_full_refresh(spark, worked_dir, **places, title_rule="prefix", match_case=True)
+    jobs.mart_incremental_merge(spark, worked_dir, **places)
+
+    managers = f"SELECT {A.MANAGER} FROM dim_responsabile WHERE {S.MANAGERS.key} > 0"
+    assert_same_rows(
+        jobs.mart_query(spark, "no landing here", mart_dir=places["mart_dir"], sql=managers),
+        zip(["Verdi Anna", "Ing. Luca Neri A.I.", "Luca Neri", "Avv. Sara Blu"]),
+    )
+
+
 def test_the_layers_cannot_share_a_folder(warehouse):
     with pytest.raises(ValueError, match="separate folders"):
         replace(warehouse, mart=warehouse.integration)
@@ -198,6 +213,14 @@ def test_deleting_the_last_row_with_a_code_moves_untouched_rows(spark, warehouse
 
 
 def test_an_incremental_merge_equals_a_full_refresh_and_keeps_the_keys(spark, data_dir, tmp_path):
+    check_incremental_merge(spark, data_dir, tmp_path)
+
+
+def test_an_incremental_merge_of_a_log_too_large_to_broadcast(spark, awkward_dir, no_broadcast, tmp_path):
+    check_incremental_merge(spark, awkward_dir, tmp_path)
+
+
+def check_incremental_merge(spark, data_dir, tmp_path):
     warehouse = Warehouse.at(spark, str(tmp_path))
     before = load_integration(A.Landing.read(spark, data_dir), warehouse.integration)
     members = jobs.mart_incremental_merge(spark, data_dir, str(tmp_path))
@@ -210,6 +233,8 @@ def test_an_incremental_merge_equals_a_full_refresh_and_keeps_the_keys(spark, da
     assert_matches_sql(flatten_star(mart), jobs.star_flat_export, merged)
     assert_matches_sql(mart.read(M.AMOUNT_CHECK), jobs.amount_reconciliation, merged)
     assert_matches_sql(warehouse.inventory(), jobs.warehouse_full_refresh, merged)
+    assert_matches_sql(after.read(error_table(A.COLLABORAZIONE)), jobs.audit_collaborazione, merged)
+    assert_matches_sql(after.read(error_table(A.CONFERITI)), jobs.audit_conferiti, merged)
     assert after.read(WIDE_FACT).groupBy(SOURCE, A.ROW_NUMBER).count().where("count > 1").isEmpty()
 
     for dimension in LOOKED_UP:
