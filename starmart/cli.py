@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 
@@ -38,6 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
     name, local, save, show = (options.pop(option) for option in ("job", "local", "save", "show"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starmart").setLevel(logging.INFO)
     spark = get_session(f"starmart {name}", LOCAL_SETTINGS if local else None)
     result = JOBS[name](spark, **options)
     if save:

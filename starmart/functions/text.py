@@ -19,21 +19,34 @@ WHITE_SPACE = (
 )
 REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
-# Text in which words begin only after spaces. Spelling out the class lets the JVM match it with a lookup table.
+# The one letter whose lower case takes two characters, the second being this dot.
+_DOTTED_I, _DOT_ABOVE = "İ", "\N{COMBINING DOT ABOVE}"
+
+# Text that ``initcap`` gets right by itself. Spelling out the class lets the JVM match it with a lookup table.
 _PLAIN_RUN = f"(?>[{string.ascii_letters}{string.digits} ]*)"
-_SPACED_WORDS = rf"\A{_PLAIN_RUN}(?:. {_PLAIN_RUN})*+.?\z"
+_SPACED_WORDS = rf"\A{_PLAIN_RUN}(?:[^{_DOTTED_I}] {_PLAIN_RUN})*+[^{_DOTTED_I}]?\z"
+
+_WORD_BREAK = "_ "
+
+
+def replace_in_turn(text: Column, replacements: Mapping[str, str]) -> Column:
+    """Replace every occurrence of each key by its value, one key after the other."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def title_case(text: ColumnOrName) -> Column:
     """Start every run of letters and digits upper-case and continue it lower-case: ``D'Amico-Neri 2b``.
 
-    Spark's ``initcap`` starts a word only after a space, which is enough for most names. In the others, a marker
-    that ends in a space is put after every other separator, and taken out again afterwards. Unlike splitting into
-    words, this stays inside generated code.
+    Spark's ``initcap`` starts a word only after a space, which is enough for most names. In the others, every other
+    separator is put between two markers that end in a space, and these are taken out again afterwards. Unlike
+    splitting into words, this stays inside generated code.
     """
-    marked = F.regexp_replace(text, r"[^\p{L}\p{Nd} ]", "$0_ ")
-    unmarked = F.replace(F.initcap(marked), F.lit("_ "))
-    return F.when(as_column(text).rlike(_SPACED_WORDS), F.initcap(text)).otherwise(unmarked)
+    marked = F.regexp_replace(text, r"[^\p{L}\p{Nd} ]", f"{_WORD_BREAK}$0{_WORD_BREAK}")
+    repairs = {f"I{_DOT_ABOVE}": _DOTTED_I, f"i{_DOT_ABOVE}": "i", _WORD_BREAK: ""}
+    is_plain = as_column(text).rlike(_SPACED_WORDS)
+    return F.when(is_plain, F.initcap(text)).otherwise(replace_in_turn(F.initcap(marked), repairs))
 
 
 def is_missing(text: ColumnOrName) -> Column:
@@ -90,7 +103,7 @@ def words(text: ColumnOrName) -> Column:
 
 def unix_newlines(text: ColumnOrName) -> Column:
     """Turn every CRLF and every lone CR into LF."""
-    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    return replace_in_turn(as_column(text), {"\r\n": "\n", "\r": "\n"})
 
 
 def decode_utf8(content: ColumnOrName) -> Column:
@@ -100,14 +113,9 @@ def decode_utf8(content: ColumnOrName) -> Column:
     restored once the repair's own have been removed.
     """
     unchecked = as_column(content).cast("string")
-    escapes = [("~", "~0"), (REPLACEMENT_CHARACTER, "~1")]
-    repaired = unchecked
-    for plain, escaped in escapes:
-        repaired = F.replace(repaired, F.lit(plain), F.lit(escaped))
-    repaired = F.replace(F.make_valid_utf8(repaired), F.lit(REPLACEMENT_CHARACTER))
-    for plain, escaped in reversed(escapes):
-        repaired = F.replace(repaired, F.lit(escaped), F.lit(plain))
-    return F.coalesce(F.try_validate_utf8(unchecked), repaired)
+    escaped = replace_in_turn(unchecked, {"~": "~0", REPLACEMENT_CHARACTER: "~1"})
+    restored = {REPLACEMENT_CHARACTER: "", "~1": REPLACEMENT_CHARACTER, "~0": "~"}
+    return F.coalesce(F.try_validate_utf8(unchecked), replace_in_turn(F.make_valid_utf8(escaped), restored))
 
 
 def _flags(ignore_case: bool) -> str:

@@ -9,7 +9,7 @@ _TOLERANCE = 0.02
 
 
 def cluster(points: DataFrame, name: str, clusters: int, weight: str | None = None) -> DataFrame:
-    """Add a column ``name`` with the cluster of each row's ``features``; fewer occur if there are fewer distinct points."""
+    """Add a column ``name`` with the cluster of each row's ``features``. Few distinct points make fewer clusters."""
     point = F.xxhash64("features")
     first = points.select(point).first()
     if first is None or points.where(point != first[0]).isEmpty():

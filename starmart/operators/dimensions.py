@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_on, lookup_join
@@ -12,6 +12,7 @@ from starmart.operators.rows import union_all
 from starmart.sources.scratch import materialize
 
 SOURCE = "source_system"
+SOURCE_RANK = "source_rank"
 GENERATED_SOURCE = "etl"
 UNKNOWN_KEY = -1
 
@@ -41,22 +42,43 @@ class Dimension:
     numbered_in_order: bool = False
 
 
+def with_source_rank(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Keep the rows of a dimension's sources, adding their source's place in the order of priority, from 1."""
+    rank = F.array_position(F.lit(list(dimension.sources)), F.col(SOURCE)).cast("int")
+    return rows.where(F.col(SOURCE).isin(*dimension.sources)).withColumn(SOURCE_RANK, rank)
+
+
+def distinct_descriptions(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Keep each combination of natural key and attributes once, under the first source that has it.
+
+    The members stay the same. Unlike a plain ``distinct``, Spark does not optimise this away before an aggregation.
+    """
+    first_source = F.element_at(F.lit(list(dimension.sources)), F.min(SOURCE_RANK)).alias(SOURCE)
+    return with_source_rank(rows, dimension).groupBy(dimension.natural_key, *dimension.attributes).agg(first_source)
+
+
 def surviving_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """Reduce rows labelled by ``source_system`` to one per natural key, in a single aggregation."""
-    rows = rows.where(F.col(SOURCE).isin(*dimension.sources))
-    if not dimension.null_is_member:
-        rows = rows.where(F.isnotnull(dimension.natural_key))
-
-    labels = F.lit(list(dimension.sources))
-    from_source = [F.col(SOURCE) == label for label in dimension.sources]
-    greatest_per_source = [
-        F.array(*[F.max(F.when(condition, F.col(attribute))) for condition in from_source]).alias(attribute)
-        for attribute in dimension.attributes
-    ]
-    best_rank = F.min(F.array_position(labels, F.col(SOURCE))).cast("int").alias("_rank")
-    grouped = rows.groupBy(dimension.natural_key).agg(best_rank, *greatest_per_source).withColumn(SOURCE, labels)
-    winners = {column: F.element_at(column, F.col("_rank")) for column in (*dimension.attributes, SOURCE)}
-    return grouped.withColumns(winners).drop("_rank")
+    best_rank = F.min(SOURCE_RANK)
+
+    def survivor(attribute: str) -> Column:
+        ranks = range(1, len(dimension.sources) + 1)
+        greatest = [F.max(F.when(F.col(SOURCE_RANK) == rank, F.col(attribute))) for rank in ranks]
+        return F.element_at(F.array(*greatest), best_rank).alias(attribute)
+
+    # Filtering on a count keeps Spark from computing a costly natural key a second time just to test it for null.
+    is_member = F.lit(True) if dimension.null_is_member else F.count(dimension.natural_key) > 0
+    return (
+        with_source_rank(rows, dimension)
+        .groupBy(dimension.natural_key)
+        .agg(
+            *map(survivor, dimension.attributes),
+            F.element_at(F.lit(list(dimension.sources)), best_rank).alias(SOURCE),
+            is_member.alias("_is_member"),
+        )
+        .where("_is_member")
+        .drop("_is_member")
+    )
 
 
 def with_unknown_member(members: DataFrame, dimension: Dimension) -> DataFrame:

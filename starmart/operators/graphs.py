@@ -58,11 +58,12 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     iteration doubles the distance covered, and one that finishes no chain proves that only cycles are left.
     """
     moves = F.col("start") != F.col("target")
-    chains = materialize(pointers.withColumns({"hops": moves.cast("bigint"), "open": moves}), "chains")
+    first_hops = pointers.select("start", "target", moves.cast("bigint").alias("hops"), moves.alias("open"))
+    chains = materialize(first_hops, "chains")
     previously_open = None
     while (still_open := chains.where("open").count()) not in (0, previously_open):
         previously_open = still_open
-        onward = chains.select("start", "target", "hops", "open").toDF("target", "next_target", "next_hops", "next_open")
+        onward = chains.toDF("target", "next_target", "next_hops", "next_open")
         doubled = lookup_join(chains, onward, ["target"]).select(
             "start",
             F.coalesce("next_target", "target").alias("target"),

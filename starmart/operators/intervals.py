@@ -61,7 +61,8 @@ def accrue_by_month(periods: DataFrame, key: str, start: str, end: str, amount:
     are decimals, so a rate that is added and later taken away leaves no rounding error in the months after it.
     """
     daily_rate = F.col(amount).cast("decimal(26,10)") / (F.datediff(end, start) + 1).cast("decimal(7,0)")
-    days = _boundaries(periods.select(key, start, end, daily_rate.alias("rate")), start, end).groupBy(key, "day", "sign")
+    rated = periods.select(key, start, end, daily_rate.alias("rate"))
+    days = _boundaries(rated, start, end).groupBy(key, "day", "sign")
     events = days.agg(F.count("*").alias("periods"), F.sum("rate").cast("decimal(35,18)").alias("rate"))
 
     opens = F.col("sign") > 0

@@ -77,7 +77,9 @@ def scan_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     rows = df.groupBy(*[fingerprint(column).alias(f"v{index}") for index, column in enumerate(columns)]).count()
 
     positions = range(len(columns))
-    column_pairs = ", ".join(f"{a}, {b}, v{a}.high, v{a}.low, v{b}.high, v{b}.low" for a, b in combinations(positions, 2))
+    column_pairs = ", ".join(
+        f"{a}, {b}, v{a}.high, v{a}.low, v{b}.high, v{b}.low" for a, b in combinations(positions, 2)
+    )
     pair = ["a", "b", "a_high", "a_low", "b_high", "b_low"]
     value_pairs = (
         rows.selectExpr("count", f"stack({math.comb(len(columns), 2)}, {column_pairs}) AS ({', '.join(pair)})")

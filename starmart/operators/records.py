@@ -24,11 +24,11 @@ def read_records(lines: DataFrame, text: str, schema: StructType, delimiter: str
         for field in schema
         if not isinstance(field.dataType, StringType)
     }
-    bad_fields = [
-        F.when(F.isnull(name) & F.isnotnull(texts[name]), F.struct(F.lit(name), texts[name])) for name in typed
+    faults = [
+        F.when(
+            F.isnull(name) & F.isnotnull(texts[name]), F.struct(F.lit(name).alias("column"), texts[name].alias("value"))
+        )
+        for name in typed
     ]
-    return (
-        unquoted.withColumns(texts | typed)
-        .withColumn("bad_fields", F.array_compact(F.array(*bad_fields)).cast("array<struct<column:string,value:string>>"))
-        .drop("_fields", "_texts")
-    )
+    records = unquoted.withColumns(texts | typed).withColumn("bad_fields", F.array_compact(F.array(*faults)))
+    return records.drop("_fields", "_texts")

@@ -24,6 +24,9 @@ EMPTY_REPORT = "No .py or .sql files found to analyze."
 # A report larger than this is written by several tasks, and so as several files.
 SINGLE_FILE_BYTES = 64 << 20
 
+# What is left for a repository of the 255 bytes that file systems allow a folder's name.
+_MAX_NAME_BYTES = 245
+
 
 def render_sections(code: DataFrame, analyses: DataFrame) -> DataFrame:
     """Return each code file's Markdown ``section``, given at most one analysis per file. It ends in a line break."""
@@ -52,7 +55,7 @@ def write_reports(
     """Write each repository's sections, in path order and with a blank line between, to ``repo_name=<name>/``.
 
     A report of up to ``single_file_bytes`` is one file. A larger one is cut into ranges of paths, and is then its
-    part files taken in order.
+    part files taken in order. A name that no folder can have is replaced by its SHA-256.
     """
     place = F.struct("path", "file_id")
     outlines = sections.groupBy("repo_name").agg(
@@ -70,6 +73,7 @@ def write_reports(
     empty = repositories.select("repo_name").distinct().join(outlines, "repo_name", "left_anti")
     (
         union_all([filled, empty.withColumn("text", F.lit(EMPTY_REPORT))])
+        .withColumn("repo_name", _folder_name("repo_name"))
         .repartitionByRange(shuffle_partitions(sections.sparkSession), "repo_name", "range")
         .sortWithinPartitions("repo_name", "place")
         .select("repo_name", "text")
@@ -78,6 +82,13 @@ def write_reports(
     )
 
 
+def _folder_name(repository: str) -> Column:
+    # Spark writes some punctuation as three characters.
+    size = F.octet_length(repository) + 2 * F.regexp_count(repository, F.lit(r"\p{Punct}"))
+    is_usable = F.col(repository).rlike(r"\A\P{Cntrl}+\z") & (size <= _MAX_NAME_BYTES)
+    return F.when(is_usable, F.col(repository)).otherwise(F.sha2(repository, 256))
+
+
 def code_report_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tree_dir: str | None = None
 ) -> DataFrame:

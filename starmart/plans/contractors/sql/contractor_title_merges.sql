@@ -1,7 +1,8 @@
 -- uses: identified_rows
 SELECT trim(regexp_replace(
         trim(ragione_sociale, ' '),
-        '^(ing\.|arch\.|avv[.,]|avvocato|(il direttore del settore|direttore settore entrate) dott\.|(dott|dr)\.(ssa)?)',
+        '^(ing\.|arch\.|avv[.,]|avvocato|'
+            || '(il direttore del settore|direttore settore entrate) dott\.|(dott|dr)\.(ssa)?)',
         '', 'i'), ' ') AS untitled_name,
     count(DISTINCT ragione_sociale) AS names, count(*) AS assignments, sum(importo)::DECIMAL(28, 2) AS importo,
     CASE

@@ -23,10 +23,10 @@ def contractor_title_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     the same value of one, and otherwise ``unconfirmed``.
     """
     # The least and the greatest value tell whether there are several, without counting distinct ones.
-    names = contractor_records(spark, data_dir).groupBy(A.CONTRACTOR).agg(
-        *A.summed_spend(),
-        *[F.struct(F.min(tax_id).alias("low"), F.max(tax_id).alias("high")).alias(tax_id) for tax_id in A.TAX_IDENTIFIERS],
-    )
+    ranges = [
+        F.struct(F.min(tax_id).alias("low"), F.max(tax_id).alias("high")).alias(tax_id) for tax_id in A.TAX_IDENTIFIERS
+    ]
+    names = contractor_records(spark, data_dir).groupBy(A.CONTRACTOR).agg(*A.summed_spend(), *ranges)
     differs = [F.min(f"{tax_id}.low") != F.max(f"{tax_id}.high") for tax_id in A.TAX_IDENTIFIERS]
     on_every_name = [F.count(f"{tax_id}.low") == F.count("*") for tax_id in A.TAX_IDENTIFIERS]
     verdict = (

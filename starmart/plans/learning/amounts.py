@@ -1,19 +1,21 @@
 """Estimate what an assignment costs, to size the money in the rows that the load drops for lack of an amount."""
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import literal_array
 from starmart.functions.dates import duration_days
 from starmart.functions.text import is_missing, words
 from starmart.operators.dimensions import SOURCE
 from starmart.operators.joins import lookup_join
 from starmart.plans import assignments as A
-from starmart.plans.learning.examples import examples, hashed_features
+from starmart.plans.learning.examples import examples
 from starmart.sources.scratch import materialize
 
-# Few enough features for the regression to be solved exactly from one pass over the rows.
-TRAIT_FEATURES = 1 << 9
+# Traits are hashed into this many slots: few enough for the regression to be solved exactly in one pass.
+TRAIT_SLOTS = 1 << 9
 
 # A unit's own price level is trusted halfway once it has this many rows.
 UNIT_PRIOR_ROWS = 5
@@ -33,10 +35,8 @@ def estimate_amounts(rows: DataFrame) -> DataFrame:
     if rows.where(is_example).isEmpty():
         return rows.withColumn("estimated_importo", F.lit(None).cast("double"))
 
-    traits = rows.withColumns({"tokens": _traits(), "unit": F.lower(A.UNIT), "label": F.log(A.AMOUNT)})
-    described = hashed_features(traits, TRAIT_FEATURES)
-    regression = LinearRegression(solver="normal", regParam=1e-4, standardization=False)
-    predicted = regression.fit(described.where(is_example)).transform(described)
+    described = rows.withColumns({"slots": _trait_slots(), "unit": F.lower(A.UNIT), "label": F.log(A.AMOUNT)})
+    predicted = described.withColumn("prediction", _fitted_prediction(described.where(is_example)))
 
     level = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + UNIT_PRIOR_ROWS)
     levels = materialize(predicted.where(is_example).groupBy("unit").agg(level.alias("level")), "price-levels")
@@ -45,12 +45,32 @@ def estimate_amounts(rows: DataFrame) -> DataFrame:
     return lookup_join(predicted, levels, ["unit"]).select(*rows.columns, estimate.alias("estimated_importo"))
 
 
-def _traits() -> Column:
-    """Name a row's source, code, start year and band of duration; the subject's words stand in for a missing code."""
+def _trait_slots() -> Column:
+    """Hash a row's source, code, start year and band of duration; the subject's words stand in for a missing code."""
     duration_band = F.floor(2 * F.log1p(duration_days(A.START, A.END)))
     values = {"source": F.col(SOURCE), "code": F.lower(F.trim(A.CODE)), "year": F.year(A.START), "days": duration_band}
-    named = F.array(*[F.concat_ws("=", F.lit(trait), value) for trait, value in values.items()])
-    return F.concat(named, words(F.when(is_missing(A.CODE), F.col("subject"))))
+
+    def slot(trait: str, value: Column) -> Column:
+        return F.pmod(F.hash(F.lit(trait), value), F.lit(TRAIT_SLOTS))
+
+    subject_words = F.transform(words(F.when(is_missing(A.CODE), F.col("subject"))), lambda word: slot("word", word))
+    return F.array_union(F.array(*[slot(trait, value) for trait, value in values.items()]), subject_words)
+
+
+def _fitted_prediction(training: DataFrame) -> Column:
+    """Regress ``label`` on ``slots`` and return the model as an expression, so that scoring builds no vectors.
+
+    Rows with the same traits enter as their mean, weighted by their number, which leaves least squares unchanged.
+    """
+    cells = training.groupBy("slots").agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    named = materialize(cells, "traits").withColumn("slots", F.col("slots").cast("array<string>"))
+    slot_names = [str(slot) for slot in range(TRAIT_SLOTS)]
+    vectoriser = CountVectorizerModel.from_vocabulary(slot_names, inputCol="slots", outputCol="features")
+    regression = LinearRegression(solver="normal", regParam=1e-4, standardization=False, weightCol="weight")
+    model = regression.fit(vectoriser.transform(named))
+
+    effects = literal_array(model.coefficients.toArray().tolist(), "double")
+    return F.aggregate("slots", F.lit(model.intercept), lambda subtotal, slot: subtotal + F.get(effects, slot))
 
 
 def missing_amount_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Propose a classification code from an assignment's subject."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import words
 from starmart.operators.dimensions import SOURCE
 from starmart.plans import assignments as A
-from starmart.plans.learning.examples import examples, hashed_features
+from starmart.plans.learning.examples import examples
 
+# Words are hashed into this many features, so no vocabulary can outgrow the model.
 WORD_FEATURES = 1 << 13
 
 
@@ -19,7 +20,8 @@ def predict_codes(rows: DataFrame) -> DataFrame:
     Training is one aggregation and scoring needs no shuffle. A subject without words gets the most frequent code;
     the prediction is null only if there was nothing to learn from.
     """
-    described = hashed_features(rows.withColumn("tokens", words("subject")), WORD_FEATURES)
+    hasher = HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="words", outputCol="features")
+    described = hasher.transform(rows.withColumn("words", words("subject")))
     training = A.require(described, A.CODE).where("NOT held_out")
     indexer = StringIndexer(inputCol=A.CODE, outputCol="label").fit(training)
     if not indexer.labels:

@@ -1,6 +1,5 @@
 """The landing rows as examples for supervised models."""
 
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +23,3 @@ def examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return ``rows_with_subject`` with the flag ``held_out``, by which a model's accuracy can be measured."""
     held_out = F.coalesce(F.col(A.ID) % HOLD_OUT_EVERY == 0, F.lit(False))
     return rows_with_subject(spark, data_dir).withColumn("held_out", held_out)
-
-
-def hashed_features(rows: DataFrame, size: int) -> DataFrame:
-    """Mark the presence of each of the ``tokens`` in a vector ``features``, whose size no vocabulary can outgrow."""
-    return HashingTF(numFeatures=size, binary=True, inputCol="tokens", outputCol="features").transform(rows)

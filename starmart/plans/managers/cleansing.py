@@ -124,7 +124,8 @@ def manager_name_mapping(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def manager_rule_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse every manager name under both title rules, with and without regard to case, to help choose a mode."""
-    originals = materialize(title_cased_spellings(A.fact_rows(spark, data_dir)).select(ORIGINAL).distinct(), "names")
+    spellings = title_cased_spellings(A.fact_rows(spark, data_dir))
+    originals = materialize(spellings.groupBy(ORIGINAL).agg(F.sum("fact_rows").alias("fact_rows")), "names")
     aliases = MANAGER_ALIASES.read(spark, data_dir)
     modes = [NameRules(title_rule, ignore_case) for title_rule in TITLE_RULES for ignore_case in (True, False)]
     return union_all(

@@ -16,8 +16,8 @@ def manager_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each manager's assignments once all spellings of the name are merged. The rows add up to the fact."""
     rows = A.fact_rows(spark, data_dir).withColumnRenamed(A.MANAGER, "landed_name")
     names = rows.where(has_text("landed_name")).select("landed_name").distinct()
-    cleansed = cleanse_names(names.withColumn(ORIGINAL, title_case("landed_name")), MANAGER_ALIASES.read(spark, data_dir))
-    mapping = materialize(cleansed, "managers")
+    originals = names.withColumn(ORIGINAL, title_case("landed_name"))
+    mapping = materialize(cleanse_names(originals, MANAGER_ALIASES.read(spark, data_dir)), "managers")
 
     portfolios = (
         A.title_cased(rows)

@@ -32,7 +32,8 @@ SKETCH_PRECISION = 14
 def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every landing column for nulls, blanks, distinct values and length."""
     return union_all(
-        profiling.profile_columns(source.table.read(spark, data_dir)).select(_label(source), "*") for source in A.SOURCES
+        profiling.profile_columns(source.table.read(spark, data_dir)).select(_label(source), "*")
+        for source in A.SOURCES
     )
 
 
@@ -89,7 +90,10 @@ def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         per_source.select("scope", F.inline("summaries"))
         .groupBy("scope", "dimension")
-        .agg(F.sum("filled_rows").alias("filled_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("members"))
+        .agg(
+            F.sum("filled_rows").alias("filled_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("members"),
+        )
     )
 
 

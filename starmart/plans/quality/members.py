@@ -50,27 +50,29 @@ def unknown_member_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the members that each source alone contributes, and those that both have, where priority decides."""
-    rows = A.fact_rows(spark, data_dir)
-    mentions = {
-        S.ACTS: rows,
-        S.CLASSIFICATIONS: rows,
-        S.UNITS: A.title_cased(rows.select(A.UNIT, SOURCE).distinct()),
-        S.MANAGERS: cleansed_spellings(spark, data_dir),
+    feeds = [source.feed for source in A.SOURCES]
+    flags = {source.feed: F.col(SOURCE) == source.label for source in A.SOURCES}
+
+    def found_in(flagged: DataFrame, key: str) -> DataFrame:
+        return flagged.groupBy(key).agg(*[F.bool_or(feed).alias(feed) for feed in feeds])
+
+    def landed(key: str) -> DataFrame:
+        return found_in(A.require(rows, key), key)
+
+    rows = A.fact_rows(spark, data_dir).withColumns(flags)
+    members = {
+        S.ACTS: landed(A.ACT),
+        S.CLASSIFICATIONS: landed(A.CODE),
+        S.UNITS: found_in(A.title_cased(landed(A.UNIT)), A.UNIT),
+        S.MANAGERS: found_in(cleansed_spellings(spark, data_dir).withColumns(flags), A.MANAGER),
     }
-    found_in = [F.bool_or(F.col(SOURCE) == source.label).alias(source.feed) for source in A.SOURCES]
-    first, second = (F.col(source.feed) for source in A.SOURCES)
-    is_member = F.isnotnull("member")
+    first, second = map(F.col, feeds)
     counts = [
-        F.count_if(is_member & ~second).alias("only_collaborazione"),
-        F.count_if(is_member & ~first).alias("only_conferiti"),
-        F.count_if(is_member & first & second).alias("in_both"),
+        F.count_if(~second).alias("only_collaborazione"),
+        F.count_if(~first).alias("only_conferiti"),
+        F.count_if(first & second).alias("in_both"),
     ]
-    return union_all(
-        df.groupBy(F.col(dimension.natural_key).alias("member"))
-        .agg(*found_in)
-        .select(F.lit(dimension.name).alias("dimension"), *counts)
-        for dimension, df in mentions.items()
-    )
+    return union_all(df.select(F.lit(dimension.name).alias("dimension"), *counts) for dimension, df in members.items())
 
 
 def act_year_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +89,6 @@ def act_year_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row per year is left of an act by now, however many assignments it covers.
     act = Window.partitionBy(A.ACT)
     kept_year = F.max(F.struct("has_priority", A.ACT_YEAR)).over(act)[A.ACT_YEAR]
-    judged = years.withColumns({"kept": kept_year.eqNullSafe(F.col(A.ACT_YEAR)), "years": F.count(A.ACT_YEAR).over(act)})
+    is_kept = kept_year.eqNullSafe(F.col(A.ACT_YEAR))
+    judged = years.withColumns({"kept": is_kept, "years": F.count(A.ACT_YEAR).over(act)})
     return A.require(judged, A.ACT_YEAR).where("years > 1").drop("has_priority", "years")

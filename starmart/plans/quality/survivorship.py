@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import total_or_zero
-from starmart.operators.dimensions import SOURCE, Dimension
+from starmart.operators.dimensions import SOURCE_RANK, Dimension, with_source_rank
 from starmart.operators.rows import union_all
 from starmart.plans import assignments as A
 from starmart.plans import star_schema as S
 
 
 def overruled_values(rows: DataFrame, dimension: Dimension, attribute: str) -> DataFrame:
-    """Count, in one row, the members and the title-cased ``rows`` whose non-null ``attribute`` does not survive."""
-    described = A.require(rows, dimension.natural_key).where(F.col(SOURCE).isin(*dimension.sources))
-    priority = -F.array_position(F.lit(list(dimension.sources)), F.col(SOURCE))
+    """Count, in one row, the members and the conformed ``rows`` whose non-null ``attribute`` does not survive."""
+    described = A.title_cased(with_source_rank(A.require(rows, dimension.natural_key), dimension))
     values = described.groupBy(dimension.natural_key, attribute).agg(
-        F.max(priority).alias("priority"),
+        F.negative(F.min(SOURCE_RANK)).alias("priority"),
         F.count(attribute).alias("fact_rows"),
         total_or_zero(F.when(F.isnotnull(attribute), F.col(A.AMOUNT))).alias(A.AMOUNT),
     )
@@ -39,7 +38,7 @@ def overruled_values(rows: DataFrame, dimension: Dimension, attribute: str) -> D
 
 def survivorship_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per dimension attribute, the assignments and the money whose landed value the dimension overrules."""
-    rows = A.title_cased(A.fact_rows(spark, data_dir))
+    rows = A.fact_rows(spark, data_dir)
     return union_all(
         overruled_values(rows, dimension, attribute)
         for dimension in (S.ACTS, S.CLASSIFICATIONS, S.CONTRACTORS)

@@ -1,8 +1,11 @@
 """Reports answered from mergeable summaries of bounded size, where exact answers would need a sort or a distinct."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.money import to_amount
 from starmart.plans import assignments as A
 from starmart.plans.reports.awards import awards
 from starmart.plans.star_schema import with_unit_member
@@ -10,8 +13,8 @@ from starmart.sources.layers import replace_table
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is exact up to as many amounts, and beyond that is off in rank by about 0.1%.
+QUANTILE_SKETCH_SIZE = 2048
 
 # 2**13 registers give a standard error of about 1.1% in at most 8 KB.
 REACH_PRECISION = 13
@@ -19,18 +22,23 @@ REACH_TABLE = "contractor_reach_sketches"
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the high amounts of each unit, beside its exact count, minimum and maximum."""
+    """Estimate the median and the high amounts of each unit, beside its exact count, minimum and maximum.
+
+    The sketch holds whole cents, so every estimate is an amount that really occurs.
+    """
+    cents = (F.col(A.AMOUNT) * 100).cast("bigint")
     summaries = (
         with_unit_member(A.fact_rows(spark, data_dir))
         .groupBy(A.UNIT)
         .agg(
             F.count("*").alias("assignments"),
             F.min(A.AMOUNT).alias("min_importo"),
-            F.percentile_approx(A.AMOUNT, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+            F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"),
             F.max(A.AMOUNT).alias("max_importo"),
         )
+        .withColumn("cents", F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(QUANTILES.values()))))
     )
-    quantiles = [F.get("quantiles", index).alias(name) for index, name in enumerate(QUANTILES)]
+    quantiles = [to_amount(F.get("cents", index) * Decimal("0.01")).alias(name) for index, name in enumerate(QUANTILES)]
     return summaries.select(A.UNIT, "assignments", "min_importo", *quantiles, "max_importo")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import duration_days, quarter_label
 from starmart.functions.money import TOTAL_TYPE, total_or_zero
 from starmart.operators.dimensions import SOURCE
+from starmart.operators.rows import union_all
 from starmart.plans import assignments as A
 from starmart.plans import star_schema as S
 
@@ -79,16 +80,33 @@ def spend_by_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def act_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the money, units, contractors and period that each act number covers."""
+    """Summarise the money, units, contractors and period that each act number covers.
+
+    Units and contractors are made distinct apart from each other. Two distinct counts in one aggregation would send
+    every row through the shuffle three times.
+    """
+    rows = A.fact_rows(spark, data_dir)
+    per_unit = (
+        A.title_cased(rows)
+        .groupBy(A.ACT, A.UNIT)
+        .agg(
+            *A.spend(),
+            F.max(A.AMOUNT).alias("largest"),
+            *[F.bool_or(F.col(SOURCE) == source.label).alias(source.feed) for source in A.SOURCES],
+            F.min(A.START).alias(A.START),
+            F.max(A.END).alias(A.END),
+        )
+    )
+    contractors = A.title_cased(A.require(rows, A.CONTRACTOR)).select(A.ACT, A.CONTRACTOR).distinct()
     return (
-        A.title_cased(A.fact_rows(spark, data_dir))
+        union_all([per_unit, contractors])
         .groupBy(A.ACT)
         .agg(
-            *A.spend(),
-            F.max(A.AMOUNT).alias("largest_importo"),
-            sum(F.max((F.col(SOURCE) == source.label).cast("int")) for source in A.SOURCES).alias("sources"),
-            F.count_distinct(A.UNIT).alias("units"),
-            F.count_distinct(A.CONTRACTOR).alias("contractors"),
+            *A.summed_spend(),
+            F.max("largest").alias("largest_importo"),
+            sum(F.bool_or(source.feed).cast("int") for source in A.SOURCES).alias("sources"),
+            F.count(A.UNIT).alias("units"),
+            F.count(A.CONTRACTOR).alias("contractors"),
             F.min(A.START).alias("first_start"),
             F.max(A.END).alias("last_end"),
         )

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, month_name, quarter_label, weekday_name
-from starmart.operators.dimensions import GENERATED_SOURCE, SOURCE, Dimension, build_dimension, with_unknown_member
+from starmart.operators.dimensions import (
+    GENERATED_SOURCE,
+    SOURCE,
+    Dimension,
+    build_dimension,
+    distinct_descriptions,
+    with_unknown_member,
+)
 from starmart.plans import assignments as A
 from starmart.plans import star_schema as S
 from starmart.plans.managers.cleansing import cleansed_spellings
@@ -36,8 +43,9 @@ def member_rows(rows: DataFrame, dimension: Dimension) -> DataFrame:
 
     Units and classifications have so many rows per member that it pays to drop the repeats first.
     """
-    described = rows.select(dimension.natural_key, *dimension.attributes, SOURCE)
-    return A.title_cased(described.distinct() if dimension in (S.UNITS, S.CLASSIFICATIONS) else described)
+    if dimension in (S.UNITS, S.CLASSIFICATIONS):
+        rows = distinct_descriptions(rows, dimension)
+    return A.title_cased(rows.select(dimension.natural_key, *dimension.attributes, SOURCE))
 
 
 def _from_landing(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:

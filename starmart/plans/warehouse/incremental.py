@@ -61,7 +61,7 @@ def merge_log(warehouse: Warehouse, landing: A.Landing, updates: DataFrame) -> S
 
 
 def _merged_landing(landing: A.Landing, changes: DataFrame) -> A.Landing:
-    """Apply the changes to the landing layer. Every dimension reads the result, so it is stored if it takes a shuffle."""
+    """Apply the changes to landing. Every dimension reads the result, so it is stored if it takes a shuffle."""
     merged = apply_changes(landing.tables[LOGGED], changes).select(*LOGGED.columns.values())
     if not fits_broadcast(changes.select("id")):
         merged = materialize(merged, "merged")

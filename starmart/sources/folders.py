@@ -50,6 +50,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and any missing parents."""
+    file_system, location = _open(spark, path)
+    file_system.mkdirs(location)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a fresh name inside ``parent``, to be removed when the Spark application ends."""
     path = f"{parent.rstrip('/')}/starmart-{uuid.uuid4().hex}"

@@ -10,6 +10,7 @@ Nothing is ever deleted here. ``Layer.superseded`` names the folders that a rete
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ from starmart.concurrency import run_together
 from starmart.sources import folders
 from starmart.sources.scratch import scratch_path
 
+logger = logging.getLogger(__name__)
+
 SNAPSHOT_PREFIX = "snapshot-"
 MANIFEST = "_manifest.json"
 
@@ -61,6 +64,7 @@ class Snapshot:
         """Store a table and return a scan of it, in which partition columns come last."""
         df.write.parquet(self.path_of(table), partitionBy=list(partition_by) or None)
         self.schemas[table] = df.schema
+        logger.info("wrote %s", self.path_of(table))
         return self.read(table)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -85,10 +89,13 @@ class Layer:
         number = int(names[-1].split("-")[1]) + 1 if names else 1
         path = f"{self.path}/{SNAPSHOT_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}"
         snapshot = Snapshot(self.spark, path, built_from.name if built_from else None, settings or {})
+        # The folder alone shows that a load was started, even one that stops before its first table.
+        folders.create_folder(self.spark, path)
         yield snapshot
         tables = {table: schema.jsonValue() for table, schema in sorted(snapshot.schemas.items())}
         manifest = json.dumps({"built_from": snapshot.built_from, "settings": snapshot.settings, "tables": tables})
         folders.create_text(self.spark, snapshot.path_of(MANIFEST), manifest)
+        logger.info("completed %s", path)
 
     def is_loaded(self) -> bool:
         """Tell whether any load of the layer has finished."""

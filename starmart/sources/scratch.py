@@ -15,6 +15,14 @@ from starmart.sources.folders import create_temporary_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A scratch table is read whole and only a few times. Without dictionaries and statistics it is written about twice
+# as fast, and its size on disk is a truer guide to its size in memory.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -26,7 +34,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Compute ``df`` once, store it as a scratch table and return a scan of that table."""
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**_WRITE_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -112,7 +112,13 @@ PATHS = [
     "explain_code.py",
     "tools/explain_code.py",
 ]
-CONTENTS = [None, b"", b"a\r\nb\rc\r\xff\n", b'\xef\xbb\xbf"\\\x00\x1f', b"\xef\xbf\xbd~1\xc3~0\xed\xa0\x80\xf0\x9f\x98\x80"]
+CONTENTS = [
+    None,
+    b"",
+    b"a\r\nb\rc\r\xff\n",
+    b'\xef\xbb\xbf"\\\x00\x1f',
+    b"\xef\xbf\xbd~1\xc3~0\xed\xa0\x80\xf0\x9f\x98\x80",
+]
 
 
 def tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -250,7 +256,8 @@ def _responses(rng: random.Random) -> list[dict]:
     ]
     usage = {"prompt_tokens": 11, "completion_tokens": 2}
     bodies = [json.dumps({"choices": [choice], "usage": usage}) for choice in choices] + ODD_BODIES
-    outcomes = [{"response": body} for body in bodies] + [{"error": "timeout"}, {"error": "", "response": bodies[0]}] * 6
+    outcomes = [{"response": body} for body in bodies]
+    outcomes += [{"error": "timeout"}, {"error": "", "response": bodies[0]}] * 6
     responses = [
         {"response_id": number, "file_id": rng.randrange(110), "received_at": NEW_YEAR + timedelta(rng.randrange(2))}
         | outcome

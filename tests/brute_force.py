@@ -157,7 +157,8 @@ def _read_choice(choice: object, response: str) -> dict:
             return {"status": "raw", "fields": [f"Raw response:\n{content or response}", [], []], "outline": outline}
     explanation = answer.get("code_explanation")
     lists = [answer[name] if is_string_list(answer.get(name)) else [] for name in LISTS]
-    return {"status": status, "answer": answer, "fields": [explanation.strip() if type(explanation) is str else "", *lists]}
+    fields = [explanation.strip() if type(explanation) is str else "", *lists]
+    return {"status": status, "answer": answer, "fields": fields}
 
 
 def analyses(responses: list[dict]) -> list[dict]:

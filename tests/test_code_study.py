@@ -4,6 +4,7 @@ import io
 import json
 import urllib.request
 from collections import Counter, defaultdict
+from hashlib import sha256
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -171,7 +172,8 @@ def test_analyses(spark, data_dir, analyses):
 
 
 def test_structured_answers(spark, data_dir, analyses):
-    expected = [(row["response_id"], row["file_id"], row["status"], *row["fields"]) for row in analyses if row["answer"]]
+    structured = [row for row in analyses if row["answer"]]
+    expected = [(row["response_id"], row["file_id"], row["status"], *row["fields"]) for row in structured]
     assert_same_rows(jobs.response_json_analyses(spark, data_dir), expected)
 
 
@@ -234,6 +236,13 @@ def test_only_a_large_report_is_split_between_tasks(spark, no_broadcast, tmp_pat
         assert "".join(parts) == "\n".join(row[3] for row in in_order if row[1] == name)
 
 
+def test_every_repository_gets_a_report_whatever_its_name(spark, tmp_path):
+    usable, unusable = ["..", "_x", "r" * 245], ["", "a\0b", "r" * 246, "é" * 200, "*" * 100]
+    files = [{"file_id": n, "repo_name": name, "path": "a.py"} for n, name in enumerate(usable + unusable)]
+    jobs.code_report_build(spark, write_tables(tmp_path, files=files), str(tmp_path))
+    assert written_reports(tmp_path).keys() == {*usable, *(sha256(name.encode()).hexdigest() for name in unusable)}
+
+
 def test_a_second_start_prepares_only_the_pending_requests(spark, data_dir, readable, analyses, latest, tmp_path):
     attempts = Counter(row["file_id"] for row in analyses)
     expected = []
@@ -256,7 +265,8 @@ def test_coverage(spark, data_dir, code, analyses, latest):
     counts = {name: Counter(files=files) for name, files in Counter(repositories.values()).items()}
     for file in code:
         status = latest.get(file["file_id"], {}).get("status")
-        counts[file["repo_name"]].update(["code_files", outcomes[status] if file["read_error"] is None else "unreadable"])
+        outcome = outcomes[status] if file["read_error"] is None else "unreadable"
+        counts[file["repo_name"]].update(["code_files", outcome])
     for row in analyses:
         if row["file_id"] in repositories:
             counts[repositories[row["file_id"]]].update(calls=1, tokens=row["tokens"])

@@ -1,10 +1,12 @@
 """Sketch-based reports against exact answers, and PageRank against a plain loop."""
 
+import random
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 from starmart.plans import quality, reports
 from tests import brute_force
-from tests.support import assert_same_rows, query
+from tests.support import assert_same_rows, query, write_tables
 
 
 def test_estimated_members_are_within_five_percent(spark, data_dir):
@@ -26,6 +28,16 @@ def test_estimated_members_are_within_five_percent(spark, data_dir):
 
 
 def test_estimated_quantiles_occur_at_about_the_right_rank(spark, data_dir):
+    check_quantiles(spark, data_dir)
+
+
+def test_quantiles_of_a_large_unit_with_amounts_too_long_for_a_float(spark, tmp_path):
+    rng = random.Random(6)
+    rows = [{"importo": Decimal(rng.randrange(1 - 10**18, 10**18)) / 100} for _ in range(200_000)]
+    check_quantiles(spark, write_tables(tmp_path, collaborazione=rows))
+
+
+def check_quantiles(spark, data_dir):
     units = dict(query(data_dir, "SELECT unit_member, list(importo ORDER BY importo) FROM fact_rows GROUP BY 1"))
     estimates = reports.approx_amount_quantiles(spark, data_dir).collect()
     assert sorted(row.nome_struttura for row in estimates) == sorted(units)
@@ -55,6 +67,7 @@ def test_merged_sketches_count_a_contractor_once(spark, data_dir):
 
 
 def test_network_rank_after_twenty_iterations(spark, data_dir):
-    totals = query(data_dir, "SELECT nome_struttura, ragione_sociale, assignments FROM award_totals", uses="award_totals")
+    links = "SELECT nome_struttura, ragione_sociale, assignments FROM award_totals"
+    totals = query(data_dir, links, uses="award_totals")
     expected = brute_force.pagerank({row[:2]: row[2] for row in totals}, iterations=20)
     assert_same_rows(reports.award_network_rank(spark, data_dir), expected)

@@ -27,6 +27,9 @@ def test_title_case_starts_a_word_after_any_separator(spark):
         "tab\tbreak\nhard\N{NO-BREAK SPACE}space": "Tab\tBreak\nHard\N{NO-BREAK SPACE}Space",
         "e\N{COMBINING GRAVE ACCENT}va": "E\N{COMBINING GRAVE ACCENT}Va",
         "a\N{GRINNING FACE}b $1\\x": "A\N{GRINNING FACE}B $1\\X",
+        "İLKER-ALİ": "İlker-Ali",
+        "ALİ": "Ali",
+        "I\N{COMBINING DOT ABOVE}l": "I\N{COMBINING DOT ABOVE}L",
         "": "",
         None: None,
     }
@@ -120,5 +123,6 @@ def test_json_values_are_not_coerced(spark):
 
 
 def test_fingerprints_tell_apart_where_the_nulls_are(spark):
-    rows = frame(spark, [("a", None), (None, "a"), (None, None), ("", None), ("a", ""), ("", "a")], "x string, y string")
+    pairs = [("a", None), (None, "a"), (None, None), ("", None), ("a", ""), ("", "a")]
+    rows = frame(spark, pairs, "x string, y string")
     assert rows.select(fingerprint("x", "y")).distinct().count() == 6

@@ -52,7 +52,8 @@ def test_the_matcher_is_accurate_on_held_out_corrections(spark, sample_dir):
 def test_the_candidates_include_the_listed_corrections(spark, sample_dir):
     names, candidates, rules = matching.matching_inputs(spark, sample_dir)
     in_use = {row.name for row in names.where("name_rows > 0").collect()}
-    listed = {(rule.start, rule.target) for rule in rules.collect() if rule.target in in_use and rule.start not in in_use}
+    corrections = rules.select("start", "target").collect()
+    listed = {(start, target) for start, target in corrections if target in in_use and start not in in_use}
     assert len(listed) >= 100
     assert len(listed & {(pair.name, pair.candidate) for pair in candidates.collect()}) >= 0.9 * len(listed)
 

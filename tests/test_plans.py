@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from starmart.operators.dimensions import surviving_members
 from starmart.plans import assignments as A
 from starmart.plans import code_study, reports
 from starmart.plans import star_schema as S
@@ -41,6 +42,12 @@ def test_a_dimension_reads_only_its_own_columns(spark, sample_dir):
     assert columns_read(physical_plan(rows)) == [{"importo", "ragione_sociale", "partita_iva", "codice_fiscale"}]
 
 
+def test_unit_names_are_title_cased_once_and_only_after_repeats_are_gone(spark, sample_dir):
+    plan = physical_plan(surviving_members(member_rows(A.fact_rows(spark, sample_dir), S.UNITS), S.UNITS))
+    assert plan.count("Exchange") == 2
+    assert "initcap" not in plan[plan.rindex("Exchange") :]
+
+
 def test_a_ranking_is_cut_short_before_its_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(reports.top_contractors_per_unit(spark, sample_dir)))
 

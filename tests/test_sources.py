@@ -38,6 +38,15 @@ def test_a_stopped_load_leaves_the_old_tables_current(spark, tmp_path):
     assert layer.current().read("a").count() == 1
 
 
+def test_a_load_that_stops_before_its_first_table_counts_as_started(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path))
+    with layer.replace() as first:
+        first.write("a", spark.range(1))
+    with pytest.raises(InterruptedError), layer.replace():
+        raise InterruptedError
+    assert layer.last_attempt() is None
+
+
 def test_a_layer_that_was_never_loaded(spark, tmp_path):
     layer = Layer(spark, str(tmp_path / "absent"))
     assert not layer.is_loaded()

@@ -58,7 +58,7 @@ def runs(request, spark, sample_dir, awkward_dir, empty_dir):
         assert_matches_sql(result, JOBS[name], database(folders[tables]))
         return plans
 
-    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params["case"] for item in request.session.items if "runs" in item.fixturenames]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
         patch.setattr(DataFrameWriter, "parquet", record_and_write)
         yield {case: pool.submit(run, *case) for case in selected}
