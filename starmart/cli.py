@@ -9,6 +9,33 @@ from collections.abc import Callable, Sequence
 from starmart.catalog import JOBS
 from starmart.session import LOCAL_SETTINGS, get_session
 
+# A parameter means the same in every job that has it.
+OPTION_HELP = {
+    "out_dir": "the folder for the tables that the job stores; without it they are kept only while it runs",
+    "integration_dir": "the folder of the integration layer, if not OUT_DIR/integration",
+    "mart_dir": "the folder of the mart, if not OUT_DIR/dwh",
+    "export_dir": "read the export files in this folder instead of the line table",
+    "tree_dir": "read the repositories in this folder instead of the file table",
+    "requests_dir": "send the requests that were prepared in this layer",
+    "strict": "fail on a malformed amount and keep the earlier load",
+    "title_rule": "regex removes every title from a manager's name, prefix only a leading one",
+    "match_case": "apply prefix titles, endings and corrections only in the case in which they are written",
+    "sql": "the statement to run",
+    "files_per_batch": "the most files to process in one micro-batch",
+    "poll_seconds": "keep running, and look for new files at this interval",
+    "places": "how many places each ranking has",
+    "share": "the share of all rows from which a value counts as frequent",
+    "factor": "how many times the median an amount must exceed",
+    "iterations": "how many times scores are passed on",
+    "segments": "how many segments to form",
+    "themes": "how many themes to form",
+    "year": "the year to forecast",
+    "endpoint": "the URL of the chat-completion service",
+    "model": "the name of the model to ask",
+    "system_message": "the role that the model is given",
+    "instruction": "what the model is told after the file's name",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """Return a parser with one subcommand per job."""
@@ -29,10 +56,11 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         option, default = "--" + name.replace("_", "-"), parameter.default
         if default is False:
-            command.add_argument(option, action="store_true")
+            command.add_argument(option, action="store_true", help=OPTION_HELP[name])
         elif default is not parameter.empty:
             value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-            command.add_argument(option, type=value_type, default=default, help="default: %(default)s")
+            described = OPTION_HELP[name] + ("" if default is None else " (default: %(default)s)")
+            command.add_argument(option, type=value_type, default=default, help=described)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PRIMARY_KEY = "primary_key"
+FOREIGN_KEY = "foreign_key"
+
 
 def breaks_any(rules: Mapping[str, Column]) -> Column:
     """True for rows that break at least one rule; false or null for the others."""
@@ -23,21 +26,20 @@ def audit(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return df.where(breaks_any(rules)).withColumn("error_code", F.explode(codes)).where(F.isnotnull("error_code"))
 
 
-def key_usage(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count the rows of every key value, null included, in ``row_count``."""
-    return df.groupBy(*by, key).agg(F.count("*").alias("row_count"))
-
-
-def check_primary_key(table: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """Return ``key_usage`` with ``violates``, which is true for the null key and for repeated keys.
+def check_keys(parent: DataFrame, child: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """Check ``key`` as the primary key of ``parent`` and as a foreign key of ``child``, in one aggregation.
 
-    ``by`` names columns that tell apart several stacked tables, which are then checked in one pass.
+    Returns every key value of either table with the ``kind`` of its constraint, its ``row_count`` in that table, and
+    whether it ``violates``: a primary key by being null or repeated, a foreign key by being neither null nor in the
+    parent. ``by`` names columns that tell apart several stacked pairs of tables.
     """
-    return key_usage(table, key, by).withColumn("violates", F.isnull(key) | (F.col("row_count") > 1))
-
-
-def check_foreign_key(child: DataFrame, parent: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """Return the child's ``key_usage`` with ``violates``, which is true for non-null keys that the parent lacks."""
-    present = parent.select(*by, key).distinct().withColumn("_present", F.lit(True))
-    matched = key_usage(child, key, by).join(present, [*by, key], "left")
-    return matched.withColumn("violates", F.isnotnull(key) & F.isnull("_present")).drop("_present")
+    both = parent.select(*by, key, F.lit(True).alias("in_parent")).union(child.select(*by, key, F.lit(False)))
+    counted = both.groupBy(*by, key).agg(
+        F.count_if("in_parent").alias("parents"), F.count_if(~F.col("in_parent")).alias("children")
+    )
+    verdicts = f"""stack(
+        2,
+        '{PRIMARY_KEY}', parents, `{key}` IS NULL OR parents > 1,
+        '{FOREIGN_KEY}', children, `{key}` IS NOT NULL AND parents = 0
+    ) AS (kind, row_count, violates)"""
+    return counted.select(*by, key, F.expr(verdicts)).where("row_count > 0")

@@ -2,28 +2,25 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup_join
-from starmart.operators.rows import union_all
-from starmart.session import shuffle_partitions
 from starmart.sources.scratch import materialize
 
-_STEPS_PER_TABLE = 7
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with one node of its ``component``.
 
-    Every node is merged into the neighbour that comes first in a hashed order, until no edge is left. With a new
-    order each time, the graph is expected to shrink by a constant factor per iteration, so even a long chain needs
-    only logarithmically many (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Every node is merged into the neighbour that comes first in some order, until no edge is left. The first order is
+    the nodes' own, which settles at once every group that is linked to its smallest node. After that each iteration
+    hashes them anew, so the graph is expected to shrink by a constant factor and even a long chain needs only
+    logarithmically many (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges = materialize(edges.select("a", "b"), "edges")
     merges = []
     for iteration in count():
-        merges.append(materialize(_first_neighbours(edges, seed=iteration), "merges"))
+        merges.append(materialize(_first_neighbours(edges, iteration), "merges"))
         edges = materialize(_merged_edges(edges, merges[-1]), "edges")
         if edges.isEmpty():
             break
@@ -35,10 +32,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _first_neighbours(edges: DataFrame, iteration: int) -> DataFrame:
     """Choose for every node the first of itself and its neighbours."""
     candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
-    first = F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate"))
+    first = F.min_by("candidate", F.xxhash64(F.lit(iteration), "candidate")) if iteration else F.min("candidate")
     return candidates.groupBy("node").agg(first.alias("component"))
 
 
@@ -79,76 +76,3 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
         F.when(ended, F.col("hops")).cast("int").alias("hops"),
         F.col("open").alias("in_cycle"),
     )
-
-
-def bipartite_pagerank(
-    links: DataFrame, sides: tuple[str, str], weight: str, iterations: int = 20, damping: float = 0.85
-) -> DataFrame:
-    """Run weighted PageRank, from equal scores, on undirected links between two kinds of node.
-
-    ``links`` has one row per linked pair, its two nodes in the columns ``sides``. Returns each ``node`` with its
-    ``side``, its total ``weight`` and its ``score``.
-
-    A side's scores depend only on the other side's previous ones. So each step carries two consecutive iterations
-    across the links in one direction, which is half the work of crossing them both ways for every iteration.
-    """
-    if iterations < 1:
-        raise ValueError("iterations must be at least 1")
-    links = materialize(links.select(*sides, F.col(weight).alias("link_weight")), "links")
-    degrees = (
-        links.unpivot("link_weight", list(sides), "side", "node")
-        .groupBy("side", "node")
-        .agg(F.sum("link_weight").alias("weight"), F.count("*").alias("degree"))
-    )
-    nodes = materialize(degrees.withColumn("id", F.monotonically_increasing_id()), "nodes")
-    node_count, link_ends = nodes.agg(F.count("*"), F.sum("degree")).first()
-    if not node_count:
-        return nodes.select("side", "node", "weight", F.lit(0.0).alias("score"))
-    routes = _routes(links, nodes, sides, links_per_slice=link_ends / 4 / shuffle_partitions(links.sparkSession))
-
-    equal = F.lit(1 / node_count)
-    received = [
-        ((1 - damping) / node_count + damping * F.sum(F.col("share") * F.col(column))).alias(column)
-        for column in ("previous", "latest")
-    ]
-    sender, receiver = sides
-    scores = routes[sender].withColumns({"previous": equal, "latest": equal})
-    scores = _receive(scores, received).withColumn("previous", equal)
-    for step in range(1, iterations + 1):
-        if step == iterations or step % _STEPS_PER_TABLE == 0:
-            scores = materialize(scores, "scores")
-        finished = scores
-        sender, receiver = receiver, sender
-        sliced = scores.selectExpr("id", "previous", "latest", "explode(sequence(0, slices - 1)) AS slice")
-        scores = _receive(sliced.join(routes[sender], ["id", "slice"]), received)
-
-    final = union_all([finished.selectExpr("id", "latest AS score"), scores.selectExpr("id", "previous AS score")])
-    return nodes.join(final, "id").select("side", "node", "weight", "score")
-
-
-def _routes(links: DataFrame, nodes: DataFrame, sides: tuple[str, str], links_per_slice: float) -> dict[str, DataFrame]:
-    """Return, per sending side, each link's share of its sender's weight.
-
-    The links of a node with many neighbours are dealt into slices, each of which gets a copy of the node's score.
-    """
-    slices = F.ceil(F.col("degree") / max(links_per_slice, 1)).cast("int")
-    ends = links
-    for side, end in zip(sides, "ab", strict=True):
-        described = F.struct("id", "weight", slices.alias("slices")).alias(end)
-        members = nodes.where(F.col("side") == side).select(F.col("node").alias(side), described)
-        ends = lookup_join(ends, members, [side], "inner", count_keys_in=links)
-    stored = materialize(ends.drop(*sides), "routes")
-    return {
-        side: stored.selectExpr(
-            f"{sender}.id",
-            f"pmod(hash({receiver}.id), {sender}.slices) AS slice",
-            f"link_weight / {sender}.weight AS share",
-            f"{receiver}.id AS receiver",
-            f"{receiver}.slices",
-        )
-        for side, (sender, receiver) in zip(sides, ("ab", "ba"), strict=True)
-    }
-
-
-def _receive(sent: DataFrame, scores: list[Column]) -> DataFrame:
-    return sent.groupBy("receiver", "slices").agg(*scores).withColumnRenamed("receiver", "id")

@@ -1,48 +1,51 @@
-"""Exact weighted quantiles per group, without sorting any group in one task."""
+"""Exact weighted medians per group, without sorting any group in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_on
+from starmart.operators.joins import lookup_join
+from starmart.sources.scratch import materialize
 
 # Values share a band if they differ by less than about one part in this many.
-_BAND_RESOLUTION = 256
+_BAND_RESOLUTION = 64
 
 
-def weighted_median(histogram: DataFrame, key: str, value: str, weight: str, also: Sequence[str] = ()) -> DataFrame:
+def weighted_median(rows: DataFrame, key: str, value: str, weight: str, also: Sequence[str] = ()) -> DataFrame:
     """Find each group's smallest value at which the running ``weight`` reaches half of the group's.
 
-    ``histogram`` has one row per key and value, with a positive weight; a null key is a group. The result has the key,
-    the value, ``total_<weight>``, and for the weight and every measure in ``also`` its sum over the smaller values
-    as ``<measure>_before``.
+    Weights are positive, and a null key is a group. The result has the key, the value, ``total_<weight>``, and for
+    the weight and every measure in ``also`` its sum over the smaller values as ``<measure>_before``.
 
-    Values are first summed into logarithmic bands, of which a group has a bounded number. Only the one band in
-    which half is reached is then examined value by value. That reads ``histogram`` twice, so it should be stored.
+    ``rows`` are read twice. First they are summed into logarithmic bands, of which a group has a bounded number.
+    Then only the one band in which half is reached is examined, distinct value by distinct value.
     """
     measures = [weight, *also]
-    total = f"total_{weight}"
+    sums = [F.sum(measure).alias(measure) for measure in measures]
+    total, befores = f"total_{weight}", {measure: f"{measure}_before" for measure in measures}
     band = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BAND_RESOLUTION)
-    banded = histogram.withColumn("_band", band.cast("int"))
+    banded = rows.withColumn("_band", band.cast("int"))
 
-    def before(measure: str, order: str) -> Column:
+    def sum_before(measure: str, order: str) -> Column:
         return F.sum(measure).over(Window.partitionBy(key).orderBy(order)) - F.col(measure)
 
-    reached = F.col(f"{weight}_before")
+    reached = F.col(befores[weight])
     crosses_half = (reached * 2 < F.col(total)) & ((reached + F.col(weight)) * 2 >= F.col(total))
 
     middle_bands = (
         banded.groupBy(key, "_band")
-        .agg(*[F.sum(measure).alias(measure) for measure in measures])
+        .agg(*sums)
         .withColumn(total, F.sum(weight).over(Window.partitionBy(key)))
-        .withColumns({f"{measure}_before": before(measure, "_band") for measure in measures})
+        .withColumns({before: sum_before(measure, "_band") for measure, before in befores.items()})
         .where(crosses_half)
         .drop(*measures)
     )
     return (
-        join_on(banded, middle_bands, [key, "_band"], match_nulls=True)
-        .withColumns({f"{measure}_before": F.col(f"{measure}_before") + before(measure, value) for measure in measures})
+        lookup_join(banded, materialize(middle_bands, "bands"), [key, "_band"], "inner", match_nulls=True)
+        .groupBy(key, value, total, *befores.values())
+        .agg(*sums)
+        .withColumns({before: F.col(before) + sum_before(measure, value) for measure, before in befores.items()})
         .where(crosses_half)
-        .drop("_band", *measures)
+        .drop(*measures)
     )

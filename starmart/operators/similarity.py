@@ -9,6 +9,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import fingerprint
 from starmart.operators.joins import lookup_join
 from starmart.session import shuffle_partitions
 from starmart.sources.scratch import materialize
@@ -47,9 +48,13 @@ def typo_partners(texts: DataFrame) -> DataFrame:
     if crowded.isEmpty():
         return _verified_partners(signed)
 
-    in_crowd = lookup_join(signed, crowded, ["signature"], "left_semi").select("rank").distinct()
-    by_pattern = _pattern_partners(texts.join(in_crowd, "rank", "left_semi"))
-    return _verified_partners(lookup_join(signed, crowded, ["signature"], "left_anti")).union(by_pattern)
+    cut_out = (
+        lookup_join(signed, crowded, ["signature"], "left_semi")
+        .groupBy("rank", "text")
+        .agg(F.min("head_end").alias("head_end"), F.max("tail_start").alias("tail_start"))
+    )
+    uncrowded = lookup_join(signed, crowded, ["signature"], "left_anti")
+    return _verified_partners(uncrowded).union(_pattern_partners(cut_out))
 
 
 def _segment_signatures(texts: DataFrame) -> DataFrame:
@@ -77,6 +82,8 @@ def _segment_signatures(texts: DataFrame) -> DataFrame:
         .selectExpr(
             "rank",
             "text",
+            "head_end",
+            "tail_start",
             "growth_1 = 0 AND growth_2 = 0 AS own",
             """xxhash64(
                 size, cut_1, cut_2,
@@ -98,17 +105,22 @@ def _pattern_partners(texts: DataFrame) -> DataFrame:
     """Match texts through patterns with two wildcards, each standing for one character or none.
 
     Two texts fit a common pattern exactly when they are within two edits, so the best rank of a pattern is a partner
-    of all its other texts. The alphabet, not the data, bounds how many texts can fit one pattern.
+    of all its other texts. The alphabet, not the data, bounds how many texts can fit one pattern. Wildcards are needed
+    only between ``head_end`` and ``tail_start``, the stretch that the text's crowded signatures cut out.
     """
     # Even slots are the gaps around the characters, odd slots the characters themselves.
-    slots = texts.selectExpr("*", "explode(sequence(0, 2 * length(text))) AS slot_1").selectExpr(
-        "*", "explode(sequence(slot_1 + slot_1 % 2, 2 * length(text))) AS slot_2"
+    slots = (
+        texts.where("head_end <= tail_start")
+        .selectExpr("*", "explode(sequence(2 * head_end, 2 * tail_start)) AS slot_1")
+        .selectExpr("*", "substr(text, 1, slot_1 DIV 2) AS head")
+        .selectExpr("*", "explode(sequence(slot_1 + slot_1 % 2, 2 * tail_start)) AS slot_2")
     )
     patterns = slots.selectExpr(
         "rank",
-        "substr(text, 1, slot_1 DIV 2) AS head",
+        "head",
         "substr(text, (slot_1 + 1) DIV 2 + 1, slot_2 DIV 2 - (slot_1 + 1) DIV 2) AS middle",
         "substr(text, (slot_2 + 1) DIV 2 + 1) AS tail",
     )
-    best = F.min("rank").over(Window.partitionBy("head", "middle", "tail"))
-    return patterns.select("rank", best.alias("partner")).where("partner < rank")
+    hashed = patterns.withColumn("pattern", fingerprint("head", "middle", "tail")).select("rank", "pattern.*")
+    best = F.min("rank").over(Window.partitionBy("high", "low"))
+    return hashed.select("rank", best.alias("partner")).where("partner < rank")

@@ -139,8 +139,8 @@ class Landing:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Landing":
-        """Scan the landing layer in ``data_dir``."""
-        tables = {source: source.table.read(spark, data_dir) for source in SOURCES}
+        """Scan the landing layer in ``data_dir``. A missing column fails the load before it can empty the mart."""
+        tables = {source: source.table.read_checked(spark, data_dir) for source in SOURCES}
         return cls(tables, MANAGER_ALIASES.read(spark, data_dir))
 
     def fact_rows(self) -> DataFrame:

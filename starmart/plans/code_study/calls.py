@@ -12,13 +12,16 @@ from functools import partial
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators.numbering import next_number, number_rows
+from starmart.operators.rows import keep_computed
 from starmart.plans.code_study.corpus import corpus_scan
-from starmart.plans.code_study.progress import pending_files
-from starmart.plans.code_study.prompts import Prompt, build_requests
+from starmart.plans.code_study.prompts import Prompt, build_requests, read_requests
+from starmart.plans.code_study.responses import latest_responses, open_bodies
 from starmart.session import shuffle_partitions
 from starmart.sources import folders
+from starmart.sources.layers import Layer
 from starmart.sources.scratch import scratch_path
 from starmart.sources.tables import MODEL_RESPONSES
 
@@ -81,27 +84,37 @@ def _call(model: Callable[[str], str], request: dict) -> dict:
     return {"file_id": request["file_id"], "received_at": datetime.now(UTC), **outcome}
 
 
+def unanswered(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Keep the requests for files that have no response yet, or whose latest one failed."""
+    answered = keep_computed(open_bodies(latest_responses(responses)), F.isnull("status"))
+    return requests.join(answered, "file_id", "left_anti")
+
+
 def model_call_batch(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    tree_dir: str | None = None,
+    requests_dir: str | None = None,
     endpoint: str | None = None,
     model: str = Prompt.model,
 ) -> DataFrame:
-    """Ask the model at ``endpoint`` about every readable code file, and return each call's body or error.
+    """Send requests to the model at ``endpoint``, and return each call's body or error.
 
-    The calls are appended to the response table in ``out_dir``. Files that already have an answer there are left
-    out, so a second run repeats only what failed. Without an endpoint nothing leaves the cluster, and every call is
-    stored as failed for that reason.
+    ``requests_dir`` is a layer of prepared requests, such as ``analysis_requests`` writes. Without it, ``model`` is
+    asked about every readable code file. The calls are appended to the response table in ``out_dir``, and files that
+    already have an answer there are left out, so a second run repeats only what failed.
+
+    Without an endpoint nothing leaves the cluster, and every call is stored as failed for that reason.
     """
-    out_dir = out_dir or scratch_path(spark, "calls")
-    code, first_id = corpus_scan(spark, data_dir, tree_dir), 1
+    if requests_dir:
+        requests = read_requests(Layer(spark, requests_dir).current())
+    else:
+        requests = build_requests(corpus_scan(spark, data_dir), Prompt(model=model))
+
+    out_dir, first_id = out_dir or scratch_path(spark, "calls"), 1
     if folders.exists(spark, MODEL_RESPONSES.path_in(out_dir)):
         earlier = MODEL_RESPONSES.read(spark, out_dir)
-        code = code.join(pending_files(code, earlier), "file_id", "left_semi")
-        first_id = next_number(earlier, "response_id")
-    requests = build_requests(code, Prompt(model=model))
+        requests, first_id = unanswered(requests, earlier), next_number(earlier, "response_id")
     responses = send_requests(requests, HttpModel(endpoint), tasks=shuffle_partitions(spark), first_id=first_id)
     responses.write.mode("append").parquet(MODEL_RESPONSES.path_in(out_dir))
     return responses

@@ -83,16 +83,23 @@ def write_requests(requests: DataFrame, snapshot: Snapshot) -> None:
     requests.select(record).write.text(snapshot.path_of(REQUESTS_FOLDER))
 
 
+def read_requests(snapshot: Snapshot) -> DataFrame:
+    """Scan what ``write_requests`` wrote, with each ``request`` as JSON text."""
+    reader = snapshot.spark.read.schema("file_id bigint, request string")
+    return reader.json(snapshot.path_of(REQUESTS_FOLDER), mode="FAILFAST")
+
+
 def analysis_requests(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     tree_dir: str | None = None,
     model: str = Prompt.model,
+    system_message: str = Prompt.system_message,
     instruction: str = Prompt.instruction,
 ) -> DataFrame:
     """Write one model request per readable code file, replacing earlier requests, and return them."""
-    requests = build_requests(corpus_scan(spark, data_dir, tree_dir), Prompt(model=model, instruction=instruction))
+    requests = build_requests(corpus_scan(spark, data_dir, tree_dir), Prompt(model, system_message, instruction))
     with output_layer(spark, out_dir, REQUESTS_FOLDER).replace() as snapshot:
         write_requests(requests, snapshot)
     return requests

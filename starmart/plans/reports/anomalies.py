@@ -36,8 +36,8 @@ def cross_source_double_entries(spark: SparkSession, data_dir: str) -> DataFrame
 def amount_outliers(spark: SparkSession, data_dir: str, factor: int = 20) -> DataFrame:
     """Flag amounts above ``factor`` times the exact median positive amount of their classification."""
     rows = A.fact_rows(spark, data_dir).where(F.col(A.AMOUNT) > 0).withColumn(A.CODE, A.current_code())
-    histogram = materialize(rows.groupBy(A.CODE, F.col(A.AMOUNT).alias("median_importo")).count(), "amounts")
-    medians = weighted_median(histogram, A.CODE, "median_importo", "count").select(A.CODE, "median_importo")
+    amounts = rows.select(A.CODE, F.col(A.AMOUNT).alias("median_importo"), F.lit(1).alias("weight"))
+    medians = weighted_median(amounts, A.CODE, "median_importo", "weight").select(A.CODE, "median_importo")
     return (
         lookup_join(rows, materialize(medians, "medians"), [A.CODE], "inner", match_nulls=True)
         .where(F.col(A.AMOUNT) > F.col("median_importo") * factor)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import TOTAL_TYPE, total
-from starmart.operators.graphs import bipartite_pagerank
 from starmart.operators.intervals import trailing_sums
+from starmart.operators.pagerank import bipartite_pagerank
 from starmart.operators.quantiles import weighted_median
 from starmart.operators.rows import top_per_group
 from starmart.plans import assignments as A
@@ -31,7 +31,8 @@ def unit_contractor_concentration(spark: SparkSession, data_dir: str) -> DataFra
     receive half of the money.
     """
     paid = awards(spark, data_dir).where(F.col(A.AMOUNT) > 0)
-    totals = materialize(paid.groupBy(A.UNIT, A.CONTRACTOR).agg(total(A.AMOUNT).alias("paid")).drop(A.CONTRACTOR))
+    per_contractor = paid.groupBy(A.UNIT, A.CONTRACTOR).agg(total(A.AMOUNT).alias("paid"))
+    totals = materialize(per_contractor.drop(A.CONTRACTOR), "totals")
 
     overall = F.sum("paid").cast("double")
     shares = totals.groupBy(A.UNIT).agg(
@@ -42,14 +43,12 @@ def unit_contractor_concentration(spark: SparkSession, data_dir: str) -> DataFra
     )
 
     # Negated totals put the best-paid contractors first. Of those tied at the halfway point, only some are needed.
-    histogram = totals.groupBy(A.UNIT, F.negative("paid").alias("negated")).agg(
-        total("paid").alias("money"), F.count("*").alias("heads")
-    )
-    halfway = weighted_median(histogram, A.UNIT, "negated", "money", also=["heads"]).selectExpr(
-        A.UNIT,
-        "heads_before + 1 + (total_money - 2 * money_before - 0.01) DIV (-2 * negated) AS contractors_for_half",
-    )
-    return shares.join(halfway, A.UNIT)
+    best_first = totals.selectExpr("*", "-paid AS negated", "1 AS heads")
+    halfway = weighted_median(best_first, A.UNIT, "negated", "paid", also=["heads"])
+    # The missing money divided by what each tied contractor received, rounded up: in whole cents, so it is exact.
+    needed_of_tied = F.expr("1 + (total_paid - 2 * paid_before - 0.01) DIV (-2 * negated)")
+    needed = halfway.select(A.UNIT, (F.col("heads_before") + needed_of_tied).alias("contractors_for_half"))
+    return shares.join(needed, A.UNIT)
 
 
 def repeat_awards_trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:

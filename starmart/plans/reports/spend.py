@@ -64,8 +64,11 @@ def spend_by_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     per_duration = rows.groupBy(A.CODE, duration_days(A.START, A.END).alias("days")).agg(*A.spend())
     days, timed = F.col("days"), F.when(F.isnotnull("days"), F.col("assignments")).otherwise(0)
     member = Window.partitionBy("known_code")
-    histogram = S.with_classification_member(per_duration, rows).withColumns(
-        {"no_longer": F.sum(timed).over(member.orderBy("days")), "timed": F.sum(timed).over(member)}
+    histogram = (
+        S.with_classification_member(per_duration, rows)
+        .groupBy("known_code", "days")
+        .agg(*A.summed_spend())
+        .withColumns({"no_longer": F.sum(timed).over(member.orderBy("days")), "timed": F.sum(timed).over(member)})
     )
     percentiles = [
         F.min(F.when(F.col("no_longer") * 100 >= F.col("timed") * percent, days)).alias(name)

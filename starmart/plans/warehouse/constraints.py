@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.audit import check_foreign_key, check_primary_key
+from starmart.operators.audit import FOREIGN_KEY, PRIMARY_KEY, check_keys
 from starmart.operators.rows import literal_rows, union_all
 from starmart.plans import star_schema as S
 from starmart.plans.warehouse.mart import MART_FACT, stacked_keys, stacked_members
@@ -16,21 +16,22 @@ VIOLATIONS_TABLE = "key_violations"
 
 def check_constraints(mart: Snapshot, out_dir: str | None = None) -> DataFrame:
     """Summarise all fourteen constraints of a stored mart, and store the offending keys in a side table."""
-    members = stacked_members(mart)
-    checks = {
-        "primary_key": check_primary_key(members, "key", by=["dimension"]),
-        "foreign_key": check_foreign_key(stacked_keys(mart.read(MART_FACT)), members, "key", by=["dimension"]),
-    }
-    keys = materialize(union_all(check.withColumn("kind", F.lit(kind)) for kind, check in checks.items()), "keys")
-    replace_table(keys.where("violates").select("dimension", "kind", "key", "row_count"), out_dir, VIOLATIONS_TABLE)
-
-    constraints = [(dimension.name, kind) for dimension in S.DIMENSIONS for kind in checks]
+    keys = check_keys(stacked_members(mart), stacked_keys(mart.read(MART_FACT)), "key", by=["dimension"])
+    # The sound keys of a constraint are summed into one row, so what is stored grows only with the violations.
+    findings = keys.groupBy("dimension", "kind", "violates", F.when(keys.violates, keys.key).alias("offender")).agg(
+        F.sum("row_count").alias("row_count"), F.count("key").alias("keys")
+    )
+    findings = materialize(findings, "keys")
+    offenders = findings.where("violates").selectExpr("dimension", "kind", "offender AS key", "row_count")
+    replace_table(offenders, out_dir, VIOLATIONS_TABLE)
+
+    constraints = [(dimension.name, kind) for dimension in S.DIMENSIONS for kind in (PRIMARY_KEY, FOREIGN_KEY)]
     return (
-        union_all([keys, literal_rows(mart.spark, constraints, "dimension string, kind string")])
+        union_all([findings, literal_rows(mart.spark, constraints, "dimension string, kind string")])
         .groupBy("dimension", "kind")
         .agg(
             F.sum("row_count").alias("rows_checked"),
-            F.count("key").alias("distinct_keys"),
+            F.sum("keys").alias("distinct_keys"),
             F.sum(F.when(F.col("violates"), F.col("row_count"))).alias("violations"),
         )
         .fillna(0)

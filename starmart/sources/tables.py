@@ -21,6 +21,10 @@ TIMESTAMP = T.TimestampType()
 AMOUNT = T.DecimalType(18, 2)
 
 
+class MissingColumnsError(ValueError):
+    """A table's files lack columns that its schema declares."""
+
+
 @dataclass(frozen=True)
 class Table:
     """An input table. It is always read with its declared schema, never with an inferred one."""
@@ -34,9 +38,17 @@ class Table:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Scan the table."""
-        layer = Layer(spark, f"{data_dir}/{self.name}")
-        path = layer.current().path_of(self.name) if layer.is_loaded() else self.path_in(data_dir)
-        return apply_defaults(spark).read.schema(self.schema).parquet(path)
+        return apply_defaults(spark).read.schema(self.schema).parquet(self._current_path(spark, data_dir))
+
+    def read_checked(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Scan the table, but refuse it if a declared column is missing, which Spark would silently read as null.
+
+        Only the footer of one file is examined.
+        """
+        found = {column.lower() for column in spark.read.parquet(self._current_path(spark, data_dir)).columns}
+        if missing := [column for column in self.schema.names if column not in found]:
+            raise MissingColumnsError(f"{self.name} lacks the columns {', '.join(missing)}")
+        return self.read(spark, data_dir)
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the table as a stream in which every new file is a delivery."""
@@ -46,6 +58,10 @@ class Table:
         # A plain path has to be a folder, whereas a glob may also match a single file.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
+    def _current_path(self, spark: SparkSession, data_dir: str) -> str:
+        layer = Layer(spark, f"{data_dir}/{self.name}")
+        return layer.current().path_of(self.name) if layer.is_loaded() else self.path_in(data_dir)
+
 
 def _columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])

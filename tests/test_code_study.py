@@ -147,6 +147,13 @@ def test_a_second_batch_of_calls_repeats_only_the_failed_ones_and_feeds_the_repo
     assert ["It prints." in row.section for row in jobs.code_report_build(spark, out_dir).collect()] == [True, True]
 
 
+def test_prepared_requests_are_sent_exactly_as_they_were_written(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(calls, "HttpModel", lambda endpoint: str)
+    prepared = jobs.analysis_requests(spark, awkward_dir, str(tmp_path), system_message="Be brief.")
+    echoed = jobs.model_call_batch(spark, "unused", requests_dir=str(tmp_path / REQUESTS_FOLDER))
+    assert_same_rows(echoed.select("file_id", "response"), prepared.select("file_id", "request"))
+
+
 def test_hand_worked_steps_of_the_cascade(spark, tmp_path):
     answer = '{"code_explanation":" x ","suggested_exercises":["a"]}'
     cases = [

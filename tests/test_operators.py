@@ -9,8 +9,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starmart.operators import graphs, joins, similarity, sizing
+from starmart.operators.audit import check_keys
 from starmart.operators.dimensions import Dimension
 from starmart.operators.numbering import next_number, number_rows
+from starmart.operators.pagerank import bipartite_pagerank
 from starmart.operators.pairs import differing_pairs
 from starmart.operators.quantiles import weighted_median
 from starmart.operators.star import lookup_keys
@@ -95,6 +97,14 @@ def test_a_source_without_a_natural_key_gets_the_unknown_member(spark, no_broadc
     assert_same_rows(resolved.select("colour_key", "shape_key"), [(1, 5), (-1, -1), (1, -1), (1, -1)])
 
 
+def test_a_null_breaks_a_primary_key_but_not_a_foreign_key(spark):
+    parent, child = (frame(spark, zip(keys), "key int") for keys in ([1, 2, 2, None], [1, 1, 2, 3, None]))
+    primary = [(1, 1, False), (2, 2, True), (None, 1, True)]
+    foreign = [(1, 2, False), (2, 1, False), (3, 1, True), (None, 1, False)]
+    for kind, expected in (("primary_key", primary), ("foreign_key", foreign)):
+        assert_same_rows(check_keys(parent, child, "key").where(F.col("kind") == kind).drop("kind"), expected)
+
+
 def test_weighted_median_is_exact(spark):
     rng = random.Random(2)
     groups = {
@@ -141,7 +151,7 @@ def test_pagerank_with_a_dominant_node_on_each_side(spark, no_broadcast, iterati
     rng = random.Random(3)
     links = Counter((rng.choice(["", str(rng.randrange(30))]), rng.choice(["", str(n)])) for n in range(400))
     df = frame(spark, [(*ends, weight) for ends, weight in links.items()], "unit string, contractor string, n bigint")
-    scores = graphs.bipartite_pagerank(df, ("unit", "contractor"), "n", iterations)
+    scores = bipartite_pagerank(df, ("unit", "contractor"), "n", iterations)
     assert_same_rows(scores, brute_force.pagerank(links, iterations))
 
 

@@ -21,7 +21,7 @@ from starmart.plans.warehouse.incremental import merge_log
 from starmart.plans.warehouse.integration import LOOKED_UP, WIDE_FACT, integration_table, load_integration
 from starmart.plans.warehouse.refresh import Warehouse
 from starmart.sources.layers import Layer
-from starmart.sources.tables import COLLABORAZIONE_UPDATES
+from starmart.sources.tables import COLLABORAZIONE_UPDATES, MissingColumnsError
 from starmart.sql_definitions import job_sql
 from tests.awkward_rows import NEW_YEAR
 from tests.support import assert_matches_sql, assert_same_rows, database, write_tables
@@ -199,6 +199,15 @@ def test_the_layers_go_where_they_are_told_and_a_merge_keeps_their_name_rules(sp
     )
 
 
+def test_a_landing_table_without_its_amount_column_is_refused(spark, warehouse, landing, tmp_path):
+    before = warehouse.mart.current().name
+    for source, landed in landing.tables.items():
+        landed.drop("compenso_previsto").write.parquet(source.table.path_in(str(tmp_path)))
+    with pytest.raises(MissingColumnsError, match="compenso_previsto"):
+        jobs.warehouse_full_refresh(spark, str(tmp_path), str(tmp_path))
+    assert warehouse.mart.current().name == before
+
+
 def test_the_layers_cannot_share_a_folder(warehouse):
     with pytest.raises(ValueError, match="separate folders"):
         replace(warehouse, mart=warehouse.integration)
