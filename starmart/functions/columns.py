@@ -31,3 +31,9 @@ def fingerprint(*columns: str) -> Column:
     """Return a 128-bit hash that stands in for wide values when they only have to be told apart. Null is a value."""
     parts = [*columns, *map(F.isnull, columns)]
     return F.struct(F.xxhash64(*parts).alias("high"), F.xxhash64(F.lit(1), *parts).alias("low"))
+
+
+def most_frequent(value: ColumnOrName, frequency: ColumnOrName) -> Column:
+    """Aggregate to the non-null value with the greatest ``frequency``; a tie goes to the smallest value."""
+    ranked = F.struct(F.negative(frequency), as_column(value).alias("value"))
+    return F.min(F.when(F.isnotnull(value), ranked))["value"]

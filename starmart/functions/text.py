@@ -101,6 +101,11 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
 
 
+def loosely_compared(text: ColumnOrName) -> Column:
+    """Return a key that is equal for texts that differ only in case, accents, or what stands between their words."""
+    return F.collate(F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{Nd}]+", " ")), "UNICODE_CI_AI")
+
+
 def unix_newlines(text: ColumnOrName) -> Column:
     """Turn every CRLF and every lone CR into LF."""
     return replace_in_turn(as_column(text), {"\r\n": "\n", "\r": "\n"})

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup_join
-from starmart.session import shuffle_partitions
+from starmart.operators.sizing import partitions_for
 from starmart.sources.scratch import cached, materialize
 
 # Scores are stored after this many steps, which bounds both the plan and the work that a lost executor costs.
 _STEPS_PER_TABLE = 7
 
+# A node's links are cut into slices so small that an average partition has room for this many.
+_SLICES_PER_PARTITION = 4
+
 
 def bipartite_pagerank(
     links: DataFrame, sides: tuple[str, str], weight: str, iterations: int = 20, damping: float = 0.85
@@ -34,9 +37,9 @@ def bipartite_pagerank(
     if not node_count:
         return nodes.select("side", "node", "weight", F.lit(0.0).alias("score"))
 
-    half_a_partition = link_count / shuffle_partitions(links.sparkSession) / 2
-    ends = _link_ends(links, nodes, sides, links_per_slice=max(half_a_partition, 1))
-    with cached(_routes(ends, "a", "b")) as forth, cached(_routes(ends, "b", "a")) as back:
+    partitions = partitions_for(links)
+    ends = _link_ends(links, nodes, sides, links_per_slice=max(link_count / partitions / _SLICES_PER_PARTITION, 1))
+    with cached(_routes(ends, "a", "b", partitions)) as forth, cached(_routes(ends, "b", "a", partitions)) as back:
         scores = _iterate([forth, back], node_count, iterations, damping)
     return nodes.join(scores, "id").select("side", "node", "weight", "score")
 
@@ -52,7 +55,7 @@ def _link_ends(links: DataFrame, nodes: DataFrame, sides: tuple[str, str], links
     return materialize(ends.drop(*sides), "link-ends")
 
 
-def _routes(ends: DataFrame, sender: str, receiver: str) -> DataFrame:
+def _routes(ends: DataFrame, sender: str, receiver: str, partitions: int) -> DataFrame:
     """Return each link's ``share`` of its sender's weight, partitioned once so that only scores move afterwards.
 
     The links of a node with many neighbours are dealt into slices, each of which gets a copy of the node's score.
@@ -64,7 +67,7 @@ def _routes(ends: DataFrame, sender: str, receiver: str) -> DataFrame:
         f"{receiver}.id AS receiver",
         f"{receiver}.slices",
     )
-    return routes.repartition(shuffle_partitions(ends.sparkSession), "id", "slice").sortWithinPartitions("id", "slice")
+    return routes.repartition(partitions, "id", "slice").sortWithinPartitions("id", "slice")
 
 
 def _iterate(routes: Sequence[DataFrame], node_count: int, iterations: int, damping: float) -> DataFrame:

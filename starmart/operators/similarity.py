@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import fingerprint
 from starmart.operators.joins import lookup_join
-from starmart.session import shuffle_partitions
+from starmart.operators.sizing import partitions_for
 from starmart.sources.scratch import materialize
 
 _SEGMENTS = 4
@@ -38,9 +38,9 @@ def typo_partners(texts: DataFrame) -> DataFrame:
 
     Candidates come from shared segments and are verified one by one. Where too many texts share their segments for
     that, the texts concerned are matched by wildcard patterns instead, which needs no pairs at all. "Too many" is
-    more than a text has patterns, so each text takes the cheaper way.
+    more than a text can have patterns, which bounds the cost of either way.
     """
-    texts = texts.select("rank", "text").repartition(shuffle_partitions(texts.sparkSession), "rank")
+    texts = texts.select("rank", "text").repartition(partitions_for(texts), "rank")
     signed = _segment_signatures(texts)
     patterns_per_text = 2 * F.pow(F.max(F.length("text")) + 1, 2)
     sizes = signed.groupBy("signature").agg((F.count("*") > patterns_per_text).alias("crowded"))
@@ -98,7 +98,8 @@ def _segment_signatures(texts: DataFrame) -> DataFrame:
 def _verified_partners(signed: DataFrame) -> DataFrame:
     partners = signed.where("own").selectExpr("signature", "rank AS partner", "text AS partner_text")
     alike = (F.col("partner") < F.col("rank")) & within_two_edits(F.col("text"), F.col("partner_text"))
-    return signed.join(partners, "signature").where(alike).select("rank", "partner")
+    # Spark's size estimate misses that every text has dozens of signatures, so it must not choose a broadcast.
+    return signed.join(partners.hint("merge"), "signature").where(alike).select("rank", "partner")
 
 
 def _pattern_partners(texts: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ import math
 
 from pyspark.sql import DataFrame
 
+from starmart.session import shuffle_partitions
+
 # A scan with less than this per core may have too few row groups to keep every core busy.
 _BYTES_PER_SPLIT = 32 << 20
 
-# Less stored text than this is parsed sooner than another task is started.
+# Less stored data than this is processed sooner than another task is started.
 _BYTES_PER_TASK = 256 << 10
 
 
@@ -21,6 +23,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def partitions_for(df: DataFrame) -> int:
+    """Return the session's number of shuffle partitions, or fewer if ``df`` is too small to be worth that many."""
+    return max(min(shuffle_partitions(df.sparkSession), estimated_bytes(df) // _BYTES_PER_TASK), 1)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out over the cores before costly work on each row. A large one is split as it is read."""
     size, cores = estimated_bytes(scan), scan.sparkSession.sparkContext.defaultParallelism

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import most_frequent
 from starmart.functions.money import total
 from starmart.functions.tax_ids import usable_identifier
 from starmart.functions.text import has_text
@@ -60,8 +61,9 @@ def contractor_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*A.summed_spend())
     )
 
-    most_used_first = F.struct(-F.col("assignments"), "value")
-    winners = [F.min(F.when(F.col("field") == field, most_used_first))["value"].alias(field) for field in voted]
+    winners = [
+        most_frequent(F.when(F.col("field") == field, F.col("value")), "assignments").alias(field) for field in voted
+    ]
     is_name = F.col("field") == A.CONTRACTOR
     return votes.groupBy(ENTITY).agg(
         *winners,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import tax_ids
+from starmart.functions.columns import most_frequent
 from starmart.operators.joins import lookup_join
 from starmart.operators.pairs import differing_pairs
 from starmart.operators.profiling import value_counts
@@ -89,16 +90,11 @@ def tax_identifier_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     stacked = rows.unpivot(A.CONTRACTOR, list(A.TAX_IDENTIFIERS), "column_name", "value")
     published = with_status(A.require(stacked, "value").groupBy(stacked.columns).count())
 
-    most_used_first = F.struct(F.negative("count"), "value", "count")
+    is_valid = F.col("status") == "valid"
     choices = published.groupBy(A.CONTRACTOR, "column_name").agg(
-        F.max(F.struct("value", "status")).alias("kept"),
-        F.min(F.when(F.col("status") == "valid", most_used_first)).alias("proposed"),
-    )
-    return choices.where("kept.status != 'valid' AND proposed IS NOT NULL").selectExpr(
-        A.CONTRACTOR,
-        "column_name",
-        "kept.value AS kept_id",
-        "kept.status AS kept_status",
-        "proposed.value AS proposed_id",
-        "proposed.count AS proposed_rows",
+        F.max("value").alias("kept_id"),
+        F.max_by("status", "value").alias("kept_status"),
+        most_frequent(F.when(is_valid, F.col("value")), "count").alias("proposed_id"),
+        F.max(F.when(is_valid, F.col("count"))).alias("proposed_rows"),
     )
+    return choices.where("kept_status != 'valid' AND proposed_id IS NOT NULL")

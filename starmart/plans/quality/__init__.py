@@ -1,4 +1,4 @@
-"""Data quality: profiles of the landing tables, and what the dimensions lose or merge."""
+"""Data quality: profiles of the landing tables, what the dimensions lose or merge, and proposed repairs."""
 
 from starmart.plans.quality.landing_profile import (
     approx_key_profile,
@@ -15,6 +15,7 @@ from starmart.plans.quality.members import (
     source_overlap,
     unknown_member_rates,
 )
+from starmart.plans.quality.repairs import missing_manager_suggestions, unit_name_merges
 from starmart.plans.quality.survivorship import survivorship_losses
 
 __all__ = [
@@ -25,9 +26,11 @@ __all__ = [
     "frequent_natural_keys",
     "landing_column_profile",
     "landing_id_violations",
+    "missing_manager_suggestions",
     "natural_key_profile",
     "orphan_classification_codes",
     "source_overlap",
     "survivorship_losses",
+    "unit_name_merges",
     "unknown_member_rates",
 ]

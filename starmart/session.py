@@ -18,11 +18,13 @@ STARTUP_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "8g",
+    # Throughput before short pauses, and large memory pages on the systems that have them.
     "spark.driver.defaultJavaOptions": (
         "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
     ),
     "spark.sql.shuffle.partitions": "8",
     "spark.buffer.pageSize": "2m",
+    # Compile each piece of generated code once, and share it between planning and tasks.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -33,6 +35,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # A JSON object may repeat a key, in which case its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Without this, a cached micro-batch keeps every shuffle partition and is written as that many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The streams accept rows however late they come, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

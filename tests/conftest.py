@@ -12,8 +12,8 @@ TEST_SETTINGS = {
     **LOCAL_SETTINGS,
     # A failed task gets a second attempt, as it would on a cluster.
     "spark.master": "local[*,2]",
-    # No test runs long enough to repay the JVM's optimising compiler.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    # Thousands of different queries need more room for compiled code than one job does.
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
 }
 
 

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from starmart.catalog import JOBS
@@ -11,6 +13,11 @@ def test_every_job_is_listed_with_what_it_does():
     assert all(name in usage for name in JOBS)
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_options_take_the_types_of_the_parameters():
     parse = build_parser().parse_args
     assert parse(["stream_audit", "in", "--files-per-batch", "2"]).files_per_batch == 2

@@ -12,7 +12,7 @@ import pytest
 
 from starmart.plans import code_study as jobs
 from starmart.plans.code_study import calls, progress, report
-from starmart.plans.code_study.prompts import REQUESTS_FOLDER
+from starmart.plans.code_study.prompts import REQUESTS_FOLDER, read_requests
 from starmart.sources.layers import Layer
 from tests import brute_force
 from tests.awkward_rows import NEW_YEAR
@@ -92,6 +92,22 @@ def test_requests_carry_the_whole_text(spark, data_dir, readable, tmp_path):
         assert function["parameters"]["required"] == ["code_explanation", *brute_force.LISTS]
 
 
+def test_very_long_files_and_answers_stay_whole(spark, tmp_path):
+    text, items = 'print("è")\n' * 2_000_000, [f"task {n}" for n in range(100_000)]
+    answers = ["Exercises\n- " + "\n- ".join(items), json.dumps({"code_explanation": "", "suggested_exercises": items})]
+    bodies = [json.dumps({"choices": [{"text": answer}]}) for answer in answers]
+    data_dir = write_tables(
+        tmp_path,
+        files=[{"file_id": 1, "repo_name": "one", "path": "long.py", "content": text.encode()}],
+        responses=[{"response_id": n, "file_id": 1, "response": body} for n, body in enumerate(bodies)],
+    )
+    assert [row.suggested_exercises for row in jobs.response_analyses(spark, data_dir).collect()] == [items, items]
+
+    jobs.analysis_requests(spark, data_dir, str(tmp_path))
+    (stored,) = read_requests(Layer(spark, str(tmp_path / REQUESTS_FOLDER)).current()).collect()
+    assert json.loads(stored.request)["messages"][1]["content"].endswith(f"---\n\n{text}\n\n---")
+
+
 def test_a_failed_call_is_stored_and_does_not_stop_the_others(spark):
     def model(request):
         if request == "slow":

@@ -51,6 +51,13 @@ def test_a_folder_of_export_files_is_landed(spark, tmp_path):
     assert_same_rows(rejected.select("line_no", "reason", "bad_column"), [(3, "shape", None), (4, "value", "id")])
 
 
+def test_a_very_long_field_full_of_quotes_is_landed_whole(spark, tmp_path):
+    quoted = '""x;' * 200_000
+    (tmp_path / "conferiti.csv").write_text(f'{HEADER}\n1;;;;"{quoted}";;;;5;;\n2;;;;"{quoted};;;;5;;')
+    landed = landing.landing_load_conferiti(spark, "unused", export_dir=str(tmp_path))
+    assert_same_rows(landed.select("id", "descrizione_incarico"), [(1, '"x;' * 200_000)])
+
+
 def test_a_strict_load_fails_on_a_malformed_amount_and_keeps_the_earlier_load(spark, tmp_path):
     export = tmp_path / "exports" / "conferiti.csv"
     export.parent.mkdir()

@@ -90,9 +90,9 @@ def test_a_source_without_a_natural_key_gets_the_unknown_member(spark, no_broadc
     colours, shapes = (Dimension(name, f"{name}_key", name, unknown={}) for name in ("colour", "shape"))
     members = {
         colours: frame(spark, [("red", 1), (None, 2)], "colour string, colour_key bigint"),
-        shapes: frame(spark, [("round", 5)], "shape string, shape_key bigint"),
+        shapes: frame(spark, [("oval", 5)], "shape string, shape_key bigint"),
     }
-    both = frame(spark, [("red", "round"), (None, "flat")], "colour string, shape string")
+    both = frame(spark, [("red", "oval"), (None, "flat")], "colour string, shape string")
     resolved = lookup_keys([both, frame(spark, [("red",)] * 2, "colour string")], members)
     assert_same_rows(resolved.select("colour_key", "shape_key"), [(1, 5), (-1, -1), (1, -1), (1, -1)])
 

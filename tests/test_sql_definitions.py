@@ -27,6 +27,8 @@ JOINING = [
     "contractor_variants",
     "contractor_golden_records",
     "amount_outliers",
+    "unit_contractor_concentration",
+    "unit_name_merges",
     "stream_fact_load",
     "stream_unit_totals",
 ]
