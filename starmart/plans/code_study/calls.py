@@ -1,5 +1,6 @@
 """Send the prepared requests to a hosted chat-completion endpoint from the executors."""
 
+import logging
 import os
 import sys
 import urllib.request
@@ -28,6 +29,8 @@ from starmart.sources.tables import MODEL_RESPONSES
 # The task functions below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+logger = logging.getLogger(__name__)
+
 API_KEY_VARIABLE = "STARMART_MODEL_API_KEY"
 
 _OUTCOME_COLUMNS = "file_id bigint, received_at timestamp, response string, error string"
@@ -106,6 +109,8 @@ def model_call_batch(
 
     Without an endpoint nothing leaves the cluster, and every call is stored as failed for that reason.
     """
+    if not endpoint:
+        logger.warning("no endpoint was given, so no request is sent and every call is stored as failed")
     if requests_dir:
         requests = read_requests(Layer(spark, requests_dir).current())
     else:

@@ -30,7 +30,7 @@ _BATCH_BYTES = 16 << 20
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Return the ``path`` of every file below ``root``, relative to it. Each level of folders is one Spark job.
 
-    Links to folders are not followed, and a folder that may not be listed is passed over.
+    Links to folders are not followed, and a folder below ``root`` that is forbidden or gone is passed over.
     """
     folders, levels = literal_rows(spark, [("",)], "path string"), []
     while not folders.isEmpty():
@@ -51,7 +51,9 @@ def _list(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for folder in (path for batch in batches for path in batch["path"].to_pylist()):
         try:
             children = _children(file_system, posixpath.join(base, folder))
-        except PermissionError:
+        except (PermissionError, FileNotFoundError):
+            if not folder:
+                raise
             continue
         entries = [{"path": posixpath.join(folder, name), "is_folder": is_folder} for name, is_folder in children]
         yield pa.RecordBatch.from_pylist(entries, _ENTRY_SCHEMA)
@@ -61,11 +63,16 @@ def _children(file_system: fs.FileSystem, folder: str) -> list[tuple[str, bool]]
     if isinstance(file_system, fs.LocalFileSystem):
         # Arrow would follow links to folders, and leave out broken links instead of reporting them as unreadable.
         with os.scandir(folder) as entries:
-            return [(entry.name, entry.is_dir(follow_symlinks=False)) for entry in entries]
+            return [(_valid_text(entry.name), entry.is_dir(follow_symlinks=False)) for entry in entries]
     children = file_system.get_file_info(fs.FileSelector(folder))
     return [(child.base_name, child.type == fs.FileType.Directory) for child in children]
 
 
+def _valid_text(name: str) -> str:
+    """Repair a name that is not UTF-8. Its file is then reported as unreadable instead of failing the task."""
+    return os.fsencode(name).decode(errors="replace")
+
+
 def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = fs.FileSystem.from_uri(root)
     files, size = [], 0

@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import urllib.request
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -64,6 +65,8 @@ def test_a_folder_tree_keeps_hidden_empty_and_unreadable_files(spark, tmp_path):
         (tmp_path / path).write_bytes(content)
     (tmp_path / "one/dangling.py").symlink_to(tmp_path / "nowhere")
     (tmp_path / "one/loop").symlink_to(tmp_path)
+    (tmp_path / os.fsdecode(b"two/\xff.py")).touch()
+    (tmp_path / os.fsdecode(b"two/\xfe")).mkdir()
 
     scanned = jobs.corpus_scan(spark, "unused", tree_dir=str(tmp_path))
     assert_same_rows(
@@ -72,11 +75,17 @@ def test_a_folder_tree_keeps_hidden_empty_and_unreadable_files(spark, tmp_path):
             ("one", "__init__.py", "", False),
             ("one", ".q/b.sql", "a\n", False),
             ("one", "dangling.py", None, True),
+            ("two", "\N{REPLACEMENT CHARACTER}.py", None, True),
             (".", "top.py", "1", False),
         ],
     )
 
 
+def test_a_folder_tree_that_does_not_exist_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        jobs.corpus_scan(spark, "unused", tree_dir=str(tmp_path / "absent"))
+
+
 def test_requests_carry_the_whole_text(spark, data_dir, readable, tmp_path):
     template = "Please analyze the file named {name}. Answer by calling return_analysis.\n\n---\n\n{text}\n\n---"
     requests = jobs.analysis_requests(spark, data_dir, str(tmp_path), model="tutor").collect()

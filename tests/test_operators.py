@@ -76,6 +76,15 @@ def test_salted_lookup_spreads_hot_keys_over_tasks(spark, no_broadcast, skewed):
     assert max(sizes.values()) < 60_000 / 4
 
 
+def test_salted_lookup_neither_loses_nor_repeats_rows_when_its_shuffle_is_lost(spark, no_broadcast, skewed):
+    members = spark.range(5000).selectExpr("id AS key", "id AS member")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        one_partition_at_a_time = joins.lookup_join(skewed, members, ["key"]).toLocalIterator()
+        first = next(one_partition_at_a_time)
+        spark._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+        assert_same_rows([first, *one_partition_at_a_time], joins.join_on(skewed, members, ["key"], "left"))
+
+
 def test_only_a_small_table_fits_a_broadcast(spark):
     assert sizing.fits_broadcast(materialize(spark.range(10)))
     assert not sizing.fits_broadcast(spark.range(10**12))
