@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup_join
+from starmart.operators.joins import HotKeys, lookup_join
 from starmart.sources.scratch import materialize
 
 
@@ -41,9 +41,9 @@ def _first_neighbours(edges: DataFrame, iteration: int) -> DataFrame:
 
 def _merged_edges(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """Move both ends of every edge to their chosen nodes, dropping loops and repeats."""
-    moved = edges
+    moved, hubs = edges, HotKeys(edges, ["a"], ["b"])
     for end in ("a", "b"):
-        moved = lookup_join(moved, merges.toDF(end, f"new_{end}"), [end], "inner", count_keys_in=edges)
+        moved = lookup_join(moved, merges.toDF(end, f"new_{end}"), [end], "inner", hot_keys=hubs)
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     return moved.where("new_a != new_b").select(*ends).distinct()
 

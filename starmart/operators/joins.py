@@ -1,16 +1,20 @@
 """Equi-joins of a large table, in which a few keys may dominate, to a table with about one row per key."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.rows import literal_rows
 from starmart.operators.sizing import fits_broadcast
 from starmart.session import shuffle_partitions
 
-_SLICES = "_slices"
 _SALT = "_salt"
 
+# Hot keys are found in a sample so large that this many of its rows stand for half a shuffle partition.
+_SAMPLED_PER_SLICE = 100
+
 
 def join_on(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, match_nulls: bool = False
@@ -22,16 +26,28 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Find the keys, null included, that hold more rows than half a shuffle partition should.
+class HotKeys:
+    """The dominant keys of a table, for any number of joins. One pass finds them all, when the first is needed.
 
-    Each comes with the number of slices that brings it down to that share. By construction there are fewer such
-    keys than twice the number of shuffle partitions, whatever the size of the data.
+    A key, null included, is hot if it holds more rows than half a shuffle partition should. So there are fewer hot
+    keys than twice the shuffle partitions, and the sample that finds them does not grow with the data either. They
+    steer only how a join is spread, never its result.
     """
-    shares = 2 * shuffle_partitions(rows.sparkSession)
-    row_count = rows.groupBy().count().scalar()
-    slices = F.ceil(F.col("count") * shares / row_count).cast("int")
-    return rows.groupBy(*on).count().select(*on, slices.alias(_SLICES)).where(F.col(_SLICES) > 1)
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]) -> None:
+        self.rows, self.keys = rows, [tuple(key) for key in keys]
+
+    def slices(self, key: Sequence[str]) -> dict[int, int]:
+        """Return, by the hash of each hot value of a key, the number of slices that its rows should be dealt into."""
+        return {value: slices for number, value, slices in self._found if self.keys[number] == tuple(key)}
+
+    @cached_property
+    def _found(self) -> list[tuple[int, int, int]]:
+        sample_size = 2 * shuffle_partitions(self.rows.sparkSession) * _SAMPLED_PER_SLICE
+        sample = self.rows.sample(min(sample_size / max(self.rows.count(), 1), 1.0), seed=0)
+        values = sample.select(F.posexplode(F.array(*[F.xxhash64(*key) for key in self.keys])))
+        slices = F.ceil(F.count("*") / _SAMPLED_PER_SLICE).alias("slices")
+        return values.groupBy("pos", "col").agg(slices).where("slices > 1").collect()
 
 
 def lookup_join(
@@ -41,24 +57,28 @@ def lookup_join(
     how: str = "left",
     *,
     match_nulls: bool = False,
-    count_keys_in: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``members`` (left, inner, semi or anti) without sending any key whole to one task.
 
     If ``members`` is small enough, Spark broadcasts it and ``rows`` do not move. Otherwise the rows of each hot key
     are dealt into slices, and its member is repeated once per slice.
 
-    Finding the hot keys takes a pass over the key columns. In a chain of joins, ``count_keys_in`` names the table
-    at the start of the chain, so that this pass does not repeat the earlier joins.
+    Finding the hot keys takes a pass over the key columns. A chain of joins shares that pass through the ``hot_keys``
+    of the table at its start.
     """
-    if fits_broadcast(members):
+    hot = {} if fits_broadcast(members) else (hot_keys or HotKeys(rows, on)).slices(on)
+    if not hot:
         return join_on(rows, members, on, how, match_nulls=match_nulls)
 
-    hot = F.broadcast(hot_keys(rows if count_keys_in is None else count_keys_in, on))
-    slices = F.coalesce(_SLICES, F.lit(1))
+    listed = F.broadcast(literal_rows(rows.sparkSession, hot.items(), "_hot bigint, _slices int"))
+    value, slices = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in on]), F.col("_slices")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(listed, value == F.col("_hot"), "left").withColumn(_SALT, salt).drop("_hot", "_slices")
+
     # Unlike a random number the partition id is the same when a task is retried; unlike a hash it parts copies.
-    dealt = F.spark_partition_id() % slices
-    repeated = F.explode(F.sequence(F.lit(0), slices - 1))
-    salted_rows = join_on(rows, hot, on, "left", match_nulls=True).withColumn(_SALT, dealt).drop(_SLICES)
-    salted_members = join_on(members, hot, on, "left", match_nulls=True).withColumn(_SALT, repeated).drop(_SLICES)
-    return join_on(salted_rows, salted_members, [*on, _SALT], how, match_nulls=match_nulls).drop(_SALT)
+    dealt = F.zeroifnull(F.spark_partition_id() % slices)
+    repeated = F.explode(F.sequence(F.lit(0), F.zeroifnull(slices - 1)))
+    joined = join_on(salted(rows, dealt), salted(members, repeated), [*on, _SALT], how, match_nulls=match_nulls)
+    return joined.drop(_SALT)

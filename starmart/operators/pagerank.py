@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup_join
+from starmart.operators.joins import HotKeys, lookup_join
 from starmart.operators.sizing import partitions_for
 from starmart.sources.scratch import cached, materialize
 
@@ -51,7 +51,7 @@ def _link_ends(links: DataFrame, nodes: DataFrame, sides: tuple[str, str], links
     for side, end in zip(sides, "ab", strict=True):
         described = F.struct("id", "weight", slices.alias("slices")).alias(end)
         members = nodes.where(F.col("side") == side).select(F.col("node").alias(side), described)
-        ends = lookup_join(ends, members, [side], "inner", count_keys_in=links)
+        ends = lookup_join(ends, members, [side], "inner", hot_keys=HotKeys(links, [side]))
     return materialize(ends.drop(*sides), "link-ends")
 
 

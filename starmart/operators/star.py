@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from starmart.operators.dimensions import UNKNOWN_KEY, Dimension
-from starmart.operators.joins import lookup_join
+from starmart.operators.joins import HotKeys, lookup_join
 from starmart.operators.rows import union_all
 
 
@@ -17,9 +17,10 @@ def lookup_keys(sources: Sequence[DataFrame], dimensions: Mapping[Dimension, Dat
     """
 
     def add_keys(rows: DataFrame, wanted: Sequence[Dimension], unjoined: DataFrame) -> DataFrame:
+        hot_keys = HotKeys(unjoined, *[[dimension.natural_key] for dimension in wanted])
         for dimension in wanted:
             keys = dimensions[dimension].select(dimension.natural_key, dimension.key)
-            rows = lookup_join(rows, keys, [dimension.natural_key], count_keys_in=unjoined)
+            rows = lookup_join(rows, keys, [dimension.natural_key], hot_keys=hot_keys)
         return rows
 
     supplied = [[dimension for dimension in dimensions if dimension.natural_key in rows.columns] for rows in sources]
@@ -42,7 +43,7 @@ def star_join(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> Dat
 
     A missing member drops fact rows and a repeated one multiplies them, which reconciliation relies on.
     """
-    joined = fact
+    joined, hot_keys = fact, HotKeys(fact, *[[dimension.key] for dimension in dimensions])
     for dimension, members in dimensions.items():
-        joined = lookup_join(joined, members, [dimension.key], "inner", count_keys_in=fact)
+        joined = lookup_join(joined, members, [dimension.key], "inner", hot_keys=hot_keys)
     return joined

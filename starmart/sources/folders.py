@@ -37,13 +37,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears under its name whole or not at all."""
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears under its name whole or not at all."""
     file_system, location = _open(spark, path)
     pending = location.suffix(".pending")
     stream = file_system.create(pending, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(pending, location):
@@ -63,3 +63,9 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all that is in it. This is only for folders that the library itself created in this run."""
+    file_system, location = _open(spark, path)
+    file_system.delete(location, True)

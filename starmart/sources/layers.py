@@ -94,7 +94,7 @@ class Layer:
         yield snapshot
         tables = {table: schema.jsonValue() for table, schema in sorted(snapshot.schemas.items())}
         manifest = json.dumps({"built_from": snapshot.built_from, "settings": snapshot.settings, "tables": tables})
-        folders.create_text(self.spark, snapshot.path_of(MANIFEST), manifest)
+        folders.create_file(self.spark, snapshot.path_of(MANIFEST), manifest.encode())
         logger.info("completed %s", path)
 
     def is_loaded(self) -> bool:

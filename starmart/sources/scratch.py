@@ -8,10 +8,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources.folders import create_temporary_folder
+from starmart.sources.folders import create_temporary_folder, remove_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -23,7 +24,10 @@ _WRITE_OPTIONS = {
     "parquet.size.statistics.enabled": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], str] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -35,7 +39,26 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Compute ``df`` once, store it as a scratch table and return a scan of that table."""
     path = scratch_path(df.sparkSession, label)
     df.write.options(**_WRITE_OPTIONS).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _table_paths[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        remove_folder(table.sparkSession, _table_paths.pop(table))
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of the block's actions as they end, not at some later garbage collection."""
+    previous = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, previous)
 
 
 @contextmanager

@@ -46,7 +46,7 @@ class AppendTable:
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         part = f"{batch_id}_{kind}_{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.path}/{part}")
-        folders.create_text(self.spark, f"{self.path}/_commits/{part}", "")
+        folders.create_file(self.spark, f"{self.path}/_commits/{part}", b"")
 
     def _parts(self, before: int | None = None) -> list[str]:
         """Return one committed folder per batch, newest first, back to the last that holds the full table."""

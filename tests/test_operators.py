@@ -69,7 +69,8 @@ def test_salted_lookup_equals_a_plain_join(spark, no_broadcast, skewed, how, mat
 
 
 def test_salted_lookup_spreads_hot_keys_over_tasks(spark, no_broadcast, skewed):
-    assert {row.key for row in joins.hot_keys(skewed, ["key"]).collect()} == {0, None}
+    dominant = skewed.where("key = 0 OR key IS NULL").select(F.xxhash64("key")).distinct()
+    assert joins.HotKeys(skewed, ["key"]).slices(["key"]).keys() == {row[0] for row in dominant.collect()}
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         joined = joins.lookup_join(skewed, spark.range(5000).selectExpr("id AS key", "id AS member"), ["key"])
         sizes = Counter(row.task for row in joined.select("member", F.spark_partition_id().alias("task")).collect())
