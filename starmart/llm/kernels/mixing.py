@@ -132,16 +132,21 @@ class Mixer:
             squares += np.square(gradient)
             self.parameters += _LEARNING_RATE * gradient / np.sqrt(squares)
 
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """Return the number of bits that each text and its end would take to encode."""
-        grams, counts, places = placed_grams(texts)
+    def surprise(self, grams: np.ndarray) -> np.ndarray:
+        """Return the negative natural logarithm of the probability of each gram's byte, given its history."""
         nats = np.empty(len(grams))
         for start in range(0, len(grams), _SCORING_STEP):
             step = slice(start, start + _SCORING_STEP)
             prediction = self._predict(grams[step], leave_out=False)
-            nats[step] = np.log1p(np.exp(np.where(prediction.bits, -prediction.refined, prediction.refined))).sum(axis=0)
+            odds_against = np.exp(np.where(prediction.bits, -prediction.refined, prediction.refined))
+            nats[step] = np.log1p(odds_against).sum(axis=0)
+        return nats
+
+    def code_lengths(self, texts: pa.Array) -> np.ndarray:
+        """Return the number of bits that each text and its end would take to encode."""
+        grams, counts, places = placed_grams(texts)
         totals = np.zeros(len(texts))
-        np.add.at(totals, places, np.repeat(nats, counts))
+        np.add.at(totals, places, np.repeat(self.surprise(grams), counts))
         return totals / np.log(2)
 
     def _predict(self, grams: np.ndarray, leave_out: bool) -> _Prediction:

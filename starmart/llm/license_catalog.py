@@ -71,7 +71,7 @@ def _wordings() -> Iterator[tuple[str, str]]:
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         for name in [license_id, *names]:
             for opening in OPENINGS:
-                yield from ((license_id, f"{opening} {article}{name}.") for article in ("", "a ", "the "))
+                yield from ((license_id, f"{opening} {article}{name}.") for article in ("", "the "))
     for file in files(__package__).joinpath("license_texts").iterdir():
         license_id, body = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
         titles = [article + name for name in NAMES[license_id] for article in ("", "The ")]

@@ -38,6 +38,8 @@ _MARGIN = r"^[^\p{L}\p{N}\n\r©(]*+"
 # The word "copyright" alone does not make a notice, since a wrapped sentence may start with it.
 _COPYRIGHT_NOTICE = r"(?:copyright[ :]*+(?:\(c\)|©|\d{4}|[\[<{])|©|\(c\) *+\d{4}).{0,200}+$"
 _LIST_MARKER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{1,4})[.)][ \t]"
+# The article goes with the spaces and the punctuation, or "a GPL" would read as "AGPL".
+_IGNORED = r"[^\p{L}\p{N}\n]++|a(?!\p{L})(?<!\p{L}a)"
 _RESERVATION = "allrightsreserved"
 
 
@@ -48,7 +50,7 @@ def canonical_lines(text: Column) -> Column:
     """
     lowered = F.lower(F.coalesce(F.make_valid_utf8(text), F.lit("")))
     worded = F.regexp_replace(lowered, f"(?m){_MARGIN}(?:{_COPYRIGHT_NOTICE}|{_LIST_MARKER})", "")
-    canonical = F.regexp_replace(F.replace(worded, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}\n]++", "")
+    canonical = F.regexp_replace(F.replace(worded, F.lit("&"), F.lit("and")), _IGNORED, "")
     for variant, standard in SPELLINGS.items():
         canonical = F.replace(canonical, F.lit(variant), F.lit(standard))
     return canonical
