@@ -1,7 +1,7 @@
 """Propose a classification code from an assignment's subject."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,26 +13,30 @@ from starmart.plans.learning.examples import examples
 # Words are hashed into this many features, so no vocabulary can outgrow the model.
 WORD_FEATURES = 1 << 13
 
+MAX_CODES = 1000
 
-def predict_codes(rows: DataFrame) -> DataFrame:
+
+def predict_codes(rows: DataFrame, max_codes: int = MAX_CODES) -> DataFrame:
     """Add ``predicted_code``, learned by naive Bayes from the words of the coded rows that are not held out.
 
     Training is one aggregation and scoring needs no shuffle. A subject without words gets the most frequent code;
-    the prediction is null only if there was nothing to learn from.
+    the prediction is null only if there was nothing to learn from. The examples are the rows of the ``max_codes``
+    most frequent codes, which bounds the model however dirty the codes are. Every row is scored.
     """
     hasher = HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="words", outputCol="features")
     described = hasher.transform(rows.withColumn("words", words("subject")))
     training = A.require(described, A.CODE).where("NOT held_out")
-    indexer = StringIndexer(inputCol=A.CODE, outputCol="label").fit(training)
-    if not indexer.labels:
+    codes = [row[0] for row in training.groupBy(A.CODE).count().orderBy(F.desc("count"), A.CODE).take(max_codes)]
+    if not codes:
         return rows.withColumn("predicted_code", F.lit(None).cast("string"))
 
+    indexer = StringIndexerModel.from_labels(codes, inputCol=A.CODE, outputCol="label", handleInvalid="skip")
     model = NaiveBayes(smoothing=0.5, probabilityCol="", rawPredictionCol="").fit(indexer.transform(training))
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=indexer.labels)
     return decoder.transform(model.transform(described)).select(*rows.columns, "predicted_code")
 
 
-def classification_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_prediction(spark: SparkSession, data_dir: str, max_codes: int = MAX_CODES) -> DataFrame:
     """Predict a code for every landing row, to fill missing codes and to question doubtful ones."""
-    predicted = predict_codes(examples(spark, data_dir)).withColumnRenamed(A.CODE, "known_code")
+    predicted = predict_codes(examples(spark, data_dir), max_codes).withColumnRenamed(A.CODE, "known_code")
     return predicted.select(SOURCE, A.ID, "known_code", "held_out", "predicted_code")

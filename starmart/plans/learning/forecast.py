@@ -16,21 +16,22 @@ YEARLY_DECAY = 0.6
 TREND_YEARS = 5
 
 
-def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
+def forecast_year(monthly: DataFrame, year: int, trend_years: int = TREND_YEARS) -> DataFrame:
     """Forecast the twelve months of ``year`` for each unit from its ``assignments`` per ``month_start`` before it.
 
     Most units start too few assignments for a trend or season of their own. So both are taken from all units
-    together, and each unit gets its share of them, with recent years counting most.
+    together, and each unit gets its share of them, with recent years counting most. All years set the season and
+    the shares; the trend is a line through the latest ``trend_years``, or level if fewer than three of them have rows.
     """
     age = F.lit(year) - F.year("month_start")
     history = monthly.where(age > 0).withColumn("weight", F.col("assignments") * F.pow(YEARLY_DECAY, age))
     # At most twelve rows for each of the latest years, and twelve for all earlier ones.
     overall = (
-        history.groupBy(F.least(age, F.lit(TREND_YEARS + 1)).alias("age"), F.month("month_start").alias("month"))
+        history.groupBy(F.least(age, F.lit(trend_years + 1)).alias("age"), F.month("month_start").alias("month"))
         .agg(F.sum("assignments").alias("assignments"), F.sum("weight").alias("weight"))
         .collect()
     )
-    totals, season = np.zeros(TREND_YEARS + 2), np.zeros(12)
+    totals, season = np.zeros(trend_years + 2), np.zeros(12)
     for row in overall:
         totals[row.age] += row.assignments
         season[row.month - 1] += row.weight
@@ -53,9 +54,11 @@ def _next_total(latest_first: np.ndarray) -> float:
     return max(float(intercept), 0.0)
 
 
-def unit_awards_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+def unit_awards_forecast(
+    spark: SparkSession, data_dir: str, year: int = 2024, trend_years: int = TREND_YEARS
+) -> DataFrame:
     """Forecast each unit's monthly starts in ``year`` from earlier rows only, beside the numbers that came true."""
     rows = A.require(A.fact_rows(spark, data_dir), A.UNIT, A.START).withColumn("month_start", F.trunc(A.START, "month"))
     monthly = materialize(spend_per_unit(rows, "month_start").drop(A.AMOUNT), "monthly")
-    compared = forecast_year(monthly, year).join(monthly, [A.UNIT, "month_start"], "left").fillna(0, ["assignments"])
-    return compared.select(A.UNIT, "month_start", "assignments", "forecast")
+    compared = forecast_year(monthly, year, trend_years).join(monthly, [A.UNIT, "month_start"], "left")
+    return compared.fillna(0, ["assignments"]).select(A.UNIT, "month_start", "assignments", "forecast")

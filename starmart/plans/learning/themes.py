@@ -1,23 +1,32 @@
-"""Discover recurring themes in the free-text subjects, finer than the few classification codes."""
+"""Discover recurring themes in the free-text subjects, finer than the few classification codes.
 
-from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer, StopWordsRemover
+Two subjects of one theme often share no word, so they are compared by the company that their words keep (random
+indexing). Every word is hashed to a direction, however rare it is, and no list of words ever leaves the cluster.
+"""
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import literal_array
+from starmart.functions.columns import evaluate_once
 from starmart.functions.text import words
 from starmart.operators.clustering import cluster
+from starmart.operators.joins import lookup_join
 from starmart.operators.rows import top_per_group
 from starmart.plans import assignments as A
 from starmart.plans.learning.examples import rows_with_subject
 from starmart.sources.scratch import materialize
 
 NO_THEME = -1
-VOCABULARY_SIZE = 2000
 KEYWORDS = 5
 
-# A word describes a theme if it is on at least this share of the assignments. Rarer ones are mostly proper names.
-MIN_WORD_SHARE = 0.01
+# A word's direction has one sign for each bit of its hash.
+DIMENSIONS = 64
+
+# A word's company counts half once it has been seen in this many wordings. Proper names thus count for little.
+HALF_WEIGHT_WORDINGS = 5
 
 # Words of procedure and of addresses, which any subject may carry whatever it is about.
 PROCEDURAL_WORDS = (
@@ -25,66 +34,70 @@ PROCEDURAL_WORDS = (
 ).split()
 
 
-def theme_vocabulary(subjects: DataFrame, min_share: float = MIN_WORD_SHARE) -> list[str]:
-    """Return the most widespread meaningful words among the ``tokens`` of subjects, weighted by ``assignments``."""
+def wording(subject: str) -> Column:
+    """Return the sorted, distinct meaningful words of a subject: no stop words, none of procedure, none very short."""
     ignored = [*StopWordsRemover.loadDefaultStopWords("italian"), *PROCEDURAL_WORDS]
-    all_assignments = subjects.agg(F.sum("assignments")).scalar()
-    spread = (
-        subjects.select(F.explode("tokens").alias("word"), "assignments")
-        .groupBy("word")
-        .agg(F.sum("assignments").alias("assignments"))
-        .where((F.col("assignments") >= all_assignments * min_share) & (F.length("word") > 2))
-        .orderBy(F.desc("assignments"), "word")
+    meaningful = F.filter(words(subject), lambda word: (F.length(word) > 2) & ~word.isin(ignored))
+    return F.sort_array(F.array_distinct(meaningful))
+
+
+def assign_themes(wordings: DataFrame, themes: int) -> DataFrame:
+    """Cluster a stored table of ``wording_id``, ``wording`` and ``assignments``, and return each id's ``theme``."""
+
+    def add_direction(total: Column, word_hash: Column) -> Column:
+        return F.transform(total, lambda value, bit: value + F.getbit(word_hash, bit) * 2 - 1)
+
+    direction = F.aggregate(F.transform("wording", lambda word: F.xxhash64(word)), _origin(), add_direction)
+    uses = wordings.withColumn("direction", _unit(direction)).withColumn("word", F.explode("wording"))
+    company = F.transform(_sum("direction"), lambda value: value / (F.count("*") + HALF_WEIGHT_WORDINGS))
+    companies = materialize(uses.groupBy("word").agg(company.alias("company")), "words")
+
+    points = (
+        lookup_join(uses.select("wording_id", "assignments", "word"), companies, ["word"], "inner")
+        .groupBy("wording_id", "assignments")
+        .agg(_sum("company").alias("features"))
+        .withColumn("features", array_to_vector(_unit(F.col("features"))))
     )
-    frequent = [row.word for row in spread.take(VOCABULARY_SIZE + len(ignored))]
-    return [word for word in frequent if word not in ignored][:VOCABULARY_SIZE]
+    return cluster(materialize(points, "points"), "theme", themes, weight="assignments").select("wording_id", "theme")
 
 
-def assign_themes(subjects: DataFrame, vocabulary: list[str], themes: int) -> DataFrame:
-    """Group subjects by code and by the vocabulary words ``present`` in them, and give each group its ``theme``.
+def _origin() -> Column:
+    return F.array_repeat(F.lit(0.0), DIMENSIONS)
 
-    Two subjects of one theme often share no word. So they are compared by their principal components, in which words
-    that keep the same company lie close together. A subject without any vocabulary word gets ``NO_THEME``.
-    """
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="present", binary=True)
-    groups = materialize(counter.transform(subjects).groupBy("present", A.CODE).agg(*A.summed_spend()), "subjects")
-    has_words = F.size(_word_indices()) > 0
 
-    points = groups.where(has_words)
-    components = max(themes // 2, 2)
-    if min(len(vocabulary), points.count()) > components:
-        points = PCA(k=components, inputCol="present", outputCol="reduced").fit(points).transform(points)
-    else:
-        points = points.withColumn("reduced", F.col("present"))
-    points = Normalizer(inputCol="reduced", outputCol="features").transform(points)
+def _sum(vectors: str) -> Column:
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(vectors))))
 
-    themed = cluster(points, "theme", themes, weight="assignments").select(*groups.columns, "theme")
-    return themed.union(groups.where(~has_words).withColumn("theme", F.lit(NO_THEME)))
 
+def _unit(vector: Column) -> Column:
+    def scaled(values: Column) -> Column:
+        length = F.sqrt(F.aggregate(values, F.lit(1e-18), lambda total, value: total + value * value))
+        return evaluate_once(length, lambda length: F.transform(values, lambda value: value / length))
 
-def theme_keywords(themed: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Name each theme by its most frequent words."""
-    uses = themed.select("theme", "assignments", F.explode(_word_indices()).alias("index"))
-    counts = uses.groupBy("theme", "index").agg(F.sum("assignments").alias("uses"))
-    leading = top_per_group(counts, ["theme"], [F.desc("uses"), "index"], KEYWORDS)
-    word = F.get(literal_array(vocabulary, "string"), F.col("index")).alias("word")
-    in_order = F.sort_array(F.collect_list(F.struct("place", word)))["word"]
-    return leading.groupBy("theme").agg(F.array_join(in_order, ", ").alias("keywords"))
+    return evaluate_once(vector, scaled)
 
 
-def _word_indices() -> Column:
-    return F.unwrap_udt("present")["indices"]
+def theme_keywords(themed: DataFrame) -> DataFrame:
+    """Name each theme by its most frequent words."""
+    uses = themed.select("theme", "assignments", F.explode("wording").alias("word"))
+    counts = uses.groupBy("theme", "word").agg(F.sum("assignments").alias("uses"))
+    leading = top_per_group(counts, ["theme"], [F.desc("uses"), "word"], KEYWORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return leading.groupBy("theme").agg(F.array_join(in_order, ", ").alias("keywords"))
 
 
 def subject_themes(spark: SparkSession, data_dir: str, themes: int = 30) -> DataFrame:
-    """Total the spend per theme, with its keywords, its main classification code and that code's share of it."""
-    rows = A.require(rows_with_subject(spark, data_dir), A.AMOUNT)
-    subjects = rows.groupBy("subject", A.CODE).agg(*A.spend())
-    tokenized = materialize(subjects.withColumn("tokens", F.array_distinct(words("subject"))).drop("subject"), "words")
+    """Total the spend per theme, with its keywords, its main classification code and that code's share of it.
+
+    Only subjects without any meaningful word get the theme -1.
+    """
+    subjects = A.require(rows_with_subject(spark, data_dir), A.AMOUNT).groupBy("subject", A.CODE).agg(*A.spend())
+    groups = subjects.groupBy(wording("subject").alias("wording"), A.CODE).agg(*A.summed_spend())
+    groups = materialize(groups.withColumn("wording_id", F.unhex(F.sha2(F.array_join("wording", " "), 256))), "subjects")
 
-    # The vectoriser needs at least one word, and the empty word occurs nowhere.
-    vocabulary = theme_vocabulary(tokenized) or [""]
-    themed = materialize(assign_themes(tokenized, vocabulary, themes), "themes")
+    wordings = groups.where(F.size("wording") > 0).groupBy("wording_id", "wording").agg(*A.summed_spend())
+    assigned = materialize(assign_themes(materialize(wordings, "wordings"), themes), "themes")
+    themed = lookup_join(groups, assigned, ["wording_id"]).fillna(NO_THEME, ["theme"])
 
     per_code = themed.groupBy("theme", A.CODE).agg(*A.summed_spend())
     spend = per_code.groupBy("theme").agg(
@@ -92,4 +105,4 @@ def subject_themes(spark: SparkSession, data_dir: str, themes: int = 30) -> Data
         F.max(F.struct("assignments", A.CODE))[A.CODE].alias("main_code"),
         (F.max("assignments") / F.sum("assignments")).alias("main_code_share"),
     )
-    return theme_keywords(themed, vocabulary).join(spend, "theme", "right")
+    return theme_keywords(themed).join(spend, "theme", "right")

@@ -1,6 +1,7 @@
 """The models by their accuracy on held-out sample rows, and by their behaviour on awkward and empty tables."""
 
 import math
+import random
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -99,3 +100,25 @@ def test_themes_subdivide_the_codes_that_they_never_saw(spark, sample_dir):
     themes = learning.subject_themes(spark, sample_dir).where("theme >= 0").collect()
     assert len(themes) >= 2 * len({row.main_code for row in themes})
     assert np.average([row.main_code_share for row in themes], weights=[row.assignments for row in themes]) >= 0.6
+
+
+def test_many_small_themes_are_all_found(spark, tmp_path):
+    chance = random.Random(1)
+
+    def word():
+        return "".join(chance.choices("bcdfglmnprstvz", k=9))
+
+    vocabularies = {f"code {number}": [word() for _ in range(6)] for number in range(150)}
+    subjects = [(code, " di ".join(chance.sample(own, 3))) for code, own in vocabularies.items() for _ in range(30)]
+    subjects += [("wordless", "Incarico di lotto 3"), ("wordless", None)]
+    rows = [{"importo": Decimal(1), "classificazione_incarichi": code, "oggetto": text} for code, text in subjects]
+    themes = learning.subject_themes(spark, write_tables(tmp_path, collaborazione=rows), themes=150).collect()
+
+    assert [(row.main_code, row.assignments) for row in themes if row.theme < 0] == [("wordless", 2)]
+    assert len({row.main_code for row in themes if row.theme >= 0 and row.main_code_share == 1}) >= 135
+
+
+def test_the_classifier_learns_no_more_codes_than_it_may(spark):
+    examples = [("ponte", "z2", False)] * 3 + [("corso", "z3", False)] * 2 + [("corso serale", "z3 ", False)]
+    rows = frame(spark, examples, "subject string, id_classificazione_incarico string, held_out boolean")
+    assert Counter(row.predicted_code for row in predict_codes(rows, max_codes=2).collect()) == {"z2": 3, "z3": 3}
