@@ -1,9 +1,11 @@
 """Learn from the hand-written corrections which spellings mean one person, and score pairs that are not listed.
 
-Unlike the suggestions by edit distance, this also weighs partial names, such as a bare surname or an added middle
-name.
+Unlike the suggestions by edit distance, this also weighs partial names, such as a bare surname, an initial or an added
+middle name.
 """
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,23 +23,50 @@ from starmart.plans.managers.cleansing import cleansed_spellings
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import MANAGER_ALIASES
 
+# A name is ambiguous if a second person's probability comes this close to the best one's.
+CLEAR_LEAD = 0.2
+
 
 def candidate_pairs(names: DataFrame) -> DataFrame:
     """Pair every ``name`` with the better-ranked names of which it could be a variant.
 
-    These are the names within two edits of it, and the leaders of its blocks: of the names that share one of its
-    words, all of them, or all but one. A correction always points at the established spelling, so a block's most
-    frequent name stands for it, and the pairs grow with the words of the names however common a first name is.
+    These are the names within two edits of it, those that it shortens or that shorten it, and the established order
+    of its own words. A name has only a few short forms, and only a name that is nothing but such a form is paired
+    through it. So the pairs grow with the names, however many people share a surname.
     """
-    bag = F.col("bag")
-    all_but_one = F.transform(bag, lambda word: F.array_join(F.array_remove(bag, word), " "))
-    keys = F.array_remove(F.array_distinct(F.concat(bag, all_but_one, F.array(F.array_join(bag, " ")))), "")
-    bags = names.select("rank", F.array_sort(F.array_distinct(words("name"))).alias("bag"))
-    by_words = block_partners(bags.select("rank", F.explode(keys).alias("block")))
-    pairs = by_words.union(typo_partners(names.withColumnRenamed("name", "text"))).distinct()
+    bags = names.select("rank", F.sort_array(words("name")).alias("bag")).where(F.size("bag") > 0)
+    wordings = bags.select("rank", F.array_join("bag", " ").alias("block"))
+    shortened = bags.select(F.col("rank").alias("longer"), F.explode(_short_forms(F.col("bag"))).alias("block"))
+    partial_names = lookup_join(shortened, wordings, ["block"], "inner").select(
+        F.greatest("rank", "longer").alias("rank"), F.least("rank", "longer").alias("partner")
+    )
+    misspellings = typo_partners(names.withColumnRenamed("name", "text"))
+    return _named(union_all([partial_names, block_partners(wordings), misspellings]), names)
+
+
+def namesake_pairs(names: DataFrame) -> DataFrame:
+    """Pair every name with the best-ranked name that has each of its words. Most of these are different people."""
+    return _named(block_partners(names.select("rank", F.explode(words("name")).alias("block"))), names)
+
+
+def _short_forms(bag: Column) -> Column:
+    """Return each word alone, and the name with one word left out or with one or all but one cut to their initials."""
+
+    def forms_at(word: Column, place: Column) -> Column:
+        def cut(is_cut: Callable[[Column], Column]) -> Column:
+            return F.transform(bag, lambda other, at: F.when(is_cut(at), F.left(other, F.lit(1))).otherwise(other))
+
+        others = F.filter(bag, lambda _, at: at != place)
+        forms = F.array(F.array(word), others, cut(lambda at: at == place), cut(lambda at: at != place))
+        return F.transform(forms, lambda form: F.array_join(F.sort_array(form), " "))
 
+    return F.array_distinct(F.flatten(F.transform(bag, forms_at)))
+
+
+def _named(pairs: DataFrame, names: DataFrame) -> DataFrame:
     partners = names.toDF("partner", "candidate", "candidate_rows")
-    named = lookup_join(materialize(pairs, "pairs"), partners, ["partner"], "inner").join(names, "rank")
+    distinct = materialize(pairs.where("rank != partner").distinct(), "pairs")
+    named = lookup_join(distinct, partners, ["partner"], "inner").transform(lookup_join, names, ["rank"], "inner")
     return named.select("name", "candidate", "name_rows", "candidate_rows")
 
 
@@ -52,7 +81,11 @@ def with_features(pairs: DataFrame) -> DataFrame:
         return share(F.levenshtein(first, second), F.greatest(F.length(first), F.length(second)))
 
     def worst_word(ours: str, theirs: str) -> Column:
-        nearest = F.transform(ours, lambda word: F.array_min(F.transform(theirs, lambda other: distance(word, other))))
+        def gap(word: Column, other: Column) -> Column:
+            is_initial = (word == F.left(other, F.lit(1))) | (other == F.left(word, F.lit(1)))
+            return F.when(is_initial, 0.0).otherwise(distance(word, other))
+
+        nearest = F.transform(ours, lambda word: F.array_min(F.transform(theirs, lambda other: gap(word, other))))
         return F.coalesce(F.array_max(nearest), F.lit(1.0))
 
     gaps = bags.withColumns({"our_gap": worst_word("ours", "theirs"), "their_gap": worst_word("theirs", "ours")})
@@ -70,7 +103,7 @@ def with_features(pairs: DataFrame) -> DataFrame:
 
 
 def training_pairs(names: DataFrame, candidates: DataFrame, rules: DataFrame) -> DataFrame:
-    """Label the listed corrections 1, and those candidates of listed names 0 that must be somebody else.
+    """Label the listed corrections 1, and those candidates and namesakes of listed names 0 that are somebody else.
 
     The list has settled who a listed name is: the person at the end of its chain of corrections. A candidate is
     somebody else if the list leads it to another end, or if it is unlisted yet used more than all of that person's
@@ -79,12 +112,14 @@ def training_pairs(names: DataFrame, candidates: DataFrame, rules: DataFrame) ->
     """
     chains = follow_chains(rules).where("NOT in_cycle")
     people = chains.selectExpr("explode(array(start, end)) AS name", "end AS person").distinct()
-    people = materialize(people.join(names, "name"), "people")
+    people = materialize(people.join(names.drop("rank"), "name"), "people")
     usage = people.groupBy("person").agg(F.sum("name_rows").alias("person_rows"))
     lacks_a_word = F.size(F.array_except(words("person"), words("candidate"))) > 0
     outweighs_person = (F.col("candidate_rows") > F.col("person_rows")) & lacks_a_word
     others = (
-        candidates.join(people.drop("name_rows").join(usage, "person"), "name")
+        candidates.union(namesake_pairs(names))
+        .distinct()
+        .join(people.drop("name_rows").join(usage, "person"), "name")
         .transform(lookup_join, people.selectExpr("name AS candidate", "person AS other_person"), ["candidate"])
         .where(F.coalesce(F.col("person") != F.col("other_person"), outweighs_person))
         .selectExpr("name", "candidate", "0D AS label")
@@ -116,12 +151,31 @@ def matching_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     listed = rules.selectExpr("explode(array(start, target)) AS name", "0 AS fact_rows")
     names = union_all([in_use, listed]).where("name != ''").groupBy("name").agg(F.sum("fact_rows").alias("name_rows"))
     ranked = number_rows(names, "rank", order_by=[F.desc("name_rows"), "name"])
-    return ranked.drop("rank"), candidate_pairs(ranked), rules
+    return ranked, candidate_pairs(ranked), rules
+
+
+def with_verdicts(scored: DataFrame) -> DataFrame:
+    """Mark each name's likeliest candidate as ``same_person``, unless the name fits several people and is ``ambiguous``.
+
+    Candidates that have the same words are one person.
+    """
+    probability = F.col("match_probability")
+    likely = scored.withColumn("person", F.sort_array(words("candidate"))).where(probability >= 0.5)
+    best = likely.groupBy("name").agg(F.max(F.struct(probability, "candidate_rows", "candidate", "person")).alias("best"))
+    is_rival = (F.col("person") != F.col("best.person")) & (probability > F.col("best.match_probability") - CLEAR_LEAD)
+    verdicts = (
+        lookup_join(likely, best, ["name"], "inner")
+        .groupBy("name", F.col("best.candidate").alias("likeliest"))
+        .agg(F.bool_or(is_rival).alias("ambiguous"))
+    )
+    same_person = ((F.col("candidate") == F.col("likeliest")) & ~F.col("ambiguous")).alias("same_person")
+    judged = lookup_join(scored, materialize(verdicts, "verdicts"), ["name"])
+    return judged.select(*scored.columns, same_person, "ambiguous").fillna(False)
 
 
 def manager_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how likely each unlisted manager name is another spelling of a more frequent one."""
+    """Score how likely each unlisted manager name is another spelling of a more frequent one, and pick the best."""
     names, candidates, rules = matching_inputs(spark, data_dir)
     unlisted = candidates.where("name_rows > 0").join(rules.selectExpr("start AS name"), "name", "left_anti")
     scored = score_pairs(unlisted, fit_matcher(training_pairs(names, candidates, rules)))
-    return scored.withColumn("same_person", F.col("match_probability") >= 0.5)
+    return with_verdicts(materialize(scored, "scored"))

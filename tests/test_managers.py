@@ -7,6 +7,7 @@ from starmart.functions.text import title_case
 from starmart.plans import assignments as A
 from starmart.plans.managers import matching
 from starmart.plans.managers.cleansing import ORIGINAL, NameRules, cleanse_names
+from starmart.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, read_rows
 
 MODES = [NameRules("regex", True), NameRules("prefix", True), NameRules("regex", False), NameRules("prefix", False)]
@@ -55,7 +56,33 @@ def test_the_candidates_include_the_listed_corrections(spark, sample_dir):
     corrections = rules.select("start", "target").collect()
     listed = {(start, target) for start, target in corrections if target in in_use and start not in in_use}
     assert len(listed) >= 100
-    assert len(listed & {(pair.name, pair.candidate) for pair in candidates.collect()}) >= 0.9 * len(listed)
+    paired = {(pair.name, pair.candidate) for pair in candidates.collect()}
+    assert len(listed & paired) >= 0.9 * len(listed)
+
+    bags = {pair: [set(name.split()) for name in pair] for pair in listed}
+    partial = {pair for pair, (ours, theirs) in bags.items() if ours < theirs or theirs < ours}
+    assert len(partial) >= 20 and partial <= paired
+
+
+def test_a_partial_name_meets_everyone_it_fits_and_a_common_surname_pairs_nobody_else(spark):
+    first_names = ["".join(chr(97 + int(digit)) * 3 for digit in f"{number:03d}") for number in range(100, 700)]
+    names = ["mario rossi", "annalisa rossi", *(f"{first} rossi" for first in first_names), "a. rossi", "rossi"]
+    ranked = frame(spark, [(rank, name, 1) for rank, name in enumerate(names)], "rank long, name string, name_rows long")
+    pairs = matching.candidate_pairs(materialize(ranked)).select("name", "candidate")
+    assert_same_rows(pairs, [("a. rossi", "annalisa rossi"), *(("rossi", name) for name in names[:-1])])
+
+
+def test_only_a_clear_favourite_is_the_same_person(spark):
+    judged = [
+        ("a. rossi", "annalisa rossi", 0.9, 5, True, False),
+        ("a. rossi", "rossi annalisa", 0.9, 1, False, False),
+        ("a. rossi", "mario rossi", 0.6, 9, False, False),
+        ("rossi", "annalisa rossi", 0.8, 5, False, True),
+        ("rossi", "mario rossi", 0.85, 9, False, True),
+        ("maria russo", "mario rossi", 0.3, 9, False, False),
+    ]
+    columns = "name string, candidate string, match_probability double, candidate_rows int"
+    assert_same_rows(matching.with_verdicts(frame(spark, [row[:4] for row in judged], columns)), judged)
 
 
 def test_only_unlisted_names_are_scored(spark, data_dir):
