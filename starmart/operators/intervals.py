@@ -59,21 +59,25 @@ def accrue_by_month(periods: DataFrame, key: str, start: str, end: str, amount:
 
     Returns ``month_start``, the number of periods that touch the month as ``row_count``, and ``accrued``. Daily rates
     are decimals, so a rate that is added and later taken away leaves no rounding error in the months after it.
+    Their whole and fractional parts are summed apart, since no one decimal type has room for both.
     """
     daily_rate = F.col(amount).cast("decimal(26,10)") / (F.datediff(end, start) + 1).cast("decimal(7,0)")
-    rated = periods.select(key, start, end, daily_rate.alias("rate"))
+    rated = periods.select(key, start, end, daily_rate.cast("decimal(35,18)").alias("rate"))
+    parts = {"whole": "decimal(35,0)", "fraction": "decimal(35,18)"}
+    rated = rated.withColumns({"whole": F.floor("rate"), "fraction": F.col("rate") - F.floor("rate")})
     days = _boundaries(rated, start, end).groupBy(key, "day", "sign")
-    events = days.agg(F.count("*").alias("periods"), F.sum("rate").cast("decimal(35,18)").alias("rate"))
+    events = days.agg(F.count("*").alias("periods"), *[F.sum(part).cast(kind).alias(part) for part, kind in parts.items()])
 
     opens = F.col("sign") > 0
     month = F.trunc(F.when(opens, F.col("day")).otherwise(F.date_sub("day", 1)), "month")
-    rate_change = F.when(opens, F.col("rate")).otherwise(-F.col("rate"))
+    changes = {part: F.when(opens, F.col(part)).otherwise(-F.col(part)) for part in parts}
+    days_before = F.datediff("day", month).cast("decimal(2,0)")
     months = events.groupBy(key, month.alias("month")).agg(
         F.sum(F.when(opens, F.col("periods")).otherwise(0)).alias("opened"),
         F.sum(F.col("periods") * F.col("sign")).alias("period_change"),
-        F.sum(rate_change).alias("rate_change"),
+        *[F.sum(change).alias(f"{part}_change") for part, change in changes.items()],
         # What the month would be overcharged if every change applied from its first day.
-        F.sum(rate_change * F.datediff("day", month).cast("decimal(2,0)")).alias("excess"),
+        *[F.sum(change * days_before).alias(f"{part}_excess") for part, change in changes.items()],
     )
 
     so_far = Window.partitionBy(key).orderBy("month")
@@ -81,17 +85,22 @@ def accrue_by_month(periods: DataFrame, key: str, start: str, end: str, amount:
     swept = months.withColumns(
         {
             "still_open": F.sum("period_change").over(so_far),
-            "rate": F.sum("rate_change").over(so_far).cast("decimal(35,18)"),
+            **{part: F.sum(f"{part}_change").over(so_far).cast(kind) for part, kind in parts.items()},
             "last_alike": last_alike,
         }
     ).withColumn("month_start", F.explode(F.sequence("month", "last_alike", F.expr("INTERVAL 1 MONTH"))))
 
     has_events = F.col("month_start") == F.col("month")
     closed = F.when(has_events, F.col("opened") - F.col("period_change")).otherwise(0)
-    whole_month = F.col("rate") * F.dayofmonth(F.last_day("month_start")).cast("decimal(2,0)")
-    accrued = whole_month - F.when(has_events, F.col("excess")).otherwise(0)
+    month_days = F.dayofmonth(F.last_day("month_start")).cast("decimal(2,0)")
+    whole, fraction = (
+        (F.col(part) * month_days - F.when(has_events, F.col(f"{part}_excess")).otherwise(0)) for part in parts
+    )
+    # Carrying first keeps the digits of a small result even where the two parts nearly cancel.
+    carried = F.round(fraction).cast("decimal(22,0)")
+    accrued = (whole + carried).cast("double") + (fraction - carried).cast("double")
     return swept.select(
-        key, "month_start", (F.col("still_open") + closed).alias("row_count"), accrued.cast("double").alias("accrued")
+        key, "month_start", (F.col("still_open") + closed).alias("row_count"), accrued.alias("accrued")
     ).where("row_count > 0")
 
 

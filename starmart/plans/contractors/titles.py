@@ -11,22 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import strip_prefix
+from starmart.operators.joins import lookup_join
 from starmart.plans import assignments as A
 from starmart.plans.contractors.entities import contractor_records
 from starmart.plans.managers.cleansing import TITLES
+from starmart.sources.scratch import materialize
 
 
 def contractor_title_merges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the legal names that would merge if a leading title and outer spaces were dropped, with a ``verdict``.
+    """List each legal name that would merge with another if a leading title were dropped, with a ``verdict``.
 
-    It is ``conflicting`` if they carry different usable values of one identifier, ``confirmed`` if they all carry
-    the same value of one, and otherwise ``unconfirmed``.
+    It is ``conflicting`` if the names that share an ``untitled_name`` carry different usable values of one identifier,
+    ``confirmed`` if they all carry the same value of one, and otherwise ``unconfirmed``. Names that differ only in
+    outer spaces are no reason to list a group.
     """
     # The least and the greatest value tell whether there are several, without counting distinct ones.
     ranges = [
         F.struct(F.min(tax_id).alias("low"), F.max(tax_id).alias("high")).alias(tax_id) for tax_id in A.TAX_IDENTIFIERS
     ]
     names = contractor_records(spark, data_dir).groupBy(A.CONTRACTOR).agg(*A.summed_spend(), *ranges)
+    trimmed = F.trim(A.CONTRACTOR)
+    names = materialize(names.withColumn("untitled_name", strip_prefix(trimmed, TITLES)), "names")
     differs = [F.min(f"{tax_id}.low") != F.max(f"{tax_id}.high") for tax_id in A.TAX_IDENTIFIERS]
     on_every_name = [F.count(f"{tax_id}.low") == F.count("*") for tax_id in A.TAX_IDENTIFIERS]
     verdict = (
@@ -34,8 +39,6 @@ def contractor_title_merges(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(reduce(operator.or_, on_every_name), "confirmed")
         .otherwise("unconfirmed")
     )
-    return (
-        names.groupBy(strip_prefix(F.trim(A.CONTRACTOR), TITLES).alias("untitled_name"))
-        .agg(F.count("*").alias("names"), *A.summed_spend(), verdict.alias("verdict"))
-        .where("names > 1")
-    )
+    merges = names.groupBy("untitled_name").agg(verdict.alias("verdict"), (F.min(trimmed) < F.max(trimmed)).alias("titled"))
+    merging = lookup_join(names, merges.where("titled"), ["untitled_name"], "inner")
+    return merging.select(A.CONTRACTOR, "untitled_name", "assignments", A.AMOUNT, "verdict")

@@ -32,21 +32,23 @@ def unit_name_merges(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_manager_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For assignments that name no manager, suggest the one whom their unit names most in their start year.
 
-    ``suggested_share`` is that manager's share of the unit's assignments that do name one. Both are null if none does.
+    ``suggested_share`` is that manager's share of the unit's assignments that do name one. Both are null if none does,
+    and for assignments without a unit. Those without a start are a year of their own.
     """
-    rows = A.require(A.fact_rows(spark, data_dir), A.UNIT, A.START)
+    rows = A.fact_rows(spark, data_dir)
     spellings = A.title_cased(rows.groupBy(A.UNIT, F.year(A.START).alias("anno"), A.MANAGER).agg(*A.spend()))
     cleansed = cleanse_names(spellings.withColumnRenamed(A.MANAGER, ORIGINAL), MANAGER_ALIASES.read(spark, data_dir))
     managers = cleansed.groupBy(A.UNIT, "anno", A.MANAGER).agg(*A.summed_spend())
 
     unnamed, assignments = is_missing(A.MANAGER), F.col("assignments")
-    named_rows = F.when(~unnamed, assignments)
+    is_evidence = ~unnamed & F.isnotnull(A.UNIT)
+    named_rows = F.when(is_evidence, assignments)
     return (
         managers.groupBy(A.UNIT, "anno")
         .agg(
             F.sum(F.when(unnamed, assignments)).alias("unnamed_rows"),
             total(F.when(unnamed, F.col(A.AMOUNT))).alias("unnamed_importo"),
-            most_frequent(F.when(~unnamed, F.col(A.MANAGER)), assignments).alias("suggested_manager"),
+            most_frequent(F.when(is_evidence, F.col(A.MANAGER)), assignments).alias("suggested_manager"),
             (F.max(named_rows) / F.sum(named_rows)).alias("suggested_share"),
         )
         .where("unnamed_rows > 0")

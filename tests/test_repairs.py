@@ -24,12 +24,11 @@ def test_spellings_of_a_unit_lead_to_its_most_frequent_one(spark, tmp_path):
 
 def test_a_missing_manager_is_taken_from_the_units_other_rows(spark, tmp_path):
     sport = [("sport", name) for name in (None, " ", "dott.", "ing. luca neri", "LUCA NERI", "luca neri", "anna blu")]
-    data_dir = assignments(
-        tmp_path, ["settore_dipartimento_area", "responsabile"], [*sport, ("casa", None), ("scuola", "anna blu")]
-    )
+    others = [("casa", None), ("scuola", "anna blu"), (None, None), (None, "anna blu")]
+    data_dir = assignments(tmp_path, ["settore_dipartimento_area", "responsabile"], sport + others)
     assert_same_rows(
         quality.missing_manager_suggestions(spark, data_dir),
-        [("Sport", 2024, 3, 30, "Luca Neri", 0.75), ("Casa", 2024, 1, 10, None, None)],
+        [("Sport", 2024, 3, 30, "Luca Neri", 0.75), *((unit, 2024, 1, 10, None, None) for unit in ("Casa", None))],
     )
 
 
@@ -37,10 +36,13 @@ def test_identifiers_decide_whether_a_title_may_be_dropped(spark, tmp_path):
     rows = [("avv. anna blu", VALID_VAT), ("anna blu", VALID_VAT)]
     rows += [("ing. ugo neri", VALID_VAT), ("ugo neri", OTHER_VAT)]
     rows += [("dr. eva rosa", None), ("eva rosa", VALID_VAT), ("arch. solo", VALID_VAT)]
+    rows += [("spaziata srl", VALID_VAT), (" spaziata srl ", VALID_VAT)]
     merges = contractors.contractor_title_merges(spark, assignments(tmp_path, ["ragione_sociale", "partita_iva"], rows))
     assert_same_rows(
-        merges.select("untitled_name", "verdict"),
-        [("Anna Blu", "confirmed"), ("Ugo Neri", "conflicting"), ("Eva Rosa", "unconfirmed")],
+        merges.select("ragione_sociale", "untitled_name", "verdict"),
+        [(title + "Anna Blu", "Anna Blu", "confirmed") for title in ("", "Avv. ")]
+        + [(title + "Ugo Neri", "Ugo Neri", "conflicting") for title in ("", "Ing. ")]
+        + [(title + "Eva Rosa", "Eva Rosa", "unconfirmed") for title in ("", "Dr. ")],
     )
 
 
