@@ -13,6 +13,18 @@ def to_amount(value: ColumnOrName, precision: int = 18, scale: int = 2) -> Colum
     return as_column(value).cast(f"decimal({precision},{scale})")
 
 
+def try_amount(value: ColumnOrName) -> Column:
+    """Read text or a number of any type as an amount in cents; null if it is malformed, not finite or too large.
+
+    Text is a decimal number in ASCII digits with an optional sign, point and exponent, between any ASCII white space.
+    """
+    text = F.btrim(as_column(value).cast("string"), F.lit(" \t\n\v\f\r"))
+    # Spark refuses, or labours over, extreme exponents even where the value is plainly zero.
+    is_zero = text.rlike(r"\A[^1-9eE]*+[eE]|[eE]-0*+[1-9][0-9]{6}")
+    amount = F.when(is_zero, "0").otherwise(text).try_cast("decimal(18,2)")
+    return F.when(text.rlike(r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"), amount)
+
+
 def total(amount: ColumnOrName) -> Column:
     """Sum amounts, or earlier totals, to ``TOTAL_TYPE``; null if there is none."""
     return F.sum(amount).cast(TOTAL_TYPE)

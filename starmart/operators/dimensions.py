@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_on, lookup_join
+from starmart.operators.joins import join_on
 from starmart.operators.numbering import next_number, number_rows
 from starmart.operators.rows import union_all
 from starmart.sources.scratch import materialize
@@ -93,12 +93,12 @@ def build_dimension(rows: DataFrame, dimension: Dimension) -> DataFrame:
     return with_unknown_member(_numbered(surviving_members(rows, dimension), dimension, start=1), dimension)
 
 
-def assign_keys(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """Give members the keys they have in ``stored``, and new ones the keys after the greatest stored one."""
+def assign_keys(members: DataFrame, stored: DataFrame, dimension: Dimension, first_new_key: int) -> DataFrame:
+    """Give members the keys they have in ``stored``, and number the others from ``first_new_key``."""
     known = stored.where(F.col(dimension.key) != UNKNOWN_KEY).select(dimension.natural_key, dimension.key)
     matched = materialize(join_on(members, known, [dimension.natural_key], "left", match_nulls=True), "members")
     new = matched.where(F.isnull(dimension.key)).drop(dimension.key)
-    numbered = _numbered(new, dimension, start=next_number(stored, dimension.key))
+    numbered = _numbered(new, dimension, start=first_new_key)
     return numbered.unionByName(matched.where(F.isnotnull(dimension.key)))
 
 
@@ -108,20 +108,7 @@ def extend_dimension(stored: DataFrame, new_rows: DataFrame, dimension: Dimensio
     A stored member stands for all rows that it was built from, so those are not read again.
     """
     members = surviving_members(union_all([stored, new_rows]), dimension)
-    return with_unknown_member(assign_keys(members, stored, dimension), dimension)
-
-
-def revise_dimension(stored: DataFrame, rows: DataFrame, changed_rows: DataFrame, dimension: Dimension) -> DataFrame:
-    """Bring a stored dimension in line with ``rows``, given the rows that entered or left since it was built.
-
-    Only the members that ``changed_rows`` mention are aggregated again. They keep their keys, and leave if no row
-    carries them any more.
-    """
-    on = [dimension.natural_key]
-    touched = changed_rows.select(*on).distinct()
-    revised = surviving_members(lookup_join(rows, touched, on, "left_semi", match_nulls=True), dimension)
-    untouched = join_on(stored.where(F.col(dimension.key) != UNKNOWN_KEY), touched, on, "left_anti", match_nulls=True)
-    return with_unknown_member(untouched.unionByName(assign_keys(revised, stored, dimension)), dimension)
+    return with_unknown_member(assign_keys(members, stored, dimension, next_number(stored, dimension.key)), dimension)
 
 
 def _numbered(members: DataFrame, dimension: Dimension, start: int) -> DataFrame:

@@ -33,9 +33,9 @@ def lookup_keys(sources: Sequence[DataFrame], dimensions: Mapping[Dimension, Dat
     return resolved.fillna(UNKNOWN_KEY, [dimension.key for dimension in dimensions])
 
 
-def prune_dimension(members: DataFrame, fact: DataFrame, key: str) -> DataFrame:
-    """Keep the members that the fact refers to."""
-    return members.join(fact.select(key).distinct(), key, "left_semi")
+def prune_dimension(members: DataFrame, used: DataFrame, key: str) -> DataFrame:
+    """Keep the members whose key is among the distinct keys that a fact has ``used``."""
+    return members.join(used.select(key), key, "left_semi")
 
 
 def star_join(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:

@@ -5,13 +5,15 @@ An assignment (*incarico*) is work that an organisational unit (*struttura*) of
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.concurrency import run_together
 from starmart.functions.dates import is_inverted
-from starmart.functions.money import to_amount, total
+from starmart.functions.money import to_amount, total, try_amount
 from starmart.functions.text import is_missing, remap, title_case
 from starmart.operators.dimensions import SOURCE
 from starmart.operators.rows import union_all
@@ -48,6 +50,10 @@ MISSING_MANAGER = "warning: responsabile mancante"
 MISSING_AMOUNT = "error: importo mancante"
 
 
+class MalformedAmountError(ValueError):
+    """A load met an amount that it could not read."""
+
+
 @dataclass(frozen=True, eq=False)
 class Source:
     """A publisher's feed of assignments.
@@ -74,6 +80,21 @@ class Source:
             MISSING_AMOUNT: F.isnull(self.columns[AMOUNT]),
         }
 
+    def malformed(self, landed: DataFrame) -> DataFrame:
+        """Keep the landed rows that have an amount which cannot be cast."""
+        return require(landed, self.columns[AMOUNT]).where(F.isnull(try_amount(self.columns[AMOUNT])))
+
+    def cast_amounts(self, landed: DataFrame, skip_malformed: bool = False) -> DataFrame:
+        """Round amounts of any other type to cents. A malformed one raises an error, unless its row may be skipped."""
+        amount = self.columns[AMOUNT]
+        if landed.schema[amount].dataType == self.table.schema[amount].dataType:
+            return landed
+        if skip_malformed:
+            landed = landed.where(F.isnull(amount) | F.isnotnull(try_amount(amount)))
+        elif fault := self.malformed(landed).first():
+            raise MalformedAmountError(f"{self.table.name} has the malformed amount {fault[amount]!r} at id {fault.id}")
+        return landed.withColumn(amount, try_amount(amount))
+
     def conform(self, landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Give landed rows the warehouse's column names and their ``source_system``. Names stay as landed."""
         selected = landed.select(*keep, *self.columns.values()).toDF(*keep, *self.columns)
@@ -139,9 +160,19 @@ class Landing:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Landing":
-        """Scan the landing layer in ``data_dir``. A missing column fails the load before it can empty the mart."""
-        tables = {source: source.table.read_checked(spark, data_dir) for source in SOURCES}
-        return cls(tables, MANAGER_ALIASES.read(spark, data_dir))
+        """Scan the landing layer in ``data_dir``. A malformed amount fails the load before it writes anything."""
+        return cls.read_uncast(spark, data_dir).with_cast_amounts()
+
+    @classmethod
+    def read_uncast(cls, spark: SparkSession, data_dir: str) -> "Landing":
+        """Scan the landing layer with amounts as stored. A missing column fails the load before it empties the mart."""
+        reads = [partial(source.table.read_checked, spark, data_dir, [source.columns[AMOUNT]]) for source in SOURCES]
+        return cls(dict(zip(SOURCES, run_together(spark, *reads))), MANAGER_ALIASES.read(spark, data_dir))
+
+    def with_cast_amounts(self, skip_malformed: bool = False) -> "Landing":
+        """Return the landing tables after ``Source.cast_amounts``."""
+        tables = {source: source.cast_amounts(landed, skip_malformed) for source, landed in self.tables.items()}
+        return replace(self, tables=tables)
 
     def fact_rows(self) -> DataFrame:
         """Return the conformed rows that become facts, with names as landed."""

@@ -8,6 +8,7 @@ from starmart.operators.records import read_records
 from starmart.operators.rows import keep_computed, union_all
 from starmart.operators.sizing import spread
 from starmart.plans import assignments as A
+from starmart.sources.file_tree import list_files
 from starmart.sources.layers import Snapshot, output_layer, replace_table
 from starmart.sources.scratch import cached
 from starmart.sources.tables import EXPORT_LINES
@@ -15,20 +16,38 @@ from starmart.sources.text_lines import read_numbered_lines
 
 QUARANTINE_TABLE = "rejected_lines"
 
+# The feed of a file whose name starts with none that is known.
+UNKNOWN_FEED = ""
 
-class MalformedAmountError(ValueError):
-    """A strict load met an amount that it could not read."""
+# Files that writers leave beside their output.
+_BOOKKEEPING = r"\A(?:_SUCCESS|\..*\.crc)\z"
+
+
+class UnknownExportError(ValueError):
+    """A load met a file of no known feed, and going on could have lost data."""
 
 
 def export_lines(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Return the line table of ``data_dir``, or the lines of the files in ``export_dir`` if that is given.
 
-    An export file's name must start with its feed, as in ``conferiti_2024.csv``.
+    An export file's name must start with its feed, as in ``conferiti_2024.csv``. Any other file, and any that Spark
+    hides because of a leading ``_`` or ``.`` in its path, is returned as one empty line of the ``UNKNOWN_FEED``.
     """
     if not export_dir:
         return EXPORT_LINES.read(spark, data_dir)
     feed = F.regexp_extract("file_name", r"\A" + any_of(source.feed for source in A.SOURCES), 0)
-    return read_numbered_lines(spark, export_dir).withColumn("feed", feed).select(EXPORT_LINES.schema.names)
+    lines = read_numbered_lines(spark, export_dir).withColumn("feed", feed).where(F.col("feed") != UNKNOWN_FEED)
+    files = list_files(spark, export_dir).withColumn("file_name", F.substring_index("path", "/", -1))
+    is_unread = (feed == UNKNOWN_FEED) | F.col("path").rlike(r"(?:\A|/)[_.]")
+    strays = files.where(is_unread & ~F.col("file_name").rlike(_BOOKKEEPING))
+    strays = strays.select(F.xxhash64("raw_path"), F.lit(UNKNOWN_FEED), "path", F.lit(1), F.lit(""))
+    return lines.select(EXPORT_LINES.schema.names).union(strays)
+
+
+def stray_files(lines: DataFrame) -> DataFrame:
+    """Return the first line of every file that belongs to no known feed, as a rejected line."""
+    is_stray = (F.col("feed") == UNKNOWN_FEED) & (F.col("line_no") == 1)
+    return lines.where(is_stray).withColumn("reason", F.lit("feed"))
 
 
 def record_lines(lines: DataFrame, source: A.Source) -> DataFrame:
@@ -58,21 +77,27 @@ def rejected_lines(records: DataFrame) -> DataFrame:
 def land_feed(lines: DataFrame, source: A.Source, out_dir: str | None = None, strict: bool = False) -> Snapshot:
     """Replace a feed's landing table and its quarantine, parsing each line once for both.
 
-    If ``strict``, a malformed amount raises ``MalformedAmountError`` and the earlier load stays current.
+    Files of no known feed are listed in the quarantine. If the feed has no file of its own they may be its misnamed
+    export, and raise ``UnknownExportError``. If ``strict`` they always do, and a malformed amount raises
+    ``MalformedAmountError``. After either error the earlier load stays current.
     """
+    strays = stray_files(lines)
+    if (stray := strays.first()) and (strict or lines.where(F.col("feed") == source.feed).isEmpty()):
+        raise UnknownExportError(f"{stray.file_name} belongs to no feed; its name would have to start with one")
     with cached(judge_records(lines, source)) as records:
         if strict:
             _require_readable_amounts(records, source)
         accepted = records.where(F.isnull("reason")).select("file_name", *source.table.schema.names)
+        rejected = union_all([rejected_lines(records), strays])
         with output_layer(lines.sparkSession, out_dir, source.table.name).replace() as snapshot:
-            snapshot.write_all({source.table.name: accepted, QUARANTINE_TABLE: rejected_lines(records)})
+            snapshot.write_all({source.table.name: accepted, QUARANTINE_TABLE: rejected})
     return snapshot
 
 
 def _require_readable_amounts(records: DataFrame, source: A.Source) -> None:
     has_bad_amount = F.array_contains("bad_fields.column", source.columns[A.AMOUNT])
     if fault := records.where(has_bad_amount).select("file_name", "line_no").first():
-        raise MalformedAmountError(f"malformed amount in {fault.file_name}, line {fault.line_no}")
+        raise A.MalformedAmountError(f"malformed amount in {fault.file_name}, line {fault.line_no}")
 
 
 def landing_load_collaborazione(
@@ -96,5 +121,6 @@ def landing_load_rejects(
 ) -> DataFrame:
     """Store every line of either feed that cannot be landed, with the reason, so the publisher can repair it."""
     lines = export_lines(spark, data_dir, export_dir)
-    rejected = union_all(rejected_lines(judge_records(lines, source)) for source in A.SOURCES)
+    rejected = [rejected_lines(judge_records(lines, source)) for source in A.SOURCES]
+    rejected = union_all([*rejected, stray_files(lines)] if export_dir else rejected)
     return replace_table(rejected, out_dir, QUARANTINE_TABLE)

@@ -1,4 +1,4 @@
-"""The star for analysts: through SQL, or as one wide table for tools that do not join."""
+"""The warehouse for analysts: through SQL, or as one wide table for tools that do not join."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,8 +8,9 @@ from starmart.plans import assignments as A
 from starmart.plans import star_schema as S
 from starmart.plans.warehouse.mart import MART_FACT, mart_table
 from starmart.plans.warehouse.refresh import Warehouse
+from starmart.sources import tables
 from starmart.sources.layers import Snapshot, replace_table
-from starmart.sources.sql_catalog import register_views
+from starmart.sources.sql_catalog import register_schema, register_views
 
 EXPORT_TABLE = "incarichi_flat"
 
@@ -34,6 +35,25 @@ SPEND_BY_YEAR_AND_CLASSIFICATION = """
     GROUP BY anno, descrizione_classificazione_incarico
 """
 
+FINDINGS_BY_MANAGER = f"""
+    WITH findings AS (
+        SELECT '{A.COLLABORAZIONE.label}' AS source_system, id AS id_incarico, error_code
+        FROM et_incarichi_collaborazione
+        UNION
+        SELECT '{A.CONFERITI.label}', id, error_code FROM et_incarichi_conferiti
+    ), flagged AS (
+        SELECT source_system, error_code, nominativo_responsabile AS spelling,
+            count(*) AS fact_rows, sum(importo) AS importo
+        FROM it_fact_incarichi JOIN findings USING (source_system, id_incarico)
+        GROUP BY ALL
+    )
+    SELECT source_system, error_code,
+        coalesce(nominativo_responsabile, '{S.MANAGERS.unknown[A.MANAGER]}') AS nominativo_responsabile,
+        sum(fact_rows) AS fact_rows, CAST(sum(importo) AS decimal(28,2)) AS importo, count(spelling) AS spellings
+    FROM flagged LEFT JOIN mt_mapping_responsabile ON nominativo_responsabile_originale = spelling
+    GROUP BY ALL
+"""
+
 
 def flatten_star(mart: Snapshot) -> DataFrame:
     """Return one row per fact row with the attributes of the members that it refers to."""
@@ -60,6 +80,47 @@ def mart_query(
     mart_dir: str | None = None,
     sql: str = SPEND_BY_YEAR_AND_CLASSIFICATION,
 ) -> DataFrame:
-    """Run SQL over the tables of the stored mart, loaded first if there is none; by default a report of spend."""
-    register_views(Warehouse.at(spark, out_dir, mart_dir=mart_dir).ensure_mart(data_dir))
+    """Run SQL over the tables of the stored mart, loaded first if there is none; by default a report of spend.
+
+    The statement may also read the landing tables and those of a stored integration layer.
+    """
+    warehouse = Warehouse.at(spark, out_dir, mart_dir=mart_dir)
+    if not warehouse.mart.is_loaded():
+        warehouse.resume(A.Landing.read(spark, data_dir))
+    _register_all(warehouse, data_dir)
+    return spark.sql(sql)
+
+
+def integration_query(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    integration_dir: str | None = None,
+    mart_dir: str | None = None,
+    schema: str | None = None,
+    sql: str = FINDINGS_BY_MANAGER,
+) -> DataFrame:
+    """Run SQL over the stored integration layer, loaded first if there is none.
+
+    By default it traces the audit's findings to the managers of the loaded assignments with the same id. Every table
+    goes by its plain name, as do those of landing and of a stored mart. With ``schema``, the integration tables are
+    also put into that schema of the session's catalog.
+    """
+    warehouse = Warehouse.at(spark, out_dir, integration_dir, mart_dir)
+    integration = warehouse.ensure_integration(data_dir)
+    if schema:
+        register_schema(integration, schema)
+    _register_all(warehouse, data_dir)
     return spark.sql(sql)
+
+
+def _register_all(warehouse: Warehouse, data_dir: str) -> None:
+    """Give the session a view of every table that exists in any of the three layers."""
+    spark = warehouse.mart.spark
+    for table in (tables.COLLABORAZIONE_LANDING, tables.CONFERITI_LANDING, tables.MANAGER_ALIASES):
+        if table.exists(spark, data_dir):
+            as_stored = [source.columns[A.AMOUNT] for source in A.SOURCES if source.table is table]
+            table.as_stored(spark, data_dir, as_stored).read(spark, data_dir).createOrReplaceTempView(table.name)
+    for layer in (warehouse.integration, warehouse.mart):
+        if layer.is_loaded():
+            register_views(layer.current())

@@ -1,105 +1,182 @@
 """Bring a stored warehouse up to date from the change log, keeping the keys that facts and reports already use."""
 
-from collections.abc import Mapping
-from dataclasses import replace
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_together
-from starmart.operators.dimensions import SOURCE, Dimension, extend_dimension, revise_dimension
-from starmart.operators.joins import lookup_join
+from starmart.operators.dimensions import (
+    SOURCE,
+    UNKNOWN_KEY,
+    Dimension,
+    assign_keys,
+    distinct_descriptions,
+    extend_dimension,
+    surviving_members,
+)
+from starmart.operators.joins import join_on, lookup_join
 from starmart.operators.numbering import next_number
 from starmart.operators.rows import union_all
-from starmart.operators.sizing import fits_broadcast
-from starmart.operators.star import lookup_keys
+from starmart.operators.star import lookup_keys, prune_dimension
 from starmart.plans import assignments as A
 from starmart.plans import star_schema as S
-from starmart.plans.landing.changes import apply_changes, final_changes, upserts
-from starmart.plans.managers.cleansing import NameRules, cleanse_names, manager_spellings
-from starmart.plans.warehouse.dimensions import dim_contractor
+from starmart.plans.landing.changes import LOG_ORDER, apply_changes, final_changes, upserts
+from starmart.plans.managers import cleansing
+from starmart.plans.warehouse import integration as I
+from starmart.plans.warehouse import mart as M
+from starmart.plans.warehouse.dimensions import build_calendar, dim_contractor, member_rows
 from starmart.plans.warehouse.errors import error_rows, error_table
-from starmart.plans.warehouse.integration import LOOKED_UP, WIDE_FACT, integration_table, resolve_keys, write_dimensions
-from starmart.plans.warehouse.mart import member_usage, publish_mart
 from starmart.plans.warehouse.refresh import Warehouse
 from starmart.plans.warehouse.staging import stage_for_fact
-from starmart.sources.layers import Snapshot, output_layer
-from starmart.sources.scratch import materialize
+from starmart.sources.layers import Layer, Snapshot, output_layer
+from starmart.sources.revisions import replace_rows
+from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.tables import COLLABORAZIONE_UPDATES
 
 # The source to which the change log belongs.
 LOGGED = A.COLLABORAZIONE
 
-
-def merge_log(warehouse: Warehouse, landing: A.Landing, updates: DataFrame) -> Snapshot:
-    """Apply the log of all changes since ``landing`` to a warehouse loaded from it, and return the new mart.
-
-    Apart from key values, row numbers and load times, the result equals a full refresh from the merged landing
-    table. But only the changed rows are audited, staged and looked up, and only the members they mention are
-    aggregated again. Applying the same log twice changes nothing further.
-    """
-    before = warehouse.integration.current()
-    changes = materialize(final_changes(updates), "changes")
-    changed_ids = changes.select(F.col("id").alias(A.ID))
-    merged = _merged_landing(landing, changes)
-
-    old_fact, is_logged = before.read(WIDE_FACT), F.col(SOURCE) == LOGGED.label
-    logged = old_fact.where(is_logged)
-    incoming = stage_for_fact(LOGGED, upserts(changes), first_row=next_number(logged, A.ROW_NUMBER))
-    outgoing = lookup_join(logged, changed_ids, [A.ID], "left_semi").withColumn(A.CODE, F.col(S.LANDED_CODE))
-    kept = old_fact.where(~is_logged).union(lookup_join(logged, changed_ids, [A.ID], "left_anti"))
-
-    with warehouse.integration.replace(settings=before.settings) as after:
-        keys, _ = run_together(
-            after.spark,
-            partial(_revise_dimensions, before, after, merged, union_all([outgoing, incoming])),
-            partial(after.write_all, _revised_errors(before, changes)),
-        )
-        after.write(WIDE_FACT, _merged_fact(kept, incoming, keys))
-    return publish_mart(after, warehouse.mart, reconcile_with=merged)
-
-
-def _merged_landing(landing: A.Landing, changes: DataFrame) -> A.Landing:
-    """Apply the changes to landing. Every dimension reads the result, so it is stored if it takes a shuffle."""
-    merged = apply_changes(landing.tables[LOGGED], changes).select(*LOGGED.columns.values())
-    if not fits_broadcast(changes.select("id")):
-        merged = materialize(merged, "merged")
-    return replace(landing, tables={**landing.tables, LOGGED: merged})
+_ROW_KEY = (SOURCE, A.ROW_NUMBER)
 
 
-def _revised_errors(before: Snapshot, changes: DataFrame) -> dict[str, DataFrame]:
-    """Return the error tables with the errors of changed ids replaced by those of their new rows."""
-    tables = {source: before.read(error_table(source)) for source in A.SOURCES}
-    standing = lookup_join(tables[LOGGED], changes.select("id"), ["id"], "left_anti")
-    tables[LOGGED] = standing.union(error_rows(LOGGED, upserts(changes)).select(standing.columns))
-    return {error_table(source): errors for source, errors in tables.items()}
-
-
-def _revise_dimensions(
-    before: Snapshot, after: Snapshot, merged: A.Landing, changed_rows: DataFrame
-) -> dict[Dimension, DataFrame]:
-    """Store the dimensions with the members of the staged ``changed_rows`` revised, and return their key tables."""
-    rules = NameRules(**before.settings)
-    mentions = materialize(changed_rows.select(SOURCE, *[dimension.natural_key for dimension in LOOKED_UP]), "mentions")
-
-    def revise(rows: DataFrame, dimension: Dimension) -> DataFrame:
-        touched = mentions
-        if dimension is S.MANAGERS:
-            touched = cleanse_names(manager_spellings(mentions), merged.aliases, rules)
-        return revise_dimension(before.read(integration_table(dimension)), rows, touched, dimension)
-
-    return write_dimensions(after, merged, rules, build=revise)
-
+def merge_log(warehouse: Warehouse, landing: A.Landing, updates: DataFrame) -> Snapshot:
+    """Apply a log of changes to a warehouse that was loaded from ``landing``, and return the new mart.
 
-def _merged_fact(kept: DataFrame, incoming: DataFrame, keys: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Resolve the incoming rows and add them to the kept fact rows.
+    Apart from key values, row numbers and load times, the result equals a full refresh from the merged landing table.
+    The warehouse remembers what it has applied, so logs may be cumulative, overlap or follow each other in any order.
 
-    A kept row keeps its own members alive, so its keys stand. The classification is the exception: other rows
-    decide whether its code is known.
+    Only the changed rows are audited, staged and looked up, and only the files that hold changed rows or members are
+    written again. What still follows the size of the warehouse is scans of a few columns, and the amount check.
     """
-    reclassified = lookup_keys([kept.drop(S.CLASSIFICATIONS.key)], {S.CLASSIFICATIONS: keys[S.CLASSIFICATIONS]})
-    return union_all([reclassified, resolve_keys([incoming], keys)]).select(*S.WIDE_FACT_COLUMNS)
+    spark, before = warehouse.integration.spark, warehouse.integration.current()
+    with scratch_scope(spark):
+        with warehouse.integration.replace(settings=before.settings) as after:
+            changes = _record_changes(before, after, final_changes(updates))
+            merged = apply_changes(landing.tables[LOGGED], after.read(I.APPLIED_CHANGES))
+            merged = replace(landing, tables={**landing.tables, LOGGED: merged})
+            merge = _Merge(before, after, merged, changes)
+            (leaving, entering), _ = run_together(spark, merge.revise_star, merge.revise_errors)
+
+        if warehouse.mart.is_loaded() and warehouse.mart.current().built_from == before.name:
+            return _revise_mart(warehouse.mart, after, merged, leaving, entering)
+        return M.publish_mart(after, warehouse.mart, reconcile_with=merged)
+
+
+def _record_changes(before: Snapshot, after: Snapshot, changes: DataFrame) -> DataFrame:
+    """Store and return the changes that are later than whatever has been applied to their ids."""
+    if I.APPLIED_CHANGES not in before.schemas:
+        return after.write(I.APPLIED_CHANGES, changes)
+    place = F.struct(*LOG_ORDER)
+    compared = changes.join(before.read(I.APPLIED_CHANGES).select("id", place.alias("applied")), "id", "left")
+    changes = materialize(compared.where(F.isnull("applied") | (place > F.col("applied"))).drop("applied"), "changes")
+    replace_rows(before, after, I.APPLIED_CHANGES, changes.select("id"), changes)
+    return changes
+
+
+@dataclass(frozen=True)
+class _Merge:
+    """The step from one snapshot of the integration layer to the next, given the landing tables as ``merged``."""
+
+    before: Snapshot
+    after: Snapshot
+    merged: A.Landing
+    changes: DataFrame
+
+    def revise_errors(self) -> None:
+        """Replace the errors of the changed ids by those of their new rows."""
+        new_errors = error_rows(LOGGED, upserts(self.changes))
+        replace_rows(self.before, self.after, error_table(LOGGED), self.changes.select("id"), new_errors)
+        for source in set(A.SOURCES) - {LOGGED}:
+            self.after.inherit(self.before, error_table(source))
+
+    def revise_star(self) -> tuple[DataFrame, DataFrame]:
+        """Revise the dimensions and the wide fact, and return the fact rows that left and those that entered."""
+        spark, fact = self.after.spark, self.before.read(I.WIDE_FACT)
+        logged = fact.where(F.col(SOURCE) == LOGGED.label)
+        outgoing, incoming = run_together(
+            spark,
+            lambda: materialize(lookup_join(logged, self._changed_ids, [A.ID], "left_semi"), "outgoing"),
+            lambda: stage_for_fact(LOGGED, upserts(self.changes), first_row=next_number(logged, A.ROW_NUMBER)),
+        )
+        mentions = union_all([outgoing.withColumn(A.CODE, F.col(S.LANDED_CODE)), incoming])
+        remaining = union_all([self._kept, incoming])
+        run_together(spark, *[partial(self._revise, dimension, mentions, remaining) for dimension in S.DIMENSIONS])
+
+        keys, moved = I.key_tables(self.after), self._rows_with_moved_codes()
+        reclassified = lookup_keys([moved.drop(S.CLASSIFICATIONS.key)], {S.CLASSIFICATIONS: keys[S.CLASSIFICATIONS]})
+        entering = union_all([I.resolve_keys([incoming], I.members_for(incoming, keys)), reclassified])
+        leaving, entering = outgoing.union(moved), materialize(entering.select(*S.WIDE_FACT_COLUMNS), "entering")
+        replace_rows(self.before, self.after, I.WIDE_FACT, leaving.select(*_ROW_KEY), entering)
+        return leaving, entering
+
+    @property
+    def _changed_ids(self) -> DataFrame:
+        return self.changes.select(F.col("id").alias(A.ID))
+
+    @cached_property
+    def _kept(self) -> DataFrame:
+        fact, is_logged = self.before.read(I.WIDE_FACT), F.col(SOURCE) == LOGGED.label
+        return fact.where(~is_logged).union(lookup_join(fact.where(is_logged), self._changed_ids, [A.ID], "left_anti"))
+
+    def _revise(self, dimension: Dimension, mentions: DataFrame, remaining: DataFrame) -> None:
+        """Revise a dimension. Only attributes need the landing tables; the ``remaining`` fact rows have all else."""
+        if dimension in S.CALENDARS:
+            self.after.write(I.integration_table(dimension), build_calendar(remaining, dimension))
+        elif dimension is S.MANAGERS:
+            rules = cleansing.NameRules(**self.before.settings)
+            mentioned, cleansed = (
+                cleansing.cleanse_names(cleansing.manager_spellings(rows), self.merged.aliases, rules)
+                for rows in (mentions, remaining)
+            )
+            cleansed = materialize(cleansed, "managers")
+            self.after.write(cleansing.MAPPING_TABLE, cleansing.name_mapping(cleansed))
+            self._revise_members(dimension, mentioned, cleansed)
+        elif dimension.attributes:
+            self._revise_members(dimension, mentions, member_rows(self.merged.fact_rows(), dimension))
+        else:
+            self._revise_members(dimension, mentions, distinct_descriptions(remaining, dimension))
+
+    def _revise_members(self, dimension: Dimension, mentions: DataFrame, rows: DataFrame) -> None:
+        """Aggregate the mentioned members again. They keep their keys, and leave if no row carries them any more."""
+        table, on = I.integration_table(dimension), [dimension.natural_key]
+        touched = materialize(mentions.select(*on).distinct(), "touched")
+        stored = self.before.read(table).where(F.col(dimension.key) != UNKNOWN_KEY)
+        old = join_on(stored.select(*on, dimension.key), touched, on, "left_semi", match_nulls=True)
+        old = materialize(old, "members")
+        members = surviving_members(lookup_join(rows, touched, on, "left_semi", match_nulls=True), dimension)
+        revised = assign_keys(members, old, dimension, next_number(stored, dimension.key))
+        replace_rows(self.before, self.after, table, old.select(dimension.key), revised)
+
+    def _rows_with_moved_codes(self) -> DataFrame:
+        """Return the untouched fact rows whose code the changes have made known or unknown."""
+        table = I.integration_table(S.CLASSIFICATIONS)
+        codes = union_all(A.require(snapshot.read(table), A.CODE) for snapshot in (self.before, self.after))
+        moved = materialize(codes.groupBy(A.CODE).count().where("count = 1").select(A.CODE), "codes")
+        if moved.isEmpty():
+            return self._kept.limit(0)
+        return materialize(lookup_join(self._kept, moved, [A.CODE], "left_semi"), "moved")
+
+
+def _revise_mart(
+    layer: Layer, integration: Snapshot, merged: A.Landing, leaving: DataFrame, entering: DataFrame
+) -> Snapshot:
+    """Make the same change to the mart's fact, and publish again the members that the changed rows refer to."""
+    before = layer.current()
+    mentioned = materialize(M.stacked_keys(leaving.union(entering)).select("dimension", "key").distinct(), "keys")
+    still_used = M.stacked_keys(integration.read(I.WIDE_FACT)).join(mentioned, ["dimension", "key"], "left_semi")
+    touched, used = M.by_dimension(mentioned), M.by_dimension(materialize(still_used.drop(A.AMOUNT).distinct(), "keys"))
+
+    revisions = {M.MART_FACT: (leaving.select(*_ROW_KEY), entering)}
+    for dimension in S.DIMENSIONS:
+        members = prune_dimension(integration.read(I.integration_table(dimension)), used[dimension], dimension.key)
+        revisions[M.mart_table(dimension)] = (touched[dimension], members)
+    with layer.replace(built_from=integration) as after:
+        revise = partial(replace_rows, before, after)
+        run_together(layer.spark, *[partial(revise, table, *rows) for table, rows in revisions.items()])
+        after.write(M.AMOUNT_CHECK, M.reconcile(merged, integration, after))
+    return after
 
 
 def mart_incremental_merge(
@@ -111,12 +188,12 @@ def mart_incremental_merge(
 ) -> DataFrame:
     """Apply the change log to the stored warehouse and list the mart's members with the facts that use them.
 
-    The warehouse is loaded first only if none is stored.
+    The log may hold all changes so far or only the new ones. The warehouse is loaded first only if none is stored.
     """
     warehouse = Warehouse.at(spark, out_dir, integration_dir, mart_dir)
     warehouse.ensure_mart(data_dir)
     updates = COLLABORAZIONE_UPDATES.read(spark, data_dir)
-    return member_usage(merge_log(warehouse, A.Landing.read(spark, data_dir), updates))
+    return M.member_usage(merge_log(warehouse, A.Landing.read(spark, data_dir), updates))
 
 
 def dim_contractor_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -124,7 +201,7 @@ def dim_contractor_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     No member is removed and no key changes. The dimension is built first only if ``out_dir`` does not hold it.
     """
-    key, table = S.CONTRACTORS.key, integration_table(S.CONTRACTORS)
+    key, table = S.CONTRACTORS.key, I.integration_table(S.CONTRACTORS)
     layer = output_layer(spark, out_dir, table)
     if not layer.is_loaded():
         with layer.replace() as initial:

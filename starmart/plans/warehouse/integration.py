@@ -1,6 +1,6 @@
 """The integration layer: error tables, the name mapping, complete dimensions and the wide fact."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
 from functools import partial
@@ -12,6 +12,7 @@ from starmart.concurrency import run_together
 from starmart.functions.dates import date_key, duration_days
 from starmart.operators.dimensions import UNKNOWN_KEY, Dimension, build_dimension
 from starmart.operators.joins import lookup_join
+from starmart.operators.sizing import fits_broadcast
 from starmart.operators.star import lookup_keys
 from starmart.plans import assignments as A
 from starmart.plans import star_schema as S
@@ -20,11 +21,14 @@ from starmart.plans.warehouse.dimensions import build_calendar, member_rows
 from starmart.plans.warehouse.errors import error_rows, error_table
 from starmart.plans.warehouse.staging import stage_for_fact
 from starmart.sources.layers import Layer, Snapshot, output_layer
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, scratch_scope
 
 INTEGRATION = "integration"
 WIDE_FACT = "it_fact_incarichi"
 
+# The work table in which merges keep the latest change that they have applied to each id.
+APPLIED_CHANGES = "applied_changes"
+
 # The dimensions whose keys have to be looked up. A calendar's key is computed from the date.
 LOOKED_UP = (S.CLASSIFICATIONS, S.UNITS, S.MANAGERS, S.CONTRACTORS, S.ACTS)
 
@@ -47,7 +51,7 @@ def load_integration(
     """
     loaded_at = loaded_at or datetime.now(UTC)
     errors = {error_table(source): error_rows(source, landed) for source, landed in landing.tables.items()}
-    with layer.replace(settings=asdict(rules)) as snapshot:
+    with scratch_scope(layer.spark), layer.replace(settings=asdict(rules)) as snapshot:
         keys, _, *staged = run_together(
             layer.spark,
             partial(write_dimensions, snapshot, landing, rules),
@@ -59,16 +63,9 @@ def load_integration(
 
 
 def write_dimensions(
-    snapshot: Snapshot,
-    landing: A.Landing,
-    rules: cleansing.NameRules = cleansing.DEFAULT_RULES,
-    *,
-    build: Callable[[DataFrame, Dimension], DataFrame] = build_dimension,
+    snapshot: Snapshot, landing: A.Landing, rules: cleansing.NameRules = cleansing.DEFAULT_RULES
 ) -> dict[Dimension, DataFrame]:
-    """Store the name mapping and the dimensions, all at the same time, and return their ``key_tables``.
-
-    ``build`` turns the rows that describe a looked-up dimension into its table.
-    """
+    """Store the name mapping and the dimensions, all at the same time, and return their ``key_tables``."""
     rows = landing.fact_rows()
 
     def write_managers() -> None:
@@ -76,7 +73,7 @@ def write_dimensions(
         cleansed = materialize(cleansed, "managers")
         run_together(
             snapshot.spark,
-            lambda: snapshot.write(integration_table(S.MANAGERS), build(cleansed, S.MANAGERS)),
+            lambda: snapshot.write(integration_table(S.MANAGERS), build_dimension(cleansed, S.MANAGERS)),
             lambda: snapshot.write(cleansing.MAPPING_TABLE, cleansing.name_mapping(cleansed)),
         )
 
@@ -84,7 +81,7 @@ def write_dimensions(
         if dimension in S.CALENDARS:
             members = build_calendar(rows, dimension)
         else:
-            members = build(member_rows(rows, dimension), dimension)
+            members = build_dimension(member_rows(rows, dimension), dimension)
         snapshot.write(integration_table(dimension), members)
 
     others = [partial(write, dimension) for dimension in S.DIMENSIONS if dimension is not S.MANAGERS]
@@ -104,6 +101,21 @@ def key_tables(integration: Snapshot) -> dict[Dimension, DataFrame]:
     return tables | {S.MANAGERS: materialize(by_spelling, "manager-keys")}
 
 
+def wanted_members(staged: DataFrame, dimension: Dimension) -> DataFrame:
+    """Return the distinct natural keys that staged rows will look up in a dimension."""
+    return staged.withColumn(A.CODE, A.current_code()).select(dimension.natural_key).distinct()
+
+
+def members_for(staged: DataFrame, keys: Mapping[Dimension, DataFrame]) -> dict[Dimension, DataFrame]:
+    """Cut large key tables down to what a few staged rows need, so that they are scanned instead of shuffled."""
+
+    def cut_down(dimension: Dimension, members: DataFrame) -> DataFrame:
+        wanted = wanted_members(staged, dimension)
+        return members if fits_broadcast(members) else members.join(wanted, dimension.natural_key, "left_semi")
+
+    return {dimension: cut_down(dimension, members) for dimension, members in keys.items()}
+
+
 def resolve_keys(staged: Sequence[DataFrame], keys: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Stack staged sources and add the seven dimension keys and the duration. No row is lost or repeated.
 

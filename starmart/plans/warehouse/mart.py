@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import to_amount, total
+from starmart.operators.audit import check_keys
 from starmart.operators.dimensions import SOURCE, UNKNOWN_KEY, Dimension
 from starmart.operators.rows import union_all
 from starmart.operators.star import prune_dimension, star_join
@@ -11,6 +12,7 @@ from starmart.plans import assignments as A
 from starmart.plans import star_schema as S
 from starmart.plans.warehouse.integration import INTEGRATION, WIDE_FACT, integration_table
 from starmart.sources.layers import Layer, Snapshot
+from starmart.sources.scratch import materialize, scratch_scope
 
 LANDING = "landing"
 MART = "dwh"
@@ -26,16 +28,25 @@ def mart_table(dimension: Dimension) -> str:
 def star_tables(integration: Snapshot) -> dict[str, DataFrame]:
     """Derive the mart's fact and pruned dimensions, by table name, from a stored integration layer."""
     fact = integration.read(WIDE_FACT).select(*S.MART_FACT_COLUMNS)
+    used = by_dimension(materialize(stacked_keys(fact).select("dimension", "key").distinct(), "keys"))
     dimensions = {
-        mart_table(dimension): prune_dimension(integration.read(integration_table(dimension)), fact, dimension.key)
-        for dimension in S.DIMENSIONS
+        mart_table(dimension): prune_dimension(integration.read(integration_table(dimension)), keys, dimension.key)
+        for dimension, keys in used.items()
     }
     return {MART_FACT: fact, **dimensions}
 
 
+def by_dimension(stacked: DataFrame) -> dict[Dimension, DataFrame]:
+    """Split rows of ``dimension`` and ``key`` into each dimension's keys, under their own column name."""
+    return {
+        dimension: stacked.where(F.col("dimension") == dimension.name).select(F.col("key").alias(dimension.key))
+        for dimension in S.DIMENSIONS
+    }
+
+
 def publish_mart(integration: Snapshot, layer: Layer, reconcile_with: A.Landing | None = None) -> Snapshot:
     """Replace the mart with the star of ``integration``. Given the landing tables, also store the amount check."""
-    with layer.replace(built_from=integration) as mart:
+    with scratch_scope(layer.spark), layer.replace(built_from=integration) as mart:
         mart.write_all(star_tables(integration))
         if reconcile_with:
             mart.write(AMOUNT_CHECK, reconcile(reconcile_with, integration, mart))
@@ -46,10 +57,14 @@ def reconcile(landing: A.Landing, integration: Snapshot, mart: Snapshot) -> Data
     """Total the amounts per source in each layer, from that layer's own tables. A difference is reported, not raised.
 
     The mart is totalled through all seven dimensions, so a missing member lowers its total and a repeated one
-    raises it.
+    raises it. One pass over the keys finds the dimensions with such a fault. Only those have to be joined to the fact,
+    since a join to any other provably returns every fact row once.
     """
-    dimensions = {dimension: mart.read(mart_table(dimension)).select(dimension.key) for dimension in S.DIMENSIONS}
-    facts = {INTEGRATION: integration.read(WIDE_FACT), MART: star_join(mart.read(MART_FACT), dimensions)}
+    fact = mart.read(MART_FACT)
+    keys = check_keys(stacked_members(mart), stacked_keys(fact), "key", by=["dimension"])
+    faulty = keys.where("violates OR key IS NULL").agg(F.collect_set("dimension")).first()[0]
+    dimensions = {d: mart.read(mart_table(d)).select(d.key) for d in S.DIMENSIONS if d.name in faulty}
+    facts = {INTEGRATION: integration.read(WIDE_FACT), MART: star_join(fact, dimensions)}
     landed_totals = [
         landed.select(total(to_amount(source.columns[A.AMOUNT])), F.lit(source.label), F.lit(LANDING))
         for source, landed in landing.tables.items()
@@ -81,11 +96,13 @@ def stacked_keys(fact: DataFrame) -> DataFrame:
     return fact.unpivot(A.AMOUNT, keys, "dimension", "key")
 
 
+def key_usage(fact: DataFrame) -> DataFrame:
+    """Return for each ``dimension`` and ``key`` the number and total of the fact rows that hold it."""
+    groups = stacked_keys(fact).groupBy("dimension", "key")
+    return groups.agg(F.count("*").alias("fact_rows"), total(A.AMOUNT).alias(A.AMOUNT))
+
+
 def member_usage(mart: Snapshot) -> DataFrame:
     """Return every published member with the number and total of the fact rows that refer to it."""
-    used = (
-        stacked_keys(mart.read(MART_FACT))
-        .groupBy("dimension", "key")
-        .agg(F.count("*").alias("fact_rows"), total(A.AMOUNT).alias(A.AMOUNT))
-    )
+    used = key_usage(mart.read(MART_FACT))
     return stacked_members(mart).join(used, ["dimension", "key"], "left").fillna(0, ["fact_rows"]).drop("key")

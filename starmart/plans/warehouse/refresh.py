@@ -13,7 +13,7 @@ from starmart.functions.money import total
 from starmart.operators.rows import literal_rows, union_all
 from starmart.plans import assignments as A
 from starmart.plans.managers.cleansing import DEFAULT_RULES, NameRules
-from starmart.plans.warehouse.integration import INTEGRATION, WIDE_FACT, load_integration
+from starmart.plans.warehouse.integration import APPLIED_CHANGES, INTEGRATION, WIDE_FACT, load_integration
 from starmart.plans.warehouse.mart import AMOUNT_CHECK, MART, MART_FACT, member_usage, publish_mart
 from starmart.sources.layers import Layer, Snapshot, output_path
 
@@ -80,6 +80,7 @@ class Warehouse:
         """Count the rows of every stored table and total the amounts of the two facts, in one aggregation."""
         layers = {INTEGRATION: self.integration.current(), MART: self.mart.current()}
         tables = [(layer, table) for layer, snapshot in layers.items() for table in snapshot.schemas]
+        tables = [(layer, table) for layer, table in tables if table != APPLIED_CHANGES]
         rows = union_all(
             layers[layer]
             .read(table)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators.rows import literal_rows, union_all
 from starmart.session import shuffle_partitions
@@ -22,68 +23,77 @@ from starmart.sources.scratch import materialize
 # The task functions below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ENTRY_SCHEMA = pa.schema({"path": pa.string(), "is_folder": pa.bool_()})
-_CONTENT_SCHEMA = pa.schema({"path": pa.string(), "content": pa.binary(), "read_error": pa.string()})
+_COLUMNS = "raw_path binary, is_folder boolean, content binary, read_error string"
+_SCHEMA = pa.schema(
+    {"raw_path": pa.binary(), "is_folder": pa.bool_(), "content": pa.binary(), "read_error": pa.string()}
+)
 _BATCH_BYTES = 16 << 20
+_ROW_BYTES = 500
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Return the ``path`` of every file below ``root``, relative to it. Each level of folders is one Spark job.
+    """List every file below ``root``, and with a ``read_error`` every folder there that cannot be listed.
 
-    Links to folders are not followed, and a folder below ``root`` that is forbidden or gone is passed over.
+    ``raw_path`` is the exact path relative to ``root``, and ``path`` the same as text, with U+FFFD for bytes that are
+    not UTF-8. A folder's paths end in ``/``. Links to folders are not followed. Each level is one Spark job.
     """
-    folders, levels = literal_rows(spark, [("",)], "path string"), []
+    folders, levels = literal_rows(spark, [("",)], "raw_path binary"), []
     while not folders.isEmpty():
-        spread = folders.repartition(shuffle_partitions(spark), "path")
-        levels.append(materialize(spread.mapInArrow(partial(_list, root), "path string, is_folder boolean"), "listing"))
-        folders = levels[-1].where("is_folder").select("path")
-    return union_all(levels).where("NOT is_folder").select("path")
+        levels.append(materialize(_for_each_path(folders, _list, root), "listing"))
+        folders = levels[-1].where("is_folder")
+    return _with_path(union_all(levels).where("NOT is_folder").select("raw_path", "read_error"))
 
 
-def read_files(paths: DataFrame, root: str) -> DataFrame:
-    """Return each ``path`` with its ``content``, or with a ``read_error`` if it could not be read."""
-    spread = paths.select("path").repartition(shuffle_partitions(paths.sparkSession), "path")
-    return spread.mapInArrow(partial(_read, root), "path string, content binary, read_error string")
+def read_files(listed: DataFrame, root: str) -> DataFrame:
+    """Return each listed file with its ``content``, or with a ``read_error`` if it could not be read."""
+    return _with_path(_for_each_path(listed, _read, root).drop("is_folder"))
 
 
-def _list(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = fs.FileSystem.from_uri(root)
-    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-        try:
-            children = _children(file_system, posixpath.join(base, folder))
-        except (PermissionError, FileNotFoundError):
-            if not folder:
-                raise
-            continue
-        entries = [{"path": posixpath.join(folder, name), "is_folder": is_folder} for name, is_folder in children]
-        yield pa.RecordBatch.from_pylist(entries, _ENTRY_SCHEMA)
-
-
-def _children(file_system: fs.FileSystem, folder: str) -> list[tuple[str, bool]]:
-    if isinstance(file_system, fs.LocalFileSystem):
-        # Arrow would follow links to folders, and leave out broken links instead of reporting them as unreadable.
-        with os.scandir(folder) as entries:
-            return [(_valid_text(entry.name), entry.is_dir(follow_symlinks=False)) for entry in entries]
-    children = file_system.get_file_info(fs.FileSelector(folder))
-    return [(child.base_name, child.type == fs.FileType.Directory) for child in children]
+def _with_path(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("path", F.make_valid_utf8(F.col("raw_path").cast("string")))
 
 
-def _valid_text(name: str) -> str:
-    """Repair a name that is not UTF-8. Its file is then reported as unreadable instead of failing the task."""
-    return os.fsencode(name).decode(errors="replace")
+def _for_each_path(rows: DataFrame, visit, root: str) -> DataFrame:
+    spread = rows.select("raw_path").repartition(shuffle_partitions(rows.sparkSession), "raw_path")
+    return spread.mapInArrow(partial(_visit_all, visit, root if "://" in root else os.path.abspath(root)), _COLUMNS)
 
 
-def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _visit_all(visit, root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = fs.FileSystem.from_uri(root)
-    files, size = [], 0
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        try:
-            with file_system.open_input_stream(posixpath.join(base, path), compression=None) as stream:
-                files.append({"path": path, "content": stream.read()})
-        except OSError as error:
-            files.append({"path": path, "read_error": str(error)})
-        size += len(path) + len(files[-1].get("content", b""))
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(files, _CONTENT_SCHEMA)
-            files, size = [], 0
-    yield pa.RecordBatch.from_pylist(files, _CONTENT_SCHEMA)
+    rows, size = [], 0
+    for path in (path for batch in batches for path in batch["raw_path"].to_pylist()):
+        for row in visit(file_system, posixpath.join(base.encode(), path), path):
+            rows.append(row)
+            if (size := size + _ROW_BYTES + len(row.get("content", b""))) >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
+                rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
+
+
+def _list(file_system: fs.FileSystem, location: bytes, path: bytes) -> Iterator[dict]:
+    try:
+        for name, is_folder in _children(file_system, location):
+            yield {"raw_path": path + name + b"/" * is_folder, "is_folder": is_folder}
+    except OSError as error:
+        if not path:
+            raise
+        yield {"raw_path": path, "is_folder": False, "read_error": str(error)}
+
+
+def _children(file_system: fs.FileSystem, folder: bytes) -> Iterator[tuple[bytes, bool]]:
+    if isinstance(file_system, fs.LocalFileSystem):
+        # Arrow would follow links to folders, leave out broken links, and accept only names that are UTF-8.
+        with os.scandir(folder) as entries:
+            yield from ((entry.name, entry.is_dir(follow_symlinks=False)) for entry in entries)
+    else:
+        for child in file_system.get_file_info(fs.FileSelector(folder.decode())):
+            yield child.base_name.encode(), child.type == fs.FileType.Directory
+
+
+def _read(file_system: fs.FileSystem, location: bytes, path: bytes) -> Iterator[dict]:
+    is_local = isinstance(file_system, fs.LocalFileSystem)
+    try:
+        with open(location, "rb") if is_local else file_system.open_input_file(location.decode()) as stream:
+            yield {"raw_path": path, "content": stream.read()}
+    except OSError as error:
+        yield {"raw_path": path, "read_error": str(error)}

@@ -6,13 +6,15 @@ the newest snapshot that has a manifest, so a stopped load leaves the old tables
     integration/snapshot-000001-5c1f09aa/{_manifest.json, it_fact_incarichi/, ...}
     integration/snapshot-000002-e07b44d3/{it_fact_incarichi/}                        stopped, so ignored
 
+A merge writes only the files that change, and its manifest lists the files of earlier snapshots that still count.
+
 Nothing is ever deleted here. ``Layer.superseded`` names the folders that a retention policy may expire.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -39,6 +41,7 @@ class Snapshot:
         built_from: The name of the snapshot, in another layer, from which they were derived.
         settings: What a later job needs to know about how they were built.
         schemas: The schema of each stored table.
+        inherited: For some tables, files of earlier snapshots that belong to them, relative to the layer's folder.
     """
 
     spark: SparkSession
@@ -46,6 +49,7 @@ class Snapshot:
     built_from: str | None = None
     settings: Mapping[str, Any] = field(default_factory=dict)
     schemas: dict[str, StructType] = field(default_factory=dict)
+    inherited: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
@@ -56,9 +60,25 @@ class Snapshot:
         """Return the folder of a table."""
         return f"{self.path}/{table}"
 
-    def read(self, table: str) -> DataFrame:
-        """Scan a stored table."""
-        return self.spark.read.schema(self.schemas[table]).parquet(self.path_of(table))
+    @property
+    def layer_path(self) -> str:
+        """The folder of the snapshot's layer."""
+        return self.path.rsplit("/", 1)[0]
+
+    def locations(self, table: str) -> list[str]:
+        """Return the folder and the inherited files that make up a table, relative to the layer's folder."""
+        return [f"{self.name}/{table}", *self.inherited.get(table, [])]
+
+    def read(self, table: str, files: Collection[str] | None = None) -> DataFrame:
+        """Scan a stored table, or only some of its files, given relative to the layer's folder."""
+        paths = [f"{self.layer_path}/{location}" for location in (self.locations(table) if files is None else files)]
+        return self.spark.read.schema(self.schemas[table]).parquet(*paths)
+
+    def inherit(self, earlier: "Snapshot", table: str, without: Collection[str] = ()) -> None:
+        """Let the files of an unpartitioned table of an earlier snapshot of this layer count here too, except some."""
+        files = {"/".join(file.rsplit("/", 3)[1:]) for file in earlier.read(table).inputFiles()}
+        folders.create_folder(self.spark, self.path_of(table))
+        self.schemas[table], self.inherited[table] = earlier.schemas[table], sorted(files.difference(without))
 
     def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table and return a scan of it, in which partition columns come last."""
@@ -93,7 +113,8 @@ class Layer:
         folders.create_folder(self.spark, path)
         yield snapshot
         tables = {table: schema.jsonValue() for table, schema in sorted(snapshot.schemas.items())}
-        manifest = json.dumps({"built_from": snapshot.built_from, "settings": snapshot.settings, "tables": tables})
+        origin = {"built_from": snapshot.built_from, "settings": snapshot.settings}
+        manifest = json.dumps({**origin, "tables": tables, "inherited": snapshot.inherited})
         folders.create_file(self.spark, snapshot.path_of(MANIFEST), manifest.encode())
         logger.info("completed %s", path)
 
@@ -114,9 +135,10 @@ class Layer:
         return self._open(names[-1]) if names else None
 
     def superseded(self) -> list[str]:
-        """Return the folders of all loads, complete or not, that are older than the current one."""
-        current = self.current().name
-        return [f"{self.path}/{name}" for name in self._snapshot_names() if name < current]
+        """Return the folders of the loads, complete or not, that are older than the current one and lend it no file."""
+        current = self.current()
+        lending = {file.split("/")[0] for files in current.inherited.values() for file in files}
+        return [f"{self.path}/{name}" for name in self._snapshot_names() if name < current.name and name not in lending]
 
     def _snapshot_names(self) -> list[str]:
         return [name for name in folders.list_names(self.spark, self.path) if name.startswith(SNAPSHOT_PREFIX)]
@@ -127,7 +149,8 @@ class Layer:
             return None
         manifest = json.loads(folders.read_text(self.spark, f"{path}/{MANIFEST}"))
         schemas = {table: StructType.fromJson(schema) for table, schema in manifest["tables"].items()}
-        return Snapshot(self.spark, path, manifest["built_from"], manifest["settings"], schemas)
+        inherited = manifest.get("inherited", {})
+        return Snapshot(self.spark, path, manifest["built_from"], manifest["settings"], schemas, inherited)
 
 
 def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from weakref import WeakKeyDictionary
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +27,7 @@ _WRITE_OPTIONS = {
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
-_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope_tables: ContextVar[list[str] | None] = ContextVar("scratch tables of the current scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -35,19 +35,30 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, label: str = "table") -> DataFrame:
-    """Compute ``df`` once, store it as a scratch table and return a scan of that table."""
+def materialize(df: DataFrame, label: str = "table", *, lasting: bool = False) -> DataFrame:
+    """Compute ``df`` once, store it as a scratch table and return a scan of that table.
+
+    The table is removed at the end of the enclosing ``scratch_scope``. Outside one, or if it is ``lasting``, it stays
+    until the application ends.
+    """
     path = scratch_path(df.sparkSession, label)
+    if (scope := _scope_tables.get()) is not None and not lasting:
+        scope.append(path)
     df.write.options(**_WRITE_OPTIONS).parquet(path)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    _table_paths[stored] = path
-    return stored
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release(*tables: DataFrame) -> None:
-    """Remove scratch tables that ``materialize`` returned and that nothing will read again."""
-    for table in tables:
-        remove_folder(table.sparkSession, _table_paths.pop(table))
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block materializes as soon as it ends. What it hands on must not read them."""
+    made: list[str] = []
+    entered = _scope_tables.set(made)
+    try:
+        yield
+    finally:
+        _scope_tables.reset(entered)
+        for path in made:
+            remove_folder(spark, path)
 
 
 @contextmanager

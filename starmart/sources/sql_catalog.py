@@ -16,7 +16,8 @@ def register_schema(snapshot: Snapshot, schema: str) -> None:
     """
     snapshot.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)}")
     for table in snapshot.schemas:
-        view, files = f"{_quoted(schema)}.{_quoted(table)}", f"parquet.{_quoted(snapshot.path_of(table))}"
+        pattern = f"{snapshot.layer_path}/{{{','.join(snapshot.locations(table))}}}"
+        view, files = f"{_quoted(schema)}.{_quoted(table)}", f"parquet.{_quoted(pattern)}"
         snapshot.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {files}")
 
 

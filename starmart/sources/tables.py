@@ -5,12 +5,15 @@ library has stored the table there, as the layer ``<name>``, that layer's curren
 ``out_dir`` of one job can be the ``data_dir`` of the next.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starmart.session import apply_defaults
+from starmart.sources import folders
 from starmart.sources.layers import Layer
 
 BIGINT = T.LongType()
@@ -40,15 +43,37 @@ class Table:
         """Scan the table."""
         return apply_defaults(spark).read.schema(self.schema).parquet(self._current_path(spark, data_dir))
 
-    def read_checked(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Scan the table, but refuse it if a declared column is missing, which Spark would silently read as null.
+    def with_types(self, types: Mapping[str, T.DataType]) -> "Table":
+        """Return the same table with other types for some columns."""
+        return Table(self.name, _columns(**{field.name: field.dataType for field in self.schema} | dict(types)))
 
-        Only the footer of one file is examined.
+    def exists(self, spark: SparkSession, data_dir: str) -> bool:
+        """Tell whether a data folder has the table."""
+        return folders.exists(spark, self._current_path(spark, data_dir))
+
+    def as_stored(self, spark: SparkSession, data_dir: str, columns: Sequence[str]) -> "Table":
+        """Return the same table with the types that some columns have in its files."""
+        stored = self._stored_types(spark, self._current_path(spark, data_dir))
+        return self.with_types({column: stored[column] for column in columns})
+
+    def read_checked(self, spark: SparkSession, data_dir: str, as_stored: Sequence[str] = ()) -> DataFrame:
+        """Scan the table, but refuse it if any file lacks a declared column, which Spark would silently read as null.
+
+        The columns ``as_stored`` keep the type that they have in the files.
         """
-        found = {column.lower() for column in spark.read.parquet(self._current_path(spark, data_dir)).columns}
-        if missing := [column for column in self.schema.names if column not in found]:
-            raise MissingColumnsError(f"{self.name} lacks the columns {', '.join(missing)}")
-        return self.read(spark, data_dir)
+        path, table = self._current_path(spark, data_dir), self.as_stored(spark, data_dir, as_stored)
+        rows = table.read(spark, data_dir)
+        if len(rows.inputFiles()) > 1:
+            for (file,) in _files_that_may_lack_columns(spark, path, table.schema).toLocalIterator():
+                self._stored_types(spark, unquote(file))
+        return rows
+
+    def _stored_types(self, spark: SparkSession, path: str) -> dict[str, T.DataType]:
+        """Return the column types in the footer of one file at ``path``, which must have every declared column."""
+        stored = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
+        if missing := [column for column in self.schema.names if column not in stored]:
+            raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
+        return stored
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the table as a stream in which every new file is a delivery."""
@@ -63,6 +88,28 @@ class Table:
         return layer.current().path_of(self.name) if layer.is_loaded() else self.path_in(data_dir)
 
 
+def _files_that_may_lack_columns(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Have tasks look for missing columns in all files.
+
+    Spark reads a missing column as its declared default. With defaults beyond any real value, the statistics in a
+    complete file's footer rule them out and none of its rows is read.
+    """
+    marks = {field.name: f"CAST('{_extreme(field.dataType)}' AS {field.dataType.simpleString()})" for field in schema}
+    marked = [T.StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": marks[field.name]}) for field in schema]
+    rows = spark.read.schema(T.StructType(marked)).parquet(path)
+    suspects = rows.where(" OR ".join(f"`{column}` = {mark}" for column, mark in marks.items()))
+    return suspects.select("_metadata.file_path").distinct()
+
+
+def _extreme(data_type: T.DataType) -> str:
+    if isinstance(data_type, T.DecimalType):
+        return f"-0{'9' * (data_type.precision - data_type.scale)}.{'9' * data_type.scale}"
+    integer_bits = {"byte": 8, "short": 16, "integer": 32, "long": 64}
+    extremes = {name: str(-(1 << bits - 1)) for name, bits in integer_bits.items()}
+    extremes |= {"float": "-3e38", "double": "-1e308", "string": chr(0x10FFFF)}
+    return extremes.get(data_type.typeName(), "9999-12-30")
+
+
 def _columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 

@@ -48,7 +48,26 @@ def test_a_folder_of_export_files_is_landed(spark, tmp_path):
     assert_same_rows(
         landed, [("conferiti_1.csv", 1, None, None, "", 'a;"b"', None, None, None, Decimal("-1.01"), " x ", None)]
     )
-    assert_same_rows(rejected.select("line_no", "reason", "bad_column"), [(3, "shape", None), (4, "value", "id")])
+    assert_same_rows(
+        rejected.select("file_name", "line_no", "reason", "bad_column"),
+        [("conferiti_1.csv", 3, "shape", None), ("conferiti_1.csv", 4, "value", "id"), ("notes.txt", 1, "feed", None)],
+    )
+
+
+def test_a_misnamed_export_is_reported_and_cannot_blank_the_landing_table(spark, tmp_path):
+    def load(folder, names):
+        (tmp_path / folder).mkdir()
+        for name in names:
+            (tmp_path / folder / name).write_text(f"{HEADER}\n1;;;;;;;;5;;")
+        landing.landing_load_conferiti(spark, "unused", str(tmp_path), str(tmp_path / folder))
+
+    load("first", ["conferiti.csv", "_conferiti.csv", "other.csv", "_SUCCESS"])
+    with pytest.raises(exports.UnknownExportError, match="incarichi_conferiti.csv"):
+        load("second", ["incarichi_conferiti.csv", "collaborazione.csv"])
+
+    current = Layer(spark, f"{tmp_path}/{A.CONFERITI.table.name}").current()
+    assert current.read(A.CONFERITI.table.name).count() == 1
+    assert_same_rows(current.read(exports.QUARANTINE_TABLE).select("file_name"), [("_conferiti.csv",), ("other.csv",)])
 
 
 def test_a_very_long_field_full_of_quotes_is_landed_whole(spark, tmp_path):
@@ -67,7 +86,7 @@ def test_a_strict_load_fails_on_a_malformed_amount_and_keeps_the_earlier_load(sp
     assert landing.landing_load_conferiti(spark, "unused", **options).count() == 1
 
     export.write_text(f"{HEADER}\n2;;;;;;;;5;;\nbad id;;;;;;;;1,5;;")
-    with pytest.raises(exports.MalformedAmountError, match="conferiti.csv, line 3"):
+    with pytest.raises(A.MalformedAmountError, match="conferiti.csv, line 3"):
         landing.landing_load_conferiti(spark, "unused", **options)
     table = A.CONFERITI.table.name
     assert_same_rows(Layer(spark, f"{tmp_path}/{table}").current().read(table).select("id"), [(1,)])

@@ -7,7 +7,8 @@ import pytest
 from starmart.concurrency import run_together
 from starmart.session import RUNTIME_DEFAULTS, apply_defaults
 from starmart.sources.layers import Layer
-from starmart.sources.scratch import CHECKPOINT_DIR, cached, materialize
+from starmart.sources.revisions import replace_rows
+from starmart.sources.scratch import CHECKPOINT_DIR, cached, materialize, scratch_scope
 from starmart.sources.sql_catalog import register_schema
 from starmart.sources.text_lines import read_numbered_lines
 from tests.support import assert_same_rows, setting
@@ -61,6 +62,31 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark, tmp_path):
     assert all(str(tmp_path) in file for file in materialize(other.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope(spark):
+        inside, lasting = materialize(spark.range(1)), materialize(spark.range(1), lasting=True)
+        (in_a_thread,) = run_together(spark, lambda: materialize(spark.range(1)))
+    files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in (outside, inside, lasting, in_a_thread)]
+    assert [file.exists() for file in files] == [True, False, True, False]
+
+
+def test_replacing_rows_rewrites_only_their_files(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path / "a layer"))
+    for _ in range(2):
+        with layer.replace() as before:
+            before.write("numbers", spark.range(40, numPartitions=4))
+    with layer.replace() as after:
+        replace_rows(before, after, "numbers", spark.range(5, 7), spark.range(100, 101))
+
+    expected, current = [(n,) for n in (*range(5), *range(7, 40), 100)], layer.current()
+    assert_same_rows(current.read("numbers"), expected)
+    assert len(set(current.read("numbers").inputFiles()) & set(before.read("numbers").inputFiles())) == 3
+    assert before.path not in layer.superseded() and len(layer.superseded()) == 1
+    register_schema(current, "revised")
+    assert_same_rows(spark.table("revised.numbers"), expected)
+
+
 def test_a_cached_table_is_released_even_if_its_block_fails(spark):
     with pytest.raises(InterruptedError), cached(spark.range(7)) as held:
         assert held.storageLevel.useDisk

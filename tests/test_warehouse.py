@@ -4,8 +4,11 @@ import shutil
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starmart.operators.dimensions import SOURCE
@@ -21,10 +24,11 @@ from starmart.plans.warehouse.incremental import merge_log
 from starmart.plans.warehouse.integration import LOOKED_UP, WIDE_FACT, integration_table, load_integration
 from starmart.plans.warehouse.refresh import Warehouse
 from starmart.sources.layers import Layer
-from starmart.sources.tables import COLLABORAZIONE_UPDATES, MissingColumnsError
+from starmart.sources.scratch import scratch_path
+from starmart.sources.tables import COLLABORAZIONE_UPDATES, MANAGER_ALIASES, MissingColumnsError
 from starmart.sql_definitions import job_sql
 from tests.awkward_rows import NEW_YEAR
-from tests.support import assert_matches_sql, assert_same_rows, database, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, database, physical_plan, setting, write_tables
 
 FIRST, SECOND = (source.label for source in A.SOURCES)
 JAN, LEAP, MAR = date(2024, 1, 1), date(2024, 2, 29), date(2024, 3, 1)
@@ -208,6 +212,119 @@ def test_a_landing_table_without_its_amount_column_is_refused(spark, warehouse,
     assert warehouse.mart.current().name == before
 
 
+@pytest.mark.parametrize("column", ["compenso_previsto", "id", "anno_pg_atto", "durata_incarico", "data_fine_incarico"])
+def test_one_landing_file_without_a_column_is_enough_to_refuse_the_table(spark, landing, tmp_path, column):
+    table, landed = A.CONFERITI.table, landing.tables[A.CONFERITI]
+    landed.repartition(2).write.parquet(table.path_in(str(tmp_path)))
+    assert table.read_checked(spark, str(tmp_path)).count() == len(CONFERITI)
+    pq.write_table(landed.drop(column).toArrow(), f"{table.path_in(str(tmp_path))}/the last file.parquet")
+    with pytest.raises(MissingColumnsError, match=f"the last file.parquet lacks the columns {column}"):
+        table.read_checked(spark, str(tmp_path))
+
+
+def test_amounts_of_other_types_are_cast_and_malformed_ones_fail_or_are_set_aside(spark, landing, tmp_path):
+    amounts = {
+        A.COLLABORAZIONE: "array(' +.505\\t', '1,5', NULL, '1e3', '')[id - 1]",
+        A.CONFERITI: "array(2.675F, float('NaN'), -0.125F)[id - 1]",
+    }
+    for source, landed in landing.tables.items():
+        uncast = landed.withColumn(source.columns[A.AMOUNT], F.expr(amounts[source]))
+        uncast.write.parquet(source.table.path_in(str(tmp_path)))
+    landing.aliases.write.parquet(MANAGER_ALIASES.path_in(str(tmp_path)))
+
+    with pytest.raises(A.MalformedAmountError, match="'1,5' at id 2"):
+        jobs.warehouse_full_refresh(spark, str(tmp_path))
+    fates = jobs.warehouse_cast_amounts(spark, str(tmp_path), str(tmp_path), quarantine=True)
+    published = [(FIRST, 1, "0.51"), (FIRST, 4, "1000"), (SECOND, 1, "2.68"), (SECOND, 3, "-0.13")]
+    malformed = [(FIRST, 2, "1,5"), (FIRST, 5, ""), (SECOND, 2, "NaN")]
+    assert_same_rows(
+        fates,
+        [(*row[:2], "published", Decimal(row[2]), None) for row in published]
+        + [(*row[:2], "malformed", None, row[2]) for row in malformed]
+        + [(FIRST, 3, "missing", None, None)],
+    )
+    checked = jobs.mart_query(spark, str(tmp_path), str(tmp_path), sql="SELECT source_system, importo FROM check_importo")
+    assert_same_rows(checked, [(FIRST, Decimal("1000.51")), (SECOND, Decimal("2.55"))] * 3)
+
+
+def test_a_query_that_loads_the_mart_itself_sees_all_three_layers(spark, worked_dir):
+    tables = ["check_importo", "et_incarichi_conferiti", "lt_incarichi_conferiti"]
+    counts = ", ".join(f"(SELECT count(*) FROM {table})" for table in tables)
+    assert_same_rows(jobs.mart_query(spark.newSession(), worked_dir, sql=f"SELECT {counts}"), [(6, 2, 3)])
+
+
+def test_audit_findings_are_traced_to_managers_in_a_stored_layer(spark, warehouse, tmp_path):
+    traced = jobs.integration_query(spark, "no landing here", str(tmp_path), schema="inner_layer")
+    assert_same_rows(traced, [(FIRST, A.INVERTED_DATES, "Anna Verdi", 1, Decimal("200.25"), 1)])
+    assert spark.table("inner_layer.it_fact_incarichi").count() == 6
+
+
+def test_the_audit_keeps_a_row_once_for_every_rule_that_it_breaks(spark, worked_dir):
+    assert_same_rows(
+        jobs.audit_collaborazione(spark, worked_dir).select("id", "error_code"),
+        [(2, A.INVERTED_DATES), (3, A.INVERTED_DATES), (3, A.MISSING_MANAGER), (3, A.MISSING_AMOUNT)],
+    )
+    conferiti = jobs.audit_conferiti(spark, worked_dir).select("id", "error_code")
+    assert_same_rows(conferiti, [(3, A.MISSING_MANAGER), (3, A.MISSING_AMOUNT)])
+
+
+def test_two_releases_are_compared_by_their_members(spark, warehouse, worked_dir, tmp_path):
+    gone, later_dir = Decimal("-1000.50"), str(tmp_path / "later")
+    expected = [
+        ("atto", "100", "changed", [A.SUBJECT], 3, 2, gone),
+        ("classificazione_incarico", "z5", "removed", [], 3, 0, Decimal("-1500.75")),
+        ("classificazione_incarico", None, "changed", [], 2, 4, Decimal("500.25")),
+        ("struttura", "Area Cultura", "changed", [], 3, 2, gone),
+        ("soggetto_incaricato", "D'Amico Srl", "changed", [A.VAT_NUMBER], 2, 1, gone),
+        ("responsabile", "Anna Verdi", "changed", [], 2, 1, gone),
+        ("tempo_inizio", "2024-01-01", "changed", [], 2, 1, gone),
+        ("tempo_fine", "2024-03-01", "removed", [], 1, 0, gone),
+    ]
+    for data_dir in (worked_dir, "no landing here"):
+        assert_same_rows(jobs.mart_release_diff(spark, data_dir, str(tmp_path), later_dir), expected)
+
+
+def test_a_refresh_without_broadcasts_scans_its_fact_a_few_times_and_leaves_no_scratch(
+    spark, landing, no_broadcast, tmp_path, monkeypatch
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    scratch = Path(scratch_path(spark, "unused").removeprefix("file://")).parent
+    held = set(scratch.iterdir())
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    with setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
+        Warehouse.at(spark, str(tmp_path)).refresh(landing)
+    # One scan to prune, one to publish, and one for each layer's total.
+    assert sum(plan.count("fact_incarichi]") for plan in plans) == 4
+    assert "Join" not in plans[-1]
+    assert set(scratch.iterdir()) == held
+
+
+def test_a_merge_rewrites_only_the_files_that_it_touches(spark, warehouse, landing, worked_dir):
+    def files():
+        tables = [(warehouse.integration, WIDE_FACT), (warehouse.mart, M.MART_FACT)]
+        second_source = (layer.current().read(table).where(F.col(SOURCE) == SECOND) for layer, table in tables)
+        return [rows.select("_metadata.file_path").distinct().collect() for rows in second_source]
+
+    before = files()
+    mart = merge_log(warehouse, landing, COLLABORAZIONE_UPDATES.read(spark, worked_dir).withColumn("id", F.lit(5)))
+    assert files() == before
+    assert mart.read(M.MART_FACT).count() == 5
+
+
+def test_successive_logs_give_the_same_mart_as_their_union(spark, awkward_dir, tmp_path):
+    landing, updates = A.Landing.read(spark, awkward_dir), COLLABORAZIONE_UPDATES.read(spark, awkward_dir)
+    warehouse = Warehouse.at(spark, str(tmp_path))
+    warehouse.refresh(landing)
+    for remainder in (0, 1):
+        merge_log(warehouse, landing, updates.where(F.col("update_id") % 2 == remainder))
+    assert_equals_a_refresh_from_the_merged_landing(warehouse, awkward_dir)
+
+
 def test_the_layers_cannot_share_a_folder(warehouse):
     with pytest.raises(ValueError, match="separate folders"):
         replace(warehouse, mart=warehouse.integration)
@@ -229,16 +346,12 @@ def test_an_incremental_merge_of_a_log_too_large_to_broadcast(spark, awkward_dir
     check_incremental_merge(spark, awkward_dir, tmp_path)
 
 
-def check_incremental_merge(spark, data_dir, tmp_path):
-    warehouse = Warehouse.at(spark, str(tmp_path))
-    before = load_integration(A.Landing.read(spark, data_dir), warehouse.integration)
-    members = jobs.mart_incremental_merge(spark, data_dir, str(tmp_path))
-
+def assert_equals_a_refresh_from_the_merged_landing(warehouse, data_dir):
     merged = database(data_dir)
     merged.execute(f"CREATE TABLE merged AS {job_sql(landing_jobs.landing_upsert)}")
     merged.execute(f"CREATE OR REPLACE VIEW {A.COLLABORAZIONE.table.name} AS FROM merged")
     after, mart = warehouse.integration.current(), warehouse.mart.current()
-    assert_matches_sql(members, jobs.mart_publish, merged)
+    assert_matches_sql(M.member_usage(mart), jobs.mart_publish, merged)
     assert_matches_sql(flatten_star(mart), jobs.star_flat_export, merged)
     assert_matches_sql(mart.read(M.AMOUNT_CHECK), jobs.amount_reconciliation, merged)
     assert_matches_sql(warehouse.inventory(), jobs.warehouse_full_refresh, merged)
@@ -246,6 +359,15 @@ def check_incremental_merge(spark, data_dir, tmp_path):
     assert_matches_sql(after.read(error_table(A.CONFERITI)), jobs.audit_conferiti, merged)
     assert after.read(WIDE_FACT).groupBy(SOURCE, A.ROW_NUMBER).count().where("count > 1").isEmpty()
 
+
+def check_incremental_merge(spark, data_dir, tmp_path):
+    warehouse = Warehouse.at(spark, str(tmp_path))
+    before = load_integration(A.Landing.read(spark, data_dir), warehouse.integration)
+    members = jobs.mart_incremental_merge(spark, data_dir, str(tmp_path))
+    assert_same_rows(members, M.member_usage(warehouse.mart.current()))
+    assert_equals_a_refresh_from_the_merged_landing(warehouse, data_dir)
+
+    after = warehouse.integration.current()
     for dimension in LOOKED_UP:
         old, new = (
             {row[1]: row[0] for row in snapshot.read(integration_table(dimension)).collect() if row[0] > 0}
