@@ -11,7 +11,7 @@ from starmart.llm.shingles import shingle_sets
 from starmart.operators.graphs import connected_components
 from starmart.operators.joins import lookup_join
 from starmart.operators.rows import latest_per_key
-from starmart.sources.scratch import freeing_shuffles, materialize, release
+from starmart.sources.scratch import freeing_shuffles, materialize, scratch_scope
 
 
 def near_duplicate_groups(
@@ -62,20 +62,23 @@ def _with_components(docs: DataFrame, width: int, threshold: float, large_from:
     """Return ``doc_id``, ``text_hash``, ``n_shingles`` and a number for the ``component`` of every row."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("the width must be positive, and the threshold above 0 and at most 1")
+    with scratch_scope(docs.sparkSession):
+        rows, sets = _rows_and_distinct_sets(docs, width, threshold)
+        links = similarity_links(sets, Fraction(threshold).limit_denominator(1_000_000), large_from)
+        components = sets.join(connected_components(links), "node", "left")
+        components = materialize(components.select("key", F.coalesce("component", "node").alias("component")), "sets")
+
+        component = F.coalesce("component", "row").alias("component")
+        grouped = lookup_join(rows, components, ["key"]).select("doc_id", "text_hash", "n_shingles", component)
+        return materialize(grouped, "groups", lasting=True)
+
+
+def _rows_and_distinct_sets(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Return all rows with the ``key`` of their set, and each set that may be similar to another once, as a ``node``."""
     # Equal sets have every shingle shared. Any other set gets a key of its own.
     whole = F.size("shared") == F.greatest("n_shingles", F.lit(1))
     rows = shingle_sets(docs, width, threshold).withColumn("apart", F.when(~whole, F.col("row")))
     first = F.min("row").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("shared").alias("shared")
     with freeing_shuffles(docs.sparkSession):
         rows = materialize(rows.withColumn("key", fingerprint("shared", "apart")), "shingles")
-        sets = materialize(rows.where(F.size("shared") > 0).groupBy("key").agg(*first), "sets")
-
-    links = similarity_links(sets, Fraction(threshold).limit_denominator(1_000_000), large_from)
-    components = sets.join(connected_components(links), "node", "left")
-    components = materialize(components.select("key", F.coalesce("component", "node").alias("component")), "components")
-
-    grouped = lookup_join(rows.drop("shared"), components, ["key"])
-    component = F.coalesce("component", "row").alias("component")
-    grouped = materialize(grouped.select("doc_id", "text_hash", "n_shingles", component), "groups")
-    release(rows, sets, components)
-    return grouped
+        return rows, materialize(rows.where(F.size("shared") > 0).groupBy("key").agg(*first), "sets")
