@@ -1,13 +1,14 @@
 """Append arriving assignments to a fact table, resolved against dimensions that the stream never changes."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.concurrency import run_together
 from starmart.operators.dimensions import UNKNOWN_KEY, Dimension
-from starmart.operators.sizing import fits_broadcast
 from starmart.plans import assignments as A
 from starmart.plans import star_schema as S
 from starmart.plans.landing.changes import upserts
@@ -16,7 +17,7 @@ from starmart.sources.layers import Layer, output_path
 from starmart.sources.scratch import cached
 from starmart.sources.tables import COLLABORAZIONE_UPDATES
 from starmart.streaming.runner import run_stream
-from starmart.streaming.sinks import AppendTable
+from starmart.streaming.sinks import OPENING_BATCH, AppendTable, UpsertTable
 
 FACT_COLUMNS = """
     update_id bigint, id_incarico bigint, ids_struttura bigint, ids_classificazione_incarico bigint, ids_giorno int,
@@ -36,12 +37,23 @@ def resolve_updates(rows: DataFrame, keys: Mapping[Dimension, DataFrame]) -> Dat
     return resolved.select("update_id", A.ID, *S.FACT_KEYS, A.AMOUNT, S.DURATION, unmatched)
 
 
-def _members_for(rows: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
-    """Cut a large dimension down to a batch's members, so that each batch scans it instead of shuffling it."""
-    if fits_broadcast(members):
-        return members
-    wanted = rows.withColumn(A.CODE, A.current_code()).select(dimension.natural_key).distinct()
-    return members.join(wanted, dimension.natural_key, "left_semi")
+def _key_indexes(spark: SparkSession, data_dir: str, place: str) -> dict[Dimension, UpsertTable]:
+    """Return the key tables laid out by natural key, so that a batch reads only the buckets of its own members."""
+    dimensions = Layer(spark, f"{place}/dimensions")
+    if dimensions.is_loaded():
+        keys = integration.key_tables(dimensions.current())
+    else:
+        with dimensions.replace() as snapshot:
+            keys = integration.write_dimensions(snapshot, A.Landing.read(spark, data_dir))
+
+    def index(dimension: Dimension) -> UpsertTable:
+        members = A.require(keys[dimension], dimension.natural_key).select(dimension.natural_key, dimension.key)
+        table = UpsertTable(spark, f"{place}/keys/{dimension.name}", members.schema, keys=[dimension.natural_key])
+        if not table.has_batch(OPENING_BATCH):
+            table.write(members, OPENING_BATCH)
+        return table
+
+    return dict(zip(keys, run_together(spark, *[partial(index, dimension) for dimension in keys])))
 
 
 def stream_fact_load(
@@ -56,13 +68,7 @@ def stream_fact_load(
     The dimensions and the name mapping are built from the landing tables on the first run and reused after that.
     """
     place = output_path(spark, out_dir, "stream_fact_load")
-    dimensions = Layer(spark, f"{place}/dimensions")
-    if dimensions.is_loaded():
-        keys = integration.key_tables(dimensions.current())
-    else:
-        with dimensions.replace() as snapshot:
-            keys = integration.write_dimensions(snapshot, A.Landing.read(spark, data_dir))
-
+    keys = _key_indexes(spark, data_dir, place)
     updates = upserts(COLLABORAZIONE_UPDATES.read_stream(spark, data_dir, files_per_batch))
     needed = ["update_id", A.ID, A.AMOUNT, A.START, A.END, *(dimension.natural_key for dimension in keys)]
     rows = A.title_cased(A.COLLABORAZIONE.loadable(updates, ["update_id"]).select(needed).dropDuplicates(["update_id"]))
@@ -70,7 +76,10 @@ def stream_fact_load(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            members = {dimension: _members_for(batch, dimension, table) for dimension, table in keys.items()}
+            members = {
+                dimension: table.read(before=0, matching=integration.wanted_members(batch, dimension))
+                for dimension, table in keys.items()
+            }
             fact.write(resolve_updates(batch, members), batch_id)
 
     run_stream(rows.writeStream.foreachBatch(append), place, poll_seconds)

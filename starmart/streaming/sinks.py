@@ -1,14 +1,19 @@
 """Parquet tables that a ``foreachBatch`` function can append to or upsert into, exactly once.
 
-Each micro-batch writes a folder of its own and then records it in ``_commits``. Readers take one recorded folder
-per batch, so neither a half-written batch nor one that is replayed after a stop is ever seen twice.
+A table is a short list of folders, its *parts*. Each micro-batch writes a new part and then records the whole list in
+``_commits/<batch>``, so neither a half-written batch nor one that is replayed after a stop is ever seen twice. Small
+parts are merged into geometrically larger ones. Hence the list, the search for the latest commit and the number of
+times that a row is rewritten all grow only with the logarithm of the stream's age.
 """
 
+import json
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -17,79 +22,145 @@ from starmart.operators.rows import latest_per_key
 from starmart.sources import folders
 
 BATCH = "_batch"
-_DELTA, _FULL = "delta", "full"
+
+# Rows that a table starts with are written as if by a batch before the stream's first.
+OPENING_BATCH = -1
+
+# The number of parts from which the newest are merged.
+MERGE_FROM_PARTS = 8
+
+# A part of an upsert table is divided by the hash of its first key into buckets of at most about this many rows.
+BUCKET_ROWS = 500_000
+
+_BUCKET = "bucket_of_key"
+
+
+class Part(NamedTuple):
+    """A folder of a table. Its number of buckets is a power of two."""
+
+    name: str
+    rows: int
+    buckets: int = 1
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that consists of the rows of all batches."""
+    """A table that consists of the rows of all batches. Every batch must be written, even an empty one."""
 
     spark: SparkSession
     path: str
     schema: StructType
 
-    def exists(self) -> bool:
-        """Tell whether any batch has been committed."""
-        return bool(self._parts())
+    def has_batch(self, batch_id: int) -> bool:
+        """Tell whether a batch has been committed."""
+        return folders.exists(self.spark, self._commit_path(batch_id))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a batch."""
-        self._commit(self._stamped(rows, batch_id), batch_id, _DELTA)
+        """Add the rows of a batch, unless an earlier attempt has."""
+        if self.has_batch(batch_id):
+            # Spark saves the state of a stream only when its batch is computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        name = _part_name(batch_id)
+        rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias(BATCH)).write.parquet(f"{self.path}/{name}")
+        parts = self._parts(batch_id - 1)
+        if size := self._scan([name]).count():
+            parts = self._with_part(parts, Part(name, size), batch_id)
+        folders.create_file(self.spark, self._commit_path(batch_id), json.dumps(parts).encode())
 
     def read(self) -> DataFrame:
         """Scan all committed rows."""
-        return self._scan(self._parts()).drop(BATCH)
+        return self._scan([part.name for part in self._parts(self._latest_batch())]).drop(BATCH)
+
+    def _with_part(self, parts: list[Part], new: Part, batch_id: int) -> list[Part]:
+        merging, is_due = [new], len(parts) >= MERGE_FROM_PARTS
+        while is_due and parts and parts[-1].rows <= 2 * sum(part.rows for part in merging):
+            merging.append(parts.pop())
+        size = sum(part.rows for part in merging)
+        merged = Part(_part_name(batch_id), size, self._buckets(size))
+        if merging == [new] and merged.buckets == 1:
+            return [*parts, new]
+
+        rows, path = self._merged(self._scan([part.name for part in merging]), merging), f"{self.path}/{merged.name}"
+        if merged.buckets == 1:
+            rows.hint("rebalance").write.parquet(path)
+        else:
+            bucketed = rows.withColumn(_BUCKET, self._bucket(merged.buckets)).hint("rebalance", _BUCKET)
+            bucketed.write.parquet(path, partitionBy=_BUCKET)
+        return [*parts, merged]
+
+    def _buckets(self, rows: int) -> int:
+        return 1
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.lit(0)
 
-    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias(BATCH))
+    def _merged(self, rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
+        return rows
 
-    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        part = f"{batch_id}_{kind}_{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{part}")
-        folders.create_file(self.spark, f"{self.path}/_commits/{part}", b"")
+    def _commit_path(self, batch_id: int) -> str:
+        return f"{self.path}/_commits/{batch_id}"
 
-    def _parts(self, before: int | None = None) -> list[str]:
-        """Return one committed folder per batch, newest first, back to the last that holds the full table."""
-        committed = [name for name in folders.list_names(self.spark, f"{self.path}/_commits") if "." not in name]
-        per_batch = {int(name.split("_")[0]): name for name in committed}
-        parts = []
-        for batch_id in sorted(per_batch, reverse=True):
-            if before is None or batch_id < before:
-                parts.append(per_batch[batch_id])
-                if _FULL in parts[-1]:
-                    break
-        return parts
+    def _latest_batch(self) -> int:
+        """Find the last of the consecutive commits by doubling and halving steps, without listing them."""
+        latest, step = OPENING_BATCH, 1
+        while self.has_batch(latest + step):
+            latest, step = latest + step, step * 2
+        while step := step // 2:
+            latest += step * self.has_batch(latest + step)
+        return latest
 
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
-        stored = StructType([*self.schema, StructField(BATCH, LongType())])
-        return self.spark.read.schema(stored).parquet(*[f"{self.path}/{part}" for part in parts])
+    def _parts(self, batch_id: int) -> list[Part]:
+        if batch_id <= OPENING_BATCH and not self.has_batch(batch_id):
+            return []
+        return [Part(*part) for part in json.loads(folders.read_text(self.spark, self._commit_path(batch_id)))]
+
+    def _scan(self, inner_folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema, StructField(BATCH, LongType())]))
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in inner_folders], recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
 class UpsertTable(AppendTable):
     """A table with one row per key: the greatest by ``order``, which by default is the one written last.
 
-    A batch writes only the rows that it changes, and readers merge. Once there are ``max_parts`` folders to merge,
-    the next batch writes the full table instead, after which the older folders are no longer read.
+    A batch writes only the rows that it changes, at most one per key, and readers merge.
     """
 
     keys: Sequence[str]
     order: Sequence[str] = (BATCH,)
-    max_parts: int = 32
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows, at most one per key."""
-        parts, changed = self._parts(before=batch_id), self._stamped(rows, batch_id)
-        if len(parts) < self.max_parts:
-            self._commit(changed, batch_id, _DELTA)
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """Return the current rows, or those before a batch.
+
+        With ``matching``, only rows whose first key occurs there are returned, and only their buckets are read.
+        """
+        parts = self._parts(self._latest_batch() if before is None else before - 1)
+        if matching is None:
+            rows = self._scan([part.name for part in parts])
         else:
-            self._commit(latest_per_key(changed.union(self._scan(parts)), self.keys, self.order), batch_id, _FULL)
+            wanted = matching.select(self.keys[0])
+            rows = join_on(self._scan(self._folders_with(wanted, parts)), wanted, self.keys[:1], "left_semi")
+        return self._merged(rows, parts).select(self.schema.names)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """Return the current rows, or those before a batch; with ``matching``, only for the keys found in it."""
-        parts = self._parts(before)
-        rows = self._scan(parts)
-        if matching is not None:
-            rows = join_on(rows, matching.select(*self.keys), self.keys, "left_semi")
-        merged = latest_per_key(rows, self.keys, self.order) if len(parts) > 1 else rows
-        return merged.select(self.schema.names)
+    def _folders_with(self, wanted: DataFrame, parts: Sequence[Part]) -> list[str]:
+        whole, divided = [part for part in parts if part.buckets == 1], [part for part in parts if part.buckets > 1]
+        finest = max((part.buckets for part in divided), default=0)
+        touched = wanted.select(self._bucket(finest)).distinct().collect() if divided else []
+        buckets = {f"{part.name}/{_BUCKET}={bucket % part.buckets}" for part in divided for (bucket,) in touched}
+        filled = [bucket for bucket in sorted(buckets) if folders.exists(self.spark, f"{self.path}/{bucket}")]
+        return [part.name for part in whole] + filled
+
+    def _buckets(self, rows: int) -> int:
+        return 1 << (math.ceil(rows / BUCKET_ROWS) - 1).bit_length()
+
+    def _bucket(self, buckets: int) -> Column:
+        key = self.schema[self.keys[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(buckets))
+
+    def _merged(self, rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
+        return latest_per_key(rows, self.keys, self.order) if len(parts) > 1 else rows
+
+
+def _part_name(batch_id: int) -> str:
+    return f"batch{batch_id}-{uuid.uuid4().hex[:8]}"

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import TOTAL_TYPE
-from starmart.operators.joins import lookup_join
 from starmart.operators.rows import latest_per_key, union_all
 from starmart.plans import assignments as A
 from starmart.plans.landing.changes import LOG_ORDER, is_delete
@@ -16,23 +15,22 @@ from starmart.sources.layers import output_path
 from starmart.sources.scratch import cached
 from starmart.sources.tables import COLLABORAZIONE_UPDATES
 from starmart.streaming.runner import run_stream
-from starmart.streaming.sinks import UpsertTable
-
-# The landed totals are written as if by a batch before the stream's first.
-OPENING_BATCH = -1
+from starmart.streaming.sinks import OPENING_BATCH, UpsertTable
 
 
 @dataclass(frozen=True)
 class UnitLedger:
     """Totals per unit, corrected by what each batch adds and takes back.
 
+    All three tables are laid out by key, so a batch reads only the buckets of its own ids and units.
+
     Attributes:
-        landed: The loadable rows from which the totals start. They must not change while the ledger is in use.
+        landed: What the landed rows of each id contribute to each unit, copied once so that it can be read by id.
         applied: The latest update of each id so far, with the unit and amount that it contributes.
         totals: The current totals. A unit whose last row has gone stays, with no assignments.
     """
 
-    landed: DataFrame
+    landed: UpsertTable
     applied: UpsertTable
     totals: UpsertTable
 
@@ -55,8 +53,9 @@ class UnitLedger:
 
     def _net_changes(self, winners: DataFrame) -> DataFrame:
         """Sum per unit what the winners add, less what they replace: an earlier update, or else the landed rows."""
-        replaced_landed = lookup_join(self.landed, winners.where(F.isnull("old")).select(A.ID), [A.ID], "left_semi")
-        movements = union_all([_signed(winners, 1), _signed(winners.select("old.*"), -1), _signed(replaced_landed, -1)])
+        landed = self.landed.read(before=0, matching=winners.where(F.isnull("old")))
+        withdrawn = landed.select(A.UNIT, *[F.negative(column).alias(column) for column in ("assignments", A.AMOUNT)])
+        movements = union_all([_signed(winners, 1), _signed(winners.select("old.*"), -1), withdrawn])
         return with_unit_member(movements).groupBy(A.UNIT).agg(*A.summed_spend())
 
     def current(self) -> DataFrame:
@@ -86,13 +85,14 @@ def stream_unit_totals(
     place = output_path(spark, out_dir, "stream_unit_totals")
     landed = A.fact_rows(spark, data_dir, [A.COLLABORAZIONE]).select(A.ID, A.UNIT, A.AMOUNT)
     stream = contributions(COLLABORAZIONE_UPDATES.read_stream(spark, data_dir, files_per_batch))
-    opening = spend_per_unit(landed)
+    opening, per_id = spend_per_unit(landed), A.require(landed, A.ID).groupBy(A.ID, A.UNIT).agg(*A.spend())
     ledger = UnitLedger(
-        landed,
+        landed=UpsertTable(spark, f"{place}/landed", per_id.schema, keys=[A.ID, A.UNIT]),
         applied=UpsertTable(spark, f"{place}/applied", stream.schema, keys=[A.ID]),
         totals=UpsertTable(spark, f"{place}/totals", opening.schema, keys=[A.UNIT]),
     )
-    if not ledger.totals.exists():
+    if not ledger.totals.has_batch(OPENING_BATCH):
+        ledger.landed.write(per_id, OPENING_BATCH)
         ledger.totals.write(opening, OPENING_BATCH)
     run_stream(stream.writeStream.foreachBatch(ledger.apply), place, poll_seconds)
     return ledger.current()

@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 
 from starmart import streaming
+from starmart.sources import folders
+from starmart.streaming import sinks
 from starmart.streaming.sinks import AppendTable, UpsertTable
 from tests import awkward_rows, brute_force
 from tests.support import TABLES, assert_matches_sql, assert_same_rows, database, frame, read_rows, write_rows
@@ -83,16 +85,54 @@ def test_an_append_table_ignores_replays_and_uncommitted_folders(spark, tmp_path
     assert table.read().isEmpty()
     for batch_id in (0, 1, 1):
         table.write(spark.range(batch_id, batch_id + 1), batch_id)
-    spark.range(9).write.parquet(f"{tmp_path}/2_delta_stopped")
+    spark.range(9).write.parquet(f"{tmp_path}/batch2-stopped")
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
-def test_an_upsert_table_compacts_and_still_reads_as_of_a_batch(spark, tmp_path):
+def test_an_upsert_table_compacts_and_still_reads_as_of_a_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_FROM_PARTS", 3)
     batches = [frame(spark, [("every", n), (f"only {n}", n)], "key string, value int") for n in range(5)]
-    table = UpsertTable(spark, str(tmp_path), batches[0].schema, keys=["key"], max_parts=3)
+    table = UpsertTable(spark, str(tmp_path), batches[0].schema, keys=["key"])
     for batch_id, batch in enumerate(batches):
         table.write(batch, batch_id)
 
     assert_same_rows(table.read(), [("every", 4), *((f"only {n}", n) for n in range(5))])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
     assert_same_rows(table.read(before=3, matching=batches[0]), [("every", 2), ("only 0", 0)])
+
+
+def test_an_old_table_has_few_parts_and_is_read_without_listing_its_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_FROM_PARTS", 2)
+    monkeypatch.delattr(folders, "list_names")
+    table = AppendTable(spark, str(tmp_path), spark.range(0).schema)
+    for batch_id in range(21):
+        table.write(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert_same_rows(table.read(), zip(range(21)))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 5
+
+
+@pytest.mark.parametrize("job", [streaming.stream_fact_load, streaming.stream_unit_totals])
+def test_a_small_batch_reads_a_small_share_of_the_stored_tables(spark, sample_dir, tmp_path, monkeypatch, job):
+    scanned, scan, write = [], AppendTable._scan, AppendTable.write
+
+    def scan_and_record(table, inner_folders):
+        scanned.append(scan(table, inner_folders))
+        return scanned[-1]
+
+    def write_and_forget(table, rows, batch_id):
+        write(table, rows, batch_id)
+        if batch_id < 1:
+            scanned.clear()
+
+    for name in ("collaborazione", "conferiti", "aliases"):
+        (tmp_path / f"{TABLES[name].name}.parquet").symlink_to(TABLES[name].path_in(sample_dir))
+    updates = read_rows(sample_dir, "updates")
+    monkeypatch.setattr(sinks, "BUCKET_ROWS", 100)
+    monkeypatch.setattr(UpsertTable, "_scan", scan_and_record)
+    monkeypatch.setattr(AppendTable, "write", write_and_forget)
+    for part, rows in enumerate([updates[:-3], updates[-3:]]):
+        write_rows(tmp_path / f"{TABLES['updates'].name}.parquet" / f"{part}.parquet", "updates", rows)
+        result = job(spark, str(tmp_path), str(tmp_path / "out"))
+
+    assert_matches_sql(result, job, database(sample_dir))
+    assert 0 < sum(rows.count() for rows in scanned) < len(read_rows(sample_dir, "collaborazione")) / 4
