@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from starmart.catalog import JOBS
 from starmart.session import LOCAL_SETTINGS, get_session
@@ -17,7 +17,12 @@ OPTION_HELP = {
     "export_dir": "read the export files in this folder instead of the line table",
     "tree_dir": "read the repositories in this folder instead of the file table",
     "requests_dir": "send the requests that were prepared in this layer",
-    "strict": "fail on a malformed amount and keep the earlier load",
+    "responses_dir": "read the response table in this folder, such as the OUT_DIR of model_call_batch",
+    "earlier_dir": "the folder of the earlier warehouse",
+    "later_dir": "the folder of the later warehouse",
+    "strict": "fail on a malformed amount or a file of no known feed, and keep the earlier load",
+    "quarantine": "set rows with a malformed amount aside instead of failing",
+    "schema": "also offer the integration tables in this schema of the catalog",
     "title_rule": "regex removes every title from a manager's name, prefix only a leading one",
     "match_case": "apply prefix titles, endings and corrections only in the case in which they are written",
     "sql": "the statement to run",
@@ -30,6 +35,10 @@ OPTION_HELP = {
     "segments": "how many segments to form",
     "themes": "how many themes to form",
     "year": "the year to forecast",
+    "trend_years": "how many of the latest years set the trend",
+    "max_codes": "how many of the most frequent codes to learn",
+    "concurrency": "the most calls in flight at once",
+    "wave_size": "how many calls are made before their outcomes are stored",
     "endpoint": "the URL of the chat-completion service",
     "model": "the name of the model to ask",
     "system_message": "the role that the model is given",
@@ -37,40 +46,46 @@ OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Mapping[str, Callable] = JOBS, option_help: Mapping[str, str] = OPTION_HELP
+) -> argparse.ArgumentParser:
     """Return a parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="starmart", description="Run one job and show or save its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--local", action="store_true", help="run on this machine, with settings to suit")
         command.add_argument("--save", metavar="PATH", help="write the whole result as Parquet to this new folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if not saving")
-        _add_job_options(command, job)
+        _add_job_options(command, job, option_help)
     return parser
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+def _add_job_options(command: argparse.ArgumentParser, job: Callable, option_help: Mapping[str, str]) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         option, default = "--" + name.replace("_", "-"), parameter.default
         if default is False:
-            command.add_argument(option, action="store_true", help=OPTION_HELP[name])
+            command.add_argument(option, action="store_true", help=option_help[name])
         elif default is not parameter.empty:
             value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-            described = OPTION_HELP[name] + ("" if default is None else " (default: %(default)s)")
+            described = option_help[name] + ("" if default is None else " (default: %(default)s)")
             command.add_argument(option, type=value_type, default=default, help=described)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    option_help: Mapping[str, str] = OPTION_HELP,
+) -> None:
+    """Run the one of ``jobs`` that the arguments name."""
+    options = vars(build_parser(jobs, option_help).parse_args(arguments))
     name, local, save, show = (options.pop(option) for option in ("job", "local", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
     spark = get_session(f"starmart {name}", LOCAL_SETTINGS if local else None)
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if save:
         result.write.parquet(save)
     else:

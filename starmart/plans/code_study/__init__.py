@@ -15,10 +15,12 @@ from starmart.plans.code_study.responses import (
     response_json_analyses,
     response_schema_check,
 )
+from starmart.plans.code_study.study import code_report_from_calls
 
 __all__ = [
     "analysis_requests",
     "code_report_build",
+    "code_report_from_calls",
     "code_report_resume",
     "corpus_scan",
     "model_call_batch",

@@ -1,12 +1,10 @@
-"""Send the prepared requests to a hosted chat-completion endpoint from the executors."""
+"""Send the prepared requests to an answering service from the executors, and store every outcome."""
 
 import logging
-import os
+import math
 import sys
-import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
@@ -18,9 +16,9 @@ from pyspark.sql import functions as F
 from starmart.operators.numbering import next_number, number_rows
 from starmart.operators.rows import keep_computed
 from starmart.plans.code_study.corpus import corpus_scan
-from starmart.plans.code_study.prompts import Prompt, build_requests, read_requests
+from starmart.plans.code_study.prompts import build_requests, read_requests, study_prompt
 from starmart.plans.code_study.responses import latest_responses, open_bodies
-from starmart.session import shuffle_partitions
+from starmart.plans.code_study.services import HttpModel, Service, ServiceError, within_time_limit
 from starmart.sources import folders
 from starmart.sources.layers import Layer
 from starmart.sources.scratch import scratch_path
@@ -31,60 +29,66 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 logger = logging.getLogger(__name__)
 
-API_KEY_VARIABLE = "STARMART_MODEL_API_KEY"
+CONCURRENCY = 32
+WAVE_SIZE = 2000
 
-_OUTCOME_COLUMNS = "file_id bigint, received_at timestamp, response string, error string"
+_CALLS_PER_TASK = 4
 _OUTCOME_SCHEMA = pa.schema(
-    {"file_id": pa.int64(), "received_at": pa.timestamp("us", "UTC"), "response": pa.string(), "error": pa.string()}
+    {
+        "response_id": pa.int64(),
+        "file_id": pa.int64(),
+        "received_at": pa.timestamp("us", "UTC"),
+        "response": pa.string(),
+        "error": pa.string(),
+    }
 )
 
 
-@dataclass(frozen=True)
-class HttpModel:
-    """Posts a request and returns the body of the answer.
-
-    The API key is read from the executor's environment, so it never enters a plan, a log or a table.
-    """
-
-    endpoint: str | None
-    timeout_seconds: float = 60
-
-    def __call__(self, request: str) -> str:
-        if not self.endpoint:
-            raise RuntimeError("no model endpoint is configured")
-        if not os.environ.get(API_KEY_VARIABLE):
-            raise RuntimeError(f"{API_KEY_VARIABLE} is not set on the executor")
-        post = urllib.request.Request(self.endpoint, request.encode(), {"Content-Type": "application/json"})
-        post.add_unredirected_header("Authorization", f"Bearer {os.environ[API_KEY_VARIABLE].strip()}")
-        with urllib.request.urlopen(post, timeout=self.timeout_seconds) as answer:
-            return answer.read().decode(errors="replace")
-
-
 def send_requests(
-    requests: DataFrame, model: Callable[[str], str], *, tasks: int, calls_per_task: int = 4, first_id: int = 1
+    requests: DataFrame, service: Service, out_dir: str, concurrency: int = CONCURRENCY, wave_size: int = WAVE_SIZE
 ) -> DataFrame:
-    """Call ``model`` with every request and return rows in the shape of the response table.
+    """Pass every request to ``service``, append the outcomes to the response table in ``out_dir`` and return them.
 
-    At most ``tasks * calls_per_task`` calls are in flight. A failed call becomes a row with an ``error``. The
-    outcomes are stored before they are returned, so a request is sent again only if its task is lost.
+    At most ``concurrency`` calls are in flight. A failed call becomes a row with an ``error``. Outcomes are stored
+    after every ``wave_size`` calls, so a stop loses at most one wave, and only a lost task sends a request again.
     """
-    spread = requests.select("file_id", "request").repartition(tasks, "file_id")
-    outcomes = spread.mapInArrow(partial(_call_all, model, calls_per_task), _OUTCOME_COLUMNS)
-    return number_rows(outcomes, "response_id", start=first_id)
-
-
-def _call_all(model: Callable[[str], str], threads: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spark, table = requests.sparkSession, MODEL_RESPONSES.path_in(out_dir)
+    first_id = next_number(stored_responses(spark, out_dir), "response_id")
+    calls = requests.select("file_id", "request")
+    calls = calls if service.context is None else calls.join(service.context, "file_id", "left")
+    calls = number_rows(calls, "response_id", start=first_id)
+
+    waves = scratch_path(spark, "waves")
+    calls.withColumn("wave", F.expr(f"(response_id - {first_id}) DIV {wave_size}")).write.parquet(waves, partitionBy="wave")
+    tasks = math.ceil(concurrency / _CALLS_PER_TASK)
+    call_all = partial(_call_all, partial(_call, service.answer, service.time_limit), concurrency // tasks)
+    for wave in range(math.ceil(calls.count() / wave_size)):
+        dealt = spark.read.schema(calls.schema).parquet(f"{waves}/wave={wave}").repartition(tasks, "response_id")
+        dealt.mapInArrow(call_all, MODEL_RESPONSES.schema).write.mode("append").parquet(table)
+    return stored_responses(spark, out_dir).where(F.col("response_id") >= first_id)
+
+
+def _call_all(call: Callable[..., dict], threads: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with ThreadPoolExecutor(threads) as pool:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(pool.map(partial(_call, model), batch.to_pylist())), _OUTCOME_SCHEMA)
+            outcomes = pool.map(lambda row: call(**row), batch.to_pylist())
+            yield pa.RecordBatch.from_pylist(list(outcomes), _OUTCOME_SCHEMA)
 
 
-def _call(model: Callable[[str], str], request: dict) -> dict:
+def _call(answer: Callable, time_limit: float, response_id: int, file_id: int, request: str, **context) -> dict:
     try:
-        outcome = {"response": model(request["request"])}
+        outcome = {"response": within_time_limit(partial(answer, request, **context), time_limit)}
+    except ServiceError as error:
+        outcome = {"error": str(error)}
     except Exception as error:
         outcome = {"error": f"{type(error).__name__}: {error}"}
-    return {"file_id": request["file_id"], "received_at": datetime.now(UTC), **outcome}
+    return {"response_id": response_id, "file_id": file_id, "received_at": datetime.now(UTC), **outcome}
+
+
+def stored_responses(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Scan the response table in ``out_dir``, creating it empty if it is not there."""
+    folders.create_folder(spark, MODEL_RESPONSES.path_in(out_dir))
+    return MODEL_RESPONSES.read(spark, out_dir)
 
 
 def unanswered(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -99,13 +103,15 @@ def model_call_batch(
     out_dir: str | None = None,
     requests_dir: str | None = None,
     endpoint: str | None = None,
-    model: str = Prompt.model,
+    model: str | None = None,
+    concurrency: int = CONCURRENCY,
+    wave_size: int = WAVE_SIZE,
 ) -> DataFrame:
-    """Send requests to the model at ``endpoint``, and return each call's body or error.
+    """Send requests to the model at ``endpoint``, each with a limit of 60 seconds, and return its body or error.
 
-    ``requests_dir`` is a layer of prepared requests, such as ``analysis_requests`` writes. Without it, ``model`` is
+    ``requests_dir`` is a layer of prepared requests, such as ``analysis_requests`` writes. Without it, the model is
     asked about every readable code file. The calls are appended to the response table in ``out_dir``, and files that
-    already have an answer there are left out, so a second run repeats only what failed.
+    already have an answer there are left out, so a second run does only what failed or was not reached.
 
     Without an endpoint nothing leaves the cluster, and every call is stored as failed for that reason.
     """
@@ -114,12 +120,8 @@ def model_call_batch(
     if requests_dir:
         requests = read_requests(Layer(spark, requests_dir).current())
     else:
-        requests = build_requests(corpus_scan(spark, data_dir), Prompt(model=model))
-
-    out_dir, first_id = out_dir or scratch_path(spark, "calls"), 1
-    if folders.exists(spark, MODEL_RESPONSES.path_in(out_dir)):
-        earlier = MODEL_RESPONSES.read(spark, out_dir)
-        requests, first_id = unanswered(requests, earlier), next_number(earlier, "response_id")
-    responses = send_requests(requests, HttpModel(endpoint), tasks=shuffle_partitions(spark), first_id=first_id)
-    responses.write.mode("append").parquet(MODEL_RESPONSES.path_in(out_dir))
-    return responses
+        requests = build_requests(corpus_scan(spark, data_dir), study_prompt(spark, out_dir, model=model))
+
+    out_dir = out_dir or scratch_path(spark, "calls")
+    pending = unanswered(requests, stored_responses(spark, out_dir))
+    return send_requests(pending, Service(HttpModel(endpoint)), out_dir, concurrency, wave_size)

@@ -1,6 +1,5 @@
 """Select the Python and SQL files of many repositories and decode them to clean text."""
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +26,12 @@ class Selection:
     skipped_paths: tuple[str, ...] = ("explain_code.py",)
 
     def keeps(self, path: Column) -> Column:
-        """True for the path, relative to its repository, of a file that is studied."""
-        kept = path.rlike(rf"{any_of(self.suffixes)}\z") & ~path.isin(list(self.skipped_paths))
+        """True for the path, relative to its repository, of a file that is studied.
+
+        So is the path of a folder that could not be listed and may hide such files. It is empty or ends in ``/``.
+        """
+        is_unlisted_folder = path.rlike(r"(?:\A|/)\z") & F.isnotnull("read_error")
+        kept = (path.rlike(rf"{any_of(self.suffixes)}\z") | is_unlisted_folder) & ~path.isin(list(self.skipped_paths))
         if self.skipped_folders:
             kept &= ~path.rlike(rf"{any_of(self.skipped_folders)}[^/]*+/")
         return kept
@@ -41,13 +44,13 @@ def read_repositories(spark: SparkSession, tree_dir: str, selection: Selection =
     """Read a folder that holds one folder per repository into the shape of the file table.
 
     Only selected files are opened. ``file_id`` is a hash of repository and path, so stored responses still find
-    their files after others were added. Files directly in ``tree_dir`` belong to the repository ``.``.
+    their files after others were added. Files directly in ``tree_dir`` belong to the repository ``.``. A folder that
+    cannot be listed is reported like a file that cannot be read.
     """
-    root = tree_dir if "://" in tree_dir else os.path.abspath(tree_dir)
     inner_path = F.regexp_replace("path", r"\A[^/]*/", "")
-    paths, selected = list_files(spark, root), selection.keeps(inner_path)
-    return union_all([read_files(paths.where(selected), root), paths.where(~selected)]).select(
-        F.xxhash64("path").alias("file_id"),
+    paths, selected = list_files(spark, tree_dir), selection.keeps(inner_path) & F.isnull("read_error")
+    return union_all([read_files(paths.where(selected), tree_dir), paths.where(~selected)]).select(
+        F.xxhash64("raw_path").alias("file_id"),
         F.when(F.col("path").contains("/"), F.substring_index("path", "/", 1)).otherwise(".").alias("repo_name"),
         inner_path.alias("path"),
         "content",

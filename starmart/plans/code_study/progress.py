@@ -8,7 +8,7 @@ from starmart.operators.rows import top_per_group
 from starmart.operators.sizing import spread
 from starmart.plans.code_study import responses as R
 from starmart.plans.code_study.corpus import DEFAULT_SELECTION, corpus_scan, readable
-from starmart.plans.code_study.prompts import READING, build_requests, write_requests
+from starmart.plans.code_study.prompts import READING, build_requests, study_prompt, write_requests
 from starmart.sources.layers import output_layer
 from starmart.sources.tables import MODEL_RESPONSES, SOURCE_FILES
 
@@ -18,10 +18,9 @@ PENDING_TABLE = "pending_files"
 
 def pending_files(code: DataFrame, responses: DataFrame) -> DataFrame:
     """Return the readable code files that have no response, or whose latest one failed, with the ``reason``."""
-    calls = R.open_bodies(spread(responses)).select("file_id", *R.RESPONSE_ORDER, "status", "error").distinct()
-    history = calls.groupBy("file_id").agg(
-        F.count("*").alias("attempts"), F.max(F.struct(*R.RESPONSE_ORDER, "status", "error")).alias("latest")
-    )
+    attempts = responses.groupBy("file_id").agg(F.count_distinct("response_id").alias("attempts"))
+    latest = R.open_bodies(R.latest_responses(responses))
+    history = latest.select("file_id", F.struct("received_at", "status", "error").alias("latest")).join(attempts, "file_id")
     return (
         readable(code)
         .join(history, "file_id", "left")
@@ -39,13 +38,22 @@ def pending_files(code: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def code_report_resume(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, tree_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tree_dir: str | None = None,
+    responses_dir: str | None = None,
+    model: str | None = None,
 ) -> DataFrame:
-    """List the files that still need an answer, and store requests for those alone, replacing earlier ones."""
-    code = corpus_scan(spark, data_dir, tree_dir)
+    """List the files that still need an answer, and store requests for those alone, replacing earlier ones.
+
+    The requests use the prompt that the study in ``out_dir`` has used so far.
+    """
+    code, responses = corpus_scan(spark, data_dir, tree_dir), MODEL_RESPONSES.read(spark, responses_dir or data_dir)
+    prompt = study_prompt(spark, out_dir, model=model)
     with output_layer(spark, out_dir, PENDING_LAYER).replace() as snapshot:
-        pending = snapshot.write(PENDING_TABLE, pending_files(code, MODEL_RESPONSES.read(spark, data_dir)))
-        write_requests(build_requests(code.join(pending, "file_id", "left_semi")), snapshot)
+        pending = snapshot.write(PENDING_TABLE, pending_files(code, responses))
+        write_requests(build_requests(code.join(pending, "file_id", "left_semi"), prompt), snapshot)
     return pending
 
 

@@ -1,7 +1,7 @@
 """Requests that ask a hosted language model to explain a code file."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from starmart.plans.code_study.corpus import corpus_scan, readable
 from starmart.sources.layers import Snapshot, output_layer
 
 REQUESTS_FOLDER = "requests"
+PROMPT_LAYER = "prompt"
 
 EXPLANATION = "code_explanation"
 EXERCISES = "suggested_exercises"
@@ -54,6 +55,17 @@ class Prompt:
 DEFAULT_PROMPT = Prompt()
 
 
+def study_prompt(spark: SparkSession, out_dir: str | None, **choices: str | None) -> Prompt:
+    """Return the prompt of the study in ``out_dir``. Choices that are not None change it, also for later jobs."""
+    layer = output_layer(spark, out_dir, PROMPT_LAYER)
+    stored = Prompt(**layer.current().settings) if layer.is_loaded() else DEFAULT_PROMPT
+    prompt = replace(stored, **{name: value for name, value in choices.items() if value is not None})
+    if prompt != stored:
+        with layer.replace() as snapshot:
+            snapshot.settings = asdict(prompt)
+    return prompt
+
+
 def build_requests(code: DataFrame, prompt: Prompt = DEFAULT_PROMPT) -> DataFrame:
     """Return, per readable code file, the ``user_message`` with its whole text and the JSON ``request`` around it."""
     user_message = F.concat(
@@ -94,12 +106,16 @@ def analysis_requests(
     data_dir: str,
     out_dir: str | None = None,
     tree_dir: str | None = None,
-    model: str = Prompt.model,
-    system_message: str = Prompt.system_message,
-    instruction: str = Prompt.instruction,
+    model: str | None = None,
+    system_message: str | None = None,
+    instruction: str | None = None,
 ) -> DataFrame:
-    """Write one model request per readable code file, replacing earlier requests, and return them."""
-    requests = build_requests(corpus_scan(spark, data_dir, tree_dir), Prompt(model, system_message, instruction))
+    """Write one model request per readable code file, replacing earlier requests, and return them.
+
+    ``out_dir`` remembers the model and the wording, so the later jobs of a study ask in the same way.
+    """
+    prompt = study_prompt(spark, out_dir, model=model, system_message=system_message, instruction=instruction)
+    requests = build_requests(corpus_scan(spark, data_dir, tree_dir), prompt)
     with output_layer(spark, out_dir, REQUESTS_FOLDER).replace() as snapshot:
         write_requests(requests, snapshot)
     return requests

@@ -8,22 +8,26 @@ from starmart.functions.text import strip_white_space
 from starmart.operators.joins import lookup_join
 from starmart.operators.rows import union_all
 from starmart.plans.code_study.corpus import code_files, source_files
-from starmart.plans.code_study.prompts import EXERCISES, EXPLANATION, READING, build_requests, write_requests
+from starmart.plans.code_study.prompts import (
+    EXERCISES,
+    EXPLANATION,
+    READING,
+    build_requests,
+    study_prompt,
+    write_requests,
+)
 from starmart.plans.code_study.responses import analyse, latest_responses
-from starmart.session import shuffle_partitions
-from starmart.sources.layers import output_layer
+from starmart.sources.layers import Snapshot, output_layer
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import MODEL_RESPONSES
 
 REPORT_LAYER = "code_report"
 SECTIONS_TABLE = "sections"
 REPORTS_FOLDER = "reports"
+FOLDERS_TABLE = "report_folders"
 
 EMPTY_REPORT = "No .py or .sql files found to analyze."
 
-# A report larger than this is written by several tasks, and so as several files.
-SINGLE_FILE_BYTES = 64 << 20
-
 # What is left for a repository of the 255 bytes that file systems allow a folder's name.
 _MAX_NAME_BYTES = 245
 
@@ -49,24 +53,18 @@ def _numbered(items: str) -> Column:
     return F.array_join(F.transform(items, lambda item, index: F.concat_ws(". ", index + 1, item)), "\n")
 
 
-def write_reports(
-    sections: DataFrame, repositories: DataFrame, path: str, single_file_bytes: int = SINGLE_FILE_BYTES
-) -> None:
+def write_reports(sections: DataFrame, repositories: DataFrame, path: str) -> None:
     """Write each repository's sections, in path order and with a blank line between, to ``repo_name=<name>/``.
 
-    A report of up to ``single_file_bytes`` is one file. A larger one is cut into ranges of paths, and is then its
-    part files taken in order. A name that no folder can have is replaced by its SHA-256.
+    Whatever its size, a report is the part files of its folder taken in the order of their names. A name that no
+    folder can have is replaced by its SHA-256.
     """
     place = F.struct("path", "file_id")
-    outlines = sections.groupBy("repo_name").agg(
-        F.min(place).alias("first_place"), (F.sum(F.octet_length("section")) > single_file_bytes).alias("is_large")
-    )
-    outlines = materialize(outlines, "reports")
+    outlines = materialize(sections.groupBy("repo_name").agg(F.min(place).alias("first_place")), "reports")
     # The text writer ends every row with a line break, which takes the place of the section's own.
     gap = F.when(place == F.col("first_place"), "").otherwise("\n")
     filled = lookup_join(sections, outlines, ["repo_name"], "inner").select(
         "repo_name",
-        F.when(F.col("is_large"), place).alias("range"),
         place.alias("place"),
         F.concat(gap, F.left("section", F.length("section") - 1)).alias("text"),
     )
@@ -74,7 +72,7 @@ def write_reports(
     (
         union_all([filled, empty.withColumn("text", F.lit(EMPTY_REPORT))])
         .withColumn("repo_name", _folder_name("repo_name"))
-        .repartitionByRange(shuffle_partitions(sections.sparkSession), "repo_name", "range")
+        .repartitionByRange("repo_name", "place")
         .sortWithinPartitions("repo_name", "place")
         .select("repo_name", "text")
         .write.partitionBy("repo_name")
@@ -89,17 +87,26 @@ def _folder_name(repository: str) -> Column:
     return F.when(is_usable, F.col(repository)).otherwise(F.sha2(repository, 256))
 
 
+def store_reports(files: DataFrame, analyses: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Store the sections, the reports and the name under which each repository is filed; return the sections."""
+    repositories = files.select("repo_name").distinct().withColumn("filed_under", _folder_name("repo_name"))
+    tables = {SECTIONS_TABLE: render_sections(code_files(files), analyses), FOLDERS_TABLE: repositories}
+    sections, repositories = snapshot.write_all(tables).values()
+    write_reports(sections, repositories, snapshot.path_of(REPORTS_FOLDER))
+    return sections
+
+
 def code_report_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, tree_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tree_dir: str | None = None,
+    responses_dir: str | None = None,
 ) -> DataFrame:
     """Store the requests, the sections and one report per repository, replacing older ones; return the sections."""
     files = source_files(spark, data_dir, tree_dir)
-    code = code_files(files)
-    sections = render_sections(code, analyse(latest_responses(MODEL_RESPONSES.read(spark, data_dir))))
+    requests = build_requests(code_files(files), study_prompt(spark, out_dir))
+    analyses = analyse(latest_responses(MODEL_RESPONSES.read(spark, responses_dir or data_dir)))
     with output_layer(spark, out_dir, REPORT_LAYER).replace() as snapshot:
-        run_together(
-            spark,
-            lambda: write_requests(build_requests(code), snapshot),
-            lambda: write_reports(snapshot.write(SECTIONS_TABLE, sections), files, snapshot.path_of(REPORTS_FOLDER)),
-        )
+        run_together(spark, lambda: write_requests(requests, snapshot), lambda: store_reports(files, analyses, snapshot))
     return snapshot.read(SECTIONS_TABLE)

@@ -125,7 +125,7 @@ def _stated(field: str) -> Column:
 
 def response_analyses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a typed analysis for every response."""
-    analyses = analyse(MODEL_RESPONSES.read(spark, data_dir).distinct()).drop("received_at", "tokens")
+    analyses = analyse(_each_once(MODEL_RESPONSES.read(spark, data_dir))).drop("received_at", "tokens")
     return replace_table(analyses, out_dir, ANALYSES_TABLE)
 
 
@@ -163,4 +163,9 @@ def _check_field(field: str) -> Column:
 
 
 def _answered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MODEL_RESPONSES.read(spark, data_dir).where(F.isnull("error")).distinct()
+    return _each_once(MODEL_RESPONSES.read(spark, data_dir).where(F.isnull("error")))
+
+
+def _each_once(responses: DataFrame) -> DataFrame:
+    """Drop repeated deliveries. Rows with one id are copies, so the bodies need not be compared."""
+    return responses.dropDuplicates(["response_id"])

@@ -3,6 +3,7 @@
 import io
 import json
 import os
+import time
 import urllib.request
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -12,12 +13,13 @@ from urllib.parse import unquote
 import pytest
 
 from starmart.plans import code_study as jobs
-from starmart.plans.code_study import calls, progress, report
+from starmart.plans.code_study import calls, progress, report, services, study
 from starmart.plans.code_study.prompts import REQUESTS_FOLDER, read_requests
+from starmart.sources import file_tree
 from starmart.sources.layers import Layer
 from tests import brute_force
 from tests.awkward_rows import NEW_YEAR
-from tests.support import assert_same_rows, frame, read_rows, write_rows, write_tables
+from tests.support import assert_same_rows, frame, read_rows, setting, write_tables
 
 
 def written_requests(spark, layer):
@@ -32,6 +34,18 @@ def written_reports(folder):
     return reports
 
 
+def section(file, latest):
+    if file["read_error"] is not None:
+        return f"## {file['name']}\nError reading file: {file['read_error']}\n"
+    explanation, *lists = latest.get(file["file_id"], {"fields": ["", [], []]})["fields"]
+    exercises, reading = ("\n".join(f"{n}. {item}" for n, item in enumerate(items, 1)) for items in lists)
+    return (
+        f"## {file['name']}\n\n### Code Explanation\n{explanation.strip() or 'No explanation provided.'}\n\n"
+        f"### Suggested Exercises\n{exercises or 'No exercises suggested.'}\n\n"
+        f"### Recommended Documentation\n{reading or 'No documentation suggested.'}\n\n---\n"
+    )
+
+
 @pytest.fixture
 def code(data_dir):
     return brute_force.code_files(read_rows(data_dir, "files"))
@@ -67,6 +81,7 @@ def test_a_folder_tree_keeps_hidden_empty_and_unreadable_files(spark, tmp_path):
     (tmp_path / "one/loop").symlink_to(tmp_path)
     (tmp_path / os.fsdecode(b"two/\xff.py")).touch()
     (tmp_path / os.fsdecode(b"two/\xfe")).mkdir()
+    (tmp_path / os.fsdecode(b"two/\xfe/below.py")).write_text("2")
 
     scanned = jobs.corpus_scan(spark, "unused", tree_dir=str(tmp_path))
     assert_same_rows(
@@ -75,12 +90,26 @@ def test_a_folder_tree_keeps_hidden_empty_and_unreadable_files(spark, tmp_path):
             ("one", "__init__.py", "", False),
             ("one", ".q/b.sql", "a\n", False),
             ("one", "dangling.py", None, True),
-            ("two", "\N{REPLACEMENT CHARACTER}.py", None, True),
+            ("two", "\N{REPLACEMENT CHARACTER}.py", "", False),
+            ("two", "\N{REPLACEMENT CHARACTER}/below.py", "2", False),
             (".", "top.py", "1", False),
         ],
     )
 
 
+def test_a_folder_that_cannot_be_listed_is_reported(spark, tmp_path, monkeypatch):
+    def children(file_system, folder, list_folder=file_tree._children):
+        if folder.endswith(b"locked/"):
+            raise PermissionError("forbidden")
+        return list_folder(file_system, folder)
+
+    monkeypatch.setattr(file_tree, "_children", children)
+    for folder in ("one/locked", "one/venv/locked", "locked"):
+        (tmp_path / folder).mkdir(parents=True)
+    scanned = jobs.corpus_scan(spark, "unused", tree_dir=str(tmp_path)).select("repo_name", "path", "read_error")
+    assert_same_rows(scanned, [("one", "locked/", "forbidden"), ("locked", "", "forbidden")])
+
+
 def test_a_folder_tree_that_does_not_exist_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="FileNotFoundError"):
         jobs.corpus_scan(spark, "unused", tree_dir=str(tmp_path / "absent"))
@@ -117,31 +146,75 @@ def test_very_long_files_and_answers_stay_whole(spark, tmp_path):
     assert json.loads(stored.request)["messages"][1]["content"].endswith(f"---\n\n{text}\n\n---")
 
 
-def test_a_failed_call_is_stored_and_does_not_stop_the_others(spark):
+def test_an_answer_beyond_the_string_limit_of_sparks_json_reader_counts_as_without_choices(spark, tmp_path):
+    bodies = [json.dumps({"choices": [{"text": "x" * millions * 10**6}]}) for millions in (19, 21)]
+    responses = [{"response_id": n, "file_id": n, "response": body} for n, body in enumerate(bodies)]
+    analysed = jobs.response_analyses(spark, write_tables(tmp_path, responses=responses))
+    assert_same_rows(analysed.select("response_id", "status"), [(0, "headings"), (1, "no_choices")])
+
+
+def test_a_failed_call_is_stored_and_does_not_stop_the_others(spark, tmp_path):
     def model(request):
-        if request == "slow":
-            raise TimeoutError("timed out")
+        if request == "refused":
+            raise ConnectionError("no")
+        time.sleep(20 if request == "slow" else 0)
         return request.upper()
 
-    requests = frame(spark, enumerate(["a", "slow", "b"]), "file_id bigint, request string")
-    responses = calls.send_requests(requests, model, tasks=2, first_id=10)
-    assert sorted(row.response_id for row in responses.collect()) == [10, 11, 12]
+    requests = frame(spark, enumerate(["a", "slow", "refused"]), "file_id bigint, request string")
+    responses = calls.send_requests(requests, services.Service(model, time_limit=2), str(tmp_path))
+    assert sorted(row.response_id for row in responses.collect()) == [1, 2, 3]
     assert_same_rows(
         responses.select("file_id", "response", "error"),
-        [(0, "A", None), (1, None, "TimeoutError: timed out"), (2, "B", None)],
+        [(0, "A", None), (1, None, "TimeoutError: no complete answer within 2 seconds"), (2, None, "ConnectionError: no")],
     )
 
 
+def test_a_stop_keeps_the_waves_that_were_finished(spark, tmp_path):
+    def model(request):
+        if request == "4":
+            os._exit(1)
+        return request
+
+    requests = spark.range(6, numPartitions=1).selectExpr("id AS file_id", "string(id) AS request")
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        calls.send_requests(requests, services.Service(model), str(tmp_path), concurrency=1, wave_size=2)
+    assert_same_rows(calls.stored_responses(spark, str(tmp_path)).select("response"), zip("0123"))
+
+
+def test_no_more_calls_are_in_flight_than_allowed(spark, tmp_path):
+    def model(request):
+        started = time.time()
+        time.sleep(0.2)
+        return f"{started} {time.time()}"
+
+    requests = spark.range(20).selectExpr("id AS file_id", "'' AS request")
+    answered = calls.send_requests(requests, services.Service(model), str(tmp_path), concurrency=6).collect()
+    periods = [tuple(map(float, row.response.split())) for row in answered]
+    assert 1 < max(sum(start <= moment < end for start, end in periods) for moment, _ in periods) <= 6
+
+
+def test_the_http_model_hangs_up_on_an_answer_that_trickles_in(monkeypatch):
+    class Trickle(io.BytesIO):
+        def read1(self, size):
+            time.sleep(0.02)
+            return b"x"
+
+    monkeypatch.setattr(urllib.request, "urlopen", lambda post, timeout: Trickle())
+    monkeypatch.setenv(services.API_KEY_VARIABLE, "made-up-key")
+    with pytest.raises(TimeoutError):
+        services.HttpModel("https://model.invalid/chat", timeout_seconds=0.1)("{}")
+
+
 def test_the_http_model_posts_with_the_key_and_a_time_limit(monkeypatch):
     def urlopen(post, timeout):
         return io.BytesIO(f"{post.full_url} {post.data} {post.get_header('Authorization')} {timeout}".encode())
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    monkeypatch.delenv(calls.API_KEY_VARIABLE, raising=False)
-    model = calls.HttpModel("https://model.invalid/chat")
-    with pytest.raises(RuntimeError, match=calls.API_KEY_VARIABLE):
+    monkeypatch.delenv(services.API_KEY_VARIABLE, raising=False)
+    model = services.HttpModel("https://model.invalid/chat")
+    with pytest.raises(RuntimeError, match=services.API_KEY_VARIABLE):
         model("{}")
-    monkeypatch.setenv(calls.API_KEY_VARIABLE, "made-up-key")
+    monkeypatch.setenv(services.API_KEY_VARIABLE, "made-up-key")
     assert model("{}") == "https://model.invalid/chat b'{}' Bearer made-up-key 60"
 
 
@@ -168,8 +241,33 @@ def test_a_second_batch_of_calls_repeats_only_the_failed_ones_and_feeds_the_repo
         assert sorted(row.file_id for row in jobs.model_call_batch(spark, folder, out_dir).collect()) == called
 
     assert sorted(row["response_id"] for row in read_rows(out_dir, "responses")) == [1, 2, 3]
-    write_rows(tmp_path / "out" / "source_files.parquet", "files", files)
-    assert ["It prints." in row.section for row in jobs.code_report_build(spark, out_dir).collect()] == [True, True]
+    sections = jobs.code_report_build(spark, folder, responses_dir=out_dir).collect()
+    assert ["It prints." in row.section for row in sections] == [True, True]
+
+
+def test_a_resumed_study_keeps_its_prompt(spark, awkward_dir, tmp_path):
+    jobs.analysis_requests(spark, awkward_dir, str(tmp_path), model="mine", system_message="Be brief.")
+    jobs.code_report_resume(spark, awkward_dir, str(tmp_path))
+    requests = [record["request"] for record in written_requests(spark, tmp_path / progress.PENDING_LAYER)]
+    assert {(request["model"], request["messages"][0]["content"]) for request in requests} == {("mine", "Be brief.")}
+
+
+def test_a_rehearsed_study_reports_each_files_earliest_answer_and_asks_only_once(spark, data_dir, code, tmp_path):
+    recorded = sorted(read_rows(data_dir, "responses"), key=lambda row: (row["received_at"], row["response_id"]))
+    earliest = {row["file_id"]: row for row in reversed(recorded)}
+    unrecorded = {"response_id": 0, "received_at": NEW_YEAR, "response": None, "error": "no recorded answer"}
+    asked = [file["file_id"] for file in code if file["read_error"] is None]
+    outcomes = [earliest.get(file_id, unrecorded) | {"file_id": file_id, "response_id": file_id} for file_id in asked]
+    latest = brute_force.latest_analyses(outcomes)
+    expected = [
+        (file["file_id"], file["repo_name"], file["path"], int(file["file_id"] in latest))
+        + (latest.get(file["file_id"], {"status": "unreadable"})["status"], section(file, latest))
+        for file in code
+    ]
+    for _ in range(2):
+        assert_same_rows(jobs.code_report_from_calls(spark, data_dir, str(tmp_path)), expected)
+    stored = calls.stored_responses(spark, str(tmp_path / study.CALLS_FOLDER)).select("file_id", "response", "error")
+    assert_same_rows(stored, [[row[column] for column in stored.columns] for row in outcomes])
 
 
 def test_prepared_requests_are_sent_exactly_as_they_were_written(spark, awkward_dir, tmp_path, monkeypatch):
@@ -235,35 +333,26 @@ def test_schema_problems(spark, data_dir, analyses):
 
 
 def test_reports_hold_their_sections_in_path_order(spark, data_dir, code, readable, latest, tmp_path):
-    def section(file):
-        if file["read_error"] is not None:
-            return f"## {file['name']}\nError reading file: {file['read_error']}\n"
-        explanation, *lists = latest.get(file["file_id"], {"fields": ["", [], []]})["fields"]
-        exercises, reading = ("\n".join(f"{n}. {item}" for n, item in enumerate(items, 1)) for items in lists)
-        return (
-            f"## {file['name']}\n\n### Code Explanation\n{explanation.strip() or 'No explanation provided.'}\n\n"
-            f"### Suggested Exercises\n{exercises or 'No exercises suggested.'}\n\n"
-            f"### Recommended Documentation\n{reading or 'No documentation suggested.'}\n\n---\n"
-        )
-
     sections = jobs.code_report_build(spark, data_dir, str(tmp_path))
-    assert_same_rows(sections, [(file["file_id"], file["repo_name"], file["path"], section(file)) for file in code])
+    expected = [(file["file_id"], file["repo_name"], file["path"], section(file, latest)) for file in code]
+    assert_same_rows(sections, expected)
 
     assert len(written_requests(spark, tmp_path / report.REPORT_LAYER)) == len(readable)
-    in_order = sorted(code, key=lambda file: (file["path"], file["file_id"]))
-    assert written_reports(tmp_path) == {
-        name: ["\n".join(section(file) for file in in_order if file["repo_name"] == name) or f"{report.EMPTY_REPORT}\n"]
+    in_order = sorted(expected, key=lambda row: (row[2], row[0]))
+    assert {name: "".join(parts) for name, parts in written_reports(tmp_path).items()} == {
+        name: "\n".join(row[3] for row in in_order if row[1] == name) or f"{report.EMPTY_REPORT}\n"
         for name in {file["repo_name"] for file in read_rows(data_dir, "files")}
     }
 
 
-def test_only_a_large_report_is_split_between_tasks(spark, no_broadcast, tmp_path):
+def test_a_report_that_several_tasks_write_is_its_parts_in_order(spark, no_broadcast, tmp_path):
     rows = [(n, "large" if n % 10 else "small", f"{n % 7}.py", f"section {n}\n") for n in range(200)]
     sections = frame(spark, rows, "file_id bigint, repo_name string, path string, section string")
-    report.write_reports(sections, sections, str(tmp_path / "reports"), single_file_bytes=500)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        report.write_reports(sections, sections, str(tmp_path / "reports"))
 
     written, in_order = written_reports(tmp_path), sorted(rows, key=lambda row: (row[2], row[0]))
-    assert len(written["small"]) == 1 < len(written["large"])
+    assert len(written["large"]) > 1
     for name, parts in written.items():
         assert "".join(parts) == "\n".join(row[3] for row in in_order if row[1] == name)
 
@@ -272,7 +361,9 @@ def test_every_repository_gets_a_report_whatever_its_name(spark, tmp_path):
     usable, unusable = ["..", "_x", "r" * 245], ["", "a\0b", "r" * 246, "é" * 200, "*" * 100]
     files = [{"file_id": n, "repo_name": name, "path": "a.py"} for n, name in enumerate(usable + unusable)]
     jobs.code_report_build(spark, write_tables(tmp_path, files=files), str(tmp_path))
-    assert written_reports(tmp_path).keys() == {*usable, *(sha256(name.encode()).hexdigest() for name in unusable)}
+    filed = dict(Layer(spark, str(tmp_path / report.REPORT_LAYER)).current().read(report.FOLDERS_TABLE).collect())
+    assert filed == dict(zip(usable, usable)) | {name: sha256(name.encode()).hexdigest() for name in unusable}
+    assert written_reports(tmp_path).keys() == set(filed.values())
 
 
 def test_a_second_start_prepares_only_the_pending_requests(spark, data_dir, readable, analyses, latest, tmp_path):
