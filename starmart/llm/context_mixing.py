@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,27 @@ _STRIPE_CELLS = mixing.BUCKET << _STRIPE_BITS
 _LEARNER_GRAMS = 250_000
 
 
+@dataclass
+class BitCounts:
+    """The table of bit counts as compressed stripes, None for an empty one. A worker unpacks it when first asked."""
+
+    stripes: list[bytes | None]
+
+    @cached_property
+    def states(self) -> np.ndarray:
+        """The slots of all buckets."""
+        states = np.zeros((len(self.stripes), _STRIPE_CELLS), np.uint16)
+        for stripe, packed in zip(states, self.stripes):
+            if packed:
+                stripe[:] = np.frombuffer(pa.decompress(packed, stripe.nbytes, "zstd"), np.uint16)
+        return states.ravel()
+
+
 @dataclass(frozen=True)
 class ContextMixingModel:
     """The broadcast table of bit counts, and the parameters with which a mixer combines them."""
 
-    states: Broadcast
+    counts: Broadcast
     parameters: np.ndarray
 
     @classmethod
@@ -44,8 +60,8 @@ class ContextMixingModel:
         grams = materialize(counted.groupBy("gram").agg(F.sum("count").alias("count")), "grams")
         size = grams.count()
         bucket_bits = max(min((4 * size).bit_length(), max_bucket_bits), _STRIPE_BITS)
-        states = docs.sparkSession.sparkContext.broadcast(_count_bits(grams, bucket_bits))
-        return cls(states, _learn_mixer(grams, states, max(math.ceil(size / _LEARNER_GRAMS), 1)))
+        counts = docs.sparkSession.sparkContext.broadcast(_count_bits(grams, bucket_bits))
+        return cls(counts, _learn_mixer(grams, counts, max(math.ceil(size / _LEARNER_GRAMS), 1)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add, or replace, ``score`` and ``bits_per_byte``, without a shuffle.
@@ -56,7 +72,7 @@ class ContextMixingModel:
         """
 
         def code_lengths(texts: pa.Array) -> pa.Array:
-            return pa.array(mixing.Mixer(self.states.value, self.parameters).code_lengths(texts))
+            return pa.array(mixing.Mixer(self.counts.value.states, self.parameters).code_lengths(texts))
 
         bits, size = F.col("_bits"), F.octet_length(text_or_empty()) + 1
         coded = docs.withColumn("_bits", per_text(docs.sparkSession, code_lengths, "double"))
@@ -76,10 +92,11 @@ def _cell_counts(bucket_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 def _stripe_states(stripe: pa.Table) -> pa.Table:
     cells = np.bincount(stripe["cell"].to_numpy() % _STRIPE_CELLS, stripe["count"].to_numpy(), _STRIPE_CELLS)
-    return pa.table({"stripe": stripe["stripe"][:1], "states": [mixing.bit_states(cells).tobytes()]})
+    packed = pa.compress(mixing.bit_states(cells), "zstd", asbytes=True)
+    return pa.table({"stripe": stripe["stripe"][:1], "states": [packed]})
 
 
-def _count_bits(grams: DataFrame, bucket_bits: int) -> np.ndarray:
+def _count_bits(grams: DataFrame, bucket_bits: int) -> BitCounts:
     stripes = (
         grams.mapInArrow(partial(_cell_counts, bucket_bits), "cell int, count bigint")
         .groupBy("cell")
@@ -88,16 +105,14 @@ def _count_bits(grams: DataFrame, bucket_bits: int) -> np.ndarray:
         .groupBy("stripe")
         .applyInArrow(_stripe_states, "stripe bigint, states binary")
     )
-    states = np.zeros((1 << (bucket_bits - _STRIPE_BITS), _STRIPE_CELLS), np.uint16)
-    for stripe in stripes.collect():
-        states[stripe.stripe] = np.frombuffer(stripe.states, np.uint16)
-    return states.ravel()
+    packed = dict(stripes.collect())
+    return BitCounts([packed.get(stripe) for stripe in range(1 << (bucket_bits - _STRIPE_BITS))])
 
 
-def _learn_mixer(grams: DataFrame, states: Broadcast, learners: int) -> np.ndarray:
+def _learn_mixer(grams: DataFrame, table: Broadcast, learners: int) -> np.ndarray:
     def learn(share: pa.Table) -> pa.Table:
         own_grams, counts = share["gram"].to_numpy().view(np.uint64), share["count"].to_numpy()
-        order, mixer = np.argsort(scramble(own_grams)), mixing.Mixer(states.value, mixing.initial_parameters())
+        order, mixer = np.argsort(scramble(own_grams)), mixing.Mixer(table.value.states, mixing.initial_parameters())
         mixer.learn(own_grams[order], counts[order])
         return pa.table({"place": np.arange(len(mixer.parameters)), "value": mixer.parameters})
 

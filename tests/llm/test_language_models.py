@@ -52,26 +52,26 @@ def test_grams_cover_every_byte_and_the_end_of_each_text():
 @pytest.mark.parametrize("history", [b" the ", b"\xff" * 5, b"qqqqq"])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, history):
     grams = np.uint64(int.from_bytes(history) << 8) + np.arange(256, dtype=np.uint64)
-    assert np.exp(-mixing.Mixer(model.states.value, model.parameters).surprise(grams)).sum() == pytest.approx(1, abs=1e-5)
+    assert np.exp(-mixing.Mixer(model.counts.value.states, model.parameters).surprise(grams)).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_adapted_weights_compress_unseen_text_better_than_fixed_ones(model, texts):
-    learned = bits_per_byte(model.states.value, model.parameters, texts[:100])
-    assert learned < 0.95 * bits_per_byte(model.states.value, mixing.initial_parameters(), texts[:100])
+    learned = bits_per_byte(model.counts.value.states, model.parameters, texts[:100])
+    assert learned < 0.95 * bits_per_byte(model.counts.value.states, mixing.initial_parameters(), texts[:100])
     assert learned < 2.4
 
 
 def test_scrambled_text_is_far_less_likely_than_unseen_prose(model, texts):
     # The texts are scrambled on purpose.
     scrambled = ["".join(random.Random(0).sample(text, len(text))) for text in texts[:100]]
-    prose, junk = (bits_per_byte(model.states.value, model.parameters, own) for own in (texts[:100], scrambled))
+    prose, junk = (bits_per_byte(model.counts.value.states, model.parameters, own) for own in (texts[:100], scrambled))
     assert junk > 2.5 * prose
 
 
 def test_a_score_depends_only_on_the_text(spark, model):
     odd = [*plain.ODD_TEXTS, "long " * 1_500_000]
     docs = plain.documents(spark, [*enumerate(odd), (None, "one"), (3, "one")]).selectExpr("*", "'own' AS score")
-    mixer = mixing.Mixer(model.states.value, model.parameters)
+    mixer = mixing.Mixer(model.counts.value.states, model.parameters)
     scored = model.score(docs).collect()
     assert len(scored) == len(odd) + 2
     for row in scored:
