@@ -12,6 +12,7 @@ from starmart.llm.embedding_dedup import near_duplicate_vectors
 from starmart.llm.kernels.token_ids import TOKEN_ID
 from starmart.llm.licenses import scan_licenses
 from starmart.llm.packing import pack_documents
+from starmart.llm.revisits import resolve_revisits
 from starmart.llm.sharding import ShardTable, read_shards, write_shards
 from starmart.llm.tables import read_documents, read_table
 from starmart.llm.text_dedup import near_duplicate_groups
@@ -19,6 +20,7 @@ from starmart.llm.token_store import read_tokens, write_tokens
 from starmart.llm.tokenization import tokenizer_path
 from starmart.llm.toxicity import ToxicityModel
 from starmart.llm.unigram import UnigramModel
+from starmart.llm.warc import read_records
 from starmart.sources.layers import output_path
 
 
@@ -112,3 +114,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, marking those whose label was held out."""
     scored = toxicity_model(spark, data_dir).score(read_documents(spark, data_dir))
     return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted", "abuse", "mentions")
+
+
+def archive_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every not-modified revisit in a folder of WARC files the headers and the payload that it stands for."""
+    return resolve_revisits(read_records(spark, data_dir))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        text_duplicate_groups,
+        embedding_duplicate_groups,
+        benchmark_contamination,
+        packed_sequences,
+        archive_revisits,
+        token_files,
+        document_shards,
+        document_licenses,
+        language_model_scores,
+        toxicity_scores,
+    )
+}
