@@ -15,5 +15,6 @@ def cluster(points: DataFrame, name: str, clusters: int, weight: str | None = No
     if first is None or points.where(point != first[0]).isEmpty():
         return points.withColumn(name, F.lit(0))
 
-    k_means = KMeans(k=clusters, seed=1, maxIter=30, tol=_TOLERANCE, predictionCol=name)
+    # The other solver, which works on blocks, fails if there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, seed=1, maxIter=30, tol=_TOLERANCE, predictionCol=name, solver="row")
     return (k_means.setWeightCol(weight) if weight else k_means).fit(points).transform(points)

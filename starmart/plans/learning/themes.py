@@ -28,6 +28,9 @@ DIMENSIONS = 64
 # A word's company counts half once it has been seen in this many wordings. Proper names thus count for little.
 HALF_WEIGHT_WORDINGS = 5
 
+# After the second step, words are alike even if only their companions keep the same company.
+SMOOTHING_STEPS = 2
+
 # Words of procedure and of addresses, which any subject may carry whatever it is about.
 PROCEDURAL_WORDS = (
     "affidamento conferimento incarico lotto occasionale prestazione professionale progetto proroga sede via"
@@ -48,17 +51,20 @@ def assign_themes(wordings: DataFrame, themes: int) -> DataFrame:
         return F.transform(total, lambda value, bit: value + F.getbit(word_hash, bit) * 2 - 1)
 
     direction = F.aggregate(F.transform("wording", lambda word: F.xxhash64(word)), _origin(), add_direction)
-    uses = wordings.withColumn("direction", _unit(direction)).withColumn("word", F.explode("wording"))
+    points = wordings.withColumn("direction", _unit(direction))
+    for _ in range(SMOOTHING_STEPS):
+        points = _smoothed(points)
+    points = points.select("wording_id", "assignments", array_to_vector(F.col("direction")).alias("features"))
+    return cluster(points, "theme", themes, weight="assignments").select("wording_id", "theme")
+
+
+def _smoothed(points: DataFrame) -> DataFrame:
+    """Give each word the mean ``direction`` of its wordings, and then each wording the sum of those of its words."""
+    uses = points.withColumn("word", F.explode("wording"))
     company = F.transform(_sum("direction"), lambda value: value / (F.count("*") + HALF_WEIGHT_WORDINGS))
     companies = materialize(uses.groupBy("word").agg(company.alias("company")), "words")
-
-    points = (
-        lookup_join(uses.select("wording_id", "assignments", "word"), companies, ["word"], "inner")
-        .groupBy("wording_id", "assignments")
-        .agg(_sum("company").alias("features"))
-        .withColumn("features", array_to_vector(_unit(F.col("features"))))
-    )
-    return cluster(materialize(points, "points"), "theme", themes, weight="assignments").select("wording_id", "theme")
+    wordings = lookup_join(uses, companies, ["word"], "inner").groupBy("wording_id", "wording", "assignments")
+    return materialize(wordings.agg(_unit(_sum("company")).alias("direction")), "points")
 
 
 def _origin() -> Column:
