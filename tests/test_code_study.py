@@ -267,7 +267,8 @@ def test_a_rehearsed_study_reports_each_files_earliest_answer_and_asks_only_once
     for _ in range(2):
         assert_same_rows(jobs.code_report_from_calls(spark, data_dir, str(tmp_path)), expected)
     stored = calls.stored_responses(spark, str(tmp_path / study.CALLS_FOLDER)).select("file_id", "response", "error")
-    assert_same_rows(stored, [[row[column] for column in stored.columns] for row in outcomes])
+    bodies = [row["response"] if row["error"] is None else None for row in outcomes]
+    assert_same_rows(stored, [(row["file_id"], body, row["error"]) for row, body in zip(outcomes, bodies)])
 
 
 def test_prepared_requests_are_sent_exactly_as_they_were_written(spark, awkward_dir, tmp_path, monkeypatch):
