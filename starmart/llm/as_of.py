@@ -8,7 +8,9 @@ from starmart.operators.rows import union_all
 from starmart.sources.scratch import materialize
 
 
-def latest_earlier(rows: DataFrame, events: DataFrame, key: str, time: str, event_id: str, tie_breaker: str) -> DataFrame:
+def latest_earlier(
+    rows: DataFrame, events: DataFrame, key: str, time: str, event_id: str, tie_breaker: str
+) -> DataFrame:
     """Give each row the bigint ``event_id`` of the latest event with the same key and a strictly earlier time.
 
     Of events at the same time the greatest ``tie_breaker`` counts. A null key or time matches nothing.

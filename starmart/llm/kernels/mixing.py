@@ -167,7 +167,8 @@ class Mixer:
         below = np.floor(mixed)
         knots, beyond_knot = earlier_bits * _KNOTS + below.astype(np.intp) + _LIMIT, mixed - below
         lower, upper = self.refinements.take(knots), self.refinements.take(knots + 1)
-        return _Prediction(bits, inputs, gates, mixed, knots, beyond_knot, mixed + lower + (upper - lower) * beyond_knot)
+        refined = mixed + lower + (upper - lower) * beyond_knot
+        return _Prediction(bits, inputs, gates, mixed, knots, beyond_knot, refined)
 
     def _gradient(self, prediction: _Prediction, counts: np.ndarray) -> np.ndarray:
         def error(log_odds: np.ndarray) -> np.ndarray:

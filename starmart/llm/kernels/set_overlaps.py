@@ -45,6 +45,7 @@ def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
         return matrix
 
     for slab in range(slab_of.max(initial=-1) + 1):
-        product = incidence(slab, len(left), left_sets, left_codes) @ incidence(slab, len(right), right_sets, right_codes).T
+        left_matrix = incidence(slab, len(left), left_sets, left_codes)
+        product = left_matrix @ incidence(slab, len(right), right_sets, right_codes).T
         common += product.astype(np.int64)
     return common

@@ -89,7 +89,7 @@ class TokenEncoder:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         new = coded.dictionary[known:]
-        new_ids = [self._tokenize(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL)]
+        new_ids = [self._tokenize(new.slice(start, _WORDS_PER_CALL)) for start in range(0, len(new), _WORDS_PER_CALL)]
         self._words, self._word_ids = coded.dictionary, pa.concat_arrays([self._word_ids, *new_ids])
         return self._word_ids.take(coded.indices[known:])
 

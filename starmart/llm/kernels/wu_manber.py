@@ -6,13 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starmart.llm.kernels.arrays import (
-    list_array,
-    ranges,
-    run_bounds,
-    sorted_distinct,
-    struct_array,
-)
+from starmart.llm.kernels.arrays import list_array, ranges, run_bounds, sorted_distinct, struct_array
 from starmart.llm.kernels.words import NON_ALPHANUMERIC, Words, split_words
 
 _BLOCK_WORDS = 3
@@ -74,7 +68,8 @@ class PatternTable:
 
     def _bucket_keys(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Order patterns by suffix hash and then by prefix hash, so that a crowded bucket is searched by bisection."""
-        suffix, prefix = self._block_hash(symbols, starts + self.length), _hash(symbols, starts, self.length - self.block)
+        suffix = self._block_hash(symbols, starts + self.length)
+        prefix = _hash(symbols, starts, self.length - self.block)
         return suffix << (64 - self.bits) | prefix >> self.bits
 
     def _equal(self, text: np.ndarray, starts: np.ndarray, pattern_starts: np.ndarray) -> np.ndarray:

@@ -63,7 +63,8 @@ def similarity_links(sets: DataFrame, threshold: Fraction, large_from: int | Non
     is_short = F.col("length") <= SHORT_LIST
     crowds = materialize(listed.where(~is_short).select("node", "leader", "deputy").distinct(), "crowds")
     trials = crowds.selectExpr("node AS a", "explode(array(leader, deputy)) AS b")
-    links = materialize(_verified(_candidates(listed.where(is_short), threshold).union(trials), sets, threshold), "links")
+    candidates = _candidates(listed.where(is_short), threshold).union(trials)
+    links = materialize(_verified(candidates, sets, threshold), "links")
     return links.union(_crowd_links(crowds, links, sets, threshold)).where("a != b")
 
 

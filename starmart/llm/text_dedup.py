@@ -49,7 +49,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     # Only exceptions are listed, so that a corpus with few copies is filtered without being shuffled.
     exceptions = materialize(fates.where("copies > 1 OR NOT stays").select("key", "stays"), "copies")
 
-    keyed = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("doc"))
+    keyed = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), F.struct("*")).toDF(*identity, "doc")
     keyed = keyed.select(fingerprint(*identity).alias("key"), "doc")
     kept = lookup_join(keyed, exceptions, ["key"], "left_anti")
     if not (repeated := exceptions.where("stays")).isEmpty():
@@ -74,7 +74,7 @@ def _with_components(docs: DataFrame, width: int, threshold: float, large_from:
 
 
 def _rows_and_distinct_sets(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Return all rows with the ``key`` of their set, and each set that may be similar to another once, as a ``node``."""
+    """Return all rows with the ``key`` of their set, and each set that may be similar to another as one ``node``."""
     # Equal sets have every shingle shared. Any other set gets a key of its own.
     whole = F.size("shared") == F.greatest("n_shingles", F.lit(1))
     rows = shingle_sets(docs, width, threshold).withColumn("apart", F.when(~whole, F.col("row")))

@@ -81,6 +81,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         return F.substr(F.col(content), F.octet_length(head) + len(_BLANK_LINE) + 1)
 
     declared = header("fields", "content-length").try_cast("int")
+    has_its_length = F.length("block") == F.col("declared")
     is_http = F.col("block").cast("string").startswith("HTTP/")
     return (
         records.select("record", head_of("record").alias("head"))
@@ -96,7 +97,7 @@ def parse_records(records: DataFrame) -> DataFrame:
             F.regexp_extract("http_head", r"\AHTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
             _entries("http_head").alias("headers"),
             after("block", "http_head").alias("payload"),
-            ((F.length("block") == F.col("declared")) & header("fields", "warc-truncated").isNull()).alias("is_complete"),
+            (has_its_length & header("fields", "warc-truncated").isNull()).alias("is_complete"),
         )
     )
 

@@ -36,7 +36,8 @@ def test_a_block_of_no_pattern_allows_the_longest_shift():
 def test_spans_and_items_do_not_depend_on_the_shards(spark, no_broadcast, shard_bytes):
     chance = random.Random(1)
     items = [(f"item-{number}", plain.prose(chance, 25)) for number in range(10)]
-    items += [("short", "Two, words!"), ("twin", items[0][1]), items[1], ("item-2", "one"), ("none", None), ("dots", "...")]
+    items += [("short", "Two, words!"), ("twin", items[0][1]), items[1], ("item-2", "one")]
+    items += [("none", None), ("dots", "...")]
     texts = [*plain.ODD_TEXTS, " ".join(items[3][1].split()[:5]), " ".join(items[3][1].split()[5:14])]
     for _, passage in items[:10]:
         texts.append(f"{plain.prose(chance, 300)} {plain.edited(chance, passage, 1).upper()}; {plain.prose(chance, 3)}")
@@ -59,7 +60,8 @@ def test_empty_tables_give_clean_documents_or_none(spark):
 
 
 def test_the_job_finds_the_passages_of_the_sample(spark, sample_dir):
-    rows, items = plain.table(sample_dir, "documents", "doc_id", "text"), plain.table(sample_dir, "benchmark", "item_id", "text")
+    rows = plain.table(sample_dir, "documents", "doc_id", "text")
+    items = plain.table(sample_dir, "benchmark", "item_id", "text")
     expected = [
         (doc_id, words, len(hit), len(ids), sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bool(hit))
         for doc_id, words, hit, ids in plain.contamination(rows, items, 10)

@@ -48,7 +48,8 @@ def test_unusual_rows_have_a_defined_result(spark):
         (6, [3.0, 0.0, 1.0]),
     ]
     expected = [(vec_id, 0, vec_id, True) for vec_id in (3, 4, *range(100, 112))]
-    expected += [(1, 3, 1, True), (1, 3, 1, True), (None, 3, 1, False), (2, 3, 1, False), (5, 1, 5, True), (6, 1, 5, False)]
+    expected += [(1, 3, 1, True), (1, 3, 1, True), (None, 3, 1, False), (2, 3, 1, False)]
+    expected += [(5, 1, 5, True), (6, 1, 5, False)]
     clashing = frame(spark, rows, SCHEMA).selectExpr("*", "1 AS vector", "2 AS node", "3 AS n_links")
     assert_same_rows(near_duplicate_vectors(clashing), expected)
 

@@ -52,7 +52,8 @@ def test_grams_cover_every_byte_and_the_end_of_each_text():
 @pytest.mark.parametrize("history", [b" the ", b"\xff" * 5, b"qqqqq"])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, history):
     grams = np.uint64(int.from_bytes(history) << 8) + np.arange(256, dtype=np.uint64)
-    assert np.exp(-mixing.Mixer(model.counts.value.states, model.parameters).surprise(grams)).sum() == pytest.approx(1, abs=1e-5)
+    mixer = mixing.Mixer(model.counts.value.states, model.parameters)
+    assert np.exp(-mixer.surprise(grams)).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_adapted_weights_compress_unseen_text_better_than_fixed_ones(model, texts):
@@ -103,7 +104,8 @@ def test_the_job_learns_only_from_documents_that_are_not_held_out(spark, sample_
     training = [text for doc_id, text in rows if doc_id not in held_out]
     scored = queries.language_model_scores(spark, sample_dir).collect()
 
-    assert_same_rows([(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in scored], unigram_scores(training, rows))
+    by_words = [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in scored]
+    assert_same_rows(by_words, unigram_scores(training, rows))
     assert {row.doc_id for row in scored if row.held_out} == held_out
     assert {row.train_tokens for row in scored} == {sum(len(plain.spaced_words(text)) + 1 for text in training)}
     alone = ContextMixingModel.fit(plain.documents(spark, enumerate(training))).score(plain.documents(spark, rows))

@@ -37,7 +37,7 @@ def test_a_licence_is_recognised_however_it_is_laid_out_or_spelled(spark):
 
 def test_a_changed_licence_is_not_recognised(spark):
     mit = body("MIT")
-    changed = [mit.replace("free of charge", "for a fee"), mit + "Not for resale.", mit[:500], "Not licensed under MIT."]
+    changed = [mit.replace("free of charge", "for a fee"), mit + "No resale.", mit[:500], "Not licensed under MIT."]
     assert scanned(spark, changed) == [(None, [])] * 4
 
 
@@ -47,7 +47,8 @@ def test_notices_are_found_as_lines_or_paragraphs_of_a_longer_text(spark):
         "Title\n\nThis work is licenced under a Creative Commons\nAttribution 4.0 International Licence.\n\nThe end",
         "Licensed under the Apache License, Version 2.0.",
     ]
-    assert scanned(spark, texts) == [(None, [RESERVED, "MPL-2.0"]), (None, ["CC-BY-4.0"]), ("Apache-2.0", ["Apache-2.0"])]
+    expected = [(None, [RESERVED, "MPL-2.0"]), (None, ["CC-BY-4.0"]), ("Apache-2.0", ["Apache-2.0"])]
+    assert scanned(spark, texts) == expected
 
 
 def test_an_article_does_not_become_part_of_a_name(spark):
@@ -57,7 +58,8 @@ def test_an_article_does_not_become_part_of_a_name(spark):
 
 def test_no_two_known_licences_share_a_digest(spark):
     catalog = known_licenses(spark).collect()
-    assert [entire for entire, _ in scanned(spark, [row.text for row in catalog])] == [row.license_id for row in catalog]
+    found = scanned(spark, [row.text for row in catalog])
+    assert [entire for entire, _ in found] == [row.license_id for row in catalog]
 
 
 def test_a_catalogue_of_ones_own_may_be_large_and_untidy(spark, no_broadcast):
@@ -68,7 +70,8 @@ def test_a_catalogue_of_ones_own_may_be_large_and_untidy(spark, no_broadcast):
 
 
 def test_repeated_rows_are_counted_and_no_rows_give_none(spark):
-    docs = plain.documents(spark, [(1, "a"), (1, "a"), (1, "b"), (None, None)]).selectExpr("*", "1 AS digest", "2 AS lines")
+    rows = [(1, "one"), (1, "one"), (1, "two"), (None, None)]
+    docs = plain.documents(spark, rows).selectExpr("*", "1 AS digest", "2 AS lines")
     assert_same_rows(scan_licenses(docs).select("doc_id", "copies"), [(1, 2), (1, 1), (None, 1)])
     assert scan_licenses(plain.documents(spark, [])).collect() == []
 

@@ -55,6 +55,7 @@ def test_what_the_pipeline_packs_has_no_near_duplicates_and_no_leaks(spark, samp
 
     assert 0.6 * len(rows) < len(kept) < len(rows)
     assert all(doc_id == first for doc_id, _, first in plain.jaccard_groups(kept, 5, "0.8"))
-    assert not any(row[2] for row in plain.contamination(kept, plain.table(sample_dir, "benchmark", "item_id", "text"), 10))
+    items = plain.table(sample_dir, "benchmark", "item_id", "text")
+    assert not any(hit for _, _, hit, _ in plain.contamination(kept, items, 10))
     lengths = map(len, plain.token_ids("byte_bpe_50k.json", [text for _, text in kept], 1))
     assert [packed[doc_id] for doc_id, _ in kept] == list(lengths)

@@ -88,7 +88,8 @@ def test_a_revisit_gets_the_latest_earlier_full_response_if_the_validators_agree
         (revisit("no date", "a", 99), "unusable", None),
     ]
     cases.append(cases[1])
-    ignored = [None, b"", b"\xff junk", record("revisit", "by digest", "a", 9, http(200, [])), record("request", "r", "a", 9, b"")]
+    ignored = [record("revisit", "by digest", "a", 9, http(200, [])), record("request", "asking", "a", 9, b"")]
+    ignored += [None, b"", b"\xff junk"]
     resolved = resolve_revisits(records(spark, responses + [case[0] for case in cases] + ignored)).collect()
 
     names = [row.record_id for row in parse_records(records(spark, [case[0] for case in cases])).collect()]
@@ -135,7 +136,8 @@ def test_the_as_of_join_carries_a_dominant_key_across_ranges(spark):
 
 
 def test_files_are_split_into_records_and_damage_is_reported(spark, tmp_path):
-    whole = [response("one", "a", 1), record("resource", "two", "b", 1, b"\r\n\r\nWARC/1.1\r\n"), revisit("three", "a", 2)]
+    lookalike = record("resource", "two", "b", 1, b"\r\n\r\nWARC/1.1\r\n")
+    whole = [response("one", "a", 1), lookalike, revisit("three", "a", 2)]
     (tmp_path / "plain.warc").write_bytes(b"\r\n\r\n".join(whole))
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(gzip.compress(own + b"\r\n\r\n") for own in whole))
     (tmp_path / "cut.warc").write_bytes(whole[0] + b"\r\n\r\n" + whole[1][:-3])

@@ -40,7 +40,9 @@ def test_placement_is_a_broadcast_look_up_without_python(spark, no_broadcast):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "Python" not in plan
 
 
-@pytest.mark.parametrize("rows", [[], [*enumerate(plain.ODD_TEXTS), (None, "a"), (None, "b"), (1, ""), (2, "x" * 10**6)]])
+@pytest.mark.parametrize(
+    "rows", [[], [*enumerate(plain.ODD_TEXTS), (None, "a"), (None, "b"), (1, ""), (2, "x" * 10**6)]]
+)
 def test_all_rows_come_back_from_their_shards(spark, tmp_path, rows):
     docs = plain.documents(spark, rows).selectExpr("*", "'own' AS slot", "'own' AS shard")
     write_shards(docs, str(tmp_path), ShardTable.even(3))

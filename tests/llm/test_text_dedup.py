@@ -85,7 +85,7 @@ def test_the_boundary_follows_the_cost_of_the_lists(spark):
 
 def test_one_whole_row_of_each_group_stays(spark):
     text = plain.prose(random.Random(3), 60)
-    kept = [(1, text, "a", 1), (4, None, "b", 2), (5, "", "c", 3), (None, "no id", None, 4), (2, "another text", "d", 5)]
+    kept = [(1, text, "a", 1), (4, None, "b", 2), (5, "", "c", 3), (None, "no id", None, 4), (2, "other", "d", 5)]
     dropped = [(1, text, "a", 1), (2, text + " more", "e", 6), (None, text, "f", 7), (5, "", "c", 3)]
     docs = frame(spark, dropped + kept, "doc_id bigint, text string, key string, doc int")
     remaining = drop_near_duplicates(docs)
@@ -99,7 +99,8 @@ def test_no_documents_give_no_groups(spark):
 
 def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
     docs = frame(spark, [(1, b"a \xff b"), (2, "a � b".encode())], "doc_id int, text binary")
-    assert_same_rows(near_duplicate_groups(docs.withColumn("text", F.col("text").cast("string"))), [(1, 1, 1), (2, 1, 1)])
+    groups = near_duplicate_groups(docs.withColumn("text", F.col("text").cast("string")))
+    assert_same_rows(groups, [(1, 1, 1), (2, 1, 1)])
 
 
 def test_the_job_groups_the_sample_exactly(spark, sample_dir):
@@ -121,7 +122,8 @@ def test_a_tile_connects_what_its_similar_pairs_connect():
     sets = [set(chance.sample(range(30), 20)) | set(chance.sample(range(100, 900), 5)) for _ in range(120)]
     tile = pa.table({"node": range(120), "n_shingles": [25] * 120, "shared": [sorted(own) for own in sets]})
     edges = link_sets(Fraction(11, 20), tile[:50], tile[50:])
-    pairs = [(x, y) for x in range(50) for y in range(50, 120) if 20 * len(sets[x] & sets[y]) >= 11 * len(sets[x] | sets[y])]
+    pairs = [(x, y) for x in range(50) for y in range(50, 120)]
+    pairs = [(x, y) for x, y in pairs if 20 * len(sets[x] & sets[y]) >= 11 * len(sets[x] | sets[y])]
     assert 0 < len(edges) <= len(pairs)
     connected = plain.smallest_connected(range(120), zip(*edges.to_pydict().values()))
     assert connected == plain.smallest_connected(range(120), pairs)

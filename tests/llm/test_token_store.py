@@ -33,7 +33,8 @@ def test_ids_come_back_from_many_files_in_the_order_of_the_documents(spark, tmp_
     assert_same_rows(read_tokens(spark, str(tmp_path)), stored_rows(ordered))
     files = sorted(tmp_path.rglob("*.orc"))
     assert len(files) > 1
-    assert [doc_id for file in files for doc_id in orc.read_table(file)["doc_id"].to_pylist()] == [row[0] for row in ordered]
+    in_file_order = [doc_id for file in files for doc_id in orc.read_table(file)["doc_id"].to_pylist()]
+    assert in_file_order == [doc_id for doc_id, _ in ordered]
 
 
 def test_a_look_up_reads_one_row_group_and_none_for_an_absent_id(spark, tmp_path):

@@ -39,7 +39,8 @@ def test_the_automaton_finds_the_nearest_term_within_its_tolerance(terms, words,
 
     def nearest(word):
         distances = [(edit_distance(word, term), number) for number, term in enumerate(terms)]
-        tolerated = [pair for pair in distances if pair[0] <= min(len(terms[pair[1]]) // CHARACTERS_PER_EDIT, max_edits)]
+        tolerances = [min(len(term) // CHARACTERS_PER_EDIT, max_edits) for term in terms]
+        tolerated = [(edits, number) for edits, number in distances if edits <= tolerances[number]]
         return min(tolerated, default=(0, NO_TERM))
 
     found, edits = FuzzyLexicon(terms, max_edits).match(pa.array(words, pa.string()))
@@ -62,7 +63,7 @@ def test_misspelled_terms_are_caught(spark, seeded):
 
 def test_a_quoted_or_reported_term_is_a_mention(spark, seeded):
     mentions = ['The post read "you worthless idiot" and went.', "Il lit « crétin » là.", "Someone called me an idiot."]
-    uses = ['"Fine", you idiot, "go".', 'A 5" nail, you idiot', "I said you are an idiot", '"' + "so " * 40 + 'you idiot"']
+    uses = ['"Fine", you idiot, "go".', 'A 5" nail, you idiot', "I said you are an idiot", f'"{"so " * 40}you idiot"']
     found = scores(spark, seeded, mentions + uses)
     assert [(row.predicted, row.mentions > 0) for row in found] == [(0, True)] * 3 + [(1, False)] * 4
 
@@ -72,16 +73,18 @@ def test_terms_are_learned_but_not_look_alikes_or_the_words_of_one_much_copied_t
     clean = [f"{plain.prose(chance, 50, 100)} crown" for _ in range(300)]
     toxic = [f"{plain.prose(chance, 50, 100)} clown {chance.choice(['nitwit', 'numskull'])}" for _ in range(40)]
     toxic += [f"gardening {toxic[0]}"] * 200
-    labels = [(number, int(number >= len(clean))) for number in range(len(clean + toxic))] + [(0, None), (None, 1), (-1, 1)]
+    labels = [*enumerate([0] * len(clean) + [1] * len(toxic)), (0, None), (None, 1), (-1, 1)]
     model = ToxicityModel.fit(plain.documents(spark, enumerate(clean + toxic)), frame(spark, labels, LABELS))
 
     assert sorted(model.terms) == ["clown", "nitwit", "numskull"]
-    assert [row.predicted for row in scores(spark, model, ["nitwitt and numbskull", "crown crown", "gardening"])] == [1, 0, 0]
+    judged = scores(spark, model, ["nitwitt and numbskull", "crown crown", "gardening"])
+    assert [row.predicted for row in judged] == [1, 0, 0]
 
 
 def test_every_row_gets_a_score_from_its_whole_text(spark, seeded):
     rows = [*enumerate(plain.ODD_TEXTS), (None, "calm"), (1, ""), (99, "calm " * 1_500_000 + "you worthless idiot")]
-    scored = seeded.score(plain.documents(spark, rows).selectExpr("*", "'own' AS score", "1 AS toxic")).drop("text").collect()
+    docs = plain.documents(spark, rows).selectExpr("*", "'own' AS score", "1 AS toxic")
+    scored = seeded.score(docs).drop("text").collect()
     assert len(scored) == len(rows) and all(0 < row.score < 1 and row.toxic == 1 for row in scored)
     assert [row.doc_id for row in scored if row.predicted] == [99]
     assert scores(spark, seeded, []) == []
@@ -90,10 +93,10 @@ def test_every_row_gets_a_score_from_its_whole_text(spark, seeded):
 def test_the_job_predicts_held_out_labels(spark, larger_dir):
     labels = dict(plain.table(larger_dir, "labels", "doc_id", "toxic"))
     scored = queries.toxicity_scores(spark, larger_dir).collect()
-    assert all(row.held_out == (plain.fold(row.doc_id, 5) == 0) and row.predicted == (row.score >= 0.5) for row in scored)
+    assert all(row.held_out == (plain.fold(row.doc_id, 5) == 0) for row in scored)
+    assert all(row.predicted == (row.score >= 0.5) for row in scored)
 
     judged = [(row.predicted, labels[row.doc_id]) for row in scored if row.held_out and row.doc_id in labels]
     caught = judged.count((1, 1))
-    # About a quarter of the toxic labels are noise: their texts hold nothing abusive.
-    assert caught / (caught + judged.count((1, 0))) > 0.9
-    assert caught / (caught + judged.count((0, 1))) > 0.6
+    assert caught / (caught + judged.count((1, 0))) > 0.95
+    assert caught / (caught + judged.count((0, 1))) > 0.9
