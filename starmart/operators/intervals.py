@@ -66,7 +66,8 @@ def accrue_by_month(periods: DataFrame, key: str, start: str, end: str, amount:
     parts = {"whole": "decimal(35,0)", "fraction": "decimal(35,18)"}
     rated = rated.withColumns({"whole": F.floor("rate"), "fraction": F.col("rate") - F.floor("rate")})
     days = _boundaries(rated, start, end).groupBy(key, "day", "sign")
-    events = days.agg(F.count("*").alias("periods"), *[F.sum(part).cast(kind).alias(part) for part, kind in parts.items()])
+    rates = [F.sum(part).cast(kind).alias(part) for part, kind in parts.items()]
+    events = days.agg(F.count("*").alias("periods"), *rates)
 
     opens = F.col("sign") > 0
     month = F.trunc(F.when(opens, F.col("day")).otherwise(F.date_sub("day", 1)), "month")

@@ -59,7 +59,8 @@ def send_requests(
     calls = number_rows(calls, "response_id", start=first_id)
 
     waves = scratch_path(spark, "waves")
-    calls.withColumn("wave", F.expr(f"(response_id - {first_id}) DIV {wave_size}")).write.parquet(waves, partitionBy="wave")
+    in_waves = calls.withColumn("wave", F.expr(f"(response_id - {first_id}) DIV {wave_size}"))
+    in_waves.write.parquet(waves, partitionBy="wave")
     tasks = math.ceil(concurrency / _CALLS_PER_TASK)
     call_all = partial(_call_all, partial(_call, service.answer, service.time_limit), concurrency // tasks)
     for wave in range(math.ceil(calls.count() / wave_size)):

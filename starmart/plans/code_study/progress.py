@@ -20,7 +20,8 @@ def pending_files(code: DataFrame, responses: DataFrame) -> DataFrame:
     """Return the readable code files that have no response, or whose latest one failed, with the ``reason``."""
     attempts = responses.groupBy("file_id").agg(F.count_distinct("response_id").alias("attempts"))
     latest = R.open_bodies(R.latest_responses(responses))
-    history = latest.select("file_id", F.struct("received_at", "status", "error").alias("latest")).join(attempts, "file_id")
+    latest = latest.select("file_id", F.struct("received_at", "status", "error").alias("latest"))
+    history = latest.join(attempts, "file_id")
     return (
         readable(code)
         .join(history, "file_id", "left")

@@ -108,5 +108,7 @@ def code_report_build(
     requests = build_requests(code_files(files), study_prompt(spark, out_dir))
     analyses = analyse(latest_responses(MODEL_RESPONSES.read(spark, responses_dir or data_dir)))
     with output_layer(spark, out_dir, REPORT_LAYER).replace() as snapshot:
-        run_together(spark, lambda: write_requests(requests, snapshot), lambda: store_reports(files, analyses, snapshot))
+        run_together(
+            spark, lambda: write_requests(requests, snapshot), lambda: store_reports(files, analyses, snapshot)
+        )
     return snapshot.read(SECTIONS_TABLE)

@@ -39,6 +39,7 @@ def contractor_title_merges(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(reduce(operator.or_, on_every_name), "confirmed")
         .otherwise("unconfirmed")
     )
-    merges = names.groupBy("untitled_name").agg(verdict.alias("verdict"), (F.min(trimmed) < F.max(trimmed)).alias("titled"))
+    differ_by_a_title = F.min(trimmed) < F.max(trimmed)
+    merges = names.groupBy("untitled_name").agg(verdict.alias("verdict"), differ_by_a_title.alias("titled"))
     merging = lookup_join(names, merges.where("titled"), ["untitled_name"], "inner")
     return merging.select(A.CONTRACTOR, "untitled_name", "assignments", A.AMOUNT, "verdict")

@@ -99,7 +99,8 @@ def subject_themes(spark: SparkSession, data_dir: str, themes: int = 30) -> Data
     """
     subjects = A.require(rows_with_subject(spark, data_dir), A.AMOUNT).groupBy("subject", A.CODE).agg(*A.spend())
     groups = subjects.groupBy(wording("subject").alias("wording"), A.CODE).agg(*A.summed_spend())
-    groups = materialize(groups.withColumn("wording_id", F.unhex(F.sha2(F.array_join("wording", " "), 256))), "subjects")
+    wording_id = F.unhex(F.sha2(F.array_join("wording", " "), 256))
+    groups = materialize(groups.withColumn("wording_id", wording_id), "subjects")
 
     wordings = groups.where(F.size("wording") > 0).groupBy("wording_id", "wording").agg(*A.summed_spend())
     assigned = materialize(assign_themes(materialize(wordings, "wordings"), themes), "themes")

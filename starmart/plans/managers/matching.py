@@ -155,13 +155,14 @@ def matching_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def with_verdicts(scored: DataFrame) -> DataFrame:
-    """Mark each name's likeliest candidate as ``same_person``, unless the name fits several people and is ``ambiguous``.
+    """Mark each name's likeliest candidate as ``same_person``, unless the name is ``ambiguous``: fits several people.
 
     Candidates that have the same words are one person.
     """
     probability = F.col("match_probability")
     likely = scored.withColumn("person", F.sort_array(words("candidate"))).where(probability >= 0.5)
-    best = likely.groupBy("name").agg(F.max(F.struct(probability, "candidate_rows", "candidate", "person")).alias("best"))
+    ranked = F.struct(probability, "candidate_rows", "candidate", "person")
+    best = likely.groupBy("name").agg(F.max(ranked).alias("best"))
     is_rival = (F.col("person") != F.col("best.person")) & (probability > F.col("best.match_probability") - CLEAR_LEAD)
     verdicts = (
         lookup_join(likely, best, ["name"], "inner")

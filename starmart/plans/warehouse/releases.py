@@ -46,7 +46,7 @@ def _members(mart: Snapshot, usage: DataFrame, dimension: Dimension) -> DataFram
 def _compare_members(before: DataFrame, after: DataFrame) -> DataFrame:
     existed, exists = F.isnotnull("before.attributes"), F.isnotnull("after.attributes")
     restated = [
-        F.when(existed & exists & ~F.col(f"before.attributes.{name}").eqNullSafe(F.col(f"after.attributes.{name}")), name)
+        F.when(existed & exists & ~F.expr(f"before.attributes.{name} <=> after.attributes.{name}"), name)
         for name in before.schema["attributes"].dataType.names
     ]
     return before.alias("before").join(after.alias("after"), F.expr("before.member <=> after.member"), "full").select(
@@ -55,7 +55,7 @@ def _compare_members(before: DataFrame, after: DataFrame) -> DataFrame:
         F.array_compact(F.array(*restated)).alias("changed_attributes"),
         F.zeroifnull("before.fact_rows").alias("rows_before"),
         F.zeroifnull("after.fact_rows").alias("rows_after"),
-        (F.zeroifnull(f"after.{A.AMOUNT}") - F.zeroifnull(f"before.{A.AMOUNT}")).cast(TOTAL_TYPE).alias("importo_delta"),
+        (F.zeroifnull("after.importo") - F.zeroifnull("before.importo")).cast(TOTAL_TYPE).alias("importo_delta"),
     )
 
 
@@ -77,4 +77,5 @@ def mart_release_diff(
         landing = replace(landing, tables={**landing.tables, A.COLLABORAZIONE: merged})
         return publish_mart(load_integration(landing, warehouse.integration), warehouse.mart)
 
-    return compare_marts(*run_together(spark, lambda: Warehouse.at(spark, earlier_dir).ensure_mart(data_dir), later_mart))
+    earlier = Warehouse.at(spark, earlier_dir)
+    return compare_marts(*run_together(spark, lambda: earlier.ensure_mart(data_dir), later_mart))

@@ -27,7 +27,8 @@ def warehouse_cast_amounts(
         set_aside.write_all({source.feed: source.malformed(landed) for source, landed in landing.tables.items()})
 
     warehouse = Warehouse.at(spark, out_dir)
-    fates = [warehouse.refresh(cast).read(MART_FACT).select(SOURCE, A.ID, F.lit("published").alias("outcome"), A.AMOUNT)]
+    fact = warehouse.refresh(cast).read(MART_FACT)
+    fates = [fact.select(SOURCE, A.ID, F.lit("published").alias("outcome"), A.AMOUNT)]
     for source in A.SOURCES:
         errors = warehouse.integration.current().read(error_table(source))
         missing = errors.where(F.col("error_code") == A.MISSING_AMOUNT)

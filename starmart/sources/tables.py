@@ -23,6 +23,9 @@ DATE = T.DateType()
 TIMESTAMP = T.TimestampType()
 AMOUNT = T.DecimalType(18, 2)
 
+# The field metadata that tells Spark what to read for a column that a file does not have.
+_DEFAULT = "EXISTS_DEFAULT"
+
 
 class MissingColumnsError(ValueError):
     """A table's files lack columns that its schema declares."""
@@ -95,7 +98,7 @@ def _files_that_may_lack_columns(spark: SparkSession, path: str, schema: T.Struc
     complete file's footer rule them out and none of its rows is read.
     """
     marks = {field.name: f"CAST('{_extreme(field.dataType)}' AS {field.dataType.simpleString()})" for field in schema}
-    marked = [T.StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": marks[field.name]}) for field in schema]
+    marked = [T.StructField(field.name, field.dataType, True, {_DEFAULT: marks[field.name]}) for field in schema]
     rows = spark.read.schema(T.StructType(marked)).parquet(path)
     suspects = rows.where(" OR ".join(f"`{column}` = {mark}" for column, mark in marks.items()))
     return suspects.select("_metadata.file_path").distinct()

@@ -62,7 +62,8 @@ class AppendTable:
             rows.write.format("noop").mode("append").save()
             return
         name = _part_name(batch_id)
-        rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias(BATCH)).write.parquet(f"{self.path}/{name}")
+        stamped = rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias(BATCH))
+        stamped.write.parquet(f"{self.path}/{name}")
         parts = self._parts(batch_id - 1)
         if size := self._scan([name]).count():
             parts = self._with_part(parts, Part(name, size), batch_id)

@@ -165,7 +165,11 @@ def test_a_failed_call_is_stored_and_does_not_stop_the_others(spark, tmp_path):
     assert sorted(row.response_id for row in responses.collect()) == [1, 2, 3]
     assert_same_rows(
         responses.select("file_id", "response", "error"),
-        [(0, "A", None), (1, None, "TimeoutError: no complete answer within 2 seconds"), (2, None, "ConnectionError: no")],
+        [
+            (0, "A", None),
+            (1, None, "TimeoutError: no complete answer within 2 seconds"),
+            (2, None, "ConnectionError: no"),
+        ],
     )
 
 

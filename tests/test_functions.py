@@ -82,9 +82,11 @@ def test_amounts_keep_their_cents_and_malformed_ones_fail(spark):
 
 
 def test_only_plain_decimal_numbers_that_fit_are_amounts(spark):
-    valid = {"+.5": "0.5", "5.": "5", "\t1E3\n": "1000", "-0.005": "-0.01", "0e99": "0", "1e-99999999999": "0", "12e-50": "0"}
+    valid = {"+.5": "0.5", "5.": "5", "\t1E3\n": "1000", "-0.005": "-0.01"}
+    valid |= dict.fromkeys(["0e99", "1e-99999999999", "12e-50"], "0")
     valid |= {"9999999999999999.994": "9999999999999999.99", "0" * 50 + "1": "1", "0." + "3" * 60: "0.33"}
-    malformed = ["", ".", "1,5", "NaN", "1 000", "1e", "--1", "1d", "٣", "\xa01", "9999999999999999.995", "1e99999999999"]
+    malformed = ["", ".", "1,5", "NaN", "1 000", "1e", "--1", "1d", "٣", "\xa01"]
+    malformed += ["9999999999999999.995", "1e99999999999"]
     cases = {text: Decimal(amount) for text, amount in valid.items()} | dict.fromkeys([*malformed, None])
     check(spark, money.try_amount("value"), cases)
 

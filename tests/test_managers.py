@@ -67,7 +67,7 @@ def test_the_candidates_include_the_listed_corrections(spark, sample_dir):
 def test_a_partial_name_meets_everyone_it_fits_and_a_common_surname_pairs_nobody_else(spark):
     first_names = ["".join(chr(97 + int(digit)) * 3 for digit in f"{number:03d}") for number in range(100, 700)]
     names = ["mario rossi", "annalisa rossi", *(f"{first} rossi" for first in first_names), "a. rossi", "rossi"]
-    ranked = frame(spark, [(rank, name, 1) for rank, name in enumerate(names)], "rank long, name string, name_rows long")
+    ranked = frame(spark, enumerate(names), "rank bigint, name string").withColumn("name_rows", F.lit(1))
     pairs = matching.candidate_pairs(materialize(ranked)).select("name", "candidate")
     assert_same_rows(pairs, [("a. rossi", "annalisa rossi"), *(("rossi", name) for name in names[:-1])])
 

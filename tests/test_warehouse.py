@@ -243,7 +243,8 @@ def test_amounts_of_other_types_are_cast_and_malformed_ones_fail_or_are_set_asid
         + [(*row[:2], "malformed", None, row[2]) for row in malformed]
         + [(FIRST, 3, "missing", None, None)],
     )
-    checked = jobs.mart_query(spark, str(tmp_path), str(tmp_path), sql="SELECT source_system, importo FROM check_importo")
+    totals = "SELECT source_system, importo FROM check_importo"
+    checked = jobs.mart_query(spark, str(tmp_path), str(tmp_path), sql=totals)
     assert_same_rows(checked, [(FIRST, Decimal("1000.51")), (SECOND, Decimal("2.55"))] * 3)
 
 

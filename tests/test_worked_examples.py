@@ -75,7 +75,11 @@ EXPECTED = {
         ("Sport", LATER, 1, 1),
         ("Sport", date(2025, 1, 22), 0, -1),
     ],
-    "monthly_accrued_spend": [(FIRST, jan(1), 1, 100.0), (FIRST, feb(1), 2, 200.0), (FIRST, date(2025, 1, 1), 1, 600.0)],
+    "monthly_accrued_spend": [
+        (FIRST, jan(1), 1, 100.0),
+        (FIRST, feb(1), 2, 200.0),
+        (FIRST, date(2025, 1, 1), 1, 600.0),
+    ],
     "natural_key_profile": [("atto", 2, 3, False), ("soggetto_incaricato", 2, 3, False)],
     "audit_scorecard": [
         (FIRST, "Sport", 4, 1, 1, 0, 2, 4),
@@ -97,7 +101,11 @@ EXPECTED = {
         (NO_MANAGER, 1, 600, 0, 1, 1, LATER, LATER),
     ],
     "contractor_golden_records": [("Alfa", "Alfa", VAT, None, 2, 4, 1000)],
-    "landing_refresh_diff": [(1, "changed", 1, 1, 50, ["importo"]), (2, "removed", 1, 0, -100, []), (9, "added", 0, 1, 0, [])],
+    "landing_refresh_diff": [
+        (1, "changed", 1, 1, 50, ["importo"]),
+        (2, "removed", 1, 0, -100, []),
+        (9, "added", 0, 1, 0, []),
+    ],
     "assignment_history": [
         (1, 1, 1, at(1), None, True, 250, "sport", "anna blu", "alfa", jan(22), feb(10)),
         (4, 9, 1, at(1), at(3), False, *[None] * 6),
@@ -130,7 +138,7 @@ def test_job_gives_the_hand_worked_rows(spark, worked_dir, name):
 
 def test_the_profile_tells_nulls_blanks_and_spellings_apart(spark, worked_dir):
     profile = JOBS["landing_column_profile"](spark, worked_dir).where("column_name IN ('responsabile', 'importo')")
-    assert_same_rows(profile, [(FIRST, "responsabile", 5, 1, 4, 0, 1, 14), (FIRST, "importo", 5, 1, 3, None, None, None)])
+    assert_same_rows(profile, [(FIRST, "responsabile", 5, 1, 4, 0, 1, 14), (FIRST, "importo", 5, 1, 3, *[None] * 3)])
 
 
 def test_the_money_of_the_unknown_members(spark, worked_dir):
@@ -146,5 +154,6 @@ def test_the_money_of_the_unknown_members(spark, worked_dir):
 def test_maximal_amounts_accrue_without_overflow_and_leave_nothing_behind(spark):
     largest = Decimal("9999999999999999.99")
     periods = [("a", jan(31), jan(31), largest)] * 1000 + [("a", jan(31), feb(9), Decimal("-0.01"))]
-    accrued = accrue_by_month(frame(spark, periods, "key string, a date, b date, x decimal(18,2)"), "key", "a", "b", "x")
+    rows = frame(spark, periods, "key string, first date, last date, amount decimal(18,2)")
+    accrued = accrue_by_month(rows, *rows.columns)
     assert_same_rows(accrued, [("a", jan(1), 1001, 1e19), ("a", feb(1), 1, -0.009)])
