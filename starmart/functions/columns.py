@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -14,6 +14,14 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """Return a name for a working column that none of the tables has, in any case."""
+    taken, name = {column.lower() for table in tables for column in table.columns}, f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def literal_array(values: Iterable[object], element_type: str) -> Column:
     """Return a constant array. It reaches the JVM in one call, where ``lit`` would make several per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -3,18 +3,20 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.scratch import materialize
 
-def version_history(
-    log: DataFrame, key: str, time: str, tie_break: str, is_version: Column, slice_seconds: int = 600
-) -> DataFrame:
+
+def version_history(log: DataFrame, key: str, time: str, tie_break: str, is_version: Column) -> DataFrame:
     """Return the log entries for which ``is_version`` holds, with ``version_no`` and ``valid_to``.
 
     A key's entries are ordered by ``time``, then ``tie_break``. Any next entry, version or not, ends a version.
 
-    No key's log is gathered in one task. It is ordered within slices of time, and a second window over one summary
-    per slice supplies the number of earlier versions and the start of the next slice.
+    No key's log is gathered in one task, even if it all has the same time. The sorted log is cut into equally large
+    slices, and a window over one summary per key and slice supplies the number of earlier versions and the start of the
+    next slice.
     """
-    sliced = log.withColumns({"_slice": F.floor(F.unix_seconds(time) / slice_seconds), "_is_version": is_version})
+    ordered = log.orderBy(key, time, tie_break)
+    sliced = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_is_version": is_version}), "log")
 
     across = Window.partitionBy(key).orderBy("_slice")
     seams = (
