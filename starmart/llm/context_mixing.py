@@ -11,6 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import unused_name
 from starmart.llm.kernels import mixing
 from starmart.llm.kernels.arrays import scramble
 from starmart.llm.tasks import per_block, per_text, text_or_empty
@@ -67,21 +68,21 @@ class ContextMixingModel:
         """Add, or replace, ``score`` and ``bits_per_byte``, without a shuffle.
 
         ``score`` is the decimal logarithm of the probability of the whole text and its end, which counts as a byte.
-        The model does not learn from what it scores, so a score depends on no other row. Every row stays, with its
-        other columns, and a null text is empty.
+        The last mixer adapts online to each text and starts afresh with the next, so a score depends on no other row.
+        Every row stays, with its other columns, and a null text is empty.
         """
 
         def code_lengths(texts: pa.Array) -> pa.Array:
             return pa.array(mixing.Mixer(self.counts.value.states, self.parameters).code_lengths(texts))
 
-        bits, size = F.col("_bits"), F.octet_length(text_or_empty()) + 1
-        coded = docs.withColumn("_bits", per_text(docs.sparkSession, code_lengths, "double"))
-        return coded.withColumns({"score": -bits * math.log10(2), "bits_per_byte": bits / size}).drop("_bits")
+        bits, size = unused_name("bits", docs), F.octet_length(text_or_empty()) + 1
+        scores = {"score": F.col(bits) * -math.log10(2), "bits_per_byte": F.col(bits) / size}
+        return docs.withColumn(bits, per_text(docs.sparkSession, code_lengths, "double")).withColumns(scores).drop(bits)
 
 
 def _gram_counts(block: pa.RecordBatch) -> pa.RecordBatch:
-    grams, counts, _ = mixing.placed_grams(block["text"])
-    return pa.record_batch({"gram": grams.view(np.int64), "count": counts})
+    grams, codes, _ = mixing.split_grams(block["text"])
+    return pa.record_batch({"gram": grams.view(np.int64), "count": np.bincount(codes)})
 
 
 def _cell_counts(bucket_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,16 +5,13 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import fingerprint
+from starmart.functions.columns import fingerprint, unused_name
 from starmart.llm.kernels.wu_manber import WindowIndex
 from starmart.llm.tasks import per_text, text_or_empty
 from starmart.operators.joins import lookup_join
 from starmart.operators.rows import keep_computed, union_all
 from starmart.sources.scratch import materialize
 
-_FOUND = "_found"
-_LISTS = ("hit_words", "item_ids")
-
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 16 << 20
@@ -31,29 +28,25 @@ def find_contamination(
     The benchmark is broadcast in shards of about ``shard_bytes`` of text. Each shard takes one pass over the corpus,
     and a benchmark that is a single shard needs no shuffle.
     """
+    found, found_earlier, hit_words = (unused_name(stem, docs) for stem in ("found", "found_earlier", "hit_words"))
     *earlier, last = _shards(benchmark, shard_bytes)
-    searched = _with_earlier_hits(docs, earlier, window) if earlier else docs
-    searched = searched.withColumn(_FOUND, _search(last, window))
+    searched = _with_hits(docs, earlier, window, found_earlier) if earlier else docs
 
     def gathered(name: str) -> Column:
-        found = F.col(_FOUND)[name]
+        values = F.col(found)[name]
         if earlier:
-            found = F.coalesce(F.concat(found, F.col(f"_earlier_{name}")), found)
-        return F.sort_array(F.array_distinct(found))
-
-    return (
-        searched.withColumn("_hit_words", gathered("hit_words"))
-        .withColumns(
-            {
-                "n_words": F.col(_FOUND)["n_words"],
-                "n_hit": F.size("_hit_words").cast("bigint"),
-                "hit_spans": _spans(F.col("_hit_words")),
-                "item_ids": gathered("item_ids"),
-                "contaminated": F.size("_hit_words") > 0,
-            }
-        )
-        .drop(_FOUND, "_hit_words", *[f"_earlier_{name}" for name in _LISTS])
-    )
+            values = F.coalesce(F.concat(values, F.col(found_earlier)[name]), values)
+        return F.sort_array(F.array_distinct(values))
+
+    results = {
+        "n_words": F.col(found)["n_words"],
+        "n_hit": F.size(hit_words).cast("bigint"),
+        "hit_spans": _spans(F.col(hit_words)),
+        "item_ids": gathered("item_ids"),
+        "contaminated": F.size(hit_words) > 0,
+    }
+    searched = searched.withColumn(found, _search(last, window)).withColumn(hit_words, gathered("hit_words"))
+    return searched.withColumns(results).drop(found, found_earlier, hit_words)
 
 
 def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[DataFrame]:
@@ -78,16 +71,17 @@ def _search(shard: DataFrame, window: int) -> Column:
     return per_text(shard.sparkSession, lambda block: index.value.search(block), found)
 
 
-def _with_earlier_hits(docs: DataFrame, shards: list[DataFrame], window: int) -> DataFrame:
+def _with_hits(docs: DataFrame, shards: list[DataFrame], window: int, name: str) -> DataFrame:
     """Search the shards one after the other, so that a task holds only one, and join what they hit to the texts."""
+    key = fingerprint("text").alias("key")
 
     def hits_of(shard: DataFrame) -> DataFrame:
-        found = docs.select(fingerprint("text").alias("_text"), _search(shard, window).alias(_FOUND))
-        return materialize(keep_computed(found, F.size(f"{_FOUND}.hit_words") > 0), "hits")
+        found = docs.select(key, _search(shard, window).alias("found"))
+        return materialize(keep_computed(found, F.size("found.hit_words") > 0), "hits")
 
-    lists = [F.flatten(F.collect_set(F.col(_FOUND)[name])).alias(f"_earlier_{name}") for name in _LISTS]
-    hits = materialize(union_all(map(hits_of, shards)).groupBy("_text").agg(*lists), "hits")
-    return lookup_join(docs.withColumn("_text", fingerprint("text")), hits, ["_text"]).drop("_text")
+    lists = [F.flatten(F.collect_set(f"found.{field}")).alias(field) for field in ("hit_words", "item_ids")]
+    hits = materialize(union_all(map(hits_of, shards)).groupBy("key").agg(F.struct(*lists).alias(name)), "hits")
+    return lookup_join(docs.select(key, F.struct("*").alias("doc")), hits, ["key"]).select("doc.*", name)
 
 
 def _spans(places: Column) -> Column:

@@ -5,15 +5,18 @@ the number of zeros and ones that followed it. A gate chooses a set of weights,
 how often, and the place of the bit. The weighted sum of the contexts' log-odds is then refined by an adaptive map.
 
 All of that depends only on a *gram*, a byte with its history, so the work is done once per different gram of a block.
+A last mixer belongs to the single text. It starts out trusting the refined prediction alone, and learns as it reads
+how far this text follows it and how far only its previous byte.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starmart.llm.kernels.arrays import bytes_and_bounds, ranges, run_bounds, scramble
+from starmart.llm.kernels.arrays import bounds_of, bytes_and_bounds, ranges, scramble
 
 HISTORY = 5
 CONTEXTS = HISTORY + 1
@@ -25,7 +28,6 @@ _MOST = 255
 
 # A byte that UTF-8 never uses. It stands before every text, and its prediction after the text is that of the end.
 _BOUNDARY = b"\xff"
-_PLACE_BITS = 64 - 8 * CONTEXTS
 
 _ZEROS, _ONES = np.divmod(np.arange(1 << 16), 256)
 _LOG_ODDS = np.log((_ONES + 0.3) / (_ZEROS + 0.3)).astype(np.float32)
@@ -42,23 +44,21 @@ _BIT = np.arange(8, dtype=np.int32)[:, None]
 _LEARNING_STEP, _LEARNING_RATE = 512, 0.06
 _SCORING_STEP = 2048
 
+# A text's own mixer is corrected after every so many bytes. Its steps are damped until the errors outgrow the inertia.
+READING_STEP = 128
+_READING_RATE, _READING_INERTIA = 0.1, 200.0
 
-def placed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the different grams of lower-cased texts, how often each occurs, and the text of each occurrence."""
+
+def split_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the different grams of lower-cased texts, the number of each byte's and end's gram, and their bounds."""
     lowered = pc.ascii_lower(texts).cast(pa.binary())
     data, bounds = bytes_and_bounds(pc.binary_join_element_wise(_BOUNDARY * HISTORY, lowered, _BOUNDARY, b""))
-    keys = np.ndarray(len(data), ">u8", np.pad(data, (0, 8)), strides=(1,)).astype(np.uint64)
-    keys >>= _PLACE_BITS
-    keys <<= _PLACE_BITS
-    keys |= np.repeat(np.arange(len(texts), dtype=np.uint16), np.diff(bounds))
-    # Windows that reach into the next text sort last and are cut off.
-    keys[ranges(bounds[1:] - HISTORY, np.full(len(texts), HISTORY))] = np.iinfo(np.uint64).max
-    keys.sort()
-    keys = keys[: len(keys) - HISTORY * len(texts)]
-    places = keys.astype(np.uint16)
-    keys >>= _PLACE_BITS
-    runs = run_bounds(keys)
-    return keys[runs[:-1]], np.diff(runs), places
+    in_one_text = np.ones(len(data), bool)
+    in_one_text[ranges(bounds[1:] - HISTORY, np.full(len(texts), HISTORY))] = False
+    windows = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))[in_one_text].byteswap(inplace=True)
+    windows >>= 64 - 8 * CONTEXTS
+    codes, grams = pd.factorize(windows, size_hint=len(windows) // 8)
+    return grams, codes.astype(np.int32), bounds - HISTORY * np.arange(len(bounds))
 
 
 def cell_counts(grams: np.ndarray, counts: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,22 +132,43 @@ class Mixer:
             squares += np.square(gradient)
             self.parameters += _LEARNING_RATE * gradient / np.sqrt(squares)
 
-    def surprise(self, grams: np.ndarray) -> np.ndarray:
-        """Return the negative natural logarithm of the probability of each gram's byte, given its history."""
-        nats = np.empty(len(grams))
+    def opinions(self, grams: np.ndarray) -> np.ndarray:
+        """Return the log-odds in favour of each gram's eight bits: the refined ones, and those by the previous byte."""
+        opinions = np.empty((2, len(grams), 8), np.float32)
         for start in range(0, len(grams), _SCORING_STEP):
             step = slice(start, start + _SCORING_STEP)
             prediction = self._predict(grams[step], leave_out=False)
-            odds_against = np.exp(np.where(prediction.bits, -prediction.refined, prediction.refined))
-            nats[step] = np.log1p(odds_against).sum(axis=0)
-        return nats
+            signs = prediction.bits * np.float32(2) - 1
+            opinions[0, step], opinions[1, step] = (prediction.refined * signs).T, (prediction.inputs[1] * signs).T
+        return opinions
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """Return the number of bits that each text and its end would take to encode."""
-        grams, counts, places = placed_grams(texts)
-        totals = np.zeros(len(texts))
-        np.add.at(totals, places, np.repeat(self.surprise(grams), counts))
-        return totals / np.log(2)
+        """Return the number of bits that each text and its end would take to encode.
+
+        All texts are read side by side. Each step is priced before its text's weights learn from it.
+        """
+        grams, codes, bounds = split_grams(texts)
+        # Texts are filled up to whole steps with a gram on which there is no opinion. It costs eight bits.
+        opinions, filling = self.opinions(np.append(grams, np.uint64(0))), -np.diff(bounds) % READING_STEP
+        opinions[:, -1] = 0
+        steps = np.insert(codes, np.repeat(bounds[1:], filling), len(grams)).reshape(-1, READING_STEP)
+        step_bounds = bounds_of((np.diff(bounds) + filling) // READING_STEP)
+
+        weights = np.zeros((2, len(texts)), np.float32)
+        weights[0] = 1
+        bits, squares = -8.0 * filling, np.full(weights.shape, _READING_INERTIA**2)
+        reading, places = np.arange(len(texts)), step_bounds[:-1]
+        while len(reading):
+            inputs = opinions.take(steps[places], axis=1).reshape(2, len(reading), -1)
+            odds_against = np.exp(np.einsum("ktb,kt->tb", inputs, -weights[:, reading]).clip(max=4 * _LIMIT))
+            total = odds_against + 1
+            bits[reading] += np.log2(total).sum(axis=1)
+            gradient = np.einsum("ktb,tb->kt", inputs, odds_against / total)
+            squares[:, reading] += np.square(gradient)
+            weights[:, reading] += _READING_RATE * gradient / np.sqrt(squares[:, reading])
+            goes_on = places + 1 < step_bounds[reading + 1]
+            reading, places = reading[goes_on], places[goes_on] + 1
+        return bits
 
     def _predict(self, grams: np.ndarray, leave_out: bool) -> _Prediction:
         marked = (grams & 255).astype(np.int32) | 256

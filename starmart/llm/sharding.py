@@ -13,7 +13,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import literal_array
+from starmart.functions.columns import literal_array, unused_name
 from starmart.sources.layers import Layer
 
 SHARDS_TABLE = "shards"
@@ -76,10 +76,11 @@ def assign_shards(rows: DataFrame, table: ShardTable, key: str = "doc_id", name:
 
     Every row stays, and rows with equal keys share a shard. So do all rows with a null key.
     """
-    owners = F.posexplode(literal_array(table.owners(), "int")).alias("slot", "owner")
+    slot, owner = unused_name("slot", rows), unused_name("owner", rows)
+    owners = F.posexplode(literal_array(table.owners(), "int")).alias(slot, owner)
     slots = rows.sparkSession.range(1, numPartitions=1).select(owners)
-    placed = rows.join(F.broadcast(slots.toDF("_slot", "_owner")), table.slot_of(key) == F.col("_slot"))
-    return placed.withColumn(name, F.col("_owner")).drop("_slot", "_owner")
+    placed = rows.join(F.broadcast(slots), table.slot_of(key) == F.col(slot))
+    return placed.withColumn(name, F.col(owner)).drop(slot, owner)
 
 
 def moved_rows(rows: DataFrame, old: ShardTable, new: ShardTable, key: str = "doc_id") -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import unused_name
 from starmart.llm.kernels.abuse import FEATURES, AbuseMeter, plain_words
 from starmart.llm.kernels.arrays import owners, sorted_distinct, struct_array
 from starmart.llm.kernels.fuzzy_lexicon import NO_TERM, FuzzyLexicon
@@ -82,14 +83,13 @@ class ToxicityModel:
         Only the whole ``text`` counts, and nothing is shuffled. Every row stays, with its other columns. A null or
         empty text scores like any text without terms.
         """
-        intercept, *slopes = self.coefficients.tolist()
-        log_odds = intercept + sum(slope * F.log1p(f"_features.{name}") for slope, name in zip(slopes, FEATURES))
+        name, (intercept, *slopes) = unused_name("features", docs), self.coefficients.tolist()
+        features = {feature: F.col(name)[feature] for feature in FEATURES}
+        log_odds = intercept + sum(slope * F.log1p(feature) for slope, feature in zip(slopes, features.values()))
         score = 1 / (1 + F.exp(-log_odds))
-        evidence = {name: F.col(f"_features.{name}") for name in ("abuse", "mentions")}
-        measured = docs.withColumn("_features", _features(docs.sparkSession, self.meter))
-        return measured.withColumns({"score": score, "predicted": (score >= 0.5).cast("int"), **evidence}).drop(
-            "_features"
-        )
+        results = {"score": score, "predicted": (score >= 0.5).cast("int")}
+        results |= {feature: features[feature] for feature in ("abuse", "mentions")}
+        return docs.withColumn(name, _features(docs.sparkSession, self.meter)).withColumns(results).drop(name)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

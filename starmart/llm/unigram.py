@@ -10,6 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import unused_name
 from starmart.llm.kernels.arrays import list_array, owners, struct_array
 from starmart.llm.kernels.words import WHITE_SPACE, split_words
 from starmart.llm.tasks import per_block, per_text
@@ -59,21 +60,22 @@ class UnigramModel:
         """
         frequent = self.frequent
         looked_up = per_text(docs.sparkSession, lambda texts: _look_up(frequent.value, texts), _LOOKED_UP)
-        rows = docs.withColumn("_frequent", looked_up).drop("text").withColumn("_row", F.monotonically_increasing_id())
+        row, common, rare = (unused_name(stem, docs) for stem in ("row", "common", "rare"))
+        rows = docs.withColumn(common, looked_up).drop("text").withColumn(row, F.monotonically_increasing_id())
         rows = materialize(rows, "scored")
 
-        rare_tokens = rows.select("_row", F.explode("_frequent.rare").alias("token"))
+        rare_tokens = rows.select(row, F.explode(f"{common}.rare").alias("token"))
         sums = F.struct(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts"))
-        rare = lookup_join(rare_tokens, self.rare, ["token"], "inner").groupBy("_row").agg(sums.alias("_rare"))
+        rare_sums = lookup_join(rare_tokens, self.rare, ["token"], "inner").groupBy(row).agg(sums.alias(rare))
 
-        tokens = F.col("_frequent.tokens")
-        log_counts = F.col("_frequent.log_counts") + F.zeroifnull("_rare.log_counts")
+        tokens = F.col(f"{common}.tokens")
+        log_counts = F.col(f"{common}.log_counts") + F.zeroifnull(f"{rare}.log_counts")
         scores = {
             "n_tokens": tokens,
-            "n_known": F.col("_frequent.known") + F.zeroifnull("_rare.known"),
+            "n_known": F.col(f"{common}.known") + F.zeroifnull(f"{rare}.known"),
             "base_score": log_counts - tokens * math.log10(self.tokens + self.vocabulary + 1),
         }
-        return rows.join(rare, "_row", "left").withColumns(scores).drop("_row", "_frequent", "_rare")
+        return rows.join(rare_sums, row, "left").withColumns(scores).drop(row, common, rare)
 
 
 def _token_counts(block: pa.RecordBatch) -> pa.RecordBatch:

@@ -44,12 +44,12 @@ def test_spans_and_items_do_not_depend_on_the_shards(spark, no_broadcast, shard_
     texts.append(f"{items[4][1]} {plain.prose(chance, 1_200_000)}\n{items[5][1].replace(' ', ', ')}")
     rows = [*enumerate(texts), (None, items[0][1]), (3, "one")]
 
-    docs = plain.documents(spark, rows).selectExpr("*", "'own' AS n_hit", "7 AS item_id")
+    docs = plain.documents(spark, rows).selectExpr("*", "'own' AS n_hit", "7 AS _found")
     found = find_contamination(docs, frame(spark, items, ITEMS), shard_bytes=shard_bytes).drop("text").collect()
     places = [[place for span in row.hit_spans for place in range(*span)] for row in found]
     ours = [(row.doc_id, row.n_words, hit, row.item_ids) for row, hit in zip(found, places)]
     assert_same_rows(ours, plain.contamination(rows, items, 10))
-    assert [(row.n_hit, row.contaminated, row.item_id) for row in found] == [(len(hit), bool(hit), 7) for hit in places]
+    assert [(row.n_hit, row.contaminated, row["_found"]) for row in found] == [(len(hit), bool(hit), 7) for hit in places]
 
 
 def test_empty_tables_give_clean_documents_or_none(spark):

@@ -43,22 +43,42 @@ def bits_per_byte(states, parameters, texts):
     return mixing.Mixer(states, parameters).code_lengths(pa.array(texts)).sum() / len("".join(texts).encode())
 
 
+def fixed_price(mixer, texts):
+    """Return the bits that texts take if nothing adapts while they are read."""
+    grams, codes, _ = mixing.split_grams(pa.array(texts))
+    return np.log2(1 + np.exp(-mixer.opinions(grams)[0, codes])).sum()
+
+
 def test_grams_cover_every_byte_and_the_end_of_each_text():
-    grams, counts, places = mixing.placed_grams(pa.array(["Ab", "", "a"]))
-    found = [(int(gram).to_bytes(6).lstrip(b"\xff"), place) for gram, place in zip(np.repeat(grams, counts), places)]
-    assert sorted(found) == [(b"", 1), (b"a", 0), (b"a", 2), (b"ab", 0), (b"ab\xff", 0), (b"a\xff", 2)]
+    grams, codes, bounds = mixing.split_grams(pa.array(["Ab", "", "a"]))
+    spelled = [int(gram).to_bytes(6).lstrip(b"\xff") for gram in grams[codes]]
+    assert (spelled, bounds.tolist(), len(grams)) == ([b"a", b"ab", b"ab\xff", b"", b"a", b"a\xff"], [0, 3, 4, 6], 5)
 
 
 @pytest.mark.parametrize("history", [b" the ", b"\xff" * 5, b"qqqqq"])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, history):
     grams = np.uint64(int.from_bytes(history) << 8) + np.arange(256, dtype=np.uint64)
     mixer = mixing.Mixer(model.counts.value.states, model.parameters)
-    assert np.exp(-mixer.surprise(grams)).sum() == pytest.approx(1, abs=1e-5)
+    log_odds = np.tensordot([0.7, 0.2], mixer.opinions(grams), axes=1)
+    assert (1 / (1 + np.exp(-log_odds))).prod(axis=1).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_a_text_pays_for_each_step_before_it_learns_from_it(model, texts):
+    mixer = mixing.Mixer(model.counts.value.states, model.parameters)
+
+    def share_of_the_fixed_price(text):
+        return mixer.code_lengths(pa.array([text]))[0] / fixed_price(mixer, [text])
+
+    prose = " ".join(texts[:10])
+    assert share_of_the_fixed_price(prose[:-mixing.READING_STEP // 2 : -1]) == pytest.approx(1, abs=1e-4)
+    assert share_of_the_fixed_price(prose[::-1]) < 0.8
+    assert share_of_the_fixed_price(prose) < 1.005
 
 
 def test_adapted_weights_compress_unseen_text_better_than_fixed_ones(model, texts):
     learned = bits_per_byte(model.counts.value.states, model.parameters, texts[:100])
-    assert learned < 0.95 * bits_per_byte(model.counts.value.states, mixing.initial_parameters(), texts[:100])
+    fixed = fixed_price(mixing.Mixer(model.counts.value.states, mixing.initial_parameters()), texts[:100])
+    assert learned < 0.95 * fixed / len("".join(texts[:100]).encode())
     assert learned < 2.4
 
 
@@ -95,7 +115,8 @@ def test_word_scores_are_exact_however_many_words_are_broadcast(spark, no_broadc
     training = [*plain.ODD_TEXTS, *(plain.prose(chance, 200, vocabulary) for vocabulary in (3, 30, 300))]
     rows = [*enumerate([*training, plain.prose(chance, 500, 600)]), (None, "one w1"), (3, "one")]
     baseline = UnigramModel.fit(plain.documents(spark, enumerate(training)), broadcast_bytes)
-    assert_same_rows(baseline.score(plain.documents(spark, rows)), unigram_scores(training, rows))
+    docs = plain.documents(spark, rows).selectExpr("'own' AS _rare", "*", "'own' AS n_tokens")
+    assert_same_rows(baseline.score(docs), [("own", *scores) for scores in unigram_scores(training, rows)])
 
 
 def test_the_job_learns_only_from_documents_that_are_not_held_out(spark, sample_dir):

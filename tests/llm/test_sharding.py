@@ -44,10 +44,10 @@ def test_placement_is_a_broadcast_look_up_without_python(spark, no_broadcast):
     "rows", [[], [*enumerate(plain.ODD_TEXTS), (None, "a"), (None, "b"), (1, ""), (2, "x" * 10**6)]]
 )
 def test_all_rows_come_back_from_their_shards(spark, tmp_path, rows):
-    docs = plain.documents(spark, rows).selectExpr("*", "'own' AS slot", "'own' AS shard")
+    docs = plain.documents(spark, rows).selectExpr("*", "'own' AS _slot", "'own' AS shard")
     write_shards(docs, str(tmp_path), ShardTable.even(3))
     stored = read_shards(spark, str(tmp_path)).collect()
-    assert_same_rows([(row.doc_id, row.text, row.slot) for row in stored], [(*row, "own") for row in rows])
+    assert_same_rows([(row.doc_id, row.text, row["_slot"]) for row in stored], [(*row, "own") for row in rows])
     assert len({(row.doc_id, row.shard) for row in stored}) == len({doc_id for doc_id, _ in rows})
 
 

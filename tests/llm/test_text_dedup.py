@@ -9,13 +9,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starmart.llm import queries, set_join, shingles
+from starmart.llm import queries, set_join, shingles, tasks
 from starmart.llm.kernels.set_overlaps import link_sets
 from starmart.llm.kernels.shingle_counts import CLASSES_PER_DOUBLING, HASH_BITS
 from starmart.llm.kernels.words import WHITE_SPACE, hash_shingles, split_words
 from starmart.llm.text_dedup import drop_near_duplicates, near_duplicate_groups
 from tests.llm import plain
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, setting
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +52,17 @@ def test_groups_are_exact_over_many_buckets_and_tiles(spark, corpus, no_broadcas
     assert_same_rows(groups, plain.jaccard_groups(corpus, 4, "0.85") + [(doc_id, 1, doc_id) for doc_id, _ in padding])
 
 
+def test_shingle_sets_stay_consistent_when_a_shuffle_is_lost_half_way(spark, corpus, monkeypatch):
+    monkeypatch.setattr(tasks, "_LEAST_PARTITION_BYTES", 1)
+    monkeypatch.setattr(shingles, "_BUCKET_TEXT_BYTES", 50_000)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        sets = shingles.shingle_sets(plain.documents(spark, corpus).repartition(6), 4, 0.85)
+        whole, one_partition_at_a_time = sets.collect(), sets.select("*").toLocalIterator()
+        first = next(one_partition_at_a_time)
+        spark._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+        assert_same_rows([first, *one_partition_at_a_time], whole)
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{number}" for number in range(20)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:]))]

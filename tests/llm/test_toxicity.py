@@ -83,9 +83,9 @@ def test_terms_are_learned_but_not_look_alikes_or_the_words_of_one_much_copied_t
 
 def test_every_row_gets_a_score_from_its_whole_text(spark, seeded):
     rows = [*enumerate(plain.ODD_TEXTS), (None, "calm"), (1, ""), (99, "calm " * 1_500_000 + "you worthless idiot")]
-    docs = plain.documents(spark, rows).selectExpr("*", "'own' AS score", "1 AS toxic")
+    docs = plain.documents(spark, rows).selectExpr("*", "'own' AS score", "1 AS _features")
     scored = seeded.score(docs).drop("text").collect()
-    assert len(scored) == len(rows) and all(0 < row.score < 1 and row.toxic == 1 for row in scored)
+    assert len(scored) == len(rows) and all(0 < row.score < 1 and row["_features"] == 1 for row in scored)
     assert [row.doc_id for row in scored if row.predicted] == [99]
     assert scores(spark, seeded, []) == []
 
