@@ -17,7 +17,7 @@ from starmart.llm.tasks import prepare
 from starmart.llm.tiles import compare_in_tiles
 from starmart.operators.graphs import connected_components
 from starmart.operators.joins import lookup_join
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, scratch_scope
 
 # The bounds on the pivots, which are broadcast: their number, and the number of their components taken together.
 MAX_PIVOTS = 2048
@@ -47,15 +47,16 @@ def near_duplicate_vectors(
     usable = _is_usable(F.col("vector"))
     copies = rows.where(usable).groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     keys = {"node": F.monotonically_increasing_id(), "key": fingerprint("vector")}
-    nodes = materialize(copies.withColumns(keys), "vectors")
-
-    members = _cell_members(nodes, threshold, cell_vectors)
     compare, columns = partial(link_vectors, threshold), "node bigint, links bigint, root bigint"
-    linked = materialize(compare_in_tiles(members, tile_vectors, compare, columns), "links")
+    with scratch_scope(vectors.sparkSession):
+        nodes = materialize(copies.withColumns(keys), "vectors")
+        members = _cell_members(nodes, threshold, cell_vectors)
+        linked = materialize(compare_in_tiles(members, tile_vectors, compare, columns), "links")
+        outcomes = materialize(_outcomes(nodes, linked), "groups", lasting=True)
 
     keyed = rows.select("vec_id", fingerprint("vector").alias("key"), usable.alias("usable"))
     component_id = F.when(F.col("usable"), F.col("component_id")).otherwise(F.col("vec_id"))
-    return lookup_join(keyed, materialize(_outcomes(nodes, linked), "groups"), ["key"]).select(
+    return lookup_join(keyed, outcomes, ["key"]).select(
         "vec_id",
         F.when(F.col("usable"), F.col("n_links")).otherwise(0).alias("n_links"),
         component_id.alias("component_id"),

@@ -8,9 +8,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.llm.kernels.arrays import binary_array, bounds_of, owners
 from starmart.llm.kernels.differencing import fill_windows
+from starmart.llm.kernels.token_ids import TOKEN_ID
 from starmart.llm.tasks import in_stable_order, per_partition
 from starmart.llm.tokenization import Encode, share_tokenizer
 
@@ -54,6 +56,25 @@ def pack_documents(
     return per_partition(in_stable_order(docs), partial(_pack, encode, capacity, filler_every), _PIECE_COLUMNS)
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
+    """Put the pieces of each sequence together, and fill it up to ``capacity`` unless its length is a power of two.
+
+    Returns ``sequence_id``, the ``length`` without padding, the ``ids``, and the ``doc_ids`` and ``offsets`` of the
+    pieces, from which a trainer can mask attention between documents.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order.alias("pieces"))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
+    padded_length = F.when(F.bit_count("length") == 1, F.col("length")).otherwise(capacity).cast("int")
+    return sequences.select(
+        "sequence_id",
+        "length",
+        F.rpad(ids, padded_length * TOKEN_ID.itemsize, F.lit(np.array(pad_id, TOKEN_ID).tobytes())).alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )
+
+
 def _pack(
     encode: Encode, capacity: int, filler_every: int | None, blocks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

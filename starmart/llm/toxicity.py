@@ -16,7 +16,7 @@ from starmart.llm.kernels.fuzzy_lexicon import NO_TERM, FuzzyLexicon
 from starmart.llm.kernels.words import WHITE_SPACE, hash_shingles, split_words
 from starmart.llm.tasks import per_block, per_text
 from starmart.operators.rows import keep_computed, top_per_group
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, scratch_scope
 
 # The bounds on the model, which is broadcast.
 MAX_TERMS = 5_000
@@ -58,7 +58,11 @@ class ToxicityModel:
         copies count as one example, and a document with several labels is toxic if any says so. Without examples
         the model is the seed terms with the prior coefficients.
         """
-        examples = materialize(_examples(docs, labels, max_examples), "examples")
+        with scratch_scope(docs.sparkSession):
+            return cls._learn(materialize(_examples(docs, labels, max_examples), "examples"), seed_terms, max_edits)
+
+    @classmethod
+    def _learn(cls, examples: DataFrame, seed_terms: Sequence[str], max_edits: int) -> "ToxicityModel":
         counted = per_block(examples, _word_counts, "word string, toxic bigint, clean bigint")
         counts = counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         counts = materialize(counts, "words")

@@ -16,10 +16,10 @@ from tokenizers import Tokenizer
 from starmart.llm import queries
 from starmart.llm.kernels import token_ids
 from starmart.llm.kernels.differencing import difference, fill_windows
-from starmart.llm.packing import pack_documents
+from starmart.llm.packing import assemble_sequences, pack_documents
 from starmart.llm.tokenization import tokenizer_path
 from tests.llm import plain
-from tests.support import physical_plan
+from tests.support import assert_same_rows, frame, physical_plan
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 FRAGMENTS = [*"aAsé=Σß1.,'! \n\t\r\x1c\x85\xa0 　̸́数🙂", "ll", " the", "<|endoftext|>"]
@@ -106,6 +106,18 @@ def test_documents_can_be_put_together_again_from_their_pieces(spark, filler_eve
     assert "Exchange" not in physical_plan(packed)
 
 
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
+    def ids(*values):
+        return np.array(values, "<u4").tobytes()
+
+    pieces = [(7, 2, 1, 11, ids(255)), (7, 0, 2, 12, ids(50_000, 1)), (8, 0, 4, None, ids(4, 3, 2, 1))]
+    pieces = frame(spark, pieces, "sequence_id bigint, offset bigint, length bigint, doc_id bigint, ids binary")
+    assert_same_rows(
+        assemble_sequences(pieces, pad_id=9, capacity=6),
+        [(7, 3, ids(50_000, 1, 255, 9, 9, 9), [12, 11], [0, 2]), (8, 4, ids(4, 3, 2, 1), [None], [0])],
+    )
+
+
 def test_repeated_rows_null_ids_and_no_rows_are_packed_as_they_are(spark):
     def packed_ids(rows):
         return [piece.doc_id for piece in queries.training_pieces(plain.documents(spark, rows)).collect()]
