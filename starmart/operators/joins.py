@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.rows import literal_rows
 from starmart.operators.sizing import fits_broadcast
 from starmart.session import shuffle_partitions
 
+_KEY_NUMBER = "_key_number"
+_SLICES = "_slices"
 _SALT = "_salt"
 
 # Hot keys are found in a sample so large that this many of its rows stand for half a shuffle partition.
@@ -37,17 +40,28 @@ class HotKeys:
     def __init__(self, rows: DataFrame, *keys: Sequence[str]) -> None:
         self.rows, self.keys = rows, [tuple(key) for key in keys]
 
-    def slices(self, key: Sequence[str]) -> dict[int, int]:
-        """Return, by the hash of each hot value of a key, the number of slices that its rows should be dealt into."""
-        return {value: slices for number, value, slices in self._found if self.keys[number] == tuple(key)}
+    def of(self, key: Sequence[str]) -> DataFrame | None:
+        """Return the hot values of a key, each with the number of slices to deal its rows into, or None if none."""
+        found = self._found.filter(pc.field(_KEY_NUMBER) == self.keys.index(tuple(key)))
+        if not len(found):
+            return None
+        # The cast restores a collation, under which differently spelled keys may be equal.
+        columns = [F.col(column).cast(self.rows.schema[column].dataType) for column in key]
+        return self.rows.sparkSession.createDataFrame(found.select([*key, _SLICES])).select(*columns, _SLICES)
 
     @cached_property
-    def _found(self) -> list[tuple[int, int, int]]:
+    def _found(self) -> pa.Table:
         sample_size = 2 * shuffle_partitions(self.rows.sparkSession) * _SAMPLED_PER_SLICE
         sample = self.rows.sample(min(sample_size / max(self.rows.count(), 1), 1.0), seed=0)
-        values = sample.select(F.posexplode(F.array(*[F.xxhash64(*key) for key in self.keys])))
-        slices = F.ceil(F.count("*") / _SAMPLED_PER_SLICE).alias("slices")
-        return values.groupBy("pos", "col").agg(slices).where("slices > 1").collect()
+        per_key = sample.withColumn(_KEY_NUMBER, F.explode(F.lit(list(range(len(self.keys))))))
+
+        def where_used(column: str) -> Column:
+            numbers = [number for number, key in enumerate(self.keys) if column in key]
+            return F.when(F.col(_KEY_NUMBER).isin(numbers), F.col(column)).alias(column)
+
+        groups = per_key.groupBy(_KEY_NUMBER, *map(where_used, dict.fromkeys(sum(self.keys, ()))))
+        slices = F.ceil(F.count("*") / _SAMPLED_PER_SLICE).cast("int").alias(_SLICES)
+        return groups.agg(slices).where(F.col(_SLICES) > 1).toArrow()
 
 
 def lookup_join(
@@ -67,16 +81,14 @@ def lookup_join(
     Finding the hot keys takes a pass over the key columns. A chain of joins shares that pass through the ``hot_keys``
     of the table at its start.
     """
-    hot = {} if fits_broadcast(members) else (hot_keys or HotKeys(rows, on)).slices(on)
-    if not hot:
+    hot = None if fits_broadcast(members) else (hot_keys or HotKeys(rows, on)).of(on)
+    if hot is None:
         return join_on(rows, members, on, how, match_nulls=match_nulls)
 
-    listed = F.broadcast(literal_rows(rows.sparkSession, hot.items(), "_hot bigint, _slices int"))
-    value, slices = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in on]), F.col("_slices")
-
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(listed, value == F.col("_hot"), "left").withColumn(_SALT, salt).drop("_hot", "_slices")
+        return join_on(side, F.broadcast(hot), on, "left", match_nulls=True).withColumn(_SALT, salt).drop(_SLICES)
 
+    slices = F.col(_SLICES)
     # Unlike a random number the partition id is the same when a task is retried; unlike a hash it parts copies.
     dealt = F.zeroifnull(F.spark_partition_id() % slices)
     repeated = F.explode(F.sequence(F.lit(0), F.zeroifnull(slices - 1)))

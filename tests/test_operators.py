@@ -69,14 +69,28 @@ def test_salted_lookup_equals_a_plain_join(spark, no_broadcast, skewed, how, mat
 
 
 def test_salted_lookup_spreads_hot_keys_over_tasks(spark, no_broadcast, skewed):
-    dominant = skewed.where("key = 0 OR key IS NULL").select(F.xxhash64("key")).distinct()
-    assert joins.HotKeys(skewed, ["key"]).slices(["key"]).keys() == {row[0] for row in dominant.collect()}
+    assert {row.key for row in joins.HotKeys(skewed, ["key"]).of(["key"]).collect()} == {0, None}
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         joined = joins.lookup_join(skewed, spark.range(5000).selectExpr("id AS key", "id AS member"), ["key"])
         sizes = Counter(row.task for row in joined.select("member", F.spark_partition_id().alias("task")).collect())
     assert max(sizes.values()) < 60_000 / 4
 
 
+@pytest.mark.parametrize(
+    ("ours", "theirs"),
+    [
+        ("collate('Città', 'UNICODE_CI_AI')", "collate('citta', 'UNICODE_CI_AI')"),
+        ("named_struct('high', 1L, 'low', 2L)", "named_struct('high', 1L, 'low', 2L)"),
+        ("array('a', 'b')", "array('a', 'b')"),
+        ("X'ff'", "X'ff'"),
+        ("7", "7L"),
+    ],
+)
+def test_a_hot_key_of_any_type_finds_its_equal_member(spark, no_broadcast, ours, theirs):
+    rows, members = spark.range(5000).selectExpr(f"{ours} AS key"), spark.range(1).selectExpr(f"{theirs} AS key")
+    assert joins.lookup_join(rows, members, ["key"], "inner").count() == 5000
+
+
 def test_salted_lookup_neither_loses_nor_repeats_rows_when_its_shuffle_is_lost(spark, no_broadcast, skewed):
     members = spark.range(5000).selectExpr("id AS key", "id AS member")
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
