@@ -49,7 +49,8 @@ def test_spans_and_items_do_not_depend_on_the_shards(spark, no_broadcast, shard_
     places = [[place for span in row.hit_spans for place in range(*span)] for row in found]
     ours = [(row.doc_id, row.n_words, hit, row.item_ids) for row, hit in zip(found, places)]
     assert_same_rows(ours, plain.contamination(rows, items, 10))
-    assert [(row.n_hit, row.contaminated, row["_found"]) for row in found] == [(len(hit), bool(hit), 7) for hit in places]
+    assert [(row.n_hit, row.contaminated) for row in found] == [(len(hit), bool(hit)) for hit in places]
+    assert {row["_found"] for row in found} == {7}
 
 
 def test_empty_tables_give_clean_documents_or_none(spark):
