@@ -22,9 +22,15 @@ REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 # The one letter whose lower case takes two characters, the second being this dot.
 _DOTTED_I, _DOT_ABOVE = "İ", "\N{COMBINING DOT ABOVE}"
 
+# The digraphs whose title case is not their upper case.
+_DIGRAPHS = {"ǅ": "Ǆ", "ǈ": "Ǉ", "ǋ": "Ǌ", "ǲ": "Ǳ"}
+
+# Those letters in all their cases, and the capital Roman numerals and circled letters, which have a case but no word.
+_IRREGULAR = f"{_DOTTED_I}Ǆ-ǌǱ-ǳⅠ-ⅯⒶ-Ⓩ"
+
 # Text that ``initcap`` gets right by itself. Spelling out the class lets the JVM match it with a lookup table.
 _PLAIN_RUN = f"(?>[{string.ascii_letters}{string.digits} ]*)"
-_SPACED_WORDS = rf"\A{_PLAIN_RUN}(?:[^{_DOTTED_I}] {_PLAIN_RUN})*+[^{_DOTTED_I}]?\z"
+_SPACED_WORDS = rf"\A{_PLAIN_RUN}(?:[^{_IRREGULAR}] {_PLAIN_RUN})*+[^{_IRREGULAR}]?\z"
 
 _WORD_BREAK = "_ "
 
@@ -44,7 +50,7 @@ def title_case(text: ColumnOrName) -> Column:
     splitting into words, this stays inside generated code.
     """
     marked = F.regexp_replace(text, r"[^\p{L}\p{Nd} ]", f"{_WORD_BREAK}$0{_WORD_BREAK}")
-    repairs = {f"I{_DOT_ABOVE}": _DOTTED_I, f"i{_DOT_ABOVE}": "i", _WORD_BREAK: ""}
+    repairs = {f"I{_DOT_ABOVE}": _DOTTED_I, f"i{_DOT_ABOVE}": "i", _WORD_BREAK: "", **_DIGRAPHS}
     is_plain = as_column(text).rlike(_SPACED_WORDS)
     return F.when(is_plain, F.initcap(text)).otherwise(replace_in_turn(F.initcap(marked), repairs))
 

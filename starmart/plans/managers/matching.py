@@ -23,8 +23,8 @@ from starmart.plans.managers.cleansing import cleansed_spellings
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import MANAGER_ALIASES
 
-# A name is ambiguous if a second person's probability comes this close to the best one's.
-CLEAR_LEAD = 0.2
+# A name is ambiguous unless the odds of its best candidate are this many times those of any other person.
+CLEAR_LEAD = 3
 
 
 def candidate_pairs(names: DataFrame) -> DataFrame:
@@ -163,7 +163,9 @@ def with_verdicts(scored: DataFrame) -> DataFrame:
     likely = scored.withColumn("person", F.sort_array(words("candidate"))).where(probability >= 0.5)
     ranked = F.struct(probability, "candidate_rows", "candidate", "person")
     best = likely.groupBy("name").agg(F.max(ranked).alias("best"))
-    is_rival = (F.col("person") != F.col("best.person")) & (probability > F.col("best.match_probability") - CLEAR_LEAD)
+    highest = F.col("best.match_probability")
+    is_close = CLEAR_LEAD * probability * (1 - highest) >= highest * (1 - probability)
+    is_rival = is_close & (F.col("person") != F.col("best.person"))
     verdicts = (
         lookup_join(likely, best, ["name"], "inner")
         .groupBy("name", F.col("best.candidate").alias("likeliest"))

@@ -22,6 +22,8 @@ def check(spark, expression, cases, data_type="string"):
 def test_title_case_starts_a_word_after_any_separator(spark):
     cases = {
         "d'amico-NERI x.y. 2B ÈVA": "D'Amico-Neri X.Y. 2b Èva",
+        "ǆemal ǆ aǄ": "Ǆemal Ǆ Aǆ",
+        "pioⅫ": "PioⅫ",
         "  two  spaces ": "  Two  Spaces ",
         "a_ b__c._d_": "A_ B__C._D_",
         "tab\tbreak\nhard\N{NO-BREAK SPACE}space": "Tab\tBreak\nHard\N{NO-BREAK SPACE}Space",
