@@ -121,6 +121,12 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         assert len(got) == len(wanted) and all(map(close, got, wanted)), f"got {got}\nnot {wanted}"
 
 
+def assert_has_listed_columns(result: DataFrame, name: str) -> None:
+    """Compare the names, types and order of a job's columns with those on which stored results and readers rely."""
+    listed = Path(__file__).with_name("result_columns.txt").read_text(encoding="utf-8").splitlines()
+    assert f"{name}: {', '.join(map(' '.join, result.dtypes))}" in listed
+
+
 def assert_matches_sql(result: DataFrame, job: Callable, connection: duckdb.DuckDBPyConnection) -> None:
     """Compare a result with the job's SQL definition, in the columns that the definition states."""
     stated = result.drop(*omitted_columns(job))

@@ -1,15 +1,15 @@
-"""Every job keeps the names, types and order of its columns, on which stored results and their readers rely."""
+"""The columns of the jobs that have no SQL definition. The others are checked where they are compared with theirs."""
 
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 from starmart.catalog import JOBS
+from starmart.sql_definitions import job_sql
+from tests.support import assert_has_listed_columns
 
 
 def test_every_job_returns_the_columns_listed_for_it(spark, empty_dir):
-    def columns(job):
-        return ", ".join(map(" ".join, job(spark.newSession(), empty_dir).dtypes))
+    def check(name):
+        assert_has_listed_columns(JOBS[name](spark.newSession(), empty_dir), name)
 
-    listed = Path(__file__).with_name("result_columns.txt").read_text(encoding="utf-8").splitlines()
     with ThreadPoolExecutor(max_workers=5) as pool:
-        assert dict(zip(JOBS, pool.map(columns, JOBS.values()))) == dict(line.split(": ") for line in listed)
+        list(pool.map(check, [name for name, job in JOBS.items() if not job_sql(job)]))

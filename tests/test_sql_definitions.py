@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from starmart.catalog import JOBS
 from starmart.sql_definitions import job_sql
-from tests.support import NO_BROADCAST, assert_matches_sql, database, physical_plan
+from tests.support import NO_BROADCAST, assert_has_listed_columns, assert_matches_sql, database, physical_plan
 
 DEFINED = [name for name, job in JOBS.items() if job_sql(job)]
 
@@ -58,6 +58,7 @@ def runs(request, spark, sample_dir, awkward_dir, empty_dir):
         result = JOBS[name](session, folders[tables])
         plans = [physical_plan(df) for df in (*stored.pop(session, []), result)]
         assert_matches_sql(result, JOBS[name], database(folders[tables]))
+        assert_has_listed_columns(result, name)
         return plans
 
     selected = [item.callspec.params["case"] for item in request.session.items if "runs" in item.fixturenames]
