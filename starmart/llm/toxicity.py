@@ -98,8 +98,11 @@ class ToxicityModel:
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Return ``text`` and ``toxic`` for one drawn document of each family: those with the same smallest shingle."""
-    labelled = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = labelled.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    labels, lot = labels.where("toxic IN (0, 1)"), F.xxhash64("doc_id")
+    # Thinning the labels first keeps the final draw, which one task makes, small however many there are.
+    thinning = max(labels.agg(F.approx_count_distinct("doc_id")).first()[0] // (2 * max_examples), 1)
+    labelled = labels.where(lot % thinning == 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    drawn = labelled.orderBy(lot).limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     families = texts.withColumn("family", per_text(docs.sparkSession, _smallest_shingles, "bigint"))
     return top_per_group(families, ["family"], ["doc_id", "text"], 1).select("text", "toxic")
