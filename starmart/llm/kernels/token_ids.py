@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starmart.llm.kernels.arrays import binary_array, bounds_of, bytes_and_bounds
@@ -14,7 +15,7 @@ from starmart.llm.kernels.arrays import binary_array, bounds_of, bytes_and_bound
 TOKEN_ID = np.dtype("<u4")
 
 # Beyond this, the later half of the remembered words is forgotten. Frequent words tend to be met early.
-_MEMORY_BYTES = 48 << 20
+_MEMORY_BYTES = 40 << 20
 _WORDS_PER_CALL = 2048
 
 # The normalisers and pre-tokenisers under which no token, and no decision about one, reaches across the end of a word.
@@ -59,7 +60,7 @@ class TokenEncoder:
     def __init__(self, definition: str) -> None:
         self.definition = definition
         self.word_by_word = _works_word_by_word(json.loads(definition))
-        self._words = self._word_ids = pa.array([], pa.binary())
+        self._memory = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -83,15 +84,20 @@ class TokenEncoder:
         return np.insert(ids.view(TOKEN_ID), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        while self._words.nbytes + self._word_ids.nbytes > _MEMORY_BYTES:
-            kept = len(self._words) // 2
-            self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = coded.dictionary[known:]
-        new_ids = [self._tokenize(new.slice(start, _WORDS_PER_CALL)) for start in range(0, len(new), _WORDS_PER_CALL)]
-        self._words, self._word_ids = coded.dictionary, pa.concat_arrays([self._word_ids, *new_ids])
-        return self._word_ids.take(coded.indices[known:])
+        """Return the ids of words. The memory is streamed past the block's words, so only those need a hash table."""
+        while self._memory.nbytes > _MEMORY_BYTES:
+            self._memory = self._memory[: len(self._memory) // 2]
+        coded = words.dictionary_encode()
+        places = pc.index_in(self._memory["word"], coded.dictionary)
+        known, ids = places.drop_null().to_numpy(), self._memory["ids"].filter(places.is_valid()).combine_chunks()
+
+        unknown = np.delete(np.arange(len(coded.dictionary)), known)
+        if len(new := coded.dictionary.take(unknown)):
+            calls = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
+            new_ids = pa.concat_arrays(list(map(self._tokenize, calls)))
+            self._memory = pa.concat_tables([self._memory, pa.table({"word": new, "ids": new_ids})])
+            ids = pa.concat_arrays([ids, new_ids])
+        return ids.take(np.argsort(np.append(known, unknown))).take(coded.indices)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         spelled = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()

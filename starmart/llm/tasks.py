@@ -57,6 +57,8 @@ def blocks(texts: pa.Array) -> Iterator[slice]:
         fitting = int(np.searchsorted(bounds, bounds[start] + BLOCK_BYTES, side="right")) - 1
         end = min(max(fitting, start + 1), start + BLOCK_ROWS)
         yield slice(start, end)
+        # Arrow would keep what a block has freed, where NumPy cannot reuse it.
+        pa.default_memory_pool().release_unused()
         start = end
 
 
