@@ -16,7 +16,8 @@ from starmart.operators.sizing import estimated_bytes
 from starmart.sources import folders
 from starmart.sources.scratch import scratch_path
 
-# The most text and the most rows in a block. A single longer text is a block of its own.
+# The most text and the most rows in a block. A single longer text is a block of its own. Shingle entries have twelve
+# bits for the row.
 BLOCK_BYTES = 6 << 20
 BLOCK_ROWS = 1 << 12
 
