@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starmart.llm.kernels.arrays import bytes_and_bounds
+from starmart.llm.kernels.arrays import bytes_and_bounds, list_array, struct_array
 from starmart.llm.kernels.fuzzy_lexicon import NO_TERM, FuzzyLexicon
 from starmart.llm.kernels.words import NON_ALPHANUMERIC, Words, split_words
 
@@ -30,6 +30,9 @@ ADDRESSING_WORDS = """
 ADDRESSED = 1.5
 
 FEATURES = ("abuse", "density", "burst", "mentions")
+FINDINGS = """array<struct<
+    place: bigint, spelling: string, term: string, edits: bigint, evidence: double, is_mention: boolean
+>>"""
 
 _QUOTATION_MARKS = "[“”„‟«»‹›]"
 _OTHER_PUNCTUATION = r"[\x{a0}¡¿\x{2000}-\x{206f}]"
@@ -75,15 +78,8 @@ class AbuseMeter:
         They are the evidence of terms that are used, that evidence per hundred words, the most of it within one
         window, and the evidence of terms that are only quoted or reported.
         """
-        words, marks = plain_words(texts)
-        word_evidence = self._evidence(words.distinct)
-        hits = np.flatnonzero((word_evidence > 0)[words.codes])
-        rows, evidence = words.text_of(hits), word_evidence[words.codes[hits]]
-
-        is_addressed = _has_cue(words, hits, ADDRESSING_WORDS, range(-CUE_WINDOW, CUE_WINDOW + 1))
-        is_reported = _has_cue(words, hits, REPORTING_WORDS, range(-CUE_WINDOW, 0))
-        is_mention = _is_quoted(marks, hits) | (is_reported & ~is_addressed)
-        used = np.where(is_mention, 0, evidence * np.where(is_addressed, ADDRESSED, 1))
+        words, hits, evidence, is_mention = self._hits(texts)
+        rows, used = words.text_of(hits), evidence * ~is_mention
 
         running = np.append(0, np.cumsum(used))
         window_ends = np.searchsorted(hits, np.minimum(hits + BURST_WINDOW, words.bounds[rows + 1]))
@@ -92,6 +88,33 @@ class AbuseMeter:
         abuse, mentions = (np.bincount(rows, amounts, len(texts)) for amounts in (used, evidence * is_mention))
         return np.column_stack([abuse, 100 * abuse / (words.counts + BURST_WINDOW), burst.round(6), mentions])
 
+    def findings(self, texts: pa.Array) -> pa.Array:
+        """Return the ``FINDINGS`` of each text, in the order of its words."""
+        words, hits, evidence, is_mention = self._hits(texts)
+        spellings = words.distinct.take(words.codes[hits])
+        terms, edits = self.lexicon.match(spellings)
+        found = struct_array(
+            place=hits - words.bounds[words.text_of(hits)],
+            spelling=spellings,
+            term=self.lexicon.terms.take(terms),
+            edits=edits,
+            evidence=evidence,
+            is_mention=is_mention,
+        )
+        return list_array(found, np.searchsorted(hits, words.bounds))
+
+    def _hits(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+        """Return the words, which of them match a term, their evidence in context, and which are only mentions."""
+        words, marks = plain_words(texts)
+        word_evidence = self._evidence(words.distinct)
+        hits = np.flatnonzero((word_evidence > 0)[words.codes])
+
+        is_addressed = _has_cue(words, hits, ADDRESSING_WORDS, range(-CUE_WINDOW, CUE_WINDOW + 1))
+        is_reported = _has_cue(words, hits, REPORTING_WORDS, range(-CUE_WINDOW, 0))
+        is_mention = _is_quoted(marks, hits) | (is_reported & ~is_addressed)
+        evidence = word_evidence[words.codes[hits]] * np.where(is_addressed & ~is_mention, ADDRESSED, 1)
+        return words, hits, evidence, is_mention
+
     def _evidence(self, distinct: pa.Array) -> np.ndarray:
         terms, edits = self.lexicon.match(distinct)
         matched = np.flatnonzero(terms != NO_TERM)

@@ -25,7 +25,7 @@ class FuzzyLexicon:
     """
 
     def __init__(self, terms: Sequence[str], max_edits: int = 1) -> None:
-        self.max_edits = max_edits
+        self.terms, self.max_edits = pa.array(terms, pa.string()), max_edits
         # Symbol 0 stands for every character that no term has.
         self.alphabet = np.array([-1, *sorted(set(map(ord, "".join(terms))))])
         self.children: list[dict[int, int]] = [{}]

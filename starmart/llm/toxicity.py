@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import unused_name
-from starmart.llm.kernels.abuse import FEATURES, AbuseMeter, plain_words
+from starmart.llm.kernels.abuse import FEATURES, FINDINGS, AbuseMeter, plain_words
 from starmart.llm.kernels.arrays import owners, sorted_distinct, struct_array
 from starmart.llm.kernels.fuzzy_lexicon import NO_TERM, FuzzyLexicon
 from starmart.llm.kernels.words import WHITE_SPACE, hash_shingles, split_words
@@ -18,9 +18,7 @@ from starmart.llm.tasks import per_block, per_text
 from starmart.operators.rows import keep_computed, top_per_group
 from starmart.sources.scratch import materialize, scratch_scope
 
-# The bounds on the model, which is broadcast.
-MAX_TERMS = 5_000
-MAX_LOOK_ALIKES = 200_000
+# A longer run of letters and digits is no word of a language.
 MAX_TERM_LENGTH = 40
 
 # A word becomes a term if the log-likelihood ratio of its leaning towards toxic documents is at least this.
@@ -50,6 +48,8 @@ class ToxicityModel:
         seed_terms: Sequence[str] = (),
         max_edits: int = 1,
         max_examples: int = 50_000,
+        max_terms: int = 5_000,
+        max_look_alikes: int = 200_000,
     ) -> "ToxicityModel":
         """Learn from the texts of up to ``max_examples`` documents, drawn by hash, whose ``toxic`` label is 0 or 1.
 
@@ -57,25 +57,32 @@ class ToxicityModel:
         Look-alikes of a term that occur in clean documents are remembered as ordinary words. Copies and most near
         copies count as one example, and a document with several labels is toxic if any says so. Without examples
         the model is the seed terms with the prior coefficients.
+
+        The model is broadcast, so it learns the ``max_terms`` strongest terms and remembers ``max_look_alikes``
+        ordinary words at most. If there are more of those, the terms with the most of them match only as they are
+        spelled, so that a word of a clean example is never taken for a misspelling.
         """
         with scratch_scope(docs.sparkSession):
-            return cls._learn(materialize(_examples(docs, labels, max_examples), "examples"), seed_terms, max_edits)
+            examples = materialize(_examples(docs, labels, max_examples), "examples")
+            return cls._learn(examples, seed_terms, max_edits, max_terms, max_look_alikes)
 
     @classmethod
-    def _learn(cls, examples: DataFrame, seed_terms: Sequence[str], max_edits: int) -> "ToxicityModel":
+    def _learn(
+        cls, examples: DataFrame, seed_terms: Sequence[str], max_edits: int, max_terms: int, max_look_alikes: int
+    ) -> "ToxicityModel":
         counted = per_block(examples, _word_counts, "word string, toxic bigint, clean bigint")
         counts = counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         counts = materialize(counts, "words")
 
         seeds = list(dict.fromkeys(term.lower() for term in seed_terms))
-        learned = _candidate_terms(counts).where(~F.col("word").isin(seeds)).limit(MAX_TERMS).toArrow()
+        learned = _candidate_terms(counts).where(~F.col("word").isin(seeds)).limit(max_terms).toArrow()
 
         def weights(name: str) -> np.ndarray:
             return np.append(np.ones(len(seeds)), learned[name].to_numpy())
 
         terms = seeds + learned["word"].to_pylist()
         lexicon = FuzzyLexicon(terms, max_edits)
-        meter = AbuseMeter(lexicon, weights("weight"), *_look_alikes(counts, lexicon, len(terms)))
+        meter = AbuseMeter(lexicon, weights("weight"), *_look_alikes(counts, lexicon, max_look_alikes))
         # An example is measured with the weights that would have been learned without it.
         left_out = [replace(meter, weights=weights(name)) for name in ("without_clean", "without_toxic")]
         features = [_measure(examples.where(F.col("toxic") == label), own) for label, own in enumerate(left_out)]
@@ -95,6 +102,17 @@ class ToxicityModel:
         results |= {feature: features[feature] for feature in ("abuse", "mentions")}
         return docs.withColumn(name, _features(docs.sparkSession, self.meter)).withColumns(results).drop(name)
 
+    def explain(self, docs: DataFrame) -> DataFrame:
+        """Add, or replace, the ``findings`` behind each score: every word of the ``text`` that matches a term.
+
+        A finding has the word's ``place``, counted in words from 0, its ``spelling`` in lower case, the ``term``, the
+        ``edits`` between the two, the ``evidence`` that it adds, and whether it ``is_mention``: only quoted or
+        reported. Every row stays, with its other columns, and a null or empty text has no findings.
+        """
+        shared = docs.sparkSession.sparkContext.broadcast(self.meter)
+        findings = per_text(docs.sparkSession, lambda texts: shared.value.findings(texts), FINDINGS)
+        return docs.withColumn("findings", findings)
+
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Return ``text`` and ``toxic`` for one drawn document of each family: those with the same smallest shingle."""
@@ -147,7 +165,7 @@ def _candidate_terms(counts: DataFrame) -> DataFrame:
     return weighed.where("without_clean > 0").orderBy(F.desc(F.col("weight") * toxic), "word")
 
 
-def _look_alikes(counts: DataFrame, lexicon: FuzzyLexicon, terms: int) -> tuple[np.ndarray, pa.Array]:
+def _look_alikes(counts: DataFrame, lexicon: FuzzyLexicon, most: int) -> tuple[np.ndarray, pa.Array]:
     """Return how far a new misspelling of each term is trusted, and the look-alikes known to be ordinary words.
 
     Words that were seen in a single document show what words that were not seen at all will be like.
@@ -160,12 +178,20 @@ def _look_alikes(counts: DataFrame, lexicon: FuzzyLexicon, terms: int) -> tuple[
 
     words = counts.withColumnRenamed("word", "text")
     matched = words.withColumn("term", per_text(counts.sparkSession, resembled_terms, "bigint"))
-    alike = keep_computed(matched, F.col("term") != NO_TERM).orderBy(F.desc("clean"), "text").limit(MAX_LOOK_ALIKES)
-    alike = alike.toArrow()
-    term, toxic, clean = (alike[name].to_numpy() for name in ("term", "toxic", "clean"))
-    once = toxic + clean == 1
-    abusive_share = (np.bincount(term[once], toxic[once], terms) + 1) / (np.bincount(term[once], minlength=terms) + 1)
-    return MISSPELLING_TRUST * abusive_share, alike["text"].filter(clean > 0).combine_chunks()
+    alike = materialize(keep_computed(matched, F.col("term") != NO_TERM), "look-alikes")
+
+    is_ordinary, seen_once = F.col("clean") > 0, F.col("toxic") + F.col("clean") == 1
+    abusive_share = (F.count_if(seen_once & ~is_ordinary) + 1) / (F.count_if(seen_once) + 1)
+    per_term = alike.groupBy("term").agg(F.count_if(is_ordinary).alias("ordinary"), abusive_share.alias("share"))
+    term, ordinary, share = (column.to_numpy() for column in per_term.toArrow().sort_by("term").columns)
+    fewest_first = np.argsort(ordinary, kind="stable")
+    exact_only = term[fewest_first][ordinary[fewest_first].cumsum() > most]
+
+    trust = np.full(len(lexicon.terms), MISSPELLING_TRUST)
+    trust[term] *= share
+    trust[exact_only] = 0
+    harmless = alike.where(is_ordinary & ~F.col("term").isin(exact_only.tolist())).select("text")
+    return trust, harmless.toArrow()["text"].combine_chunks()
 
 
 def _features(spark: SparkSession, meter: AbuseMeter) -> Column:

@@ -81,6 +81,29 @@ def test_terms_are_learned_but_not_look_alikes_or_the_words_of_one_much_copied_t
     assert [row.predicted for row in judged] == [1, 0, 0]
 
 
+def test_a_term_with_more_look_alikes_than_are_remembered_matches_only_as_spelled(spark):
+    clean = ["a crown", "it has flown", "it was blown", "an idiom"]
+    docs, labels = plain.documents(spark, enumerate(clean)), frame(spark, [(row, 0) for row in range(4)], LABELS)
+    model = ToxicityModel.fit(docs, labels, ["clown", "idiot"], max_look_alikes=2)
+
+    assert model.meter.harmless.to_pylist() == ["idiom"]
+    judged = scores(spark, model, [*clean, "clowm", "clown", "id1ot"])
+    assert [row.abuse > 0 for row in judged] == [False] * 5 + [True] * 2
+
+
+def test_the_findings_name_each_matched_word_and_add_up_to_the_evidence(spark, seeded):
+    texts = ['He wrote "Crétin" on the wall of the old house, you id1ot', *plain.ODD_TEXTS, "calm, worthless"]
+    docs = plain.documents(spark, enumerate(texts)).selectExpr("*", "'own' AS findings")
+    first, *odd, last = seeded.explain(seeded.score(docs)).orderBy("doc_id").collect()
+
+    misspelled = (11, "id1ot", "idiot", 1, pytest.approx(1.2), False)
+    assert list(map(tuple, first.findings)) == [(2, "crétin", "crétin", 0, 1.0, True), misspelled]
+    assert (first.mentions, first.abuse) == pytest.approx((1.0, 1.2))
+    assert [row.findings for row in odd] == [[]] * len(plain.ODD_TEXTS)
+    assert list(map(tuple, last.findings)) == [(1, "worthless", "worthless", 0, 1.0, False)]
+    assert seeded.explain(plain.documents(spark, [])).collect() == []
+
+
 def test_every_row_gets_a_score_from_its_whole_text(spark, seeded):
     rows = [*enumerate(plain.ODD_TEXTS), (None, "calm"), (1, ""), (99, "calm " * 1_500_000 + "you worthless idiot")]
     docs = plain.documents(spark, rows).selectExpr("*", "'own' AS score", "1 AS _features")
