@@ -6,12 +6,15 @@ import re
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.tasks import BLOCK_BYTES, prepare
+from starmart.operators.rows import union_all
 
 _BLANK_LINE = "\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -19,33 +22,47 @@ _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,10})\s*$")
 _RECORDS = pa.schema({"file": pa.string(), "record": pa.binary(), "read_error": pa.string()})
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, whole_file_bytes: int = 64 << 20) -> DataFrame:
     """Return the bytes of each ``record`` of the plain or gzipped archives below ``path``, with its ``file``.
 
-    A task reads one file, which must be under 2 GB. Where a file is damaged, its records up to that place are
-    followed by one row with a ``read_error``.
+    Spark hands a file of up to ``whole_file_bytes`` to a task in one piece. A larger one is streamed, so that the
+    task holds only a few records of it, and must lie where PyArrow can open it: on a mounted disk, HDFS, S3, GCS or
+    Azure. Where a file is damaged, its records up to that place are followed by one row with a ``read_error``.
     """
     prepare(spark)
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    return files.select("path", "content").mapInArrow(_split_files, "file string, record binary, read_error string")
+    is_small = F.col("length") <= whole_file_bytes
+    sources = union_all([files.where(is_small).select("path", "content"), files.where(~is_small).select("path")])
+    return sources.mapInArrow(_split_files, "file string, record binary, read_error string")
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-            try:
-                for record in _records(gzip.open(stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream):
-                    rows.append({"file": path, "record": record})
-                    if (size := size + len(record)) >= BLOCK_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                        rows, size = [], 0
-            except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as error:
-                rows.append({"file": path, "read_error": str(error)})
+            for row in _split_file(path, pa.BufferReader(content.as_buffer()) if content.is_valid else _open(path)):
+                rows.append(row)
+                if (size := size + len(row.get("record", b""))) >= BLOCK_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                    rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
+def _open(path: str) -> pa.NativeFile:
+    """Open a file by the path that Hadoop gives it, which is not escaped and has its own name for S3."""
+    file_system, location = fs.FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", path), safe="/:@"))
+    return file_system.open_input_stream(location, compression=None)
+
+
+def _split_file(path: str, source: pa.NativeFile) -> Iterator[dict]:
+    with io.BufferedReader(source, BLOCK_BYTES) as stream:
+        try:
+            for record in _records(gzip.open(stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream):
+                yield {"file": path, "record": record}
+        except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as error:
+            yield {"file": path, "read_error": str(error)}
+
+
 def _records(stream: BinaryIO) -> Iterator[bytes]:
     for version in filter(bytes.strip, stream):
         lines = [version]

@@ -3,6 +3,7 @@
 import gzip
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.as_of import latest_earlier
@@ -135,13 +136,16 @@ def test_the_as_of_join_carries_a_dominant_key_across_ranges(spark):
     assert_same_rows(joined, [(*row, latest(*row)) for row in rows])
 
 
-def test_files_are_split_into_records_and_damage_is_reported(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [0, 400, 1 << 20], ids=["streamed", "mixed", "whole"])
+def test_files_are_split_into_records_and_damage_is_reported(spark, tmp_path, whole_file_bytes):
+    folder = tmp_path / "crawl #1, 100%"
+    folder.mkdir()
     lookalike = record("resource", "two", "b", 1, b"\r\n\r\nWARC/1.1\r\n")
     whole = [response("one", "a", 1), lookalike, revisit("three", "a", 2)]
-    (tmp_path / "plain.warc").write_bytes(b"\r\n\r\n".join(whole))
-    (tmp_path / "packed.warc.gz").write_bytes(b"".join(gzip.compress(own + b"\r\n\r\n") for own in whole))
-    (tmp_path / "cut.warc").write_bytes(whole[0] + b"\r\n\r\n" + whole[1][:-3])
-    found = read_records(spark, str(tmp_path))
+    (folder / "plain.warc").write_bytes(b"\r\n\r\n".join(whole))
+    (folder / "packed.warc.gz").write_bytes(b"".join(gzip.compress(own + b"\r\n\r\n") for own in whole))
+    (folder / "cut.warc").write_bytes(whole[0] + b"\r\n\r\n" + whole[1][:-3])
+    found = read_records(spark, str(tmp_path), whole_file_bytes)
     assert_same_rows(
         found.select(F.substring_index("file", "/", -1), "record", F.isnotnull("read_error")),
         [(name, own, False) for name in ("plain.warc", "packed.warc.gz") for own in whole]
