@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators.rows import literal_rows
 
@@ -47,6 +48,21 @@ OPENINGS = [
     "This software is released under",
 ]
 
+# The paragraph that names the licence in the header which its publisher recommends for source files.
+APACHE_HEADER = """
+    Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+    with the License. You may obtain a copy of the License at
+"""
+APACHE_ADDRESS = "http://www.apache.org/licenses/LICENSE-2.0"
+MOZILLA_HEADER = """
+    This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+    distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+GNU_HEADER = """
+    This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as published
+    by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+"""
+
 RESERVED = "LicenseRef-all-rights-reserved"
 
 
@@ -55,6 +71,26 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return literal_rows(spark, _wordings(), "license_id string, text string")
 
 
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Return ``license_id`` and ``text`` for a folder with one file per licence, such as that of the SPDX list.
+
+    A file's name, without ``.txt``, is the identifier.
+    """
+    license_id = F.regexp_replace("_metadata.file_name", r"\.txt\z", "").alias("license_id")
+    return spark.read.text(folder, wholetext=True).select(license_id, F.col("value").alias("text"))
+
+
+def _headers() -> Iterator[tuple[str, str]]:
+    yield from (("Apache-2.0", APACHE_HEADER + address) for address in ("", APACHE_ADDRESS))
+    yield "MPL-2.0", MOZILLA_HEADER
+    for stem, name, versions in VERSIONED:
+        for version in versions if stem.endswith("GPL") else []:
+            only, or_later = f"{stem}-{version}-only", f"{stem}-{version}-or-later"
+            yield from ((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in (only, or_later))
+            for work in ("program", "library", "file"):
+                yield or_later, GNU_HEADER.format(work=work, name=name, version=version.removesuffix(".0"))
+
+
 def _names() -> Iterator[tuple[str, list[str]]]:
     yield from NAMES.items()
     for stem, name, versions in VERSIONED:
@@ -67,6 +103,7 @@ def _names() -> Iterator[tuple[str, list[str]]]:
 
 def _wordings() -> Iterator[tuple[str, str]]:
     yield RESERVED, "All rights reserved."
+    yield from _headers()
     for license_id, names in _names():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         for name in [license_id, *names]:

@@ -10,6 +10,7 @@ from starmart.llm.context_mixing import ContextMixingModel
 from starmart.llm.decontamination import find_contamination
 from starmart.llm.embedding_dedup import near_duplicate_vectors
 from starmart.llm.kernels.token_ids import TOKEN_ID
+from starmart.llm.license_catalog import known_licenses, read_licenses
 from starmart.llm.licenses import scan_licenses
 from starmart.llm.packing import pack_documents
 from starmart.llm.revisits import resolve_revisits
@@ -88,9 +89,10 @@ def document_shards(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return read_shards(spark, path).select("doc_id", slot, "shard", checksum)
 
 
-def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_licenses(spark: SparkSession, data_dir: str, licenses_dir: str | None = None) -> DataFrame:
     """List the known licence texts and notices that each document consists of or contains."""
-    return scan_licenses(read_documents(spark, data_dir))
+    catalog = known_licenses(spark).union(read_licenses(spark, licenses_dir)) if licenses_dir else None
+    return scan_licenses(read_documents(spark, data_dir), catalog)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,42 @@ def test_notices_are_found_as_lines_or_paragraphs_of_a_longer_text(spark):
     assert scanned(spark, texts) == expected
 
 
+def test_the_recommended_headers_of_source_files_are_found(spark):
+    # The copyright holder is made up for the test.
+    headers = {
+        """/*
+         * Copyright 2020 Example Ltd
+         *
+         * Licensed under the Apache License, Version 2.0 (the "License");
+         * you may not use this file except in compliance with the License.
+         * You may obtain a copy of the License at
+         *
+         *     https://www.apache.org/licenses/LICENSE-2.0
+         */""": "Apache-2.0",
+        """# This library is free software; you can redistribute it and/or
+        # modify it under the terms of the GNU Lesser General Public
+        # License as published by the Free Software Foundation; either
+        # version 2.1 of the License, or (at your option) any later version.""": "LGPL-2.1-or-later",
+        """-- This Source Code Form is subject to the terms of the Mozilla Public
+        -- License, v. 2.0. If a copy of the MPL was not distributed with this
+        -- file, You can obtain one at https://mozilla.org/MPL/2.0/.""": "MPL-2.0",
+        "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0-only",
+    }
+    found = scanned(spark, [f"{header}\n\nmain()" for header in headers])
+    assert found == [(None, [license_id]) for license_id in headers.values()]
+
+
+def test_the_job_adds_the_licences_of_a_folder(spark, tmp_path):
+    # The licence is made up for the test.
+    clauses = [f"{number}. Whilst clause {number} holds, you may share this work." for number in range(1, 60)]
+    (tmp_path / "licences").mkdir()
+    (tmp_path / "licences" / "Long-1.0+.txt").write_text("\n\n".join(clauses))
+    texts = ["\n".join(clauses).replace("Whilst", "WHILE"), "\n".join(clauses[1:]), body("ISC")]
+    plain.documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.document_licenses(spark, str(tmp_path), str(tmp_path / "licences"))
+    assert_same_rows(found.select("doc_id", "license_id"), [(0, "Long-1.0+"), (1, None), (2, "ISC")])
+
+
 def test_an_article_does_not_become_part_of_a_name(spark):
     found = scanned(spark, ["Released under a GPL-3.0", "Released under AGPL-3.0"])
     assert [entire for entire, _ in found] == ["GPL-3.0", "AGPL-3.0"]
