@@ -44,12 +44,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, s
     Each file holds one range of document ids. A manifest, written last, makes the files current and records how many
     ids come before each, so a write that stops half-way leaves the earlier store in place.
 
-    A null or empty text is the end id alone. Null ids come first, rows with the same id are all kept in the order of
-    their texts, and other columns are ignored. No documents give an empty store.
+    A null or empty text is the end id alone. Null ids come first. Rows with the same id are all kept, in the order of
+    the hashes of their texts, and fill several files if they are many. Other columns are ignored, and no documents
+    give an empty store.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # The hash parts the texts of a dominant id, and the origin parts even its copies.
+    order = {"doc_id": F.col("doc_id").cast("bigint"), "hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    rows = docs.select("doc_id", "text").withColumns(order)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     encoded = per_partition(ordered, partial(_encode, share_tokenizer(spark, tokenizer_file, end_id)), _ENCODED_COLUMNS)
     with Layer(spark, path).replace() as snapshot:
         writer = encoded.withColumn("part", F.spark_partition_id()).write.options(**_ORC_OPTIONS)

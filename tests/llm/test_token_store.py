@@ -6,6 +6,7 @@ from itertools import accumulate
 
 import numpy as np
 from pyarrow import orc
+from xxhash import xxh64_digest
 
 from starmart.llm import queries
 from starmart.llm.token_store import ROW_INDEX_STRIDE, read_tokens, write_tokens
@@ -16,6 +17,10 @@ from tests.support import assert_same_rows, setting
 WORD_LEVEL = "word_bpe_49k.json"
 
 
+def text_hash(text):
+    return int.from_bytes(xxh64_digest(text.encode(), seed=42), signed=True)
+
+
 def stored_rows(ordered):
     ids = plain.token_ids(WORD_LEVEL, [text for _, text in ordered], 2)
     starts = accumulate(map(len, ids), initial=0)
@@ -25,7 +30,7 @@ def stored_rows(ordered):
 def test_ids_come_back_from_many_files_in_the_order_of_the_documents(spark, tmp_path):
     chance = random.Random(1)
     texts = [*plain.ODD_TEXTS, plain.prose(chance, 100_000), *(plain.prose(chance, length) for length in range(200))]
-    ordered = [(None, "no id"), (-5, "a"), (-5, "a"), (-5, "b"), *enumerate(texts)]
+    ordered = [(None, "no id"), *((-5, text) for text in sorted("aabcd", key=text_hash)), *enumerate(texts)]
     docs = plain.documents(spark, chance.sample(ordered, len(ordered))).selectExpr("*", "1 AS part", "2 AS ids")
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         write_tokens(docs, str(tmp_path), tokenizer_path(WORD_LEVEL), end_id=2)
@@ -37,6 +42,15 @@ def test_ids_come_back_from_many_files_in_the_order_of_the_documents(spark, tmp_
     assert in_file_order == [doc_id for doc_id, _ in ordered]
 
 
+def test_the_copies_of_a_dominant_row_are_spread_over_files(spark, tmp_path):
+    docs = spark.range(4000, numPartitions=8).selectExpr("7 AS doc_id", "'the same' AS text")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        write_tokens(docs, str(tmp_path), tokenizer_path(WORD_LEVEL), end_id=2)
+
+    assert_same_rows(read_tokens(spark, str(tmp_path)), stored_rows([(7, "the same")] * 4000))
+    assert max(orc.ORCFile(file).nrows for file in tmp_path.rglob("*.orc")) <= 1000
+
+
 def test_a_look_up_reads_one_row_group_and_none_for_an_absent_id(spark, tmp_path):
     docs = spark.range(0, 40_000, 2).selectExpr("id AS doc_id", "sha2(string(id), 256) AS text")
     write_tokens(docs, str(tmp_path), tokenizer_path(WORD_LEVEL), end_id=2, stripe_bytes=1 << 16)
