@@ -16,6 +16,7 @@ from starmart.plans.warehouse import integration
 from starmart.sources.layers import Layer, output_path
 from starmart.sources.scratch import cached
 from starmart.sources.tables import COLLABORAZIONE_UPDATES
+from starmart.streaming.repeats import drop_repeats
 from starmart.streaming.runner import run_stream
 from starmart.streaming.sinks import OPENING_BATCH, AppendTable, UpsertTable
 
@@ -71,7 +72,7 @@ def stream_fact_load(
     keys = _key_indexes(spark, data_dir, place)
     updates = upserts(COLLABORAZIONE_UPDATES.read_stream(spark, data_dir, files_per_batch))
     needed = ["update_id", A.ID, A.AMOUNT, A.START, A.END, *(dimension.natural_key for dimension in keys)]
-    rows = A.title_cased(A.COLLABORAZIONE.loadable(updates, ["update_id"]).select(needed).dropDuplicates(["update_id"]))
+    rows = A.title_cased(drop_repeats(A.COLLABORAZIONE.loadable(updates, ["update_id"]).select(needed), ["update_id"]))
     fact = AppendTable(spark, f"{place}/fact", StructType.fromDDL(FACT_COLUMNS))
 
     def append(batch: DataFrame, batch_id: int) -> None:

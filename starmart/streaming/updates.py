@@ -13,6 +13,7 @@ from starmart.plans import assignments as A
 from starmart.plans.landing.changes import is_delete, upserts
 from starmart.sources.layers import output_path
 from starmart.sources.tables import COLLABORAZIONE_UPDATES
+from starmart.streaming.repeats import drop_repeats
 from starmart.streaming.runner import run_stream
 from starmart.streaming.sinks import UpsertTable
 
@@ -29,11 +30,8 @@ def stream_audit(
     """Audit arriving updates, append each broken rule to an error table, and return that table."""
     place = output_path(spark, out_dir, "stream_audit")
     updates = upserts(COLLABORAZIONE_UPDATES.read_stream(spark, data_dir, files_per_batch))
-    errors = (
-        audit(updates, A.COLLABORAZIONE.audit_rules())
-        .select("update_id", "id", "changed_at", "error_code")
-        .dropDuplicates(["update_id", "error_code"])
-    )
+    broken = audit(updates, A.COLLABORAZIONE.audit_rules()).select("update_id", "id", "changed_at", "error_code")
+    errors = drop_repeats(broken, ["update_id", "error_code"])
     run_stream(errors.writeStream.format("parquet").option("path", f"{place}/errors"), place, poll_seconds)
     return spark.read.schema(errors.schema).parquet(f"{place}/errors")
 
@@ -41,13 +39,14 @@ def stream_audit(
 def hourly_activity(updates: DataFrame) -> DataFrame:
     """Count each update once in the UTC hour in which it was made, with its amount and how late it arrived."""
     delay_seconds = (F.unix_micros("received_at") - F.unix_micros("changed_at")) / 1_000_000
-    distinct = updates.select(
+    deliveries = updates.select(
         "update_id",
         F.timestamp_seconds(F.floor(F.unix_seconds("changed_at") / 3600) * 3600).alias("hour_start"),
         is_delete().alias("is_delete"),
         F.when(~is_delete(), F.col("importo")).alias("importo"),
         delay_seconds.alias("delay"),
-    ).dropDuplicates(["update_id"])
+    )
+    distinct = drop_repeats(deliveries, ["update_id"])
     return distinct.groupBy("hour_start").agg(
         F.count_if(~F.col("is_delete")).alias("upserts"),
         F.count_if("is_delete").alias("deletes"),

@@ -9,6 +9,7 @@ import pytest
 from starmart import streaming
 from starmart.sources import folders
 from starmart.streaming import sinks
+from starmart.streaming.repeats import drop_repeats
 from starmart.streaming.sinks import AppendTable, UpsertTable
 from tests import awkward_rows, brute_force
 from tests.support import TABLES, assert_matches_sql, assert_same_rows, database, frame, read_rows, write_rows
@@ -66,6 +67,20 @@ def test_a_polling_stream_picks_up_later_deliveries(spark, awkward_dir, tmp_path
     assert_matches_sql(running.result(), streaming.stream_audit, database(awkward_dir))
 
 
+def test_a_flood_of_one_update_is_thinned_out_before_it_meets_in_one_task(spark, tmp_path):
+    flood = spark.range(8000, numPartitions=4).selectExpr("if(id % 1000 = 0, id, 1) AS update_id")
+    flood.write.parquet(f"{tmp_path}/log")
+    distinct = drop_repeats(spark.readStream.schema(flood.schema).parquet(f"{tmp_path}/log"), ["update_id"])
+    query = distinct.writeStream.trigger(availableNow=True).start(
+        f"{tmp_path}/distinct", checkpointLocation=f"{tmp_path}/checkpoint"
+    )
+    query.awaitTermination()
+
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/distinct"), zip([1, *range(0, 8000, 1000)]))
+    deciding = query.lastProgress.stateOperators[0]
+    assert deciding.numRowsTotal == 9 and deciding.customMetrics["numDroppedDuplicateRows"] < 4
+
+
 def expected_analyses(data_dir):
     latest = brute_force.latest_analyses(read_rows(data_dir, "responses")).values()
     return [(row["file_id"], row["response_id"], row["received_at"], row["status"], *row["fields"]) for row in latest]
