@@ -2,8 +2,10 @@
 
 The matchers take a stored table of ``rank`` (unique; lower is better) and ``text``, and return ``rank`` with the
 ``partner`` rank of a better-ranked look-alike. A rank may be returned several times; its lowest partner is the best.
+Only ``typo_pairs`` returns all better-ranked look-alikes, so its cost also grows with the number of those.
 """
 
+from collections.abc import Callable
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,10 +36,20 @@ def reordering_partners(texts: DataFrame) -> DataFrame:
 
 
 def typo_partners(texts: DataFrame) -> DataFrame:
-    """Match texts that are within two edits of each other. No match is missed.
+    """Match each text with the best-ranked one within two edits of it. Further partners may be left out."""
+    return _typo_matches(texts, _best_of_pattern)
+
+
+def typo_pairs(texts: DataFrame) -> DataFrame:
+    """Match each text with every better-ranked one within two edits of it."""
+    return _typo_matches(texts, _all_of_pattern)
+
+
+def _typo_matches(texts: DataFrame, match_patterns: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Match texts that are within two edits of each other.
 
     Candidates come from shared segments and are verified one by one. Where too many texts share their segments for
-    that, the texts concerned are matched by wildcard patterns instead, which needs no pairs at all. "Too many" is
+    that, the texts concerned are matched by wildcard patterns instead, which needs no verifying. "Too many" is
     more than a text can have patterns, which bounds the cost of either way.
     """
     texts = texts.select("rank", "text").repartition(partitions_for(texts), "rank")
@@ -54,7 +66,7 @@ def typo_partners(texts: DataFrame) -> DataFrame:
         .agg(F.min("head_end").alias("head_end"), F.max("tail_start").alias("tail_start"))
     )
     uncrowded = lookup_join(signed, crowded, ["signature"], "left_anti")
-    return _verified_partners(uncrowded).union(_pattern_partners(cut_out))
+    return _verified_partners(uncrowded).union(match_patterns(_patterns(cut_out)))
 
 
 def _segment_signatures(texts: DataFrame) -> DataFrame:
@@ -102,12 +114,12 @@ def _verified_partners(signed: DataFrame) -> DataFrame:
     return signed.join(partners.hint("merge"), "signature").where(alike).select("rank", "partner")
 
 
-def _pattern_partners(texts: DataFrame) -> DataFrame:
-    """Match texts through patterns with two wildcards, each standing for one character or none.
+def _patterns(texts: DataFrame) -> DataFrame:
+    """Hash each text's patterns with two wildcards, each standing for one character or none.
 
-    Two texts fit a common pattern exactly when they are within two edits, so the best rank of a pattern is a partner
-    of all its other texts. The alphabet, not the data, bounds how many texts can fit one pattern. Wildcards are needed
-    only between ``head_end`` and ``tail_start``, the stretch that the text's crowded signatures cut out.
+    Two texts fit a common pattern exactly when they are within two edits. The alphabet, not the data, bounds how many
+    texts can fit one pattern. Wildcards are needed only between ``head_end`` and ``tail_start``, the stretch that the
+    text's crowded signatures cut out.
     """
     # Even slots are the gaps around the characters, odd slots the characters themselves.
     slots = (
@@ -122,6 +134,15 @@ def _pattern_partners(texts: DataFrame) -> DataFrame:
         "substr(text, (slot_1 + 1) DIV 2 + 1, slot_2 DIV 2 - (slot_1 + 1) DIV 2) AS middle",
         "substr(text, (slot_2 + 1) DIV 2 + 1) AS tail",
     )
-    hashed = patterns.withColumn("pattern", fingerprint("head", "middle", "tail")).select("rank", "pattern.*")
+    return patterns.withColumn("pattern", fingerprint("head", "middle", "tail")).select("rank", "pattern.*")
+
+
+def _best_of_pattern(patterns: DataFrame) -> DataFrame:
     best = F.min("rank").over(Window.partitionBy("high", "low"))
-    return hashed.select("rank", best.alias("partner")).where("partner < rank")
+    return patterns.select("rank", best.alias("partner")).where("partner < rank")
+
+
+def _all_of_pattern(patterns: DataFrame) -> DataFrame:
+    # As with the signatures, Spark's size estimate is far too low for it to choose a broadcast.
+    partners = patterns.withColumnRenamed("rank", "partner").hint("merge")
+    return patterns.join(partners, ["high", "low"]).where("partner < rank").select("rank", "partner")

@@ -16,7 +16,7 @@ from starmart.operators.graphs import follow_chains
 from starmart.operators.joins import lookup_join
 from starmart.operators.numbering import number_rows
 from starmart.operators.rows import union_all
-from starmart.operators.similarity import block_partners, typo_partners
+from starmart.operators.similarity import block_partners, typo_pairs
 from starmart.plans import assignments as A
 from starmart.plans.managers.aliases import effective_rules
 from starmart.plans.managers.cleansing import cleansed_spellings
@@ -32,7 +32,7 @@ def candidate_pairs(names: DataFrame) -> DataFrame:
 
     These are the names within two edits of it, those that it shortens or that shorten it, and the established order
     of its own words. A name has only a few short forms, and only a name that is nothing but such a form is paired
-    through it. So the pairs grow with the names, however many people share a surname.
+    through it. So the pairs grow with the names and their look-alikes, however many people share a surname.
     """
     bags = names.select("rank", F.sort_array(words("name")).alias("bag")).where(F.size("bag") > 0)
     wordings = bags.select("rank", F.array_join("bag", " ").alias("block"))
@@ -40,7 +40,7 @@ def candidate_pairs(names: DataFrame) -> DataFrame:
     partial_names = lookup_join(shortened, wordings, ["block"], "inner").select(
         F.greatest("rank", "longer").alias("rank"), F.least("rank", "longer").alias("partner")
     )
-    misspellings = typo_partners(names.withColumnRenamed("name", "text"))
+    misspellings = typo_pairs(names.withColumnRenamed("name", "text"))
     return _named(union_all([partial_names, block_partners(wordings), misspellings]), names)
 
 

@@ -1,5 +1,7 @@
 """Cleansing and matching manager names. The names are made up for the tests."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +87,25 @@ def test_only_a_clear_favourite_is_the_same_person(spark):
     assert_same_rows(matching.with_verdicts(frame(spark, [row[:4] for row in judged], columns)), judged)
 
 
+def test_a_crowded_surname_changes_neither_candidates_nor_verdicts(spark):
+    few = ["maria rossi", "mario rossi", "narip rossi"]
+    crowd = ["".join(letters) + " rossi" for letters in product("bcdf", repeat=5)]
+
+    def verdicts(names):
+        rows = [(rank, name, 10_000 - rank) for rank, name in enumerate(names)]
+        pairs = matching.candidate_pairs(materialize(frame(spark, rows, "rank bigint, name string, name_rows bigint")))
+        scored = pairs.where(F.col("name").isin(few)).withColumn("match_probability", F.lit(0.9))
+        return matching.with_verdicts(scored).select("name", "candidate", "same_person", "ambiguous")
+
+    expected = [
+        ("mario rossi", "maria rossi", True, False),
+        ("narip rossi", "maria rossi", False, True),
+        ("narip rossi", "mario rossi", False, True),
+    ]
+    assert_same_rows(verdicts(few), expected)
+    assert_same_rows(verdicts(few + crowd), expected)
+
+
 def test_only_unlisted_names_are_scored(spark, data_dir):
     listed = {rule["variant_name"].lower() for rule in read_rows(data_dir, "aliases")}
     for pair in matching.manager_match_model(spark, data_dir).collect():

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import permutations, product
+from itertools import combinations, permutations, product
 
 import pytest
 from pyspark import TaskContext
@@ -203,6 +203,14 @@ def test_no_text_within_two_edits_is_missed(spark, crowded):
             expected[rank] = partner
     assert_same_rows(partners.groupBy("rank").min("partner"), expected.items())
 
+    pairs = similarity.typo_pairs(frame(spark, ranked, "rank bigint, text string"))
+    alike = [
+        (rank, partner)
+        for (partner, other), (rank, text) in combinations(ranked, 2)
+        if brute_force.within_edits(text, other, 2)
+    ]
+    assert_same_rows(pairs.distinct(), alike)
+
 
 def test_reordered_words_must_occur_equally_often(spark):
     texts = frame(spark, enumerate(["a b", "b  a", "a b a", "a a b", "a\tb"]), "rank bigint, text string")
