@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starmart.llm.kernels.arrays import bytes_and_bounds, list_array, struct_array
+from starmart.llm.kernels.arrays import binary_array, bounds_of, bytes_and_bounds, list_array, ranges, struct_array
 from starmart.llm.kernels.fuzzy_lexicon import NO_TERM, FuzzyLexicon
-from starmart.llm.kernels.words import NON_ALPHANUMERIC, Words, split_words
+from starmart.llm.kernels.words import NON_ALPHANUMERIC, WHITE_SPACE, Words, split_words
 
 # The context windows, in words: for cues, for the quotation marks around a term, and for terms that come in a burst.
 CUE_WINDOW = 4
@@ -35,15 +35,36 @@ FINDINGS = """array<struct<
 >>"""
 
 _QUOTATION_MARKS = "[“”„‟«»‹›]"
+_OTHER_SPACES = r"[\x{a0}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}]"
 _OTHER_PUNCTUATION = r"[\x{a0}¡¿\x{2000}-\x{206f}]"
 
+_IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
 
-def plain_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """Return the words, as text in lower case, and for each quotation mark the number of the word after it.
 
-    The marks of a text alternate between opening and closing; an unpaired last one is left out.
+@dataclass(frozen=True)
+class Runs:
+    """Runs of words with only symbols between them, each of which may be one word in disguise. Runs can overlap.
+
+    Attributes:
+        distinct: Each different spelling once, in lower case and with its symbols.
+        codes: For every run, its place in ``distinct``.
+        first: For every run, the number of its first word.
+        last: For every run, the number of its last word.
     """
-    for pattern, replacement in ((_QUOTATION_MARKS, '"'), (_OTHER_PUNCTUATION, " ")):
+
+    distinct: pa.Array
+    codes: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
+def plain_words(texts: pa.Array, max_symbols: int) -> tuple[Words, Runs, np.ndarray]:
+    """Return the words, as text in lower case, their runs with up to ``max_symbols`` symbols, and the quotation marks.
+
+    A mark is given as the number of the word after it. The marks of a text alternate between opening and closing; an
+    unpaired last one is left out. Other typographic punctuation reads as an apostrophe.
+    """
+    for pattern, replacement in ((_QUOTATION_MARKS, '"'), (_OTHER_SPACES, " "), (_OTHER_PUNCTUATION, "'")):
         texts = pc.replace_substring_regex(texts, pattern, replacement)
     words = split_words(texts, NON_ALPHANUMERIC)
     lowered = pc.utf8_lower(words.distinct.cast(pa.string())).dictionary_encode()
@@ -52,8 +73,32 @@ def plain_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     marks = np.flatnonzero(data == ord('"'))
     mark_bounds = np.searchsorted(marks, bounds)
     marks = np.delete(marks, mark_bounds[1:][np.diff(mark_bounds) % 2 == 1] - 1)
-    codes = lowered.indices.to_numpy()[words.codes]
-    return Words(lowered.dictionary, codes, words.bounds, words.starts), np.searchsorted(words.starts, marks)
+    codes, runs = lowered.indices.to_numpy()[words.codes], _runs(words, data, max_symbols)
+    return Words(lowered.dictionary, codes, words.bounds, words.starts), runs, np.searchsorted(words.starts, marks)
+
+
+def _runs(words: Words, data: np.ndarray, max_symbols: int) -> Runs:
+    lengths = pc.binary_length(words.distinct).to_numpy()
+    linked = np.flatnonzero(~_IS_SPACE[data[words.starts[1:] - 1]])
+    linked = linked[~np.isin(linked + 1, words.bounds)]
+    gap_starts = words.starts[linked] + lengths[words.codes[linked]]
+    gaps = np.minimum(words.starts[linked + 1] - gap_starts, max_symbols + 1)
+    for offset in range(max_symbols):
+        gaps[(offset < gaps) & _IS_SPACE[data.take(gap_starts + offset, mode="clip")]] = max_symbols + 1
+    # White space and the end of a text count as more symbols than a run may have.
+    symbols_after = np.full(len(words.codes), max_symbols + 1, np.int16)
+    symbols_after[linked] = gaps
+
+    spans, symbols = [np.empty((2, 0), np.int64)], np.zeros(len(linked), np.int16)
+    for step in range(max_symbols):
+        symbols = symbols + symbols_after[linked + step]
+        linked, symbols = linked[symbols <= max_symbols], symbols[symbols <= max_symbols]
+        spans.append(np.stack([linked, linked + step + 1]))
+    first, last = np.hstack(spans)
+    sizes = words.starts[last] + lengths[words.codes[last]] - words.starts[first]
+    spelled = binary_array(data[ranges(words.starts[first], sizes)], bounds_of(sizes))
+    lowered = pc.utf8_lower(spelled.cast(pa.string())).dictionary_encode()
+    return Runs(lowered.dictionary, lowered.indices.to_numpy(), first, last)
 
 
 @dataclass(frozen=True)
@@ -105,8 +150,7 @@ class AbuseMeter:
 
     def _hits(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
         """Return the words, which of them match a term, their evidence in context, and which are only mentions."""
-        words, marks = plain_words(texts)
-        word_evidence = self._evidence(words.distinct)
+        words, word_evidence, marks = self._read(texts)
         hits = np.flatnonzero((word_evidence > 0)[words.codes])
 
         is_addressed = _has_cue(words, hits, ADDRESSING_WORDS, range(-CUE_WINDOW, CUE_WINDOW + 1))
@@ -115,6 +159,28 @@ class AbuseMeter:
         evidence = word_evidence[words.codes[hits]] * np.where(is_addressed & ~is_mention, ADDRESSED, 1)
         return words, hits, evidence, is_mention
 
+    def _read(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        """Return the words, the evidence of each different one, and the quotation marks.
+
+        A run is read as one word if that gives more evidence than its words do. Of overlapping runs the strongest wins.
+        """
+        # Every symbol costs an edit, so a run with more of them matches no term.
+        words, runs, marks = plain_words(texts, self.lexicon.max_edits)
+        distinct = pa.concat_arrays([words.distinct, runs.distinct])
+        evidence, run_codes = self._evidence(distinct), runs.codes + len(words.distinct)
+        matched = np.flatnonzero(evidence[run_codes] > 0)
+        if not len(matched):
+            return words, evidence[: len(words.distinct)], marks
+
+        codes, is_taken, is_kept = words.codes.copy(), np.zeros(len(words.codes), bool), np.ones(len(words.codes), bool)
+        for run in matched[np.argsort(-evidence[run_codes[matched]], kind="stable")]:
+            first, end = runs.first[run], runs.last[run] + 1
+            if not is_taken[first:end].any() and evidence[run_codes[run]] > evidence[codes[first:end]].sum():
+                codes[first], is_taken[first:end], is_kept[first + 1 : end] = run_codes[run], True, False
+        absorbed = np.flatnonzero(~is_kept)
+        bounds, marks = (numbers - np.searchsorted(absorbed, numbers) for numbers in (words.bounds, marks))
+        return Words(distinct, codes[is_kept], bounds, words.starts[is_kept]), evidence, marks
+
     def _evidence(self, distinct: pa.Array) -> np.ndarray:
         terms, edits = self.lexicon.match(distinct)
         matched = np.flatnonzero(terms != NO_TERM)

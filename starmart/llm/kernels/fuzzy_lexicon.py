@@ -1,6 +1,8 @@
 """Match words against a lexicon despite misspellings, by a Levenshtein automaton over the lexicon's trie."""
 
+from array import array
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +40,9 @@ class FuzzyLexicon:
                     self.children.append({})
             self.ends.setdefault(node, (number, len(term) // CHARACTERS_PER_EDIT))
 
-        self.states: list[dict[int, int]] = []
-        self.numbers: dict[frozenset, int] = {}
+        # Two edits make many states, so each is packed into bytes: its nodes and their edits in turn.
+        self.states: list[bytes] = []
+        self.numbers: dict[bytes, int] = {}
         self.accepted: list[tuple[int, int]] = []
         self.transitions = np.full((1, len(self.alphabet)), _UNEXPLORED, np.int32)
         self._state([])
@@ -69,8 +72,8 @@ class FuzzyLexicon:
         return symbol_of.take(characters, mode="clip")
 
     def _follow(self, state: int, symbol: int) -> int:
-        reached = []
-        for node, edits in self.states[state].items():
+        reached, packed = [], array("i", self.states[state])
+        for node, edits in zip(packed[::2], packed[1::2]):
             if edits < self.max_edits:
                 reached += [(node, edits + 1), *((child, edits + 1) for child in self.children[node].values())]
             if symbol in self.children[node]:
@@ -87,11 +90,12 @@ class FuzzyLexicon:
                 if edits < self.max_edits:
                     reached += [(child, edits + 1) for child in self.children[node].values()]
 
-        number = self.numbers.setdefault(frozenset(fewest.items()), len(self.states))
+        packed = array("i", chain.from_iterable(sorted(fewest.items()))).tobytes()
+        number = self.numbers.setdefault(packed, len(self.states))
         if number == len(self.states):
             ended = [(edits, *self.ends[node]) for node, edits in fewest.items() if node in self.ends]
             tolerated = [(edits, term) for edits, term, tolerance in ended if edits <= tolerance]
-            self.states.append(fewest)
+            self.states.append(packed)
             self.accepted.append(min(tolerated, default=(0, NO_TERM)))
             if number == len(self.transitions):
                 self.transitions = np.vstack([self.transitions, np.full_like(self.transitions, _UNEXPLORED)])

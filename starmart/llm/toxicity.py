@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,7 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         seed_terms: Sequence[str] = (),
-        max_edits: int = 1,
+        max_edits: int = 2,
         max_examples: int = 50_000,
         max_terms: int = 5_000,
         max_look_alikes: int = 200_000,
@@ -58,6 +59,8 @@ class ToxicityModel:
         copies count as one example, and a document with several labels is toxic if any says so. Without examples
         the model is the seed terms with the prior coefficients.
 
+        A term tolerates one edit for every four characters, up to ``max_edits``. A symbol inside a word is one edit.
+
         The model is broadcast, so it learns the ``max_terms`` strongest terms and remembers ``max_look_alikes``
         ordinary words at most. If there are more of those, the terms with the most of them match only as they are
         spelled, so that a word of a clean example is never taken for a misspelling.
@@ -70,12 +73,14 @@ class ToxicityModel:
     def _learn(
         cls, examples: DataFrame, seed_terms: Sequence[str], max_edits: int, max_terms: int, max_look_alikes: int
     ) -> "ToxicityModel":
-        counted = per_block(examples, _word_counts, "word string, toxic bigint, clean bigint")
-        counts = counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        columns = "word string, is_run boolean, toxic bigint, clean bigint"
+        counted = per_block(examples, partial(_word_counts, max_edits), columns)
+        counts = counted.groupBy("word", "is_run").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         counts = materialize(counts, "words")
 
         seeds = list(dict.fromkeys(term.lower() for term in seed_terms))
-        learned = _candidate_terms(counts).where(~F.col("word").isin(seeds)).limit(max_terms).toArrow()
+        candidates = _candidate_terms(counts.where("NOT is_run"))
+        learned = candidates.where(~F.col("word").isin(seeds)).limit(max_terms).toArrow()
 
         def weights(name: str) -> np.ndarray:
             return np.append(np.ones(len(seeds)), learned[name].to_numpy())
@@ -133,13 +138,15 @@ def _smallest_shingles(texts: pa.Array) -> pa.Array:
     return pa.array(smallest)
 
 
-def _word_counts(block: pa.RecordBatch) -> pa.RecordBatch:
-    """Count the toxic and the clean documents that have each word."""
-    words, _ = plain_words(block["text"])
-    rows, codes = np.divmod(sorted_distinct(owners(words.bounds) << 32 | words.codes), 1 << 32)
-    is_toxic = block["toxic"].to_numpy()[rows] == 1
-    toxic, clean = (np.bincount(codes[side], minlength=len(words.distinct)) for side in (is_toxic, ~is_toxic))
-    return pa.record_batch({"word": words.distinct, "toxic": toxic, "clean": clean})
+def _word_counts(max_symbols: int, block: pa.RecordBatch) -> pa.RecordBatch:
+    """Count the toxic and the clean documents that have each word, and each run of words joined by symbols."""
+    words, runs, _ = plain_words(block["text"], max_symbols)
+    distinct = pa.concat_arrays([words.distinct, runs.distinct])
+    run_entries = words.text_of(runs.first) << 32 | (runs.codes + len(words.distinct))
+    rows, codes = np.divmod(sorted_distinct(np.append(owners(words.bounds) << 32 | words.codes, run_entries)), 1 << 32)
+    is_toxic, is_run = block["toxic"].to_numpy()[rows] == 1, np.arange(len(distinct)) >= len(words.distinct)
+    toxic, clean = (np.bincount(codes[side], minlength=len(distinct)) for side in (is_toxic, ~is_toxic))
+    return pa.record_batch({"word": distinct, "is_run": is_run, "toxic": toxic, "clean": clean})
 
 
 def _candidate_terms(counts: DataFrame) -> DataFrame:

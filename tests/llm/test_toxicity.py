@@ -61,6 +61,33 @@ def test_misspelled_terms_are_caught(spark, seeded):
     assert [row.predicted for row in scores(spark, seeded, [*abusive, "you idealist"])] == [1] * len(abusive) + [0]
 
 
+def test_two_edits_and_inner_symbols_are_caught_once(spark, seeded):
+    # The disguised spellings are made up for the test.
+    expected = {
+        "w0rthl3ss": [(0, "w0rthl3ss", 2)],
+        "so worhtless": [(1, "worhtless", 2)],
+        "ID!OT, cr*tin!": [(0, "id!ot", 1), (1, "cr*tin", 1)],
+        "well,w*rthl*ss-looking wor**less": [(1, "w*rthl*ss", 2), (3, "wor**less", 2)],
+        "id\N{BULLET}ot": [(0, "id'ot", 1)],
+        "idiot/worthless's": [(0, "idiot", 0), (1, "worthless", 0)],
+        "1d1ot i*i*t id ot worth -less worth- less id!": [],
+        "ot": [],
+    }
+    found = seeded.explain(plain.documents(spark, enumerate(expected)).coalesce(1)).collect()
+    assert {row.text: [(hit.place, hit.spelling, hit.edits) for hit in row.findings] for row in found} == expected
+
+
+def test_a_word_with_an_inner_symbol_has_the_context_of_any_misspelling(seeded):
+    texts = ['an id1ot "id1ot" id1ot', "", "id1ot one two three you", "he said id1ot"]
+    masked = [text.replace("1", "!") for text in texts]
+    assert seeded.meter.features(pa.array(masked)).tolist() == seeded.meter.features(pa.array(texts)).tolist()
+
+
+def test_an_ordinary_word_with_an_inner_symbol_is_remembered(spark):
+    model = ToxicityModel.fit(plain.documents(spark, [(0, "he'll come")]), frame(spark, [(0, 0)], LABELS), ["hell"])
+    assert [row.abuse > 0 for row in scores(spark, model, ["he'll", "he’ll", "h*ll"])] == [False, False, True]
+
+
 def test_a_quoted_or_reported_term_is_a_mention(spark, seeded):
     mentions = ['The post read "you worthless idiot" and went.', "Il lit « crétin » là.", "Someone called me an idiot."]
     uses = ['"Fine", you idiot, "go".', 'A 5" nail, you idiot', "I said you are an idiot", f'"{"so " * 40}you idiot"']
