@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName, literal_array
-from starmart.operators.sizing import fits_broadcast
-from starmart.sources.scratch import materialize
+from starmart.operators.sizing import buckets_for, fits_broadcast
+from starmart.sources.scratch import materialize, materialize_compact
 
-_POSITION = "_position"
+POSITION = "_position"
 
 # ``monotonically_increasing_id`` holds a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -24,15 +24,26 @@ def number_rows(df: DataFrame, name: str, *, order_by: Sequence[ColumnOrName] =
     collected, and no row is shuffled unless ``order_by`` asks for an order.
     """
     ordered = df.orderBy(*order_by) if order_by else df
-    placed = materialize(ordered.withColumn(_POSITION, F.monotonically_increasing_id()), "numbered")
-    place = F.pmod(_POSITION, F.lit(1 << _PLACE_BITS))
-    return placed.select((start + _rows_in_earlier_partitions(placed) + place).alias(name), "*").drop(_POSITION)
+    placed = materialize_compact(ordered.withColumn(POSITION, F.monotonically_increasing_id()), "numbered")
+    return _with_numbers(placed, name, start).drop(POSITION)
+
+
+def number_and_place_rows(df: DataFrame, name: str, *, start: int = 1) -> DataFrame:
+    """Like ``number_rows``, but keep each row's unique ``POSITION``, on which a large table is joined unshuffled."""
+    count, placed = buckets_for(df), df.withColumn(POSITION, F.monotonically_increasing_id())
+    placed = materialize_compact(placed, "numbered", buckets=(count, POSITION) if count > 1 else None)
+    return _with_numbers(placed, name, start)
+
+
+def _with_numbers(placed: DataFrame, name: str, start: int) -> DataFrame:
+    place = F.pmod(POSITION, F.lit(1 << _PLACE_BITS))
+    return placed.select((start + _rows_in_earlier_partitions(placed) + place).alias(name), "*")
 
 
 def _rows_in_earlier_partitions(placed: DataFrame) -> Column:
     if fits_broadcast(placed) and len(placed.inputFiles()) == 1:
         return F.lit(0)
-    partition = F.shiftright(_POSITION, _PLACE_BITS).cast("int")
+    partition = F.shiftright(POSITION, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     return F.get(literal_array(offsets, "bigint"), partition)

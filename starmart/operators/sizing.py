@@ -12,6 +12,9 @@ _BYTES_PER_SPLIT = 32 << 20
 # Less stored data than this is processed sooner than another task is started.
 _BYTES_PER_TASK = 256 << 10
 
+# Every task writes a file into every bucket, so a bucket has to be worth more than a task.
+_BYTES_PER_BUCKET = 2 << 20
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """Return the size that ``df.explain("cost")`` shows. For a stored table it follows from the size of its files."""
@@ -28,6 +31,11 @@ def partitions_for(df: DataFrame) -> int:
     return max(min(shuffle_partitions(df.sparkSession), estimated_bytes(df) // _BYTES_PER_TASK), 1)
 
 
+def buckets_for(df: DataFrame) -> int:
+    """Return into how many buckets to store ``df``: one per shuffle partition, or fewer if it is small."""
+    return max(min(shuffle_partitions(df.sparkSession), estimated_bytes(df) // _BYTES_PER_BUCKET), 1)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out over the cores before costly work on each row. A large one is split as it is read."""
     size, cores = estimated_bytes(scan), scan.sparkSession.sparkContext.defaultParallelism

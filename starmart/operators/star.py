@@ -3,10 +3,14 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.operators.dimensions import UNKNOWN_KEY, Dimension
 from starmart.operators.joins import HotKeys, lookup_join
+from starmart.operators.numbering import POSITION
 from starmart.operators.rows import union_all
+from starmart.operators.sizing import fits_broadcast
+from starmart.sources.scratch import materialize
 
 
 def lookup_keys(sources: Sequence[DataFrame], dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -14,28 +18,38 @@ def lookup_keys(sources: Sequence[DataFrame], dimensions: Mapping[Dimension, Dat
 
     A null or unmatched value gives the unknown member's key. So does a source that lacks the natural key altogether,
     whose rows stay out of that join.
+
+    Rows from ``number_and_place_rows`` stay where they are. Only their position and natural key travel to a dimension
+    that is too large to broadcast, and only position and surrogate key travel back.
     """
 
-    def add_keys(rows: DataFrame, wanted: Sequence[Dimension], unjoined: DataFrame) -> DataFrame:
-        hot_keys = HotKeys(unjoined, *[[dimension.natural_key] for dimension in wanted])
+    def add_keys(source: DataFrame) -> DataFrame:
+        wanted = [dimension for dimension in dimensions if dimension.natural_key in source.columns]
+        rows, hot_keys = source, HotKeys(source, *[[dimension.natural_key] for dimension in wanted])
         for dimension in wanted:
-            keys = dimensions[dimension].select(dimension.natural_key, dimension.key)
-            rows = lookup_join(rows, keys, [dimension.natural_key], hot_keys=hot_keys)
-        return rows
+            on = [dimension.natural_key]
+            keys = dimensions[dimension].select(*on, dimension.key)
+            if POSITION in source.columns and not fits_broadcast(keys):
+                found = lookup_join(source.select(POSITION, *on), keys, on, "inner", hot_keys=hot_keys)
+                rows = rows.join(found.drop(*on), POSITION, "left")
+            else:
+                rows = lookup_join(rows, keys, on, hot_keys=hot_keys)
+        return rows.drop(POSITION)
 
-    supplied = [[dimension for dimension in dimensions if dimension.natural_key in rows.columns] for rows in sources]
-    shared = [dimension for dimension in dimensions if all(dimension in own for own in supplied)]
-    stacked = union_all(
-        add_keys(rows, [dimension for dimension in own if dimension not in shared], rows)
-        for rows, own in zip(sources, supplied, strict=True)
-    )
-    resolved = add_keys(stacked, shared, union_all(sources))
-    return resolved.fillna(UNKNOWN_KEY, [dimension.key for dimension in dimensions])
+    return union_all(map(add_keys, sources)).fillna(UNKNOWN_KEY, [dimension.key for dimension in dimensions])
 
 
 def prune_dimension(members: DataFrame, used: DataFrame, key: str) -> DataFrame:
-    """Keep the members whose key is among the distinct keys that a fact has ``used``."""
-    return members.join(used.select(key), key, "left_semi")
+    """Keep the members whose key is among the distinct keys that a fact has ``used``.
+
+    Where nearly all of a large dimension is used, the few other keys are broadcast and no attribute is shuffled.
+    """
+    used = used.select(key)
+    if not fits_broadcast(used) and not fits_broadcast(members):
+        unused = materialize(members.select(key).join(used, key, "left_anti"), "unused")
+        if fits_broadcast(unused):
+            return members.where(F.isnotnull(key)).join(unused, key, "left_anti")
+    return members.join(used, key, "left_semi")
 
 
 def star_join(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:

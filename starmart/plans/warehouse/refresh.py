@@ -35,8 +35,8 @@ class Warehouse:
     ) -> "Warehouse":
         """Return the warehouse in the given folders. A layer for which none is given goes to scratch space."""
         return cls(
-            Layer(spark, integration_dir or output_path(spark, out_dir, INTEGRATION)),
-            Layer(spark, mart_dir or output_path(spark, out_dir, MART)),
+            Layer(spark, integration_dir or output_path(spark, out_dir, INTEGRATION), compact=True),
+            Layer(spark, mart_dir or output_path(spark, out_dir, MART), compact=True),
         )
 
     def refresh(self, landing: A.Landing, rules: NameRules = DEFAULT_RULES) -> Snapshot:

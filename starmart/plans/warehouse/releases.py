@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_together
@@ -16,46 +16,64 @@ from starmart.plans.warehouse.integration import load_integration
 from starmart.plans.warehouse.mart import MART_FACT, key_usage, mart_table, publish_mart
 from starmart.plans.warehouse.refresh import Warehouse
 from starmart.sources.layers import Snapshot
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize_compact
 from starmart.sources.tables import COLLABORAZIONE_UPDATES
 
 
 def compare_marts(earlier: Snapshot, later: Snapshot) -> DataFrame:
-    """Return the members that were added or removed, or whose attributes, number of facts or total changed."""
-    usages = [materialize(key_usage(mart.read(MART_FACT)), "usage") for mart in (earlier, later)]
-    compared = union_all(
-        _compare_members(*(_members(mart, usage, dimension) for mart, usage in zip((earlier, later), usages)))
+    """Return the members that were added or removed, or whose attributes, number of facts or total changed.
+
+    Members are paired first, so their attributes are shuffled once and only the verdict goes on to meet the facts.
+    """
+    paired = union_all(
+        _pair_members(_members(earlier, dimension), _members(later, dimension), dimension)
         .select(F.lit(dimension.name).alias("dimension"), "*")
         for dimension in S.DIMENSIONS
     )
+    for side, mart in (("before", earlier), ("after", later)):
+        usage = key_usage(mart.read(MART_FACT)).toDF("dimension", "key", f"rows_{side}", f"total_{side}")
+        # An absent side borrows the other's key, or all added or removed members would meet in one task.
+        key = F.coalesce(f"key_{side}", "key_before", "key_after")
+        paired = paired.withColumn("key", key).join(usage, ["dimension", "key"], "left")
+
+    def measure(name: str, side: str) -> Column:
+        return F.zeroifnull(F.when(F.isnotnull(f"key_{side}"), F.col(f"{name}_{side}")))
+
+    compared = paired.select(
+        "dimension",
+        "member",
+        "outcome",
+        "changed_attributes",
+        measure("rows", "before").alias("rows_before"),
+        measure("rows", "after").alias("rows_after"),
+        (measure("total", "after") - measure("total", "before")).cast(TOTAL_TYPE).alias("importo_delta"),
+    )
     differs = "size(changed_attributes) > 0 OR rows_before != rows_after OR importo_delta != 0"
     return compared.where(f"outcome != 'changed' OR {differs}")
 
 
-def _members(mart: Snapshot, usage: DataFrame, dimension: Dimension) -> DataFrame:
+def _members(mart: Snapshot, dimension: Dimension) -> DataFrame:
     table = mart.read(mart_table(dimension))
-    used = usage.where(F.col("dimension") == dimension.name)
-    return table.join(used, F.col(dimension.key) == F.col("key"), "left").select(
-        F.when(F.col(dimension.key) != UNKNOWN_KEY, F.col(dimension.natural_key).cast("string")).alias("member"),
-        F.struct(*table.drop(dimension.key).columns).alias("attributes"),
-        "fact_rows",
-        A.AMOUNT,
-    )
+    attributes = F.struct(*table.drop(dimension.key).columns)
+    return table.select(F.col(dimension.key).alias("key"), attributes.alias("attributes"))
 
 
-def _compare_members(before: DataFrame, after: DataFrame) -> DataFrame:
+def _pair_members(before: DataFrame, after: DataFrame, dimension: Dimension) -> DataFrame:
     existed, exists = F.isnotnull("before.attributes"), F.isnotnull("after.attributes")
+    old, new = (
+        F.when(F.col(f"{side}.key") != UNKNOWN_KEY, F.col(f"{side}.attributes.{dimension.natural_key}").cast("string"))
+        for side in ("before", "after")
+    )
     restated = [
         F.when(existed & exists & ~F.expr(f"before.attributes.{name} <=> after.attributes.{name}"), name)
         for name in before.schema["attributes"].dataType.names
     ]
-    return before.alias("before").join(after.alias("after"), F.expr("before.member <=> after.member"), "full").select(
-        F.coalesce("before.member", "after.member").alias("member"),
+    return before.alias("before").join(after.alias("after"), old.eqNullSafe(new), "full").select(
+        F.coalesce(old, new).alias("member"),
         F.when(~existed, "added").when(~exists, "removed").otherwise("changed").alias("outcome"),
         F.array_compact(F.array(*restated)).alias("changed_attributes"),
-        F.zeroifnull("before.fact_rows").alias("rows_before"),
-        F.zeroifnull("after.fact_rows").alias("rows_after"),
-        (F.zeroifnull("after.importo") - F.zeroifnull("before.importo")).cast(TOTAL_TYPE).alias("importo_delta"),
+        F.col("before.key").alias("key_before"),
+        F.col("after.key").alias("key_after"),
     )
 
 
@@ -73,7 +91,7 @@ def mart_release_diff(
         if warehouse.mart.is_loaded():
             return warehouse.mart.current()
         landing, changes = A.Landing.read(spark, data_dir), final_changes(COLLABORAZIONE_UPDATES.read(spark, data_dir))
-        merged = materialize(apply_changes(landing.tables[A.COLLABORAZIONE], changes), "merged")
+        merged = materialize_compact(apply_changes(landing.tables[A.COLLABORAZIONE], changes), "merged")
         landing = replace(landing, tables={**landing.tables, A.COLLABORAZIONE: merged})
         return publish_mart(load_integration(landing, warehouse.integration), warehouse.mart)
 

@@ -5,14 +5,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.numbering import number_rows
+from starmart.operators.numbering import number_and_place_rows, number_rows
 from starmart.plans import assignments as A
 from starmart.plans.star_schema import WIDE_FACT_COLUMNS
 
 
-def stage(rows: DataFrame, loaded_at: datetime | None = None, first_row: int = 1) -> DataFrame:
-    """Stage the conformed rows of one source, without a shuffle."""
-    numbered = number_rows(A.title_cased(rows), A.ROW_NUMBER, start=first_row)
+def stage(rows: DataFrame, loaded_at: datetime | None = None, first_row: int = 1, *, placed: bool = False) -> DataFrame:
+    """Stage the conformed rows of one source, without a shuffle. ``placed`` rows need none to get their keys either."""
+    number = number_and_place_rows if placed else number_rows
+    numbered = number(A.title_cased(rows), A.ROW_NUMBER, start=first_row)
     return numbered.withColumn(A.LOADED_AT, F.lit(loaded_at or datetime.now(UTC)))
 
 
@@ -21,7 +22,8 @@ def stage_for_fact(
 ) -> DataFrame:
     """Stage only the columns that the fact keeps. The long texts go straight from landing into the dimensions."""
     rows = source.loadable(landed)
-    return stage(rows.select([column for column in rows.columns if column in WIDE_FACT_COLUMNS]), loaded_at, first_row)
+    kept = [column for column in rows.columns if column in WIDE_FACT_COLUMNS]
+    return stage(rows.select(kept), loaded_at, first_row, placed=True)
 
 
 def stage_collaborazione(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,11 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """Return the codec for tables as large as the input: the one that the session's owner has set, or Zstandard."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions into which the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

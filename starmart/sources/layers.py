@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.concurrency import run_together
+from starmart.session import parquet_codec
 from starmart.sources import folders
 from starmart.sources.scratch import scratch_path
 
@@ -42,6 +43,7 @@ class Snapshot:
         settings: What a later job needs to know about how they were built.
         schemas: The schema of each stored table.
         inherited: For some tables, files of earlier snapshots that belong to them, relative to the layer's folder.
+        compact: Whether tables are written with ``parquet_codec`` instead of Spark's default.
     """
 
     spark: SparkSession
@@ -50,6 +52,7 @@ class Snapshot:
     settings: Mapping[str, Any] = field(default_factory=dict)
     schemas: dict[str, StructType] = field(default_factory=dict)
     inherited: dict[str, list[str]] = field(default_factory=dict)
+    compact: bool = field(default=False, compare=False)
 
     @property
     def name(self) -> str:
@@ -82,7 +85,8 @@ class Snapshot:
 
     def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table and return a scan of it, in which partition columns come last."""
-        df.write.parquet(self.path_of(table), partitionBy=list(partition_by) or None)
+        writer = df.write.option("compression", parquet_codec(self.spark)) if self.compact else df.write
+        writer.parquet(self.path_of(table), partitionBy=list(partition_by) or None)
         self.schemas[table] = df.schema
         logger.info("wrote %s", self.path_of(table))
         return self.read(table)
@@ -99,6 +103,7 @@ class Layer:
 
     spark: SparkSession
     path: str
+    compact: bool = field(default=False, compare=False)
 
     @contextmanager
     def replace(
@@ -108,7 +113,7 @@ class Layer:
         names = self._snapshot_names()
         number = int(names[-1].split("-")[1]) + 1 if names else 1
         path = f"{self.path}/{SNAPSHOT_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}"
-        snapshot = Snapshot(self.spark, path, built_from.name if built_from else None, settings or {})
+        snapshot = Snapshot(self.spark, path, built_from and built_from.name, settings or {}, compact=self.compact)
         # The folder alone shows that a load was started, even one that stops before its first table.
         folders.create_folder(self.spark, path)
         yield snapshot
@@ -159,8 +164,8 @@ def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def output_layer(spark: SparkSession, out_dir: str | None, name: str) -> Layer:
-    """Return the layer at ``output_path``."""
-    return Layer(spark, output_path(spark, out_dir, name))
+    """Return the layer at ``output_path``, whose snapshots are compact."""
+    return Layer(spark, output_path(spark, out_dir, name), compact=True)
 
 
 def replace_table(df: DataFrame, out_dir: str | None, table: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.session import parquet_codec
 from starmart.sources.folders import create_temporary_folder, remove_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -41,13 +42,37 @@ def materialize(df: DataFrame, label: str = "table", *, lasting: bool = False) -
     The table is removed at the end of the enclosing ``scratch_scope``. Outside one, or if it is ``lasting``, it stays
     until the application ends.
     """
-    path = scratch_path(df.sparkSession, label)
-    if (scope := _scope_tables.get()) is not None and not lasting:
-        scope.append(path)
+    path = scratch_path(df.sparkSession, label) if lasting else _scoped_path(df.sparkSession, label)
     df.write.options(**_WRITE_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_compact(df: DataFrame, label: str = "table", *, buckets: tuple[int, str] | None = None) -> DataFrame:
+    """Like ``materialize``, for a table so large that its size matters more than the time it takes to encode.
+
+    ``buckets`` is a number and a column. A join on that column then shuffles only its other side.
+    """
+    spark, path = df.sparkSession, _scoped_path(df.sparkSession, label)
+    writer = df.write.option("compression", parquet_codec(spark)).option("parquet.writer.version", "v2")
+    if buckets is None:
+        writer.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    # Spark knows of buckets only through its catalog. The scan keeps them, and the files, once the entry is dropped.
+    name = f"scratch_{uuid.uuid4().hex}"
+    try:
+        writer.bucketBy(*buckets).saveAsTable(name, format="parquet", path=path)
+        return spark.table(name).select(*df.columns)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _scoped_path(spark: SparkSession, label: str) -> str:
+    path = scratch_path(spark, label)
+    if (scope := _scope_tables.get()) is not None:
+        scope.append(path)
+    return path
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that a block materializes as soon as it ends. What it hands on must not read them."""

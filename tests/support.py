@@ -1,6 +1,7 @@
 """Helpers that build input folders and compare results."""
 
 import math
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -60,6 +61,12 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().simpleString()
 
 
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """Return the names of the columns that each shuffle in the plan of ``df`` carries."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write rows to one Parquet file with an input table's schema; columns that a row lacks are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
