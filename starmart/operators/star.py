@@ -56,8 +56,11 @@ def star_join(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> Dat
     """Inner-join the fact to its dimensions, whose other columns must have names of their own.
 
     A missing member drops fact rows and a repeated one multiplies them, which reconciliation relies on.
+
+    Dimensions that need a shuffle are joined first, in the given order, so that the others' attributes are in none.
     """
     joined, hot_keys = fact, HotKeys(fact, *[[dimension.key] for dimension in dimensions])
-    for dimension, members in dimensions.items():
-        joined = lookup_join(joined, members, [dimension.key], "inner", hot_keys=hot_keys)
-    return joined
+    for dimension in sorted(dimensions, key=lambda dimension: fits_broadcast(dimensions[dimension])):
+        joined = lookup_join(joined, dimensions[dimension], [dimension.key], "inner", hot_keys=hot_keys)
+    attributes = [column for dimension, members in dimensions.items() for column in members.drop(dimension.key).columns]
+    return joined.select(*fact.columns, *attributes)
