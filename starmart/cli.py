@@ -38,7 +38,7 @@ OPTION_HELP = {
     "trend_years": "how many of the latest years set the trend",
     "max_codes": "how many of the most frequent codes to learn",
     "concurrency": "the most calls in flight at once",
-    "wave_size": "how many calls are made before their outcomes are stored",
+    "wave_size": "how many calls are made before their outcomes are stored; by default it follows the model's pace",
     "endpoint": "the URL of the chat-completion service",
     "model": "the name of the model to ask",
     "system_message": "the role that the model is given",

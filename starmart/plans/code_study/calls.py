@@ -3,10 +3,12 @@
 import logging
 import math
 import sys
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -31,8 +33,11 @@ logger = logging.getLogger(__name__)
 
 CONCURRENCY = 32
 WAVE_SIZE = 2000
+WAVE_SECONDS = 30
 
 _CALLS_PER_TASK = 4
+_MAX_WAVE_GROWTH = 4
+_MAX_LOTS_PER_WAVE = 64
 _OUTCOME_SCHEMA = pa.schema(
     {
         "response_id": pa.int64(),
@@ -45,12 +50,15 @@ _OUTCOME_SCHEMA = pa.schema(
 
 
 def send_requests(
-    requests: DataFrame, service: Service, out_dir: str, concurrency: int = CONCURRENCY, wave_size: int = WAVE_SIZE
+    requests: DataFrame, service: Service, out_dir: str, concurrency: int = CONCURRENCY, wave_size: int | None = None
 ) -> DataFrame:
     """Pass every request to ``service``, append the outcomes to the response table in ``out_dir`` and return them.
 
     At most ``concurrency`` calls are in flight. A failed call becomes a row with an ``error``. Outcomes are stored
-    after every ``wave_size`` calls, so a stop loses at most one wave, and only a lost task sends a request again.
+    after every wave of calls, so a stop loses at most one wave, and only a lost task sends a request again.
+
+    A wave has ``wave_size`` calls if that is given. Otherwise it has as many lots of ``WAVE_SIZE`` calls as the pace of
+    the last wave fits into ``WAVE_SECONDS``, and at least one, so a quick service is not held up by starting jobs.
     """
     spark, table = requests.sparkSession, MODEL_RESPONSES.path_in(out_dir)
     first_id = next_number(stored_responses(spark, out_dir), "response_id")
@@ -58,17 +66,27 @@ def send_requests(
     calls = calls if service.context is None else calls.join(service.context, "file_id", "left")
     calls = number_rows(calls, "response_id", start=first_id)
 
-    waves = scratch_path(spark, "waves")
-    in_waves = calls.withColumn("wave", F.expr(f"(response_id - {first_id}) DIV {wave_size}"))
-    in_waves.write.parquet(waves, partitionBy="wave")
+    folder, lot_size = scratch_path(spark, "lots"), wave_size or WAVE_SIZE
+    in_lots = calls.withColumn("lot", F.expr(f"(response_id - {first_id}) DIV {lot_size}"))
+    in_lots.write.parquet(folder, partitionBy="lot")
+    lots = (f"{folder}/lot={lot}" for lot in range(math.ceil(calls.count() / lot_size)))
     tasks = math.ceil(concurrency / _CALLS_PER_TASK)
     call_all = partial(_call_all, partial(_call, service.answer, service.time_limit), concurrency // tasks)
-    for wave in range(math.ceil(calls.count() / wave_size)):
-        dealt = spark.read.schema(calls.schema).parquet(f"{waves}/wave={wave}").repartition(tasks, "response_id")
+    lots_per_wave = 1
+    while wave := list(islice(lots, lots_per_wave)):
+        started = time.monotonic()
+        dealt = spark.read.schema(calls.schema).parquet(*wave).repartition(tasks, "response_id")
         dealt.mapInArrow(call_all, MODEL_RESPONSES.schema).write.mode("append").parquet(table)
+        if not wave_size:
+            lots_per_wave = lots_in_next_wave(len(wave), time.monotonic() - started)
     return stored_responses(spark, out_dir).where(F.col("response_id") >= first_id)
 
 
+def lots_in_next_wave(lots: int, seconds: float) -> int:
+    """Size the wave after one of ``lots`` that took ``seconds``. It grows within bounds, as the pace may not last."""
+    return max(min(int(lots * WAVE_SECONDS / seconds), lots * _MAX_WAVE_GROWTH, _MAX_LOTS_PER_WAVE), 1)
+
+
 def _call_all(call: Callable[..., dict], threads: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with ThreadPoolExecutor(threads) as pool:
         for batch in batches:
@@ -106,7 +124,7 @@ def model_call_batch(
     endpoint: str | None = None,
     model: str | None = None,
     concurrency: int = CONCURRENCY,
-    wave_size: int = WAVE_SIZE,
+    wave_size: int | None = None,
 ) -> DataFrame:
     """Send requests to the model at ``endpoint``, each with a limit of 60 seconds, and return its body or error.
 
