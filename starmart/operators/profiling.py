@@ -4,16 +4,24 @@ Every measure is reached by aggregating twice, first by value and then over the
 third of a table costs no more than any other.
 """
 
-import math
 from collections.abc import Sequence
-from itertools import combinations, permutations
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starmart.functions.columns import fingerprint
+from starmart.operators.joins import HotKeys
 from starmart.operators.rows import literal_rows
+from starmart.operators.sizing import estimated_bytes
+from starmart.session import shuffle_partitions
+
+# A stored row turns into dozens of value pairs, so a task that is to count them in memory gets this little of a table.
+_BYTES_PER_PAIR_TASK = 2 << 20
+_MAX_PAIR_TASKS_PER_PARTITION = 64
+
+_LEAD = ["a", "a_high", "a_low"]
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -71,26 +79,30 @@ def scan_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Measure, for every ordered pair of ``columns``, how far the first is from determining the second.
 
     ``violating_keys`` counts determinant values seen with several dependent values, and ``violating_rows`` the rows
-    that would have to go if each kept only its most frequent one. Values travel as fingerprints, and the two
-    directions of a pair share one count of its value pairs.
-    """
-    rows = df.groupBy(*[fingerprint(column).alias(f"v{index}") for index, column in enumerate(columns)]).count()
+    that would have to go if each kept only its most frequent one. Values travel as fingerprints.
 
+    Of each pair, the column with more values leads. A row is shuffled once per leading column, not once per pair, and
+    its pairs are formed and counted where all rows of the leading value meet. That settles one direction on the spot;
+    the other has fewer keys, and so shrinks before its shuffle. Dominant values are spread pair by pair instead.
+    """
+    sizes = df.agg(*[F.approx_count_distinct(F.xxhash64(column)) for column in columns]).first()
+    columns = sorted(columns, key=dict(zip(columns, sizes)).get, reverse=True)
     positions = range(len(columns))
-    column_pairs = ", ".join(
-        f"{a}, {b}, v{a}.high, v{a}.low, v{b}.high, v{b}.low" for a, b in combinations(positions, 2)
-    )
-    pair = ["a", "b", "a_high", "a_low", "b_high", "b_low"]
-    value_pairs = (
-        rows.selectExpr("count", f"stack({math.comb(len(columns), 2)}, {column_pairs}) AS ({', '.join(pair)})")
-        .groupBy(pair)
-        .agg(F.sum("count").alias("row_count"))
-    )
-    per_key = (
-        value_pairs.selectExpr("row_count", "stack(2, a, b, a_high, a_low, b, a, b_high, b_low) AS (a, b, high, low)")
-        .groupBy("a", "b", "high", "low")
-        .agg(F.count("*").alias("dependents"), (F.sum("row_count") - F.max("row_count")).alias("minority_rows"))
-    )
+    values = df.select(*[fingerprint(column).alias(f"v{index}") for index, column in enumerate(columns)])
+    leads = [
+        f"{a}, v{a}.high, v{a}.low, array({', '.join(f'v{b}' for b in positions[a + 1 :])})" for a in positions[:-1]
+    ]
+    led = values.selectExpr(f"stack({len(leads)}, {', '.join(leads)}) AS ({', '.join(_LEAD)}, others)")
+
+    hot = HotKeys(led, _LEAD).of(_LEAD)
+    usual = led if hot is None else led.join(F.broadcast(hot), _LEAD, "left_anti")
+    gathered = _value_pairs(usual.repartition(_pair_tasks(df.select(*columns)), *_LEAD))
+    scattered = gathered.select("b", "a", "b_high", "b_low", "row_count")
+    if hot is not None:
+        dominant = _value_pairs(led.join(F.broadcast(hot), _LEAD, "left_semi"))
+        both_ways = "stack(2, a, b, a_high, a_low, b, a, b_high, b_low)"
+        scattered = scattered.union(dominant.selectExpr(both_ways, "row_count"))
+    per_key = _per_key(gathered.select("a", "b", "a_high", "a_low", "row_count")).union(_per_key(scattered))
     measured = per_key.groupBy("a", "b").agg(
         F.count("*").alias("key_count"),
         F.sum("dependents").alias("pair_count"),
@@ -102,6 +114,25 @@ def scan_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return named.join(measured, ["a", "b"], "left").drop("a", "b").fillna(0)
 
 
+def _pair_tasks(df: DataFrame) -> int:
+    usual = shuffle_partitions(df.sparkSession)
+    return min(max(estimated_bytes(df) // _BYTES_PER_PAIR_TASK, usual), usual * _MAX_PAIR_TASKS_PER_PARTITION)
+
+
+def _value_pairs(led: DataFrame) -> DataFrame:
+    others = led.select(*_LEAD, F.posexplode_outer("others"))
+    pairs = others.selectExpr(*_LEAD, "a + pos + 1 AS b", "col.high AS b_high", "col.low AS b_low")
+    return pairs.groupBy(pairs.columns).agg(F.count("*").alias("row_count"))
+
+
+def _per_key(value_pairs: DataFrame) -> DataFrame:
+    return (
+        value_pairs.toDF("a", "b", "high", "low", "row_count")
+        .groupBy("a", "b", "high", "low")
+        .agg(F.count("*").alias("dependents"), (F.sum("row_count") - F.max("row_count")).alias("minority_rows"))
+    )
+
+
 def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """Return the ``value_counts`` of the non-null values found on at least ``share`` of the rows."""
     all_rows = df.groupBy().count().scalar()
