@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.sizing import fits_broadcast
+from starmart.operators.sizing import estimated_bytes, fits_broadcast
 from starmart.session import shuffle_partitions
 
 _KEY_NUMBER = "_key_number"
@@ -18,6 +18,10 @@ _SALT = "_salt"
 # Hot keys are found in a sample so large that this many of its rows stand for half a shuffle partition.
 _SAMPLED_PER_SLICE = 100
 
+# A sieve has at most this many words of 64 bits. It works on types whose equal values have equal hashes.
+_MAX_SIEVE_WORDS = 1 << 19
+_SIEVED_TYPES = {"int", "bigint", "string"}
+
 
 def join_on(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, match_nulls: bool = False
@@ -94,3 +98,24 @@ def lookup_join(
     repeated = F.explode(F.sequence(F.lit(0), F.zeroifnull(slices - 1)))
     joined = join_on(salted(rows, dealt), salted(members, repeated), [*on, _SALT], how, match_nulls=match_nulls)
     return joined.drop(_SALT)
+
+
+def sieved_join(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str, *, match_nulls: bool = False
+) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` ``lookup_join`` for repeatable ``rows`` of which most match none of ``keys``.
+
+    If the keys are too many to broadcast, a bitmap of their hashes is broadcast instead. A row whose bit is clear has
+    no match and stays where it is. Only the others are shuffled into the join, so the result is exact.
+    """
+    types = rows.select(*on).dtypes
+    if fits_broadcast(keys) or types != keys.select(*on).dtypes or not _SIEVED_TYPES.issuperset(dict(types).values()):
+        return lookup_join(rows, keys, on, how, match_nulls=match_nulls)
+    words = min(estimated_bytes(keys) // 4 + 1, _MAX_SIEVE_WORDS)
+    word = F.pmod(F.shiftright(F.xxhash64(*on), 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(*on), F.lit(64)).cast("int"))
+    sieve = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    candidates = rows.join(sieve, is_set, "left_semi")
+    joined = lookup_join(candidates, keys, on, how, match_nulls=match_nulls, hot_keys=HotKeys(rows, on))
+    return joined if how == "left_semi" else rows.join(sieve, is_set, "left_anti").union(joined)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import TOTAL_TYPE, total_or_zero
 from starmart.operators.history import version_history
-from starmart.operators.joins import lookup_join
+from starmart.operators.joins import lookup_join, sieved_join
 from starmart.operators.rows import latest_per_key
 from starmart.sources.layers import output_layer, replace_table
 from starmart.sources.scratch import materialize
@@ -46,7 +46,7 @@ def final_changes(updates: DataFrame) -> DataFrame:
 
 def apply_changes(landed: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace or delete all landed rows of each id in ``final_changes``; every other row stays as it is."""
-    unchanged = lookup_join(landed, changes.select("id"), ["id"], "left_anti")
+    unchanged = sieved_join(landed, changes.select("id"), ["id"], "left_anti")
     return unchanged.unionByName(upserts(changes).select(landed.columns))
 
 

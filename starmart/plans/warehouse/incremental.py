@@ -16,7 +16,7 @@ from starmart.operators.dimensions import (
     extend_dimension,
     surviving_members,
 )
-from starmart.operators.joins import join_on, lookup_join
+from starmart.operators.joins import join_on, lookup_join, sieved_join
 from starmart.operators.numbering import next_number
 from starmart.operators.rows import union_all
 from starmart.operators.star import lookup_keys, prune_dimension
@@ -97,7 +97,7 @@ class _Merge:
         logged = fact.where(F.col(SOURCE) == LOGGED.label)
         outgoing, incoming = run_together(
             spark,
-            lambda: materialize(lookup_join(logged, self._changed_ids, [A.ID], "left_semi"), "outgoing"),
+            lambda: materialize(sieved_join(logged, self._changed_ids, [A.ID], "left_semi"), "outgoing"),
             lambda: stage_for_fact(LOGGED, upserts(self.changes), first_row=next_number(logged, A.ROW_NUMBER)),
         )
         mentions = union_all([outgoing.withColumn(A.CODE, F.col(S.LANDED_CODE)), incoming])
@@ -118,7 +118,7 @@ class _Merge:
     @cached_property
     def _kept(self) -> DataFrame:
         fact, is_logged = self.before.read(I.WIDE_FACT), F.col(SOURCE) == LOGGED.label
-        return fact.where(~is_logged).union(lookup_join(fact.where(is_logged), self._changed_ids, [A.ID], "left_anti"))
+        return fact.where(~is_logged).union(sieved_join(fact.where(is_logged), self._changed_ids, [A.ID], "left_anti"))
 
     def _revise(self, dimension: Dimension, mentions: DataFrame, remaining: DataFrame) -> None:
         """Revise a dimension. Only attributes need the landing tables; the ``remaining`` fact rows have all else."""
@@ -145,7 +145,7 @@ class _Merge:
         stored = self.before.read(table).where(F.col(dimension.key) != UNKNOWN_KEY)
         old = join_on(stored.select(*on, dimension.key), touched, on, "left_semi", match_nulls=True)
         old = materialize(old, "members")
-        members = surviving_members(lookup_join(rows, touched, on, "left_semi", match_nulls=True), dimension)
+        members = surviving_members(sieved_join(rows, touched, on, "left_semi", match_nulls=True), dimension)
         revised = assign_keys(members, old, dimension, next_number(stored, dimension.key))
         replace_rows(self.before, self.after, table, old.select(dimension.key), revised)
 
@@ -165,8 +165,9 @@ def _revise_mart(
     """Make the same change to the mart's fact, and publish again the members that the changed rows refer to."""
     before = layer.current()
     mentioned = materialize(M.stacked_keys(leaving.union(entering)).select("dimension", "key").distinct(), "keys")
-    still_used = M.stacked_keys(integration.read(I.WIDE_FACT)).join(mentioned, ["dimension", "key"], "left_semi")
-    touched, used = M.by_dimension(mentioned), M.by_dimension(materialize(still_used.drop(A.AMOUNT).distinct(), "keys"))
+    in_use = M.stacked_keys(integration.read(I.WIDE_FACT)).select("dimension", "key").distinct()
+    still_used = materialize(in_use.join(mentioned, ["dimension", "key"], "left_semi"), "keys")
+    touched, used = M.by_dimension(mentioned), M.by_dimension(still_used)
 
     revisions = {M.MART_FACT: (leaving.select(*_ROW_KEY), entering)}
     for dimension in S.DIMENSIONS:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup_join
+from starmart.operators.joins import lookup_join, sieved_join
 from starmart.sources.layers import Snapshot
 
 
@@ -17,6 +17,6 @@ def replace_rows(before: Snapshot, after: Snapshot, table: str, leaving: DataFra
     affected = lookup_join(rows.select(*leaving.columns, file), leaving, leaving.columns, "left_semi", match_nulls=True)
     stale = {file for (file,) in affected.select("_file").distinct().collect()}
 
-    staying = lookup_join(before.read(table, stale), leaving, leaving.columns, "left_anti", match_nulls=True)
+    staying = sieved_join(before.read(table, stale), leaving, leaving.columns, "left_anti", match_nulls=True)
     after.write(table, staying.union(entering.select(rows.columns)))
     after.inherit(before, table, without=stale)
