@@ -5,7 +5,6 @@ import math
 import sys
 import time
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 from itertools import islice
@@ -71,7 +70,7 @@ def send_requests(
     in_lots.write.parquet(folder, partitionBy="lot")
     lots = (f"{folder}/lot={lot}" for lot in range(math.ceil(calls.count() / lot_size)))
     tasks = math.ceil(concurrency / _CALLS_PER_TASK)
-    call_all = partial(_call_all, partial(_call, service.answer, service.time_limit), concurrency // tasks)
+    call_all = partial(_call_all, service.answer, service.time_limit, concurrency // tasks)
     lots_per_wave = 1
     while wave := list(islice(lots, lots_per_wave)):
         started = time.monotonic()
@@ -87,21 +86,27 @@ def lots_in_next_wave(lots: int, seconds: float) -> int:
     return max(min(int(lots * WAVE_SECONDS / seconds), lots * _MAX_WAVE_GROWTH, _MAX_LOTS_PER_WAVE), 1)
 
 
-def _call_all(call: Callable[..., dict], threads: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    with ThreadPoolExecutor(threads) as pool:
-        for batch in batches:
-            outcomes = pool.map(lambda row: call(**row), batch.to_pylist())
-            yield pa.RecordBatch.from_pylist(list(outcomes), _OUTCOME_SCHEMA)
+def _call_all(
+    answer: Callable, time_limit: float, threads: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    give_up = partial(_outcome, error=f"TimeoutError: no complete answer within {time_limit:g} seconds")
+    for batch in batches:
+        outcomes = within_time_limit(partial(_call, answer), give_up, time_limit, threads, batch.to_pylist())
+        yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME_SCHEMA)
 
 
-def _call(answer: Callable, time_limit: float, response_id: int, file_id: int, request: str, **context) -> dict:
+def _call(answer: Callable, row: dict) -> dict:
+    context = {name: value for name, value in row.items() if name not in ("response_id", "file_id", "request")}
     try:
-        outcome = {"response": within_time_limit(partial(answer, request, **context), time_limit)}
+        return _outcome(row, response=answer(row["request"], **context))
     except ServiceError as error:
-        outcome = {"error": str(error)}
+        return _outcome(row, error=str(error))
     except Exception as error:
-        outcome = {"error": f"{type(error).__name__}: {error}"}
-    return {"response_id": response_id, "file_id": file_id, "received_at": datetime.now(UTC), **outcome}
+        return _outcome(row, error=f"{type(error).__name__}: {error}")
+
+
+def _outcome(row: dict, **result: str | None) -> dict:
+    return {"response_id": row["response_id"], "file_id": row["file_id"], "received_at": datetime.now(UTC), **result}
 
 
 def stored_responses(spark: SparkSession, out_dir: str) -> DataFrame:

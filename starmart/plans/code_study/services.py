@@ -5,8 +5,8 @@ import sys
 import threading
 import time
 import urllib.request
-from collections.abc import Callable
-from concurrent.futures import Future, wait
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -41,20 +41,41 @@ class Service:
     time_limit: float = TIME_LIMIT_SECONDS
 
 
-def within_time_limit(call: Callable[[], str | None], seconds: float) -> str | None:
-    """Return what ``call`` returns, or give up on it after ``seconds`` and leave it to end by itself."""
-    outcome: Future = Future()
+def within_time_limit(
+    call: Callable[[dict], dict], give_up: Callable[[dict], dict], seconds: float, threads: int, rows: Sequence[dict]
+) -> list[dict]:
+    """Return what ``call`` returns for each row, or what ``give_up`` does if that takes longer than ``seconds``.
 
-    def run() -> None:
-        try:
-            outcome.set_result(call())
-        except Exception as error:
-            outcome.set_exception(error)
-
-    threading.Thread(target=run, daemon=True).start()
-    if wait([outcome], seconds).not_done:
-        raise TimeoutError(f"no complete answer within {seconds:g} seconds")
-    return outcome.result()
+    So many ``threads`` share all the rows. One whose call is given up on is replaced, and left to end by itself.
+    """
+    waiting, deadlines, outcomes = deque(range(len(rows))), {}, {}
+    state = threading.Condition()
+
+    def work() -> None:
+        while True:
+            with state:
+                if not waiting:
+                    state.notify()
+                    return
+                index = waiting.popleft()
+                deadlines[index] = time.monotonic() + seconds
+            outcome = call(rows[index])
+            with state:
+                if deadlines.pop(index, None) is None:
+                    return
+                outcomes[index] = outcome
+
+    with state:
+        for _ in range(threads):
+            threading.Thread(target=work, daemon=True).start()
+        while len(outcomes) < len(rows):
+            now = time.monotonic()
+            state.wait(min(deadlines.values(), default=now + seconds) - now)
+            for late in [index for index, deadline in deadlines.items() if deadline <= time.monotonic()]:
+                del deadlines[late]
+                outcomes[late] = give_up(rows[late])
+                threading.Thread(target=work, daemon=True).start()
+    return [outcomes[index] for index in range(len(rows))]
 
 
 @dataclass(frozen=True)
